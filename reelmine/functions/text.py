@@ -1,13 +1,15 @@
 """Strict parsers for the fields of delimited text. Each gives null for a field it can't read."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmine.functions.numbers import as_column, is_finite
+from reelmine.functions.numbers import as_column
 
 _ASCII_WHITE_SPACE = " \t\n\r\f\v"
-_INTEGER = r"\A\s*([+-]?\d++)\s*\z"
-_NUMBER = r"\A\s*([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*\z"
+_INTEGER = r"\A\s*+[+-]?\d++\s*\z"
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
 def trimmed(field: Column) -> Column:
@@ -17,13 +19,13 @@ def trimmed(field: Column) -> Column:
 
 def parse_id(field: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits: 007 is 7, while 7.5 and u7 are null."""
-    return F.regexp_extract(field, _INTEGER, 1).try_cast("bigint")
+    return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
 
 
 def parse_number(field: Column) -> Column:
     """A finite decimal number, maybe with an exponent. NaN, infinities and 1d are null."""
-    number = F.regexp_extract(field, _NUMBER, 1).try_cast("double")
-    return F.when(is_finite(number), number)
+    number = field.try_cast("double")
+    return F.when(field.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def format_itemset(items: Column | str) -> Column:

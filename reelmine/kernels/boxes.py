@@ -62,7 +62,7 @@ class BoxTree:
             node, rows = pending.pop()
             rows = rows[enters(node, rows)]
             if len(rows) and (child := self.child[node]):
-                pending += [(child + 1, rows), (child, rows)]
+                pending += [(child, rows), (child + 1, rows)]
             elif len(rows):
                 yield node, rows
 

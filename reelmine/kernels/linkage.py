@@ -7,6 +7,8 @@ import numpy as np
 
 # Squared distances are compared in whole units of this many to 1, which rounds to nine decimals.
 _UNITS = 1e9
+# Absorbed clusters are parked at infinity, and swept out of the arrays once there are this many.
+_MIN_SWEEP = 64
 
 
 class Merge(NamedTuple):
@@ -32,6 +34,7 @@ def closest_first(
     counts, sums = counts.copy(), sums.copy()
     centroids = np.ascontiguousarray((sums / counts[:, None]).T)
     bounds = np.append(np.zeros(len(ids) - 1), np.inf)
+    n_absorbed = 0
 
     def distances(source: int, targets: slice) -> np.ndarray:
         gaps = centroids[:, targets] - centroids[:, source, None]
@@ -53,6 +56,12 @@ def closest_first(
         np.minimum(bounds[:a], distances(a, slice(a)), out=bounds[:a])
         yield Merge(ids[a], ids[b], later[nearest] / _UNITS, counts[a], sums[a].copy(), parents)
 
+        n_absorbed += 1
+        if n_absorbed > max(len(ids) // 8, _MIN_SWEEP):
+            alive, n_absorbed = np.isfinite(centroids[0]), 0
+            ids, counts, sums, bounds = ids[alive], counts[alive], sums[alive], bounds[alive]
+            centroids, bounds[-1] = centroids.compress(alive, axis=1), np.inf
+
 
 def follow_links(members: np.ndarray, parents: np.ndarray) -> np.ndarray:
     """Replace each member's parent by its furthest ancestor among these links."""

@@ -1,50 +1,14 @@
 """Exact search for the vectors of lowest cost within one tile; ties go to the smaller id."""
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from reelmine.kernels.boxes import BoxTree
+from reelmine.kernels.metrics import Metric
 
-_LEAF_SIZE = 128
-_QUERIES_AT_ONCE = 2048
-
-
-@dataclass(frozen=True)
-class SquaredDistance:
-    """The rounded squared Euclidean distance. With `apart`, a distance of 0 doesn't count."""
-
-    decimals: int = 9
-    apart: bool = False
-
-    def costs(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """The cost of every vector for every query."""
-        total = sum(np.square(q[:, None] - v) for q, v in zip(queries.T, vectors.T))
-        total = total.round(self.decimals)
-        return np.where(total > 0, total, np.inf) if self.apart else total
-
-    def bounds(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """For each query, a cost that no vector in its box is below."""
-        gaps = queries - np.clip(queries, low, high)
-        return sum(np.square(gaps).T).round(self.decimals)
-
-
-@dataclass(frozen=True)
-class NegativeDot:
-    """Minus the rounded dot product, so that the lowest cost is the highest score."""
-
-    decimals: int = 12
-
-    def costs(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """The cost of every vector for every query."""
-        return -(queries @ vectors.T).round(self.decimals)
-
-    def bounds(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """For each query, a cost that no vector in its box is below."""
-        return -np.maximum(queries * low, queries * high).sum(axis=1).round(self.decimals)
-
-
-Metric = SquaredDistance | NegativeDot
+_LEAF_SIZE = 256
+_QUERIES_AT_ONCE = 1024
 
 
 def most_promising_leaves(tree: BoxTree, queries: np.ndarray, metric: Metric) -> np.ndarray:
@@ -66,14 +30,13 @@ class Shortlists:
     def __init__(
         self, queries: np.ndarray, k: int, metric: Metric, limits: tuple[np.ndarray, np.ndarray]
     ):
-        self._queries, self._metric, self._limits = queries, metric, limits
+        self._queries, self._k, self._metric, self._limits = queries, k, metric, limits
         self.costs, self.ids = (np.repeat(limit[:, None], k, axis=1) for limit in limits)
 
     def found(self) -> np.ndarray:
         """Which slots hold a vector and not the limit."""
         limit_costs, limit_ids = self._limits
-        at_limit = (self.costs == limit_costs[:, None]) & (self.ids == limit_ids[:, None])
-        return ~at_limit & (self.costs < np.inf)
+        return (self.costs != limit_costs[:, None]) | (self.ids != limit_ids[:, None])
 
     def may_improve(self, tree: BoxTree, node: int, rows: np.ndarray) -> np.ndarray:
         """Whether a node may hold a vector that beats the last slot of each given query."""
@@ -85,9 +48,10 @@ class Shortlists:
         self, ids: np.ndarray, vectors: np.ndarray, skipped: tuple[np.ndarray, np.ndarray]
     ) -> None:
         """Offer vectors, sorted by id, to every query but for the (query row, id) `skipped`."""
-        tree = BoxTree(vectors, _LEAF_SIZE, ids)
-        leaves = tree.place(vectors, ids)
-        tree.shrink_boxes(leaves, vectors, vectors, ids)
+        coordinates = self._metric.coordinates(vectors)
+        tree = BoxTree(coordinates, _LEAF_SIZE, ids)
+        leaves = tree.place(coordinates, ids)
+        tree.shrink_boxes(leaves, coordinates, coordinates, ids)
         members = _positions_by_value(leaves)
         known = np.isin(skipped[1], ids)
         skip_rows, skip_at = skipped[0][known], np.searchsorted(ids, skipped[1][known])
@@ -97,29 +61,37 @@ class Shortlists:
             at, here = members[leaf], skips.get(leaf, np.arange(0))
             for start in range(0, len(all_rows), _QUERIES_AT_ONCE):
                 rows = all_rows[start : start + _QUERIES_AT_ONCE]
-                costs = self._metric.costs(self._queries[rows], vectors[at])
-                hit = here[np.isin(skip_rows[here], rows)]
-                costs[rows.searchsorted(skip_rows[hit]), at.searchsorted(skip_at[hit])] = np.inf
-                self._offer(rows, costs, ids[at])
+                hit = here[np.isin(skip_rows[here], rows, kind="table")]
+                masked = rows.searchsorted(skip_rows[hit]), at.searchsorted(skip_at[hit])
+                self._compare(rows, ids[at], vectors[at], masked)
 
         homes = most_promising_leaves(tree, self._queries, self._metric)
         for leaf, rows in _positions_by_value(homes).items():
             visit(leaf, rows)
-        for leaf, rows in tree.reach(len(homes), lambda *at: self.may_improve(tree, *at)):
+        for leaf, rows in tree.reach(len(homes), partial(self.may_improve, tree)):
             visit(leaf, rows[homes[rows] != leaf])
 
+    def _compare(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, masked) -> None:
+        """Screen a block by its estimates, and offer the few contenders at their exact costs."""
+        metric, queries, limits = self._metric, self._queries[rows], self.costs[rows, -1]
+        estimates, margins = metric.estimates(queries, vectors)
+        estimates[masked] = np.nan
+        if len(ids) >= self._k and np.isinf(limits).any():
+            counted = np.where(estimates > metric.ignored_up_to + margins[:, None], estimates, np.inf)
+            counted.partition(self._k - 1)
+            limits = np.minimum(limits, counted[:, self._k - 1] + margins)
+        at, columns = np.divmod(np.flatnonzero(estimates <= (limits + margins)[:, None]), len(ids))
+        costs = metric.costs(queries[at], vectors[columns])
+        if (counts := costs > metric.ignored_up_to).any():
+            self._offer(rows[at[counts]], costs[counts], ids[columns[counts]])
+
     def _offer(self, rows: np.ndarray, costs: np.ndarray, ids: np.ndarray) -> None:
-        k, every_row = self.costs.shape[1], np.arange(len(rows))
-        offered_costs, offered_ids = [self.costs[rows]], [self.ids[rows]]
-        for _ in range(min(k, len(ids))):
-            best = costs.argmin(axis=1)
-            offered_costs.append(costs[every_row, best])
-            offered_ids.append(ids[best])
-            costs[every_row, best] = np.inf
-        all_costs, all_ids = np.column_stack(offered_costs), np.column_stack(offered_ids)
-        kept = np.lexsort((all_ids, all_costs))[:, :k]
-        self.costs[rows] = np.take_along_axis(all_costs, kept, axis=1)
-        self.ids[rows] = np.take_along_axis(all_ids, kept, axis=1)
+        touched = np.unique(rows)
+        rows = np.append(rows, touched.repeat(self._k))
+        costs, ids = np.append(costs, self.costs[touched]), np.append(ids, self.ids[touched])
+        order = np.lexsort((ids, costs, rows))
+        kept = order[rows[order].searchsorted(touched)[:, None] + np.arange(self._k)]
+        self.costs[touched], self.ids[touched] = costs[kept], ids[kept]
 
 
 def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:

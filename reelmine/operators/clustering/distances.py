@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import round9
 from reelmine.functions.vectors import elementwise, squared_distance
-from reelmine.kernels.search import SquaredDistance
+from reelmine.kernels.metrics import SquaredDistance
 from reelmine.operators.clustering.clusters import centroid
-from reelmine.operators.nearest import VectorIndex
+from reelmine.operators.nearest import nearest
 from reelmine.plans.lineage import materialize, materialize_measured
-from reelmine.plans.pairs import tiled_pairs
+from reelmine.plans.pairs import pairs_by_key
+from reelmine.plans.ranking import top_k
 
 # Up to this many centroids are written into the query, so that assigning needs no shuffle.
 MAX_INLINED_CENTROIDS = 32
@@ -27,7 +28,7 @@ def pairwise_distances(points: DataFrame, group: str, dims: int) -> DataFrame:
     members = points.where(F.isnotnull(group)).select(group, "point_id", "features")
     sq_dist = round9(squared_distance("a.features", "b.features", dims))
     return (
-        tiled_pairs(members, group, ["point_id"])
+        pairs_by_key(members, group, ["point_id"])
         .select("a.point_id", "b.point_id", group, sq_dist)
         .toDF("a", "b", group, "sq_dist")
     )
@@ -35,8 +36,8 @@ def pairwise_distances(points: DataFrame, group: str, dims: int) -> DataFrame:
 
 def nearest_neighbors(points: DataFrame) -> DataFrame:
     """(point_id, neighbor_id, sq_dist, mutual) for each (point_id, features) row with any other."""
-    index = VectorIndex(points.select("point_id", "features"))
-    found = index.search(index.vectors, 1, SquaredDistance(), skip_self=True)
+    vectors = points.select("point_id", "features")
+    found = nearest(vectors, vectors, 1, SquaredDistance(), skip_self=True)
     same_two = Window.partitionBy(F.least("query_id", "id"), F.greatest("query_id", "id"))
     return found.select("query_id", "id", "cost", F.count("*").over(same_two) == 2).toDF(
         "point_id", "neighbor_id", "sq_dist", "mutual"
@@ -45,21 +46,32 @@ def nearest_neighbors(points: DataFrame) -> DataFrame:
 
 def closest_pairs(points: DataFrame) -> DataFrame:
     """(scope, a, b, sq_dist): the closest of 'any' two points, and of those 'apart' by above 0."""
-    index = VectorIndex(points.select("point_id", "features"))
-
-    def closest(apart: bool) -> DataFrame:
-        return (
-            index.search(index.vectors, 1, SquaredDistance(apart=apart), skip_self=True)
-            .selectExpr("least(query_id, id) AS a", "greatest(query_id, id) AS b", "cost AS sq_dist")
-            .orderBy("sq_dist", "a", "b")
-            .limit(1)
-        )
+    # Of a group of equal points, only the first two can be in a closest pair.
+    distinct = materialize(
+        top_k(points.select("point_id", "features"), ["features"], ["point_id"], 2)
+        .groupBy("features")
+        .agg(F.min("point_id").alias("a"), F.max("point_id").alias("b"))
+    )
+    vectors = distinct.select("a", "features")
+
+    def closest_distinct(metric: SquaredDistance) -> DataFrame:
+        found = nearest(vectors, vectors, 1, metric, skip_self=True)
+        return _closest(found.selectExpr("least(query_id, id)", "greatest(query_id, id)", "cost"))
 
-    of_any, measured = materialize_measured(closest(apart=False), sq_dist=F.min("sq_dist"))
-    apart = closest(apart=True) if measured["sq_dist"] == 0 else of_any
+    of_distinct, measured = materialize_measured(
+        closest_distinct(SquaredDistance()), sq_dist=F.min("sq_dist")
+    )
+    of_any = _closest(distinct.where("a < b").selectExpr("a", "b", "0D").union(of_distinct))
+    # Points can differ by so little that their distance rounds to 0.
+    is_apart = measured["sq_dist"] != 0
+    apart = of_distinct if is_apart else closest_distinct(SquaredDistance(ignored_up_to=0))
     return of_any.selectExpr("'any' AS scope", "*").union(apart.selectExpr("'apart'", "*"))
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("a", "b", "sq_dist").orderBy("sq_dist", "a", "b").limit(1)
+
+
 def merge_mutual_nearest(clusters: DataFrame, dims: int) -> DataFrame:
     """(cluster_id, absorbed_id, n, sums) after uniting, once, all mutually nearest clusters."""
     clusters = materialize(clusters)
@@ -86,7 +98,7 @@ def assign_to_centroids(points: DataFrame, centroids: DataFrame, dims: int) -> D
     few = centroids.take(MAX_INLINED_CENTROIDS + 1)
     if not 0 < len(few) <= MAX_INLINED_CENTROIDS:
         queries = points.select("point_id", "features")
-        found = VectorIndex(centroids).search(queries, 1, SquaredDistance())
+        found = nearest(queries, centroids, 1, SquaredDistance())
         return points.join(found.selectExpr("query_id AS point_id", "id AS cluster_id"), "point_id")
     choices = [
         F.struct(

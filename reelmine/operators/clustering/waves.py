@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelmine.kernels.arrow import from_entries, to_matrix
 from reelmine.kernels.boxes import BoxTree
 from reelmine.kernels.linkage import Merge, closest_first
-from reelmine.kernels.search import SquaredDistance
+from reelmine.kernels.metrics import SquaredDistance
 from reelmine.operators.clustering.clusters import (
     MERGE_COLUMNS,
     MERGE_SCHEMA,
@@ -36,7 +36,7 @@ from reelmine.operators.clustering.clusters import (
     merges_to_arrow,
 )
 from reelmine.plans.lineage import materialize
-from reelmine.plans.space import plan_tiles
+from reelmine.plans.space import TileSample
 from reelmine.plans.tasks import fan_out
 
 TILE_SIZE = 4096
@@ -58,13 +58,12 @@ _REPORT_SCHEMA = (
 def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[DataFrame, bool]:
     """The next merges of stored clusters, with a sort key `order`; and whether any was disputed."""
     located = clusters.withColumn("centroid", centroid())
-    tree, sample = plan_tiles(
-        located.select("cluster_id", "centroid"), n_clusters, TILE_SIZE, split_copies=False
-    )
+    sample = TileSample.draw(located.select("cluster_id", "centroid"), n_clusters, TILE_SIZE)
+    tree = BoxTree(sample.vectors, sample.per_tile)
     sq_reach = _choose_sq_reach(located, tree)
     sq_margin = margin**2 * (sq_reach + _ROUNDING_SLACK)
-    _, sampled_tiles = _tiles_within(tree, sample, sq_margin)
-    if np.bincount(sampled_tiles).max() * n_clusters / len(sample) > MAX_TILE_LOAD:
+    _, sampled_tiles = _tiles_within(tree, sample.vectors, sq_margin)
+    if np.bincount(sampled_tiles).max() * n_clusters / len(sample.ids) > MAX_TILE_LOAD:
         raise ValueError(
             "these points have too many dimensions for exact clustering in tiles; "
             "summarise them into micro-clusters first"
@@ -83,7 +82,8 @@ def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[Dat
     merges = materialize(reports.groupBy(*reports.columns).count())
     dispute = merges.where("count < size(watchers)").agg(F.min("level")).first()[0]
     if dispute is not None:
-        merges = merges.where(F.col("level") < F.struct(*map(F.lit, dispute)).cast(merges.schema["level"].dataType))
+        disputed_level = F.struct(*map(F.lit, dispute)).cast(merges.schema["level"].dataType)
+        merges = merges.where(F.col("level") < disputed_level)
     return merges.select(*MERGE_COLUMNS, F.struct("level", "n").alias("order")), dispute is not None
 
 
@@ -108,7 +108,7 @@ def _choose_sq_reach(located: DataFrame, tree: BoxTree) -> float:
         if len(points) < 2:
             return pa.table({"sq_dist": [np.inf]})
         probes = points[:: 1 + len(points) // _SPACING_PROBES]
-        nearest = np.partition(SquaredDistance().costs(probes, points), 1, axis=1)[:, 1]
+        nearest = [np.partition(SquaredDistance().costs(probe, points), 1)[1] for probe in probes]
         return pa.table({"sq_dist": [np.quantile(nearest, _REACH_QUANTILE, method="higher")]})
 
     tiles = located.select("centroid", tile_of("centroid").alias("tile")).groupBy("tile")

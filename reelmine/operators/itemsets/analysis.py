@@ -10,7 +10,7 @@ from reelmine.functions.text import format_itemset
 from reelmine.operators.itemsets.baskets import Baskets, Percent
 from reelmine.operators.itemsets.mining import Miner, frequent_itemsets
 from reelmine.plans.lineage import materialize
-from reelmine.plans.pairs import tiled_pairs
+from reelmine.plans.pairs import pairs_by_key
 from reelmine.plans.ranking import number_within
 
 # The chance that sampling puts any one set's share outside the stated error.
@@ -36,7 +36,7 @@ def next_candidates(level: DataFrame) -> DataFrame:
     )
     # n subsets give rise to their union n(n - 1) / 2 times.
     return (
-        tiled_pairs(materialize(stems), "stem", ["item"])
+        pairs_by_key(materialize(stems), "stem", ["item"])
         .groupBy(F.expr("sort_array(concat(stem, array(a.item, b.item))) AS items"))
         .count()
         .selectExpr("items", "int(ceil(sqrt(2 * count))) AS n_subsets")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets.baskets import Baskets
 from reelmine.plans.lineage import materialize
-from reelmine.plans.skew import skew_join
+from reelmine.plans.skew import sized, skew_join
 
 
 def containing_baskets(members: DataFrame, cells: DataFrame, *aggregates: Column) -> DataFrame:
@@ -16,7 +16,7 @@ def containing_baskets(members: DataFrame, cells: DataFrame, *aggregates: Column
     per item, so neither sets nor baskets have a size limit. `aggregates` are evaluated over the
     cells that make up each match.
     """
-    item_counts = materialize(cells.groupBy("item").count())
+    item_counts = sized(cells.groupBy("item").count())
     anchors = materialize(
         skew_join(members, item_counts, "item", "left")
         .groupBy("set_id")

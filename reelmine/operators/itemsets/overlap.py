@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.lineage import materialize
-from reelmine.plans.pairs import tiled_pairs
+from reelmine.plans.pairs import pairs_by_key
 from reelmine.plans.ranking import MAX_PUSHED_LIMIT, top_k
-from reelmine.plans.skew import skew_join
+from reelmine.plans.skew import sized, skew_join
 
 # Smaller baskets are cheap to pair, and every basket that is paired sharpens the filter.
 CROWDED_BASKET = 16
@@ -24,12 +24,11 @@ def candidate_pairs(cells: DataFrame, min_support: int) -> DataFrame:
     `cells` is a stored table of (basket_id, item, item_support). `item` is the rarer of the two,
     so an item that is in nearly every basket is a partner of many but has few partners itself.
     """
-    sizes = materialize(cells.groupBy("basket_id").agg(F.count("*").alias("size")))
-    sized = skew_join(cells, sizes.where("size > 1"), "basket_id").withColumn(
-        "crowding", F.struct("size", "basket_id")
-    )
+    sizes = sized(cells.groupBy("basket_id").agg(F.count("*").alias("size")).where("size > 1"))
+    crowding = F.struct("size", "basket_id")
+    shared = skew_join(cells, sizes, "basket_id").withColumn("crowding", crowding)
     most_crowded = top_k(
-        sized.where(f"size > {CROWDED_BASKET}"),
+        shared.where(f"size > {CROWDED_BASKET}"),
         ["item"],
         [F.desc("crowding")],
         min(min_support - 1, MAX_PUSHED_LIMIT),
@@ -38,13 +37,13 @@ def candidate_pairs(cells: DataFrame, min_support: int) -> DataFrame:
         F.count("*").alias("withheld"), F.min("crowding").alias("cutoff")
     )
     paired = materialize(
-        skew_join(sized, materialize(withheld), "item", "left")
+        skew_join(shared, materialize(withheld), "item", "left")
         .where("cutoff IS NULL OR crowding < cutoff")
         .selectExpr("basket_id", "item_support", "item", "coalesce(withheld, 0) AS withheld")
     )
     # A common basket that wasn't paired is among those withheld by the item with the lower cutoff.
     return (
-        tiled_pairs(paired, "basket_id", ["item_support", "item"])
+        pairs_by_key(paired, "basket_id", ["item_support", "item"])
         .selectExpr("a.item", "b.item AS partner", "greatest(a.withheld, b.withheld) AS unseen")
         .groupBy("item", "partner", "unseen")
         .count()

@@ -3,13 +3,15 @@
 The vectors are cut into tiles with known bounding boxes. Each query is first shuffled to its most
 promising tile, whose k-th best result becomes its limit. It is then sent to just those other tiles
 whose box could beat that limit. A tile that many queries want is copied, and the queries are
-dealt out among the copies.
+dealt out among the copies. Within a task, the same pruning repeats on smaller boxes.
 
 This prunes well up to a dozen or so effective dimensions; beyond that it stays exact but tends
 towards comparing everything.
 """
 
-from collections.abc import Callable
+import math
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,111 +19,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import elementwise
-from reelmine.kernels.arrow import from_entries, to_entries, to_matrix
+from reelmine.kernels.arrow import from_entries, from_matrix, to_entries, to_matrix
 from reelmine.kernels.boxes import NO_ID, BoxTree
-from reelmine.kernels.search import Metric, Shortlists, most_promising_leaves
-from reelmine.plans.lineage import materialize, materialize_counted, materialize_measured
+from reelmine.kernels.metrics import Metric
+from reelmine.kernels.search import Shortlists, most_promising_leaves
+from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import SALT, find_hot_keys, salt, skew_join
-from reelmine.plans.space import plan_tiles
-from reelmine.plans.tasks import fan_out
+from reelmine.plans.skew import SALT, salt, skew_join
+from reelmine.plans.space import TileSample
+from reelmine.plans.tasks import shuffle_width
 
-MIN_TILE_SIZE = 4096
-MAX_TILE_SIZE = 500_000
+# The most vectors, and the most queries, that meet in one call.
+TILE_SIZE = 200_000
+_MIN_QUERIES_PER_COPY = 2048
 _VISIT_SCHEMA = (
     "query_id bigint, query array<double>, "
     "costs array<double>, ids array<bigint>, other_tiles array<bigint>"
 )
 
 
-class VectorIndex:
-    """A stored, tiled copy of a table of (id, vector), with finite vectors of one length."""
+def nearest(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    metric: Metric,
+    excluded: DataFrame | None = None,
+    skip_self: bool = False,
+) -> DataFrame:
+    """(query_id, rank, id, cost): the `k` cheapest vectors of each query, ties to the smaller id.
+
+    `queries` and `vectors` are stored tables of an id and a finite vector, all of one length.
+    `excluded` lists (query id, vector id) pairs that don't count, and `skip_self` excludes the
+    vector with the query's own id.
+    """
+    n_vectors = vectors.count()
+    n_queries = n_vectors if queries is vectors else queries.count()
+    queries, vectors = queries.toDF("query_id", "query"), vectors.toDF("id", "vector")
+    queries = queries.withColumns({"limit_cost": F.lit(math.inf), "limit_id": F.lit(NO_ID)})
+    if n_vectors <= TILE_SIZE:
+        tree, tiles = None, vectors.withColumn("tile", F.lit(0))
+    else:
+        tree, tiles = _cut_into_tiles(vectors, n_vectors, metric)
+    per_core = math.ceil(n_queries / queries.sparkSession.sparkContext.defaultParallelism)
+    per_copy = min(max(per_core, _MIN_QUERIES_PER_COPY), TILE_SIZE)
+    skips = None if excluded is None else _skips_by_tile(excluded, tiles)
+    search = _TileSearch(tiles, k, metric, per_copy, skips, skip_self)
+    if tree is None:
+        return _as_rows(search.visit(queries.withColumn("tile", F.lit(0))))
+
+    @F.arrow_udf("bigint")
+    def home_of(query: pa.Array) -> pa.Array:
+        return pa.array(most_promising_leaves(tree, to_matrix(query), metric))
+
+    homed = materialize(queries.withColumn("tile", home_of("query")))
+    first = materialize(search.visit(homed, onward=tree))
+    settled, unsettled = (first.where(f"size(other_tiles) {test} 0") for test in ("=", ">"))
+    further = unsettled.selectExpr(
+        "query_id",
+        "query",
+        f"coalesce(get(costs, {k - 1}), double('inf')) AS limit_cost",
+        f"coalesce(get(ids, {k - 1}), {NO_ID}) AS limit_id",
+        "explode(other_tiles) AS tile",
+    )
+    offers = _as_rows(unsettled.unionByName(search.visit(further))).drop("rank")
+    return _as_rows(settled).unionByName(top_k(offers, ["query_id"], ["cost", "id"], k))
 
-    def __init__(self, vectors: DataFrame):
-        self._spark = vectors.sparkSession
-        self.vectors, self.size = materialize_counted(vectors.toDF("id", "vector"))
-        if not self.size:
-            return
-        per_core = self.size // self._spark.sparkContext.defaultParallelism
-        self._tile_size = min(max(per_core // 2, MIN_TILE_SIZE), MAX_TILE_SIZE)
-        tree, sample = plan_tiles(self.vectors, self.size, self._tile_size, split_copies=True)
 
-        @F.arrow_udf("bigint")
-        def tile_of(ids: pa.Array, vector: pa.Array) -> pa.Array:
-            return pa.array(tree.place(to_matrix(vector), ids.to_numpy()))
+def _cut_into_tiles(vectors: DataFrame, n_vectors: int, metric: Metric) -> tuple[BoxTree, DataFrame]:
+    """A tree of the tiles' exact bounding boxes, and the stored vectors with their `tile`."""
+    sample = TileSample.draw(vectors, n_vectors, TILE_SIZE)
+    tree = BoxTree(metric.coordinates(sample.vectors), sample.per_tile, sample.ids)
 
-        self._tiled = materialize(self.vectors.withColumn("tile", tile_of("id", "vector")))
-        extents = [elementwise(f"{end}(vector[{{i}}])", sample.shape[1]) for end in ("min", "max")]
-        tiles, low, high, first_ids = (
-            self._tiled.groupBy("tile").agg(*extents, F.min("id")).toArrow().columns
-        )
-        tree.shrink_boxes(tiles.to_numpy(), to_matrix(low), to_matrix(high), first_ids.to_numpy())
-        self._tree = tree
-
-    def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        metric: Metric,
-        excluded: DataFrame | None = None,
-        skip_self: bool = False,
-    ) -> DataFrame:
-        """(query_id, rank, id, cost): the `k` cheapest vectors of each query, ties to smaller ids.
-
-        `queries` is (query_id, query). `excluded` lists (query_id, id) pairs that don't count, and
-        `skip_self` excludes the vector with the query's own id.
-        """
-        if not self.size:
-            return self._spark.createDataFrame([], "query_id long, rank int, id long, cost double")
-        tree = self._tree
-
-        @F.arrow_udf("bigint")
-        def home_of(query: pa.Array) -> pa.Array:
-            return pa.array(most_promising_leaves(tree, to_matrix(query), metric))
-
-        skips = None if excluded is None else self._skips_by_tile(excluded)
-
-        def visit(probes: DataFrame, onward: BoxTree | None) -> DataFrame:
-            hot_tiles, _ = find_hot_keys(probes, ["tile"], self._tile_size)
-            probes, tiles = salt(probes, self._tiled, ["tile"], hot_tiles)
-            probes = _with_skipped_ids(probes, skips, skip_self)
-            left, right = (fan_out(side, "tile", SALT).groupBy("tile", SALT) for side in (probes, tiles))
-            return left.cogroup(right).applyInArrow(_tile_search(k, metric, onward), _VISIT_SCHEMA)
-
-        unlimited = {"limit_cost": F.lit(np.inf), "limit_id": F.lit(NO_ID)}
-        homed = queries.toDF("query_id", "query").withColumn("tile", home_of("query"))
-        first, measured = materialize_measured(
-            visit(materialize(homed).withColumns(unlimited), tree),
-            n_unsettled=F.expr("count_if(size(other_tiles) > 0)"),
-        )
-        settled = _as_rows(first.where("size(other_tiles) = 0"))
-        if not measured["n_unsettled"]:
-            return settled
-        unsettled = first.where("size(other_tiles) > 0")
-        further = unsettled.selectExpr(
-            "query_id",
-            "query",
-            "explode(other_tiles) AS tile",
-            f"coalesce(get(costs, {k - 1}), double('inf')) AS limit_cost",
-            f"coalesce(get(ids, {k - 1}), {NO_ID}) AS limit_id",
-        )
-        offers = _as_rows(unsettled.unionByName(visit(further, None))).drop("rank")
-        return settled.unionByName(top_k(offers, ["query_id"], ["cost", "id"], k))
-
-    def _skips_by_tile(self, excluded: DataFrame) -> DataFrame:
-        """(query_id, tile, skipped); no list is longer than a tile."""
-        located = skew_join(excluded.toDF("query_id", "id"), self._tiled.drop("vector"), "id")
-        return materialize(
-            located.groupBy("query_id", "tile").agg(F.collect_set("id").alias("skipped"))
-        )
+    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places = metric.coordinates(to_matrix(batch["vector"]))
+        tiles = pa.array(tree.place(places, batch["id"].to_numpy()))
+        return batch.append_column("place", from_matrix(places)).append_column("tile", tiles)
+
+    schema = "id bigint, vector array<double>, place array<double>, tile bigint"
+    located = materialize(vectors.mapInArrow(lambda batches: map(locate, batches), schema))
+    extents = [elementwise(f"{end}(place[{{i}}])", tree.low.shape[1]) for end in ("min", "max")]
+    tiles, low, high, first_ids = located.groupBy("tile").agg(*extents, F.min("id")).toArrow()
+    tree.shrink_boxes(tiles.to_numpy(), to_matrix(low), to_matrix(high), first_ids.to_numpy())
+    return tree, located.drop("place")
 
 
-def _with_skipped_ids(probes: DataFrame, skips: DataFrame | None, skip_self: bool) -> DataFrame:
-    own = "array(query_id)" if skip_self else "CAST(array() AS array<bigint>)"
-    if skips is None:
-        return probes.withColumn("skipped", F.expr(own))
-    listed = probes.join(skips, ["query_id", "tile"], "left")
-    return listed.withColumn("skipped", F.expr(f"concat({own}, coalesce(skipped, array()))"))
+def _skips_by_tile(excluded: DataFrame, tiles: DataFrame) -> DataFrame:
+    """(query_id, tile, skipped); no list is longer than a tile."""
+    located = skew_join(excluded.toDF("query_id", "id"), tiles.select("id", "tile"), "id")
+    return located.groupBy("query_id", "tile").agg(F.collect_set("id").alias("skipped"))
 
 
 def _as_rows(visits: DataFrame) -> DataFrame:
@@ -130,33 +115,62 @@ def _as_rows(visits: DataFrame) -> DataFrame:
     )
 
 
-def _tile_search(k: int, metric: Metric, onward: BoxTree | None) -> Callable:
-    """The function that answers one tile's queries. Given a tree, it also routes them onward."""
-
-    def search_tile(probes: pa.Table, tile: pa.Table) -> pa.Table:
-        n = len(probes)
-        rows = ids = onward_rows = onward_tiles = np.arange(0)
-        costs = np.zeros(0)
-        if n:
-            tile = tile.sort_by("id")
-            limits = probes["limit_cost"].to_numpy(), probes["limit_id"].to_numpy()
-            lists = Shortlists(to_matrix(probes["query"]), k, metric, limits)
-            skipped = to_entries(probes["skipped"])
-            lists.search(tile["id"].to_numpy(), to_matrix(tile["vector"]), skipped)
-            found = lists.found()
-            rows, costs, ids = found.nonzero()[0], lists.costs[found], lists.ids[found]
-        if n and onward is not None:
-            reached = onward.reached_pairs(n, lambda *at: lists.may_improve(onward, *at))
-            elsewhere = reached[1] != tile["tile"][0].as_py()
-            onward_rows, onward_tiles = (column[elsewhere] for column in reached)
-        return pa.table(
-            {
-                "query_id": probes["query_id"],
-                "query": probes["query"],
-                "costs": from_entries(rows, costs, n),
-                "ids": from_entries(rows, ids, n),
-                "other_tiles": from_entries(onward_rows, onward_tiles, n),
-            }
+@dataclass(frozen=True)
+class _TileSearch:
+    tiles: DataFrame
+    k: int
+    metric: Metric
+    queries_per_copy: int
+    skips: DataFrame | None
+    skip_self: bool
+
+    def visit(self, probes: DataFrame, onward: BoxTree | None = None) -> DataFrame:
+        """Search each probe's `tile`. Given a tree, also list the tiles that could do better."""
+        n_copies = F.expr(f"int(ceil(count(*) / {self.queries_per_copy})) AS _salts")
+        probes, tiles = salt(probes, self.tiles, ["tile"], probes.groupBy("tile").agg(n_copies))
+        skipped = "array(query_id)" if self.skip_self else "array()::array<bigint>"
+        if self.skips is not None:
+            probes = probes.join(self.skips, ["query_id", "tile"], "left")
+            skipped = f"concat({skipped}, coalesce(skipped, array()))"
+        # There are few, large groups, which hashing would pile up unevenly.
+        width = shuffle_width(probes.sparkSession)
+        partition = F.expr(f"int(pmod(bigint(hash(tile)) + {SALT}, {width}))")
+        left, right = (
+            side.withColumn("partition", partition)
+            .repartitionById(width, "partition")
+            .groupBy("partition", "tile", SALT)
+            for side in (probes.withColumn("skipped", F.expr(skipped)), tiles)
+        )
+        k, metric = self.k, self.metric
+        return left.cogroup(right).applyInArrow(
+            lambda asking, tile: _search_tile(asking, tile, k, metric, onward), _VISIT_SCHEMA
         )
 
-    return search_tile
+
+def _search_tile(
+    probes: pa.Table, tile: pa.Table, k: int, metric: Metric, onward: BoxTree | None
+) -> pa.Table:
+    n = len(probes)
+    rows = ids = onward_rows = onward_tiles = np.arange(0)
+    costs = np.zeros(0)
+    if n and len(tile):
+        tile = tile.sort_by("id")
+        limits = probes["limit_cost"].to_numpy(), probes["limit_id"].to_numpy()
+        lists = Shortlists(to_matrix(probes["query"]), k, metric, limits)
+        lists.search(tile["id"].to_numpy(), to_matrix(tile["vector"]), to_entries(probes["skipped"]))
+        found = lists.found()
+        rows, costs, ids = found.nonzero()[0], lists.costs[found], lists.ids[found]
+        if onward is not None:
+            reached = onward.reached_pairs(n, partial(lists.may_improve, onward))
+            elsewhere = reached[1] != tile["tile"][0].as_py()
+            onward_rows, onward_tiles = (column[elsewhere] for column in reached)
+    visits = pa.table(
+        {
+            "query_id": probes["query_id"],
+            "query": probes["query"],
+            "costs": from_entries(rows, costs, n),
+            "ids": from_entries(rows, ids, n),
+            "other_tiles": from_entries(onward_rows, onward_tiles, n),
+        }
+    )
+    return visits.take(np.union1d(rows, onward_rows))

@@ -7,41 +7,41 @@ from reelmine.functions.numbers import round9
 from reelmine.operators.recommend.similarity import both_directions, co_rating_sums
 from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import lookup, skew_join
-from reelmine.plans.tasks import concurrently, fan_out
+from reelmine.plans.skew import lookup, sized, skew_join
+from reelmine.plans.tasks import fan_out, side_by_side
 from reelmine.schemas import PAIR
 
 _LINK = ["movie_id", "neighbor_id"]
 _LIST = ["user_id", "sign"]
 
 
-def unit_ratings(ratings: DataFrame) -> DataFrame:
-    """A stored table of the ratings, scaled so that every movie's vector has length 1, or 0."""
-    lengths = ratings.groupBy("movie_id").agg(F.expr("sqrt(sum(rating * rating)) AS length"))
-    scaled = skew_join(ratings, materialize(lengths), "movie_id")
-    return materialize(scaled.selectExpr(*PAIR, "nvl(try_divide(rating, length), 0) AS rating"))
+def movie_norms(ratings: DataFrame) -> DataFrame:
+    """(movie_id, n_raters, length): the number of entries and the length of each vector."""
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_raters"), F.expr("sqrt(sum(rating * rating)) AS length")
+    )
 
 
-def pair_cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """(movie_id, neighbor_id, cosine) of the given distinct pairs, from `unit_ratings`.
+def pair_cosines(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -> DataFrame:
+    """(movie_id, neighbor_id, cosine) of the given distinct pairs; 0 if either vector is zero.
 
     Each pair walks the raters of its less rated movie and looks them up in the other.
     """
-    counts = materialize(units.groupBy("movie_id").count())
-    sized = lookup(
-        pairs, movie_id=counts.toDF("movie_id", "n"), neighbor_id=counts.toDF("neighbor_id", "m")
-    ).selectExpr(
+    theirs = norms.toDF("neighbor_id", "their_raters", "their_length")
+    directed = lookup(pairs, movie_id=norms, neighbor_id=theirs).selectExpr(
         *_LINK,
-        "if(n <= m, movie_id, neighbor_id) AS walked",
-        "if(n <= m, neighbor_id, movie_id) AS probed",
-        "least(n, m) AS n_walked",
+        "length * their_length AS lengths",
+        "if(n_raters <= their_raters, movie_id, neighbor_id) AS walked",
+        "if(n_raters <= their_raters, neighbor_id, movie_id) AS probed",
+        "least(n_raters, their_raters) AS n_walked",
     )
-    walked = units.toDF("user_id", "walked", "x")
+    entries = ratings.select(*PAIR, "rating")
+    walked = entries.toDF("user_id", "walked", "x")
     return (
-        skew_join(fan_out(sized, *_LINK), walked, "walked", "left", matches="n_walked")
-        .join(units.toDF("user_id", "probed", "y"), ["user_id", "probed"], "left")
+        skew_join(fan_out(directed, *_LINK), walked, "walked", "left", matches="n_walked")
+        .join(entries.toDF("user_id", "probed", "y"), ["user_id", "probed"], "left")
         .groupBy(*_LINK)
-        .agg(round9(F.expr("coalesce(sum(x * y), 0)")).alias("cosine"))
+        .agg(round9(F.expr("nvl(try_divide(sum(x * y), max(lengths)), 0)")).alias("cosine"))
     )
 
 
@@ -49,35 +49,44 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     """(movie_id, rank, neighbor_id, cosine, n_common): the exact `k` nearest with a common rater.
 
     Pairs with several common raters come from `co_rating_sums`. The far more numerous pairs with
-    a single one are never formed. Their cosine is the product of that rater's two unit ratings,
-    so a movie needs only the head of each of its raters' lists, sorted by unit rating. Afterwards
-    a bound shows for each movie and rater that the rest of the list can't matter; where it can,
-    because of negative ratings or rounding ties, the whole list is compared.
+    a single one are never formed. Their cosine is the product of that rater's two entries in the
+    unit vectors, so a movie needs only the head of each of its raters' lists, sorted by entry.
+    Afterwards a bound shows for each movie and rater that nothing left out can matter; where it
+    can, because of negative ratings or rounding ties, the rater's whole list is compared.
     """
-    units = unit_ratings(ratings)
+    scaled = skew_join(ratings, sized(movie_norms(ratings)), "movie_id")
+    units = materialize(scaled.selectExpr(*PAIR, "nvl(try_divide(rating, length), 0) AS rating"))
     entries = units.selectExpr(*PAIR, "int(sign(rating)) AS sign", "abs(rating) AS weight")
     # A negative entry finds its best partners at the other end of the list, and a zero anywhere.
-    lists = skew_join(units, entries.select(*_LIST).distinct(), "user_id").selectExpr(
+    lists = skew_join(units, sized(entries.select(*_LIST).distinct()), "user_id").selectExpr(
         *_LIST, "movie_id AS neighbor_id", "sign * rating + 0D AS strength"
     )
-    sums = co_rating_sums(units).select(*_LINK, round9("sxy").alias("cosine"), "n_common")
-    shared, heads = concurrently(
-        ratings.sparkSession,
-        materialize,
-        [both_directions(sums), top_k(lists, _LIST, [F.desc("strength"), "neighbor_id"], k + 1)],
-    )
 
-    def through_one_rater(of_entries: DataFrame, partners: DataFrame) -> DataFrame:
-        cosine = round9(F.expr("weight * strength")).alias("cosine")
-        met = skew_join(of_entries, partners, _LIST).where("movie_id != neighbor_id")
-        single = skew_join(met, shared.select(*_LINK), _LINK, "left_anti")
-        return single.select(*_LINK, cosine, F.lit(1).alias("n_common"))
+    def several_raters() -> DataFrame:
+        sums = co_rating_sums(units).select(*_LINK, round9("sxy").alias("cosine"), "n_common")
+        return materialize(both_directions(sums))
+
+    def list_heads() -> tuple[DataFrame, DataFrame]:
+        strongest = materialize(top_k(lists, _LIST, [F.desc("strength"), "neighbor_id"], k + 1))
+        return strongest, _with_limits(entries, lists, strongest.where(f"rank = {k + 1}"))
+
+    shared, (heads, limited) = side_by_side(ratings.sparkSession, several_raters, list_heads)
+
+    def one_rater(of_entries: DataFrame, partners: DataFrame, where: str = "true") -> DataFrame:
+        return (
+            skew_join(of_entries, partners, _LIST)
+            .withColumn("cosine", round9(F.expr("weight * strength")))
+            .where(f"movie_id != neighbor_id AND {where}")
+            .join(shared, _LINK, "left_anti")
+            .select(*_LINK, "cosine", F.lit(1).alias("n_common"))
+        )
 
-    best = materialize(_nearest(shared.union(through_one_rater(fan_out(entries, *PAIR), heads)), k))
-    unsettled, n_unsettled = materialize_counted(_unsettled(entries, lists, heads, best, k))
+    likely = one_rater(limited, heads, "cosine >= nvl(expected, -1)")
+    best = materialize(_nearest(shared.union(likely), k))
+    unsettled, n_unsettled = materialize_counted(_unsettled(limited, best.where(f"rank = {k}")))
     if not n_unsettled:
         return best
-    return _nearest(best.drop("rank").union(through_one_rater(unsettled, lists)).distinct(), k)
+    return _nearest(best.drop("rank").union(one_rater(unsettled, lists)).distinct(), k)
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
@@ -85,27 +94,35 @@ def _nearest(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.select("movie_id", "rank", "neighbor_id", "cosine", "n_common")
 
 
-def _unsettled(
-    entries: DataFrame, lists: DataFrame, heads: DataFrame, best: DataFrame, k: int
-) -> DataFrame:
-    """The entries for which a movie beyond the head of the list could displace the k-th best.
+def _with_limits(entries: DataFrame, lists: DataFrame, lasts: DataFrame) -> DataFrame:
+    """Add what each entry could gain beyond its list's head, which ends with a row of `lasts`.
 
-    Such a movie is either as strong as the head's last and has a larger id, or is weaker.
+    A movie beyond it either has the cosine `tied` and an id above `last_id`, or at most the cosine
+    `weaker`. A movie's k-th best cosine is `expected` to reach the best `tied` of its entries.
     """
-    lasts = heads.where(f"rank = {k + 1}").selectExpr(
-        *_LIST, "strength AS last_strength", "neighbor_id AS last_id"
-    )
-    limits = (
+    lasts = lasts.selectExpr(*_LIST, "strength AS last_strength", "neighbor_id AS last_id")
+    limits = materialize(
         skew_join(lists, lasts, _LIST)
         .groupBy(*lasts.columns)
         .agg(F.expr("max(if(strength < last_strength, strength, NULL)) AS next_strength"))
     )
-    tied, weaker = (round9(F.expr(f"weight * {of}_strength")) for of in ("last", "next"))
-    to_beat = F.col("cosine")
-    wins_tie = (tied == to_beat) & F.expr("last_id < neighbor_id")
-    limited = skew_join(entries, materialize(limits), _LIST)
+    limited = skew_join(entries, limits, _LIST, "left").select(
+        *entries.columns,
+        "last_id",
+        round9(F.expr("weight * last_strength")).alias("tied"),
+        round9(F.expr("weight * next_strength")).alias("weaker"),
+    )
+    expected = materialize(limited.groupBy("movie_id").agg(F.max("tied").alias("expected")))
+    return materialize(skew_join(limited, expected, "movie_id"))
+
+
+def _unsettled(limited: DataFrame, kth_best: DataFrame) -> DataFrame:
+    """The entries through which a movie that was left out could displace the k-th best."""
     return (
-        skew_join(limited, best.where(f"rank = {k}"), "movie_id")
-        .where((tied > to_beat) | wins_tie | (weaker >= to_beat))
-        .select(*entries.columns)
+        skew_join(limited, kth_best, "movie_id", "left")
+        .where(
+            """nvl(cosine, -2) < expected OR weaker >= cosine
+            OR tied = cosine AND last_id < neighbor_id"""
+        )
+        .select(*PAIR, "sign", "weight")
     )

@@ -9,42 +9,49 @@ ratings, however long the histories are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.recommend.cosine import pair_cosines, unit_ratings
+from reelmine.operators.recommend.cosine import movie_norms, pair_cosines
 from reelmine.plans.lineage import materialize
-from reelmine.plans.pairs import tiled_pairs
+from reelmine.plans.pairs import pairs_by_key
 from reelmine.plans.skew import skew_join
+from reelmine.plans.tasks import fan_out
 
 # A pair with a cosine of 0.7 meets in about one band in five, so 20 bands find about 99% of them.
 BANDS = 20
+_RATINGS_PER_PART = 10_000
 
 
 def approx_similar_movies(
     ratings: DataFrame, min_cosine: float, min_raters: int, bands: int = BANDS
 ) -> DataFrame:
-    """(movie_id, neighbor_id, cosine) of pairs above `min_cosine`; some may be missed, none is false."""
-    rated_enough = ratings.groupBy("movie_id").count().where(f"count >= {min_raters}")
-    units = unit_ratings(skew_join(ratings, materialize(rated_enough), "movie_id", "left_semi"))
+    """(movie_id, neighbor_id, cosine) of pairs above `min_cosine`, of `min_raters` or more each.
+
+    A few such pairs may be missed, but none is false.
+    """
+    norms = materialize(movie_norms(ratings).where(f"n_raters >= {min_raters}"))
+    entries = skew_join(ratings, norms, "movie_id")
     # Movies that share a single rater are similar only if that rater dominates both vectors.
-    dominated = units.where(F.abs("rating") > min_cosine).selectExpr(
+    dominated = entries.where(f"abs(rating) > {min_cosine} * length").selectExpr(
         "xxhash64(user_id) AS bucket", "movie_id"
     )
-    buckets = materialize(_band_buckets(units, bands).unionByName(dominated))
-    candidates = tiled_pairs(buckets, "bucket", ["movie_id"]).selectExpr(
+    buckets = materialize(_band_buckets(entries, bands).unionByName(dominated))
+    candidates = pairs_by_key(buckets, "bucket", ["movie_id"]).selectExpr(
         "a.movie_id", "b.movie_id AS neighbor_id"
     )
-    cosines = pair_cosines(materialize(candidates.distinct()), units)
+    cosines = pair_cosines(materialize(candidates.distinct()), ratings, norms)
     return cosines.where(F.col("cosine") > min_cosine)
 
 
-def _band_buckets(units: DataFrame, bands: int) -> DataFrame:
+def _band_buckets(ratings: DataFrame, bands: int) -> DataFrame:
     """(bucket, movie_id) per band. A draw is a race in which high ratings tend to arrive first."""
     uniform = f"(shiftrightunsigned(draw, 11) + 1) / {2**53}D"
     winners = [
         F.expr(f"min_by(user_id, if(draw & 1 = {half}, arrival, NULL)) AS winner{half}")
         for half in (0, 1)
     ]
+    # Gathering a movie's ratings first, a hit's in several parts, leaves few races to combine.
+    part = F.expr(f"pmod(hash(user_id), ceil(n_raters / {_RATINGS_PER_PART}))")
     return (
-        units.where("rating * rating > 0")
+        fan_out(ratings.where("rating * rating > 0").withColumn("part", part), "movie_id", "part")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .withColumn("draw", F.xxhash64("band", "user_id"))
         .withColumn("arrival", F.expr(f"-ln({uniform}) / (rating * rating)"))

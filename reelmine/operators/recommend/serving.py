@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import clamp
 from reelmine.functions.vectors import dot, elementwise
-from reelmine.kernels.search import NegativeDot, SquaredDistance
-from reelmine.operators.nearest import VectorIndex
+from reelmine.kernels.metrics import NegativeDot, SquaredDistance
+from reelmine.operators.nearest import nearest
 from reelmine.operators.recommend.als import FactorModel
 from reelmine.operators.recommend.baseline import Baseline, clamp_rating
 from reelmine.plans.lineage import materialize_measured
@@ -28,7 +28,7 @@ def recommend_popular(baseline: Baseline, rated: DataFrame, n: int) -> DataFrame
 
 
 def _best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    best = VectorIndex(movies).search(users, n, NegativeDot(), excluded=rated.select(*PAIR))
+    best = nearest(users, movies, n, NegativeDot(), excluded=rated.select(*PAIR))
     return best.selectExpr("query_id AS user_id", "rank", "id AS movie_id", "0 - cost AS score")
 
 
@@ -46,9 +46,8 @@ def similar_by_factors(model: FactorModel, n: int) -> DataFrame:
         .select("movie_id", direction.alias("direction"), F.expr("length = 0 AS is_zero")),
         n_zero=F.count_if("is_zero"),
     )
-    found = VectorIndex(movies.drop("is_zero")).search(
-        movies.where("NOT is_zero").drop("is_zero"), n, SquaredDistance(decimals=15), skip_self=True
-    )
+    asking = movies.where("NOT is_zero").drop("is_zero")
+    found = nearest(asking, movies.drop("is_zero"), n, SquaredDistance(decimals=15), skip_self=True)
     cosine = clamp(F.expr("1 - cost / 2"), -1.0, 1.0)
     neighbors = found.select("query_id", "rank", "id", cosine)
     if measured["n_zero"]:

@@ -1,9 +1,9 @@
 """Exact sums and Pearson correlations over the common raters of movie pairs.
 
 Pairing up each user's movies is quadratic in the length of a history, and nearly all the pairs of
-a very long history have no second rater. So every movie withholds its busiest rater, its witness.
-A pair with two or more common raters still meets through another of them. Of its two witnesses
-only the less busy can have rated both movies, so one lookup restores the withheld rating.
+a very long history have no second rater. So a movie that busy users rated withholds the busiest of
+them, its witness. A pair with two or more common raters still meets through another of them. Of its
+two witnesses only the less busy can have rated both movies, so one lookup restores that rating.
 
 The busiest user thereby forms no pairs at all, the next only among the movies that both rated,
 and so on, while the sums stay exact and every rating counts.
@@ -12,18 +12,26 @@ and so on, while the sums stay exact and every rating counts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.functions.numbers import clamp, round9
+from reelmine.functions.numbers import round9
 from reelmine.plans.lineage import materialize
-from reelmine.plans.pairs import tiled_pairs
-from reelmine.plans.skew import skew_join
+from reelmine.plans.pairs import pairs_by_key
+from reelmine.plans.skew import sized, skew_join
+from reelmine.schemas import PAIR
 
 # Movies are similar if their correlation is strictly above this.
 MIN_SIMILARITY = 0.85
+# A user with more ratings is busy. The pairs of a shorter history cost less than the lookups would.
+BUSY_USER = 64
 # A variance below this share of the mean square is the rounding residue of equal ratings.
 _NEGLIGIBLE = 1e-12
 _TERMS = {"sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
 
 
+def movies_with_raters(ratings: DataFrame, min_raters: int) -> DataFrame:
+    """The (movie_id) of the movies with at least `min_raters` ratings."""
+    return sized(ratings.groupBy("movie_id").count().where(f"count >= {min_raters}").drop("count"))
+
+
 def co_rating_sums(
     ratings: DataFrame,
     min_common: int = 2,
@@ -39,32 +47,34 @@ def co_rating_sums(
     if min_common < 2:
         raise ValueError(f"min_common must be at least 2, not {min_common}")
     if users is None:
-        users = materialize(ratings.groupBy("user_id").agg(F.count("*").alias("user_n")))
+        users = ratings.groupBy("user_id").agg(F.count("*").alias("user_n"))
+    busy_users = sized(users.select("user_id", "user_n").where(f"user_n > {BUSY_USER}"))
+    busy_ratings = materialize(skew_join(ratings, busy_users, "user_id"))
     witnesses = (
-        skew_join(ratings, users.select("user_id", "user_n").where("user_n > 1"), "user_id")
-        .groupBy("movie_id")
-        .agg(F.expr("max(struct(user_n, user_id, rating)) AS busiest"), F.count("*").alias("n"))
-        .where(f"n >= {min_common}")
+        busy_ratings.groupBy("movie_id")
+        .agg(F.expr("max(struct(user_n, user_id, rating)) AS busiest"))
         .select("movie_id", "busiest.*")
         .toDF("movie_id", "witness_n", "witness_id", "witness_rating")
     )
-    if focus is not None:
-        witnesses = witnesses.join(focus.withColumn("in_focus", F.lit(True)), "movie_id", "left")
-    paired = materialize(
-        skew_join(ratings, materialize(witnesses), "movie_id")
-        .where("user_id != witness_id")
-        .select("user_id", "rating", *witnesses.columns)
+    paired = (
+        skew_join(ratings.select(*PAIR, "rating"), sized(witnesses), "movie_id", "left")
+        .where("NOT user_id <=> witness_id")
+        .fillna(0, "witness_n")
     )
-    pairs = tiled_pairs(paired, "user_id", ["witness_n", "witness_id", "movie_id"])
+    if min_common > 2:
+        paired = skew_join(paired, movies_with_raters(ratings, min_common), "movie_id", "left_semi")
+    if focus is not None:
+        paired = skew_join(paired, focus.withColumn("in_focus", F.lit(True)), "movie_id", "left")
+    pairs = pairs_by_key(materialize(paired), "user_id", ["witness_n", "witness_id", "movie_id"])
     if focus is not None:
         pairs = pairs.where("a.in_focus OR b.in_focus")
     partial_sums = (
         pairs.selectExpr("a.*", "b.movie_id AS neighbor_id", "a.rating AS x", "b.rating AS y")
         .groupBy("movie_id", "neighbor_id", "witness_id", "witness_rating")
         .agg(F.count("*").alias("n"), *(F.expr(f"sum({t}) AS {s}") for s, t in _TERMS.items()))
-        .where(f"n + 1 >= {min_common}")
+        .where(f"n + if(witness_id IS NULL, 0, 1) >= {min_common}")
     )
-    withheld = ratings.selectExpr("user_id AS witness_id", "movie_id AS neighbor_id", "rating AS y")
+    withheld = busy_ratings.select(*PAIR, "rating").toDF("witness_id", "neighbor_id", "y")
     return (
         partial_sums.withColumnRenamed("witness_rating", "x")
         .join(withheld, ["witness_id", "neighbor_id"], "left")
@@ -87,7 +97,8 @@ def pearson_similarity(sums: DataFrame) -> DataFrame:
         f"var_x > {_NEGLIGIBLE} * n_common * sxx AND var_y > {_NEGLIGIBLE} * n_common * syy"
     )
     # Two points always lie on a line. Saying so keeps the many such ties free of rounding noise.
-    correlation = F.expr("nanvl(if(n_common = 2, sign(covar), covar / sqrt(var_x * var_y)), 0)")
+    ratio = "if(n_common = 2, sign(covar), covar / sqrt(var_x * var_y))"
+    correlation = F.expr(f"greatest(-1, least(1, nanvl({ratio}, 0)))")
     return sums.selectExpr(
         "*",
         "n_common * sxx - sx * sx AS var_x",
@@ -97,7 +108,7 @@ def pearson_similarity(sums: DataFrame) -> DataFrame:
         F.least("movie_id", "neighbor_id").alias("movie_id"),
         F.greatest("movie_id", "neighbor_id").alias("neighbor_id"),
         "n_common",
-        F.when(varies, round9(clamp(correlation, -1.0, 1.0))).otherwise(0.0).alias("sim"),
+        F.when(varies, round9(correlation)).otherwise(0.0).alias("sim"),
     )
 
 

@@ -1,27 +1,44 @@
-"""Pairs of rows that share a key, formed in tiles of bounded size."""
+"""Pairs of rows that share a key, formed so that no task gets the pairs of a whole large group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.skew import MAX_HOT_KEYS
+from reelmine.plans.skew import MAX_HOT_KEYS, fits_broadcast
 from reelmine.plans.tasks import fan_out
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 512
 
 
-def tiled_pairs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def pairs_by_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Join a stored table to itself on `key`, giving each unordered pair once.
 
     Returns `key` and the structs `a` and `b` of the other columns, where `a` comes strictly
-    before `b` by the `order` columns. A large group is cut into blocks of about `BLOCK_ROWS` rows
-    and every two blocks meet under a join key of their own, so no task gets a whole group.
+    before `b` by the `order` columns. A table of checked, small size is dealt out row by row to
+    meet a broadcast copy of itself. Any other is joined in tiles.
 
     The output is quadratic in the group size. Callers first reduce each group to the rows that
     can be part of an answer.
     """
     payload = [name for name in rows.columns if name != key]
+    as_a, as_b = ([f"{name} AS {side}_{name}" for name in payload] for side in "ab")
+    if fits_broadcast(rows):
+        dealt = fan_out(rows, key, *order).selectExpr(key, *as_a)
+        pairs = dealt.join(F.broadcast(rows.selectExpr(key, *as_b)), key)
+    else:
+        pairs = _join_in_tiles(rows, key, order, as_a, as_b)
+    structs = (
+        f"struct({', '.join(f'{side}_{name} AS {name}' for name in payload)}) AS {side}"
+        for side in "ab"
+    )
+    return pairs.where(_precedes(order)).selectExpr(key, *structs)
+
+
+def _join_in_tiles(
+    rows: DataFrame, key: str, order: Sequence[str], as_a: list[str], as_b: list[str]
+) -> DataFrame:
+    """Cut large groups into blocks, and let every two blocks meet under a join key of their own."""
     large_groups = (
         rows.groupBy(key)
         .agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS _blocks"))
@@ -30,25 +47,16 @@ def tiled_pairs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .limit(MAX_HOT_KEYS)
     )
     blocked = rows.join(F.broadcast(large_groups), key, "left")
-    own_block = f"pmod(hash({', '.join(order)}), coalesce(_blocks, 1))"
-    every_block = "explode(sequence(0, coalesce(_blocks, 1) - 1))"
+    own = f"pmod(hash({', '.join(order)}), coalesce(_blocks, 1))"
+    every = "explode(sequence(0, coalesce(_blocks, 1) - 1))"
     tile = [key, "_a_block", "_b_block"]
-
-    def side(own: str, other: str) -> DataFrame:
-        copies = blocked.selectExpr(
-            key,
-            f"{own_block} AS _{own}_block",
-            f"{every_block} AS _{other}_block",
-            f"struct({', '.join(payload)}) AS {own}",
-        )
-        return fan_out(copies, *tile)
-
-    pairs = side("a", "b").join(side("b", "a").hint("merge"), tile)
-    return pairs.where(_precedes(order)).select(key, "a", "b")
+    left = blocked.selectExpr(key, f"{own} AS _a_block", f"{every} AS _b_block", *as_a)
+    right = blocked.selectExpr(key, f"{every} AS _a_block", f"{own} AS _b_block", *as_b)
+    return fan_out(left, *tile).join(fan_out(right, *tile).hint("merge"), tile)
 
 
 def _precedes(order: Sequence[str]) -> str:
     first, *rest = order
     if not rest:
-        return f"a.{first} < b.{first}"
-    return f"(a.{first} < b.{first} OR a.{first} = b.{first} AND {_precedes(rest)})"
+        return f"a_{first} < b_{first}"
+    return f"(a_{first} < b_{first} OR a_{first} <=> b_{first} AND {_precedes(rest)})"

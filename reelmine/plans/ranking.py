@@ -6,14 +6,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.plans.lineage import materialize
-from reelmine.plans.skew import fits_broadcast, skew_join
+from reelmine.plans.lineage import materialize, materialize_measured
+from reelmine.plans.skew import fits_broadcast, sized, skew_join
 
 # Spark trims each group before the shuffle only for limits up to this one (the default of
 # spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_PUSHED_LIMIT = 1000
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 _INDEX_BITS = 33
+_RANGE_NO = f"int(shiftright(_slot, {_INDEX_BITS}))"
 
 
 def top_k(
@@ -33,15 +34,16 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int =
     Rows are sorted into ranges and counted within each; one count per range is collected to
     give the ranges their offsets.
     """
-    ranged = materialize(
+    ranged, measured = materialize_measured(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_slot", F.monotonically_increasing_id())
+        .withColumn("_slot", F.monotonically_increasing_id()),
+        last_range=F.max(F.expr(_RANGE_NO)),
     )
-    range_no = f"int(shiftright(_slot, {_INDEX_BITS}))"
-    sizes = dict(ranged.groupBy(F.expr(range_no)).count().collect())
-    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    offset = f"array({', '.join(f'{each}L' for each in offsets)})[{range_no}]"
+    last_range = measured["last_range"] or 0
+    sizes = dict(ranged.groupBy(F.expr(_RANGE_NO)).count().collect()) if last_range else {}
+    offsets = accumulate((sizes.get(i, 0) for i in range(last_range)), initial=start)
+    offset = f"array({', '.join(f'{each}L' for each in offsets)})[{_RANGE_NO}]"
     return ranged.withColumn(name, F.expr(f"{offset} + _slot % {1 << _INDEX_BITS}")).drop("_slot")
 
 
@@ -69,7 +71,7 @@ def cut_into_pieces(frame: DataFrame, key: str, entry: Sequence[str], length: in
     """
     if length < 1:
         raise ValueError(f"the piece length must be at least 1, not {length}")
-    sizes = materialize(frame.groupBy(key).agg(F.count("*").alias("size")))
+    sizes = sized(frame.groupBy(key).agg(F.count("*").alias("size")))
     pieces = (
         number_within(frame.select(key, *entry), key, entry, "_position")
         .groupBy(key, F.expr(f"int((_position - 1) div {length}) AS piece"))

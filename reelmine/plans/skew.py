@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.lineage import materialize_counted
+from reelmine.plans.lineage import materialize, materialize_counted
 
 SALT = "_salt"
 ROWS_PER_SALT = 100_000
@@ -19,12 +19,17 @@ _SAMPLED_SHARE = 0.01
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    The size is that of the files behind it, so pass a stored table or a projection of one.
+    The size is that of the files behind it, which bounds any filter, projection or aggregate.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """A table fit for `skew_join`: as it is if its inputs are small, else stored to learn its size."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def skew_join(
     facts: DataFrame,
     table: DataFrame,

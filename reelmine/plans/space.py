@@ -1,10 +1,11 @@
 """Range partitioning for vectors: tiles of about equal size, however dense each region is."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from reelmine.kernels.arrow import to_matrix
-from reelmine.kernels.boxes import BoxTree
 
 _SAMPLES_PER_TILE = 64
 _MIN_SAMPLES_PER_TILE = 16
@@ -12,16 +13,18 @@ _MIN_SAMPLES_PER_TILE = 16
 _MAX_SAMPLE = 1_000_000
 
 
-def plan_tiles(
-    vectors: DataFrame, n_vectors: int, tile_size: int, split_copies: bool
-) -> tuple[BoxTree, np.ndarray]:
-    """A tree whose leaves hold up to about `tile_size` of the (id, vector) rows, and its sample.
+@dataclass(frozen=True)
+class TileSample:
+    """Sampled vectors, of which `per_tile` stand for one tile. They decide only where borders lie."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    per_tile: int
 
-    The sample decides only where the borders lie. With `split_copies`, equal vectors are spread
-    over tiles by id.
-    """
-    share = min(1.0, _SAMPLES_PER_TILE / min(tile_size, n_vectors), _MAX_SAMPLE / n_vectors)
-    sample = vectors.sample(share, seed=0).toArrow()
-    ids, points = sample.column(0).to_numpy(), to_matrix(sample.column(1))
-    leaf_size = max(round(tile_size * share), min(tile_size, _MIN_SAMPLES_PER_TILE))
-    return BoxTree(points, leaf_size, ids if split_copies else None), points
+    @classmethod
+    def draw(cls, vectors: DataFrame, n_vectors: int, tile_size: int) -> "TileSample":
+        """Sample `n_vectors` rows of (id, vector) for tiles of up to about `tile_size`."""
+        share = min(1.0, _SAMPLES_PER_TILE / min(tile_size, n_vectors), _MAX_SAMPLE / n_vectors)
+        ids, sampled = vectors.sample(share, seed=0).toArrow().columns
+        per_tile = max(round(tile_size * share), min(tile_size, _MIN_SAMPLES_PER_TILE))
+        return cls(ids.to_numpy(), to_matrix(sampled), per_tile)

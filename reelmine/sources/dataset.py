@@ -49,5 +49,7 @@ class Dataset:
         """
         lines = self.table(name)
         path = scratch_path(self.spark)
-        (lines.orderBy("line_id") if keep_order else lines).select("line").write.text(path)
+        if keep_order:
+            lines = lines.orderBy("line_id")
+        lines.select("line").write.text(path)
         return path
