@@ -13,7 +13,7 @@ ROWS_PER_SALT = 100_000
 # lighter than all of these, so it holds a negligible share of the work.
 MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 100_000
-_SAMPLED_SHARE = 0.01
+SAMPLED_SHARE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -78,9 +78,9 @@ def find_hot_keys(
 
     The estimate comes from a sample. It decides only where rows go, never whether they count.
     """
-    load = f"least(sum({matches}) / {rows_per_salt}, count(*)) / {_SAMPLED_SHARE}"
+    load = f"least(sum({matches}) / {rows_per_salt}, count(*)) / {SAMPLED_SHARE}"
     return materialize_counted(
-        facts.sample(_SAMPLED_SHARE, seed=0)
+        facts.sample(SAMPLED_SHARE, seed=0)
         .groupBy(*keys)
         .agg(F.expr(f"int(least(ceil({load}), {_MAX_SALTS})) AS _salts"))
         .where("_salts > 1")
