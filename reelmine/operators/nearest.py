@@ -167,7 +167,7 @@ def _search_tile(
     visits = pa.table(
         {
             "query_id": probes["query_id"],
-            "query": probes["query"],
+            "query": probes["query"].cast(pa.list_(pa.float64())),
             "costs": from_entries(rows, costs, n),
             "ids": from_entries(rows, ids, n),
             "other_tiles": from_entries(onward_rows, onward_tiles, n),

@@ -111,7 +111,7 @@ class Table(VersionedFolder):
     def add(self, rows: DataFrame, **notes: Any) -> Version:
         """Append `rows`, or upsert them if the table has a key."""
         if self.key and len(live := self._live_versions()) > self.ADDITIONS_BEFORE_REWRITE:
-            self.replace(self.read(), **live[0].notes)
+            self._write(self.read(), {**live[0].notes, "whole": True})
         return self._write(rows, {**notes, "whole": False})
 
     def read(self, after: int = 0) -> DataFrame:
