@@ -6,6 +6,7 @@ from reelmine.jobs import JobOutput
 from reelmine.operators.clustering.agglomerate import agglomerate
 from reelmine.operators.clustering.clusters import singletons
 from reelmine.operators.clustering.scoring import judge_members
+from reelmine.plans.lineage import scratch_scope
 from reelmine.schemas import POINT_DIMS
 from reelmine.sinks.reports import cluster_report_lines, write_lines
 from reelmine.sinks.versions import VersionedFolder, write_table
@@ -25,7 +26,7 @@ def run_clustering(
         raise ValueError(f"k and dims must be at least 1, not {k} and {dims}")
     require_paths(spark, path)
 
-    with VersionedFolder(spark, output).new_version() as run:
+    with scratch_scope(spark), VersionedFolder(spark, output).new_version() as run:
         points = read_points(spark, path, dims).set_aside(f"{run.path}/skipped_points")
         assigned = agglomerate(singletons(points), k).assign(points, "point_id")
         members = write_table(judge_members(assigned), f"{run.path}/members")

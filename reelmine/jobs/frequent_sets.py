@@ -6,6 +6,7 @@ from reelmine.jobs import JobOutput
 from reelmine.operators.itemsets.analysis import order_itemsets
 from reelmine.operators.itemsets.baskets import CASES, Percent
 from reelmine.operators.itemsets.mining import frequent_itemsets
+from reelmine.plans.lineage import scratch_scope
 from reelmine.plans.tasks import side_by_side
 from reelmine.sinks.reports import write_itemset_report
 from reelmine.sinks.versions import VersionedFolder, write_table
@@ -33,7 +34,7 @@ def run_frequent_sets(
         raise ValueError(f"support must be at least 1, not {support}")
     require_paths(spark, ratings_path, users_path)
 
-    with VersionedFolder(spark, output).new_version() as run:
+    with scratch_scope(spark), VersionedFolder(spark, output).new_version() as run:
         pairs, users = side_by_side(
             spark,
             lambda: read_interactions(spark, ratings_path).set_aside(f"{run.path}/skipped_ratings"),

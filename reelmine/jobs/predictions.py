@@ -10,6 +10,7 @@ from reelmine.operators.recommend.als import AlsSettings, FactorModel
 from reelmine.operators.recommend.evaluation import accuracy
 from reelmine.operators.recommend.item_cf import NEIGHBORS, ItemCF
 from reelmine.operators.recommend.similarity import MIN_SIMILARITY
+from reelmine.plans.lineage import scratch_scope
 from reelmine.plans.tasks import side_by_side
 from reelmine.schemas import PAIR
 from reelmine.sinks.reports import write_accuracy_report, write_predictions
@@ -68,7 +69,7 @@ def _run(
 ) -> JobOutput:
     """Write the table `scored`, the CSV `predictions`, the `accuracy` and the skipped lines."""
     require_paths(spark, ratings_path, test_path)
-    with VersionedFolder(spark, output).new_version() as run:
+    with scratch_scope(spark), VersionedFolder(spark, output).new_version() as run:
         ratings, test_pairs = side_by_side(
             spark,
             lambda: read_ratings(spark, ratings_path).set_aside(f"{run.path}/skipped_ratings"),

@@ -56,13 +56,17 @@ class BoxTree:
         return nodes
 
     def reach(self, n_rows: int, enters: Callable) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the rows for which `enters(node, rows)` held all the way down to it."""
+        """Each leaf with the rows for which `enters(node, rows)` held all the way down to it.
+
+        High coordinates come first, and among equal points small ids, which tightens limits soonest.
+        """
         pending = [(0, np.arange(n_rows))]
         while pending:
             node, rows = pending.pop()
             rows = rows[enters(node, rows)]
             if len(rows) and (child := self.child[node]):
-                pending += [(child, rows), (child + 1, rows)]
+                by_id = self._axis[node] == self.low.shape[1]
+                pending += [(child + by_id, rows), (child + 1 - by_id, rows)]
             elif len(rows):
                 yield node, rows
 

@@ -7,8 +7,8 @@ import numpy as np
 from reelmine.kernels.boxes import BoxTree
 from reelmine.kernels.metrics import Metric
 
-_LEAF_SIZE = 256
-_QUERIES_AT_ONCE = 1024
+_LEAF_SIZE = 512
+_QUERIES_AT_ONCE = 512
 
 
 def most_promising_leaves(tree: BoxTree, queries: np.ndarray, metric: Metric) -> np.ndarray:
@@ -59,6 +59,10 @@ class Shortlists:
 
         def visit(leaf: int, all_rows: np.ndarray) -> None:
             at, here = members[leaf], skips.get(leaf, np.arange(0))
+            if (tree.low[leaf] == tree.high[leaf]).all():
+                # Among copies only the first ids can win, unless they are skipped.
+                at = at[: self._k + np.bincount(skip_rows[here], minlength=1).max()]
+                here = here[skip_at[here] <= at[-1]]
             for start in range(0, len(all_rows), _QUERIES_AT_ONCE):
                 rows = all_rows[start : start + _QUERIES_AT_ONCE]
                 hit = here[np.isin(skip_rows[here], rows, kind="table")]

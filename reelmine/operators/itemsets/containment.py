@@ -1,5 +1,7 @@
 """The subset join: which baskets hold every member of a given set."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,23 +41,46 @@ def containing_baskets(members: DataFrame, cells: DataFrame, *aggregates: Column
     )
 
 
-def bundle_members(bundles: DataFrame) -> DataFrame:
-    """A stored table of (set_id, item): each bundle's distinct, non-null movies."""
-    members = bundles.selectExpr("bundle_id AS set_id", "movie_id AS item")
-    return materialize(members.where("item IS NOT NULL").distinct())
+@dataclass(frozen=True)
+class Bundles:
+    """Given movie sets, with equal ones folded together so that each is matched only once.
 
+    `members` is (set_id, item), and `names` (set_id, bundle_id) gives every bundle's set.
+    """
 
-def match_bundles(bundles: DataFrame, baskets: Baskets) -> DataFrame:
-    """(bundle_id, size, user_id) for every user who has rated all of a bundle."""
-    matches = containing_baskets(bundle_members(bundles), baskets.cells)
-    return matches.toDF("bundle_id", "size", "user_id")
+    members: DataFrame
+    names: DataFrame
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Bundles":
+        """From (bundle_id, movie_id) rows; null and repeated members don't count."""
+        members = rows.selectExpr("bundle_id", "movie_id AS item").dropna().distinct()
+        # A bundle may be too long for one row, so sets are compared by size and a 128-bit digest.
+        digest = "struct(count(*), bit_xor(xxhash64(item)), bit_xor(xxhash64(string(item))))"
+        digests = sized(
+            members.groupBy("bundle_id").agg(
+                F.expr(f"{digest}::struct<size: bigint, low: bigint, high: bigint> AS digest")
+            )
+        )
+        firsts = digests.groupBy("digest").agg(F.min("bundle_id").alias("set_id"))
+        names = materialize(skew_join(digests, firsts, "digest").select("set_id", "bundle_id"))
+        kept = skew_join(members, names.where("set_id = bundle_id"), "bundle_id")
+        return cls(materialize(kept.select("set_id", "item")), names)
 
-def bundle_support(bundles: DataFrame, baskets: Baskets, min_support: int) -> DataFrame:
-    """(bundle_id, size, support) of the bundles that at least `min_support` baskets hold."""
-    return (
-        match_bundles(bundles, baskets)
-        .groupBy("bundle_id", "size")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
+    def named(self, by_set: DataFrame) -> DataFrame:
+        """Rows with a `set_id`, repeated under the `bundle_id` of every bundle of that set."""
+        values = by_set.drop("set_id").columns
+        return skew_join(by_set, self.names, "set_id").select("bundle_id", *values)
+
+    def matches(self, baskets: Baskets) -> DataFrame:
+        """(bundle_id, basket_id) for every basket that holds all of a bundle."""
+        return self.named(containing_baskets(self.members, baskets.cells).drop("size"))
+
+    def supports(self, baskets: Baskets, min_support: int) -> DataFrame:
+        """(bundle_id, size, support) of the bundles that at least `min_support` baskets hold."""
+        return self.named(
+            containing_baskets(self.members, baskets.cells)
+            .groupBy("set_id", "size")
+            .agg(F.count("*").alias("support"))
+            .where(F.col("support") >= min_support)
+        )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import round9
-from reelmine.operators.recommend.similarity import both_directions, co_rating_sums
+from reelmine.operators.recommend.similarity import both_directions, co_rating_sums, co_ratings
 from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.ranking import top_k
 from reelmine.plans.skew import lookup, sized, skew_join
-from reelmine.plans.tasks import fan_out, side_by_side
+from reelmine.plans.tasks import side_by_side
 from reelmine.schemas import PAIR
 
 _LINK = ["movie_id", "neighbor_id"]
@@ -23,25 +23,18 @@ def movie_norms(ratings: DataFrame) -> DataFrame:
 
 
 def pair_cosines(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -> DataFrame:
-    """(movie_id, neighbor_id, cosine) of the given distinct pairs; 0 if either vector is zero.
-
-    Each pair walks the raters of its less rated movie and looks them up in the other.
-    """
-    theirs = norms.toDF("neighbor_id", "their_raters", "their_length")
-    directed = lookup(pairs, movie_id=norms, neighbor_id=theirs).selectExpr(
-        *_LINK,
-        "length * their_length AS lengths",
-        "if(n_raters <= their_raters, movie_id, neighbor_id) AS walked",
-        "if(n_raters <= their_raters, neighbor_id, movie_id) AS probed",
-        "least(n_raters, their_raters) AS n_walked",
+    """Add `cosine` to stored, distinct (movie_id, neighbor_id) rows; 0 if a vector is zero."""
+    products = (
+        co_ratings(pairs, ratings, norms.drop("length"))
+        .groupBy(*_LINK)
+        .agg(F.expr("sum(rating * neighbor_rating) AS product"))
     )
-    entries = ratings.select(*PAIR, "rating")
-    walked = entries.toDF("user_id", "walked", "x")
+    theirs = norms.selectExpr("movie_id AS neighbor_id", "length AS their_length")
+    cosine = round9(F.expr("nvl(try_divide(product, length * their_length), 0)"))
     return (
-        skew_join(fan_out(directed, *_LINK), walked, "walked", "left", matches="n_walked")
-        .join(entries.toDF("user_id", "probed", "y"), ["user_id", "probed"], "left")
-        .groupBy(*_LINK)
-        .agg(round9(F.expr("nvl(try_divide(sum(x * y), max(lengths)), 0)")).alias("cosine"))
+        lookup(pairs, movie_id=norms, neighbor_id=theirs)
+        .join(products, _LINK, "left")
+        .select(*pairs.columns, cosine.alias("cosine"))
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.numbers import round9
 from reelmine.plans.lineage import materialize
 from reelmine.plans.pairs import pairs_by_key
-from reelmine.plans.skew import sized, skew_join
+from reelmine.plans.skew import lookup, sized, skew_join
 from reelmine.schemas import PAIR
 
 # Movies are similar if their correlation is strictly above this.
@@ -32,6 +32,34 @@ def movies_with_raters(ratings: DataFrame, min_raters: int) -> DataFrame:
     return sized(ratings.groupBy("movie_id").count().where(f"count >= {min_raters}").drop("count"))
 
 
+def co_ratings(pairs: DataFrame, ratings: DataFrame, rater_counts: DataFrame) -> DataFrame:
+    """(movie_id, neighbor_id, user_id, rating, neighbor_rating) for the given pairs' common raters.
+
+    Each pair walks the raters of its less rated movie, by the stored (movie_id, count) rows of
+    `rater_counts`, and looks them up in the other.
+    """
+    ours, theirs = rater_counts.toDF("movie_id", "ours"), rater_counts.toDF("neighbor_id", "theirs")
+    directed = lookup(pairs, "inner", movie_id=ours, neighbor_id=theirs).selectExpr(
+        "movie_id",
+        "neighbor_id",
+        "if(ours <= theirs, movie_id, neighbor_id) AS walked",
+        "if(ours <= theirs, neighbor_id, movie_id) AS probed",
+        "least(ours, theirs) AS n_walked",
+    )
+    entries = ratings.select(*PAIR, "rating")
+    return (
+        skew_join(directed, entries.toDF("user_id", "walked", "x"), "walked", matches="n_walked")
+        .join(entries.toDF("user_id", "probed", "y"), ["user_id", "probed"])
+        .selectExpr(
+            "movie_id",
+            "neighbor_id",
+            "user_id",
+            "if(walked = movie_id, x, y) AS rating",
+            "if(walked = movie_id, y, x) AS neighbor_rating",
+        )
+    )
+
+
 def co_rating_sums(
     ratings: DataFrame,
     min_common: int = 2,

@@ -7,6 +7,9 @@ That cuts its lineage, survives the loss of any executor, and gives the optimize
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,18 +19,18 @@ from reelmine.sources.files import Location
 
 _scratch_folders: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if not folder and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmine-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelmine-"))
+    return folder or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -41,9 +44,21 @@ def scratch_path(spark: SparkSession) -> str:
     with _scratch_lock:
         if application not in _scratch_folders:
             folder = new_folder(spark, "reelmine-scratch")
-            Location(spark, folder).create_temporary_folder()
+            Location(spark, folder).create_folder_until_exit()
             _scratch_folders[application] = folder
-    return f"{_scratch_folders[application]}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _scratch_folders[application]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's own intermediate tables as soon as it ends. None may be read later."""
+    folder = scratch_path(spark)
+    with Location(spark, folder).folder_for_block():
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

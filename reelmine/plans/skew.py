@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.lineage import materialize, materialize_counted
+from reelmine.plans.tasks import fan_out
 
 SALT = "_salt"
 ROWS_PER_SALT = 100_000
+SAMPLED_SHARE = 0.01
 # Only the heaviest keys are split, which bounds the broadcast list of them. Any other key is
 # lighter than all of these, so it holds a negligible share of the work.
 MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 100_000
-SAMPLED_SHARE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,22 +27,34 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """A table fit for `skew_join`: as it is if its inputs are small, else stored to learn its size."""
+    """A table for `skew_join`: as it is if its inputs are small, else stored to learn its size."""
     return table if fits_broadcast(table) else materialize(table)
 
 
+def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a small one, by a scan without a shuffle.
+
+    This is what keeps a delivery or a micro-batch cheap. In any other case `table` stays as it is.
+    """
+    wanted = facts.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    matching = table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return materialize(matching.select(*table.columns))
+
+
 def skew_join(
     facts: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    matches: str = "1",
+    matches: str | None = None,
 ) -> DataFrame:
     """Equi-join `facts`, whose keys may be hot, to a stored `table`.
 
     A small table is broadcast. A large one is shuffled, with the hot keys of `facts` salted.
-    `how` is inner, left, left_semi or left_anti. `matches` is a SQL expression for the number of
-    table rows that a fact will meet, where the caller knows it to be more than one.
+    `how` is inner, left, left_semi or left_anti. Where a fact meets many table rows, `matches`
+    names its column with their number, and the work is then balanced by output and not by input.
     """
     return _join(facts, facts, table, [on] if isinstance(on, str) else list(on), how, matches)
 
@@ -56,15 +69,17 @@ def lookup(facts: DataFrame, how: str = "left", **tables: DataFrame) -> DataFram
 
 def _join(
     facts: DataFrame,
-    profiled: DataFrame,
+    source: DataFrame,
     table: DataFrame,
     keys: list[str],
     how: str,
-    matches: str = "1",
+    matches: str | None = None,
 ) -> DataFrame:
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
-    hot_keys, n_hot_keys = find_hot_keys(profiled, keys, ROWS_PER_SALT, matches)
+    """`source` has at least the keys of `facts`, and is cheaper to inspect."""
+    if fits_broadcast(table) or fits_broadcast(table := narrowed(table, source, keys)):
+        spread = fan_out(facts, *_exact_columns(facts)) if matches else facts
+        return spread.join(F.broadcast(table), keys, how)
+    hot_keys, n_hot_keys = find_hot_keys(source, keys, matches)
     if not n_hot_keys:
         return facts.join(table, keys, how)
     salted_facts, copied_table = salt(facts, table, keys, hot_keys)
@@ -72,13 +87,13 @@ def _join(
 
 
 def find_hot_keys(
-    facts: DataFrame, keys: list[str], rows_per_salt: int, matches: str = "1"
+    facts: DataFrame, keys: list[str], matches: str | None = None
 ) -> tuple[DataFrame, int]:
     """The keys worth splitting, with `_salts` for each, and how many there are.
 
     The estimate comes from a sample. It decides only where rows go, never whether they count.
     """
-    load = f"least(sum({matches}) / {rows_per_salt}, count(*)) / {SAMPLED_SHARE}"
+    load = f"least(sum({matches or 1}) / {ROWS_PER_SALT}, count(*)) / {SAMPLED_SHARE}"
     return materialize_counted(
         facts.sample(SAMPLED_SHARE, seed=0)
         .groupBy(*keys)
@@ -98,10 +113,15 @@ def salt(
     rows out the same way, and exact copies of one row are spread too.
     """
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
+    dealt = F.pmod(F.xxhash64(*_exact_columns(facts), F.spark_partition_id()), salts).cast("int")
     every = F.explode(F.sequence(F.lit(0), salts - 1))
     hot_keys = F.broadcast(hot_keys)
     return (
         facts.join(hot_keys, keys, "left").select(*facts.columns, dealt.alias(SALT)),
         table.join(hot_keys, keys, "left").select(*table.columns, every.alias(SALT)),
     )
+
+
+def _exact_columns(frame: DataFrame) -> list[str]:
+    """The columns that are safe to partition by: a recomputed float may differ in its last bit."""
+    return [name for name, kind in frame.dtypes if kind in ("bigint", "int", "string")]

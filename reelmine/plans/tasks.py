@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -33,7 +34,10 @@ def concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's idle cores serve another."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), each) for each in arguments]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), argument)
+            for argument in arguments
+        ]
         return [run.result() for run in runs]
 
 

@@ -113,6 +113,11 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contingency table of the sites, taken as clusters, against the labels."""
+    return scoring.label_counts(_sites_as_clusters(spark, data_dir))
+
+
 def write_cluster_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -143,6 +143,11 @@ FROM (SELECT site_id, count(*) AS n, {CENTROID} FROM sited GROUP BY site_id)
 LEFT JOIN {_label_summary("sited", "site_id")} s USING (site_id)
 """
 
+SITE_LABEL_COUNTS = f"""
+WITH {SPECIMEN_POINTS}
+SELECT site_id AS cluster_id, label, count(*) AS n FROM sited WHERE label IS NOT NULL GROUP BY ALL
+"""
+
 SITE_REPORT_LINES = f"""
 WITH {SPECIMEN_POINTS}, sites AS {_label_summary("sited", "site_id")},
 lines AS (

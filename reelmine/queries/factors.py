@@ -27,6 +27,12 @@ def als_job(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
     return run_als(spark, *files, output or new_folder(spark, "als")).result
 
 
+def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unclamped prediction of every test pair of the rating log that isn't cold."""
+    holdout = split_ratings(spark, data_dir)
+    return FactorModel.fit(holdout.train).predict(holdout.requests).where("prediction IS NOT NULL")
+
+
 def als_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error histogram and RMSE on the held-out ratings, and how many can't be scored."""
     holdout = split_ratings(spark, data_dir)

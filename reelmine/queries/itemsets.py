@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.text import format_itemset
 from reelmine.jobs.frequent_sets import run_frequent_sets
-from reelmine.operators.itemsets import analysis, condensed, containment, rules
+from reelmine.operators.itemsets import analysis, condensed, rules
 from reelmine.operators.itemsets.apriori import apriori
 from reelmine.operators.itemsets.baskets import MOVIE_SETS, USER_GROUPS, Baskets, Case, Percent
+from reelmine.operators.itemsets.containment import Bundles
 from reelmine.operators.itemsets.mining import frequent_itemsets
 from reelmine.operators.ratings import interactions
 from reelmine.plans.lineage import materialize, new_folder
-from reelmine.plans.tasks import concurrently, union_all
+from reelmine.plans.tasks import concurrently, side_by_side, union_all
 from reelmine.sinks import reports
 from reelmine.sinks.versions import VersionedFolder
 from reelmine.sources.dataset import Dataset
@@ -89,6 +90,18 @@ def write_itemset_report(
         return union_all(concurrently(spark, report, CASE_SUPPORTS))
 
 
+def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case 1 on the rating log, as a table with the supports that the report leaves out."""
+    baskets = _case_baskets(spark, data_dir, MOVIE_SETS)
+    return _as_text(frequent_itemsets(baskets, SEGMENT_SUPPORT))
+
+
+def frequent_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case 2 on the rating log, as a table with the supports that the report leaves out."""
+    baskets = _case_baskets(spark, data_dir, USER_GROUPS)
+    return _as_text(frequent_itemsets(baskets, GROUP_SUPPORT))
+
+
 def baskets_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case 1 baskets: each male user's movies."""
     baskets = _case_baskets(spark, data_dir, MOVIE_SETS)
@@ -126,16 +139,21 @@ def son_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_text(analysis.son_candidates(_pairs(spark, data_dir), SEGMENT_SUPPORT, n_chunks=4))
 
 
+def _bundles_and_baskets(spark: SparkSession, data_dir: str) -> list:
+    rows = Dataset(spark, data_dir).table("movie_bundles")
+    return side_by_side(spark, lambda: Bundles.of(rows), lambda: _user_baskets(spark, data_dir))
+
+
 def match_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who have rated all of each bundle."""
-    bundles = Dataset(spark, data_dir).table("movie_bundles")
-    return containment.match_bundles(bundles, _user_baskets(spark, data_dir)).drop("size")
+    bundles, baskets = _bundles_and_baskets(spark, data_dir)
+    return bundles.matches(baskets).toDF("bundle_id", "user_id")
 
 
 def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles that at least five users have rated in full, and by how many."""
-    bundles = Dataset(spark, data_dir).table("movie_bundles")
-    return containment.bundle_support(bundles, _user_baskets(spark, data_dir), BUNDLE_SUPPORT)
+    bundles, baskets = _bundles_and_baskets(spark, data_dir)
+    return bundles.supports(baskets, BUNDLE_SUPPORT)
 
 
 def itemset_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

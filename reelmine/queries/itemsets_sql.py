@@ -116,6 +116,14 @@ FROM (SELECT 1 AS case_no, * FROM movie_sets UNION ALL SELECT 2, * FROM user_gro
 GROUP BY case_no, size
 """
 
+MOVIE_SETS_OF_MEN = f"""
+WITH RECURSIVE {_BOTH_CASES} SELECT {_ITEMSET} AS itemset, size, support FROM movie_sets
+"""
+
+GROUPS_OF_WOMEN = f"""
+WITH RECURSIVE {_BOTH_CASES} SELECT {_ITEMSET} AS itemset, size, support FROM user_groups
+"""
+
 BASKETS_BY_USER = f"""
 WITH {_cells("cells", where=_of_gender("M"))}
 SELECT basket AS user_id, list(item ORDER BY item) AS movie_ids, count(*)::INT AS size

@@ -25,10 +25,11 @@ history AS (
     FROM {with_base("train")}
 ),
 wanted AS (FROM {pairs}),
+candidates AS MATERIALIZED (FROM wanted JOIN history USING (user_id)),
 ranked AS (
     SELECT user_id, movie_id, neighbor_id, sim, neighbor_rating, residual, row_number() OVER (
         PARTITION BY user_id, movie_id ORDER BY sim DESC, neighbor_id)::INT AS rank
-    FROM wanted JOIN history USING (user_id) JOIN links USING (movie_id, neighbor_id)
+    FROM candidates JOIN links USING (movie_id, neighbor_id)
 )"""
 
 
@@ -55,6 +56,28 @@ SELECT user_id, movie_id, prediction, n_neighbors, rating FROM {_predictions()}
 
 MOVIE_SIMILARITY = f"WITH {holdout()} FROM {_correlations('train')} WHERE movie_id < neighbor_id"
 
+SIMILAR_MOVIES = f"""
+WITH {holdout()} SELECT movie_id, neighbor_id, sim FROM {_correlations("train")} WHERE sim > 0.85
+"""
+
+LINK_EVIDENCE = f"""
+WITH {holdout()},
+aligned AS MATERIALIZED (
+    SELECT a.movie_id, b.movie_id AS neighbor_id, user_id, a.rating, b.rating AS neighbor_rating
+    FROM train a JOIN train b USING (user_id) WHERE a.movie_id < b.movie_id
+)
+FROM aligned SEMI JOIN ({SIMILAR_MOVIES}) USING (movie_id, neighbor_id)
+"""
+
+LINK_COSINES = f"""
+WITH {holdout()},
+lengths AS (SELECT movie_id AS id, sqrt(sum(rating * rating)) AS length FROM train GROUP BY 1)
+SELECT movie_id, neighbor_id, sim,
+       round(sum(rating * neighbor_rating) / min(a.length * b.length), 9) AS cosine
+FROM ({SIMILAR_MOVIES}) JOIN ({LINK_EVIDENCE}) USING (movie_id, neighbor_id)
+JOIN lengths a ON a.id = movie_id JOIN lengths b ON b.id = neighbor_id GROUP BY 1, 2, 3
+"""
+
 ALL_COSINES = f"""
 WITH {averaged()},
 scaled AS (

@@ -22,6 +22,11 @@ def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.average_ratings(Dataset(spark, data_dir).table("ratings"))
 
 
+def drop_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the log that the models learn from: those with real ids and a finite rating."""
+    return ratings.valid_ratings(Dataset(spark, data_dir).table("ratings"))
+
+
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training ratings, the held-out truth and the dropped rows; return both sides."""
     rated = split_ratings(spark, data_dir).pairs.where("n_rows > 0")

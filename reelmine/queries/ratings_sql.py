@@ -34,6 +34,8 @@ QUALIFY row_number() OVER (
 
 LOG_AND_DELIVERY = "(FROM ratings UNION ALL FROM rating_updates)"
 
+VALID_RATINGS = f"FROM ratings WHERE {VALID}"
+
 HOLDOUT_SPLIT = f"""
 WITH {holdout()}
 SELECT *, 'train' AS side FROM train

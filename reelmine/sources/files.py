@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -50,11 +53,20 @@ class Location:
             raise FileExistsError(str(self._path))
         self._system.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> None:
+    def create_folder_until_exit(self) -> None:
         """Create a new folder that is removed when the JVM ends."""
         self.create_folder()
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def folder_for_block(self) -> Iterator[None]:
+        """Create a new folder that is removed when the block ends."""
+        self.create_folder()
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)
+
 
 def require_paths(spark: SparkSession, *paths: str) -> None:
     """Raise `FileNotFoundError` for the first input that is missing, before any work starts."""

@@ -48,8 +48,8 @@ class ItemsetStore:
         """
         state = self._tracked.require_latest().notes
         before = self._tracked.read()
-        stored = self._cells.read()
-        version = self._cells.add(_cells_of(delivery).join(stored, stored.columns, "left_anti"))
+        cells = _cells_of(delivery)
+        version = self._cells.add(skew_join(cells, self._cells.read(), cells.columns, "left_anti"))
 
         # These include the cells of any refresh that stopped before it had committed its counts.
         fresh = self._cells.read(after=state["baskets_version"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators.ratings import latest_ratings, recency
+from reelmine.plans.skew import narrowed
 from reelmine.schemas import PAIR, RATING_LOG
 from reelmine.sinks.versions import Table, Version
 
@@ -19,7 +20,7 @@ class RatingStore:
 
     def merge(self, delivery: DataFrame) -> Version:
         """Upsert the delivered ratings that are new or more recent; only those are written."""
-        stored = self.table.read().select(*PAIR, recency().alias("stored"))
+        stored = narrowed(self.table.read(), delivery, PAIR).select(*PAIR, recency().alias("stored"))
         joined = latest_ratings(delivery).join(stored, PAIR, "left")
         winners = joined.where(joined.stored.isNull() | (recency() > joined.stored))
         return self.table.add(winners.select(*PAIR, "rating", "rated_at"))

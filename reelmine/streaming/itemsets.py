@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.times import utc_month
-from reelmine.operators.itemsets.containment import bundle_members, containing_baskets
+from reelmine.operators.itemsets.containment import Bundles, containing_baskets
 from reelmine.operators.ratings import has_real_ids
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
@@ -26,7 +26,7 @@ class BundleSupport(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, bundles: DataFrame, min_support: int):
         super().__init__(spark, path)
-        self._members = bundle_members(bundles)
+        self._bundles = Bundles.of(bundles)
         self._min_support = min_support
         self._first_ratings = self.table(
             "first_ratings", "basket_id bigint, item bigint, at timestamp", ["basket_id", "item"]
@@ -35,7 +35,7 @@ class BundleSupport(StreamJob):
             "completions", "set_id bigint, basket_id bigint, at timestamp", ["set_id", "basket_id"]
         )
         self._supports = self.table(
-            "supports", "bundle_id bigint, support bigint, reached_at timestamp", ["bundle_id"]
+            "supports", "set_id bigint, support bigint, reached_at timestamp", ["set_id"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,16 +47,16 @@ class BundleSupport(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         cells = _upsert_and_reread(self._first_ratings, batch, "basket_id")
-        completed = containing_baskets(self._members, cells, F.max("at").alias("at")).drop("size")
-        completions = _upsert_and_reread(self._completions, completed, "set_id")
+        completed = containing_baskets(self._bundles.members, cells, F.max("at").alias("at"))
+        completions = _upsert_and_reread(self._completions, completed.drop("size"), "set_id")
         earliest = top_k(completions, ["set_id"], ["at"], self._min_support)
         reached = earliest.where(F.col("rank") == self._min_support).select("set_id", "at")
         supports = completions.groupBy("set_id").count().join(reached, "set_id", "left")
-        self._supports.add(supports.toDF("bundle_id", "support", "reached_at"))
+        self._supports.add(supports.toDF("set_id", "support", "reached_at"))
 
     def result(self) -> DataFrame:
         """(bundle_id, support, reached_at) of the bundles that have reached the minimum support."""
-        return self._supports.read().where("reached_at IS NOT NULL")
+        return self._bundles.named(self._supports.read().where("reached_at IS NOT NULL"))
 
 
 def _upsert_and_reread(table: Table, rows: DataFrame, group: str) -> DataFrame:
@@ -70,7 +70,11 @@ def _upsert_and_reread(table: Table, rows: DataFrame, group: str) -> DataFrame:
 
 
 class MonthlyFrequentMovies(StreamJob):
-    """Counts distinct users by month of event time and movie; late rows correct past months."""
+    """Counts distinct users by month of event time and movie; late rows correct past months.
+
+    A user is new to a count if all their rows for it carry the same batch time, which Spark keeps
+    on a replay. Unlike `dropDuplicates`, that aggregation combines copies before the shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, percent: int):
         super().__init__(spark, path)
@@ -88,13 +92,19 @@ class MonthlyFrequentMovies(StreamJob):
         return (
             _timed_interactions(stream)
             .select(utc_month("rated_at").alias("month"), "user_id", targets)
-            .dropDuplicates()
-            .groupBy(*self._counts.key)
-            .agg(F.count("*").alias("n_users"))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*self._counts.key, "user_id")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.add(batch)
+        key = self._counts.key
+        # A replayed batch is computed too, since that is what commits its state.
+        gains = materialize(batch.where("is_new").groupBy(*key).count())
+        if is_new_batch(self._counts, batch_id):
+            counts = skew_join(gains, self._counts.read(), key, "left")
+            totals = counts.selectExpr(*key, "nvl(n_users, 0) + count AS n_users")
+            self._counts.add(totals, batch=batch_id)
 
     def result(self) -> DataFrame:
         """(month, movie_id, support, n_users) of the movies that enough of a month's users rated."""

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmine.plans.lineage import scratch_scope
 from reelmine.sinks.versions import Table
 
 
@@ -42,10 +43,14 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.commit)
+            .foreachBatch(self._commit_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def _commit_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.commit(batch, batch_id)
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()

@@ -86,6 +86,8 @@ def test_accuracy_drops_exactly_the_cold_pairs(spark, data, scorable, rmse_of_me
     assert table.n.sum() == table.n_scored[0] == len(scorable)
     assert table.n_dropped[0] == split_ratings(spark, data).truth.count() - len(scorable) > 0
     assert 0.85 <= table.rmse[0] / rmse_of_mean <= 1.05
+    scored = factors.als_predict(spark, data).toPandas().dropna()
+    assert rms(scored.rating - scored.prediction) == pytest.approx(table.rmse[0])
 
 
 def test_the_baseline_serves_exactly_the_cold_pairs(spark, data, tmp_path):

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmine.plans import skew
-from reelmine.plans.lineage import materialize_counted, shared_folder
+from reelmine.plans.lineage import materialize, materialize_counted, scratch_scope, shared_folder
 from reelmine.plans.pairs import pairs_by_key
 from reelmine.plans.ranking import cut_into_pieces, number_rows, number_within, top_k
+from reelmine.plans.tasks import side_by_side
+from reelmine.sources.files import Location
 from tests.support import assert_same_rows, plan_of, rows_of, stored
 
 # Key 0 holds two thirds of the rows.
@@ -31,6 +33,14 @@ def test_intermediate_tables_are_files_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    kept = materialize(spark.range(5))
+    with scratch_scope(spark):
+        [scoped] = side_by_side(spark, lambda: materialize(kept).inputFiles())
+    assert not any(Location(spark, path).exists() for path in scoped)
+    assert kept.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
@@ -49,13 +59,19 @@ def test_a_salted_join_equals_a_plain_one(spark, at_scale, how):
 
 def test_only_tables_within_the_threshold_are_broadcast(spark, hot):
     assert "BroadcastHashJoin" in plan_of(skew.skew_join(hot, hot.toDF("key", "other"), "key"))
-    large = spark.range(10**9).toDF("key")
+    large = spark.range(10**7).toDF("key")
     assert not skew.fits_broadcast(large)
-    assert "Broadcast" not in plan_of(skew.skew_join(hot, large, "key", "left"))
+    assert "Broadcast" not in plan_of(skew.skew_join(large, large.toDF("key"), "key"))
+
+
+def test_a_large_table_is_narrowed_to_a_few_facts_instead_of_shuffled(spark, hot):
+    joined = skew.skew_join(hot, spark.range(3, 10**7).toDF("key"), "key", "left_anti")
+    assert "hashpartitioning" not in plan_of(joined)
+    assert_same_rows(joined, [row for row in HOT_ROWS if row[0] < 3])
 
 
 def test_salting_spreads_a_hot_key(at_scale, hot):
-    hot_keys, _ = skew.find_hot_keys(hot, ["key"], rows_per_salt=50)
+    hot_keys, _ = skew.find_hot_keys(hot, ["key"])
     salted, _ = skew.salt(hot, hot, ["key"], hot_keys)
     assert largest_share(salted, F.struct("key", skew.SALT)) < 0.15
 

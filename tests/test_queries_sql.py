@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     loading.read_ratings: loading_sql.PARSED_RATINGS,
     loading.read_test_pairs: loading_sql.PARSED_TEST_PAIRS,
     loading.read_points: loading_sql.PARSED_POINTS,
+    ratings.drop_invalid_ratings: ratings_sql.VALID_RATINGS,
     ratings.holdout_split: ratings_sql.HOLDOUT_SPLIT,
     ratings.holdout_coverage: ratings_sql.HOLDOUT_COVERAGE,
     ratings.distinct_entities: ratings_sql.DISTINCT_ENTITIES,
@@ -41,6 +42,8 @@ STATED_IN_SQL = {
     itemsets.frequent_movie_sets_job: itemsets_sql.MOVIE_SETS_FROM_FILES,
     itemsets.frequent_user_groups_job: itemsets_sql.USER_GROUPS_FROM_FILES,
     itemsets.write_itemset_report: itemsets_sql.ITEMSET_REPORT_LINES,
+    itemsets.frequent_movie_sets: itemsets_sql.MOVIE_SETS_OF_MEN,
+    itemsets.frequent_user_groups: itemsets_sql.GROUPS_OF_WOMEN,
     itemsets.baskets_by_user: itemsets_sql.BASKETS_BY_USER,
     itemsets.baskets_by_movie: itemsets_sql.BASKETS_BY_MOVIE,
     itemsets.frequent_movies_by_segment: itemsets_sql.FREQUENT_MOVIES_BY_SEGMENT,
@@ -63,8 +66,12 @@ STATED_IN_SQL = {
     baseline.write_predictions: baseline_sql.EXPORTED_PREDICTIONS,
     neighbors.item_cf_job: neighbors_sql.PREDICTIONS_FROM_FILES,
     neighbors.movie_similarity: neighbors_sql.MOVIE_SIMILARITY,
+    neighbors.similar_items: neighbors_sql.SIMILAR_MOVIES,
+    neighbors.link_evidence: neighbors_sql.LINK_EVIDENCE,
+    neighbors.link_cosines: neighbors_sql.LINK_COSINES,
     neighbors.movie_cosine_neighbors: neighbors_sql.COSINE_NEIGHBORS,
     neighbors.top_k_neighbors: neighbors_sql.TOP_NEIGHBORS,
+    neighbors.item_cf_predict: neighbors_sql.ITEM_CF_PREDICTIONS,
     neighbors.item_cf_accuracy: neighbors_sql.ITEM_CF_ACCURACY,
     neighbors.item_cf_top_n: neighbors_sql.TOP_RECOMMENDATIONS,
     neighbors.item_cf_parameter_sweep: neighbors_sql.PARAMETER_SWEEP,
@@ -78,6 +85,7 @@ STATED_IN_SQL = {
     clustering.closest_pair: clustering_sql.CLOSEST_PAIRS,
     clustering.nearest_point: clustering_sql.NEAREST_POINTS,
     clustering.cluster_profiles: clustering_sql.SITE_PROFILES,
+    clustering.cluster_label_counts: clustering_sql.SITE_LABEL_COUNTS,
     clustering.write_cluster_report: clustering_sql.SITE_REPORT_LINES,
     clustering.merge_nearest_clusters: clustering_sql.MUTUALLY_MERGED_SITES,
     clustering.agglomerate_by_site: clustering_sql.CLUSTERS_BY_SITE,
