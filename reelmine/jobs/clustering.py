@@ -30,5 +30,5 @@ def run_clustering(
         points = read_points(spark, path, dims).set_aside(f"{run.path}/skipped_points")
         assigned = agglomerate(singletons(points), k).assign(points, "point_id")
         members = write_table(judge_members(assigned), f"{run.path}/members")
-        write_lines(cluster_report_lines(members, dims), f"{run.path}/report")
+        write_lines(cluster_report_lines(members), f"{run.path}/report")
     return JobOutput(run.path, members)

@@ -58,7 +58,7 @@ class BoxTree:
     def reach(self, n_rows: int, enters: Callable) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows for which `enters(node, rows)` held all the way down to it.
 
-        High coordinates come first, and among equal points small ids, which tightens limits soonest.
+        High coordinates come first, and small ids among copies, which tightens limits soonest.
         """
         pending = [(0, np.arange(n_rows))]
         while pending:

@@ -5,8 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Squared distances are compared in whole units of this many to 1, which rounds to nine decimals.
+# Squared distances are compared in whole units of their ninth decimal.
 _UNITS = 1e9
+MAX_SQ_DIST = np.finfo(float).max / _UNITS
 # Absorbed clusters are parked at infinity, and swept out of the arrays once there are this many.
 _MIN_SWEEP = 64
 

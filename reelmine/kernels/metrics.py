@@ -10,7 +10,7 @@ _PRODUCT_ERROR = 1e-13
 
 
 class Metric(Protocol):
-    """Costs are rounded, so that noise doesn't break ties. Those up to `ignored_up_to` don't count."""
+    """Costs are rounded, so that noise breaks no ties. Those up to `ignored_up_to` don't count."""
 
     ignored_up_to: float
 

@@ -81,7 +81,8 @@ class Shortlists:
         estimates, margins = metric.estimates(queries, vectors)
         estimates[masked] = np.nan
         if len(ids) >= self._k and np.isinf(limits).any():
-            counted = np.where(estimates > metric.ignored_up_to + margins[:, None], estimates, np.inf)
+            sure_to_count = estimates > metric.ignored_up_to + margins[:, None]
+            counted = np.where(sure_to_count, estimates, np.inf)
             counted.partition(self._k - 1)
             limits = np.minimum(limits, counted[:, self._k - 1] + margins)
         at, columns = np.divmod(np.flatnonzero(estimates <= (limits + margins)[:, None]), len(ids))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from reelmine.kernels.linkage import Merge, closest_first, follow_links
 from reelmine.operators.clustering import waves
 from reelmine.operators.clustering.clusters import (
-    MERGE_COLUMNS,
     MERGE_SCHEMA,
     apply_merges,
     clusters_from_arrow,
@@ -80,32 +79,29 @@ def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTr
     log = Table(spark, path or scratch_path(spark), f"step bigint, {MERGE_SCHEMA}")
     run = path and fingerprint(leaves)
     last = log.latest()
-    done = last.notes["done"] if last and last.notes["run"] == run else 0
+    resumes = last is not None and last.notes["run"] == run
+    done = last.notes["merges_before"] + last.notes["rows"] if resumes else 0
     current = apply_merges(leaves, log.read()) if done else leaves
-    margin = waves.FIRST_MARGIN
+    wave = waves.Waves()
 
     while (remaining := n_leaves - done) > k:
-        if done:
-            current = materialize(current)
+        current = materialize(current) if done else leaves
         if remaining <= TASK_CLUSTERS:
             merges = _finish(current, remaining - k, first_step=done + 1)
         else:
-            merges = None if done else _merge_many_copies(current)
-            if merges is None:
-                merges, disputed = waves.merge_wave(current, remaining, margin)
-                margin *= _MARGIN_GROWTH if disputed else 1
-            merges = number_rows(merges, ["order"], "step", start=done + 1)
-        merges, n_merges = materialize_counted(merges.select("step", *MERGE_COLUMNS))
-        (log.add if done else log.replace)(merges, run=run, done=done + n_merges)
-        done += n_merges
-        current = apply_merges(current, merges)
+            copies = None if done else _merge_many_copies(current)
+            unnumbered = wave.next_merges(current, remaining) if copies is None else copies
+            merges = number_rows(unnumbered, ["order"], "step", start=done + 1)
+        last = (log.add if done else log.replace)(merges, run=run, merges_before=done)
+        done += last.notes["rows"]
+        current = apply_merges(current, log.scan(last))
     return MergeTree(leaves, n_leaves, log.read()).cut(k)
 
 
 def _exactly(n_merges: int, merges: Iterator[Merge]) -> list[Merge]:
     taken = list(islice(merges, n_merges))
     if len(taken) < n_merges:
-        raise OverflowError("squared distances between these points exceed the range of a double")
+        raise OverflowError("these points are too far apart to compare their squared distances")
     return taken
 
 
@@ -114,9 +110,9 @@ def _finish(clusters: DataFrame, n_merges: int, first_step: int) -> DataFrame:
 
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, sums = clusters_from_arrow(pa.Table.from_batches(batches))
-        merges = merges_to_arrow(_exactly(n_merges, closest_first(ids, counts, sums)), sums.shape[1])
+        merges = _exactly(n_merges, closest_first(ids, counts, sums))
         steps = pa.array(first_step + np.arange(n_merges))
-        yield from merges.append_column("step", steps).to_batches()
+        yield from merges_to_arrow(merges, sums.shape[1]).append_column("step", steps).to_batches()
 
     return clusters.coalesce(1).mapInArrow(merge_all, f"{MERGE_SCHEMA}, step bigint")
 
@@ -125,7 +121,7 @@ def _merge_many_copies(clusters: DataFrame) -> DataFrame | None:
     """All merges of equal points, if some point has more copies than a tile holds; else None.
 
     Copies can't be told apart by place, but need no search: each joins the first of its kind.
-    Points that differ, yet by so little that their distance rounds to 0, merge after all copies.
+    Points that differ, yet by less than nine decimals of squared distance, merge after all copies.
     """
     points = clusters.where("n = 1").drop("n")
     firsts, measured = materialize_measured(
@@ -208,8 +204,7 @@ def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
     for key, _ in large.toLocalIterator():
         members = points.where(F.col(group) == key)
         tree = agglomerate(singletons(members), k)
-        assigned = with_cluster_size(tree.assign(members, "point_id"), tree.clusters())
-        large_groups.add(assigned.select(*small_groups.columns))
+        large_groups.add(with_cluster_size(tree.assign(members, "point_id"), tree.clusters()))
     return small_groups.unionByName(large_groups.read())
 
 

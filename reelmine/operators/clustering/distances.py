@@ -62,7 +62,7 @@ def closest_pairs(points: DataFrame) -> DataFrame:
         closest_distinct(SquaredDistance()), sq_dist=F.min("sq_dist")
     )
     of_any = _closest(distinct.where("a < b").selectExpr("a", "b", "0D").union(of_distinct))
-    # Points can differ by so little that their distance rounds to 0.
+    # Points can differ by so little that their rounded distance is 0.
     is_apart = measured["sq_dist"] != 0
     apart = of_distinct if is_apart else closest_distinct(SquaredDistance(ignored_up_to=0))
     return of_any.selectExpr("'any' AS scope", "*").union(apart.selectExpr("'apart'", "*"))

@@ -52,14 +52,21 @@ def learned_micro_clusters(
 ) -> MicroClusters:
     """Up to `n_cells` micro-clusters found by k-means, for dimensions where a grid is useless.
 
-    Equal vectors are fitted as one, with their number as its weight.
+    Equal vectors are fitted as one, with their number as its weight. Starting from distinct
+    vectors drawn at random puts the cells where the points are, whatever outliers there may be.
     """
     distinct, n_distinct = materialize_counted(points.groupBy("features").count())
     if n_distinct <= n_cells:
         return MicroClusters.of_cells(points.withColumn("cell", F.col("features")), dims)
     vector = array_to_vector(F.col("features"))
     model = KMeans(
-        k=n_cells, seed=seed, featuresCol="vector", weightCol="count", predictionCol="cell"
+        k=n_cells,
+        initMode="random",
+        tol=0.0,
+        seed=seed,
+        featuresCol="vector",
+        weightCol="count",
+        predictionCol="cell",
     ).fit(distinct.withColumn("vector", vector))
     placed = model.transform(points.withColumn("vector", vector)).drop("vector")
     return MicroClusters.of_cells(materialize(placed), dims)

@@ -34,7 +34,7 @@ def label_summary(members: DataFrame) -> DataFrame:
 
 
 def judge_members(members: DataFrame) -> DataFrame:
-    """Add to labelled members `cluster_size`, `cluster_label` and whether they are `misassigned`."""
+    """Add to labelled members `cluster_size`, `cluster_label` and the flag `misassigned`."""
     return skew_join(members, materialize(label_summary(members)), "cluster_id").selectExpr(
         *members.columns,
         "n_labelled AS cluster_size",

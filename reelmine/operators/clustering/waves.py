@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelmine.kernels.arrow import from_entries, to_matrix
 from reelmine.kernels.boxes import BoxTree
-from reelmine.kernels.linkage import Merge, closest_first
+from reelmine.kernels.linkage import MAX_SQ_DIST, Merge, closest_first
 from reelmine.kernels.metrics import SquaredDistance
 from reelmine.operators.clustering.clusters import (
     MERGE_COLUMNS,
@@ -43,7 +43,8 @@ TILE_SIZE = 4096
 # The most clusters, margin included, that one task may be given.
 MAX_TILE_LOAD = 500_000
 # The margin, as a multiple of the reach, with which a run starts.
-FIRST_MARGIN = 3.0
+_FIRST_MARGIN = 3.0
+_MARGIN_GROWTH = 1.25
 # In the densest tile, this share of the clusters has its nearest neighbour within reach.
 _REACH_QUANTILE = 0.8
 _SPACING_PROBES = 128
@@ -55,17 +56,35 @@ _REPORT_SCHEMA = (
 )
 
 
+class Waves:
+    """The waves of one run. Every dispute widens the margin for those that follow."""
+
+    def __init__(self):
+        self._margin = _FIRST_MARGIN
+
+    def next_merges(self, clusters: DataFrame, n_clusters: int) -> DataFrame:
+        """At least one of the next merges of stored clusters, with a sort key `order`."""
+        while True:
+            merges, disputed = merge_wave(clusters, n_clusters, self._margin)
+            if disputed:
+                self._margin *= _MARGIN_GROWTH
+            if not disputed or not merges.isEmpty():
+                return merges
+
+
 def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[DataFrame, bool]:
     """The next merges of stored clusters, with a sort key `order`; and whether any was disputed."""
     located = clusters.withColumn("centroid", centroid())
     sample = TileSample.draw(located.select("cluster_id", "centroid"), n_clusters, TILE_SIZE)
     tree = BoxTree(sample.vectors, sample.per_tile)
     sq_reach = _choose_sq_reach(located, tree)
+    if not sq_reach < MAX_SQ_DIST:
+        raise OverflowError("these points are too far apart to compare their squared distances")
     sq_margin = margin**2 * (sq_reach + _ROUNDING_SLACK)
     _, sampled_tiles = _tiles_within(tree, sample.vectors, sq_margin)
     if np.bincount(sampled_tiles).max() * n_clusters / len(sample.ids) > MAX_TILE_LOAD:
         raise ValueError(
-            "these points have too many dimensions for exact clustering in tiles; "
+            "there are too many points or dimensions for exact clustering in tiles; "
             "summarise them into micro-clusters first"
         )
 

@@ -69,7 +69,9 @@ def _segment_miner(baskets: Baskets, percent: Percent) -> Miner:
     return Miner(baskets, [percent.of(n) for n in baskets.counts])
 
 
-def frequent_items_by_segment(baskets: Baskets, names: Sequence[str], percent: Percent) -> DataFrame:
+def frequent_items_by_segment(
+    baskets: Baskets, names: Sequence[str], percent: Percent
+) -> DataFrame:
     """(segment, item, support, n_baskets) of the items in `percent` of a named stratum."""
     miner = _segment_miner(baskets, percent)
     stratum = F.col("stratum")

@@ -85,7 +85,9 @@ def nearest(
     return _as_rows(settled).unionByName(top_k(offers, ["query_id"], ["cost", "id"], k))
 
 
-def _cut_into_tiles(vectors: DataFrame, n_vectors: int, metric: Metric) -> tuple[BoxTree, DataFrame]:
+def _cut_into_tiles(
+    vectors: DataFrame, n_vectors: int, metric: Metric
+) -> tuple[BoxTree, DataFrame]:
     """A tree of the tiles' exact bounding boxes, and the stored vectors with their `tile`."""
     sample = TileSample.draw(vectors, n_vectors, TILE_SIZE)
     tree = BoxTree(metric.coordinates(sample.vectors), sample.per_tile, sample.ids)
@@ -126,8 +128,10 @@ class _TileSearch:
 
     def visit(self, probes: DataFrame, onward: BoxTree | None = None) -> DataFrame:
         """Search each probe's `tile`. Given a tree, also list the tiles that could do better."""
-        n_copies = F.expr(f"int(ceil(count(*) / {self.queries_per_copy})) AS _salts")
-        probes, tiles = salt(probes, self.tiles, ["tile"], probes.groupBy("tile").agg(n_copies))
+        demand = probes.groupBy("tile").agg(
+            F.expr(f"ceil(count(*) / {self.queries_per_copy}) AS _salts"), F.expr("1L AS _blocks")
+        )
+        probes, tiles = salt(probes, self.tiles, ["tile"], demand)
         skipped = "array(query_id)" if self.skip_self else "array()::array<bigint>"
         if self.skips is not None:
             probes = probes.join(self.skips, ["query_id", "tile"], "left")
@@ -157,7 +161,8 @@ def _search_tile(
         tile = tile.sort_by("id")
         limits = probes["limit_cost"].to_numpy(), probes["limit_id"].to_numpy()
         lists = Shortlists(to_matrix(probes["query"]), k, metric, limits)
-        lists.search(tile["id"].to_numpy(), to_matrix(tile["vector"]), to_entries(probes["skipped"]))
+        skipped = to_entries(probes["skipped"])
+        lists.search(tile["id"].to_numpy(), to_matrix(tile["vector"]), skipped)
         found = lists.found()
         rows, costs, ids = found.nonzero()[0], lists.costs[found], lists.ids[found]
         if onward is not None:

@@ -210,5 +210,5 @@ class FactorStore:
     def add_users(self, ratings: DataFrame) -> DataFrame:
         """Store and return the result of `FactorModel.fold_in`. Nobody is ever added twice."""
         new_users = materialize(self.load().fold_in(ratings))
-        self._table(self._models.require_latest(), "user").add(new_users.drop("rmse"))
+        self._table(self._models.require_latest(), "user").add(new_users)
         return new_users

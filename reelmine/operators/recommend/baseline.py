@@ -81,10 +81,12 @@ class Baseline:
 
     def center(self, ratings: DataFrame) -> DataFrame:
         """Add each rating's distance from the global mean, its movie's mean and its user's."""
-        means = {"global": self.global_mean, "movie": F.col("movie_mean"), "user": F.col("user_mean")}
-        gaps = [round9(F.col("rating") - mean).alias(f"minus_{of}") for of, mean in means.items()]
+        gaps = [
+            round9(F.expr(f"rating - {of}_mean")).alias(f"minus_{of}")
+            for of in ("global", "movie", "user")
+        ]
         with_means = lookup(ratings, user_id=self.users, movie_id=self.movies)
-        return with_means.select(*PAIR, "rating", *gaps)
+        return with_means.withColumn("global_mean", self.global_mean).select(*PAIR, "rating", *gaps)
 
 
 def monthly_backtest(log: DataFrame) -> DataFrame:

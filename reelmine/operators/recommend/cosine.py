@@ -9,9 +9,8 @@ from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.ranking import top_k
 from reelmine.plans.skew import lookup, sized, skew_join
 from reelmine.plans.tasks import side_by_side
-from reelmine.schemas import PAIR
+from reelmine.schemas import LINK, PAIR
 
-_LINK = ["movie_id", "neighbor_id"]
 _LIST = ["user_id", "sign"]
 
 
@@ -26,14 +25,14 @@ def pair_cosines(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -> Data
     """Add `cosine` to stored, distinct (movie_id, neighbor_id) rows; 0 if a vector is zero."""
     products = (
         co_ratings(pairs, ratings, norms.drop("length"))
-        .groupBy(*_LINK)
+        .groupBy(*LINK)
         .agg(F.expr("sum(rating * neighbor_rating) AS product"))
     )
     theirs = norms.selectExpr("movie_id AS neighbor_id", "length AS their_length")
     cosine = round9(F.expr("nvl(try_divide(product, length * their_length), 0)"))
     return (
         lookup(pairs, movie_id=norms, neighbor_id=theirs)
-        .join(products, _LINK, "left")
+        .join(products, LINK, "left")
         .select(*pairs.columns, cosine.alias("cosine"))
     )
 
@@ -56,7 +55,7 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     )
 
     def several_raters() -> DataFrame:
-        sums = co_rating_sums(units).select(*_LINK, round9("sxy").alias("cosine"), "n_common")
+        sums = co_rating_sums(units).select(*LINK, round9("sxy").alias("cosine"), "n_common")
         return materialize(both_directions(sums))
 
     def list_heads() -> tuple[DataFrame, DataFrame]:
@@ -70,8 +69,8 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
             skew_join(of_entries, partners, _LIST)
             .withColumn("cosine", round9(F.expr("weight * strength")))
             .where(f"movie_id != neighbor_id AND {where}")
-            .join(shared, _LINK, "left_anti")
-            .select(*_LINK, "cosine", F.lit(1).alias("n_common"))
+            .join(shared, LINK, "left_anti")
+            .select(*LINK, "cosine", F.lit(1).alias("n_common"))
         )
 
     likely = one_rater(limited, heads, "cosine >= nvl(expected, -1)")

@@ -16,7 +16,7 @@ from reelmine.functions.numbers import round9
 from reelmine.plans.lineage import materialize
 from reelmine.plans.pairs import pairs_by_key
 from reelmine.plans.skew import lookup, sized, skew_join
-from reelmine.schemas import PAIR
+from reelmine.schemas import LINK, PAIR
 
 # Movies are similar if their correlation is strictly above this.
 MIN_SIMILARITY = 0.85
@@ -142,20 +142,20 @@ def pearson_similarity(sums: DataFrame) -> DataFrame:
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each (movie_id, neighbor_id) row and its mirror image, from a single evaluation."""
-    values = [name for name in pairs.columns if name not in ("movie_id", "neighbor_id")]
+    values = [name for name in pairs.columns if name not in LINK]
     mirrored = "stack(2, movie_id, neighbor_id, neighbor_id, movie_id) AS (movie_id, neighbor_id)"
     return pairs.selectExpr(mirrored, *values)
 
 
-def similar_movies(
+def similar_pairs(
     ratings: DataFrame,
     min_sim: float = MIN_SIMILARITY,
     min_common: int = 2,
     users: DataFrame | None = None,
     focus: DataFrame | None = None,
 ) -> DataFrame:
-    """(movie_id, neighbor_id, sim), in both directions, of the correlations above `min_sim`."""
+    """(movie_id, neighbor_id, sim) of the correlations above `min_sim`, the smaller id first."""
     if min_sim < 0:
         raise ValueError(f"min_sim must not be negative, but is {min_sim}")
     similarity = pearson_similarity(co_rating_sums(ratings, min_common, users, focus))
-    return both_directions(similarity.where(F.col("sim") > min_sim).drop("n_common"))
+    return similarity.where(F.col("sim") > min_sim).drop("n_common")

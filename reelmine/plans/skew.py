@@ -10,11 +10,14 @@ from reelmine.plans.tasks import fan_out
 
 SALT = "_salt"
 ROWS_PER_SALT = 100_000
+TABLE_ROWS_PER_BLOCK = 10_000
 SAMPLED_SHARE = 0.01
 # Only the heaviest keys are split, which bounds the broadcast list of them. Any other key is
 # lighter than all of these, so it holds a negligible share of the work.
 MAX_HOT_KEYS = 100_000
-_MAX_SALTS = 100_000
+_MAX_SPLITS = 100_000
+# How many joined rows cost as much as one shuffled row.
+_OUTPUTS_PER_ROW = 10
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -89,17 +92,26 @@ def _join(
 def find_hot_keys(
     facts: DataFrame, keys: list[str], matches: str | None = None
 ) -> tuple[DataFrame, int]:
-    """The keys worth splitting, with `_salts` for each, and how many there are.
+    """The keys worth splitting, and how many there are.
 
-    The estimate comes from a sample. It decides only where rows go, never whether they count.
+    Each has a number of `_salts` for its facts, and of `_blocks` for its table rows. The estimate
+    comes from a sample. It decides only where rows go, never whether they count.
     """
-    load = f"least(sum({matches or 1}) / {ROWS_PER_SALT}, count(*)) / {SAMPLED_SHARE}"
+    n_matches = matches or "1"
+    is_heavy = f"{n_matches} > {TABLE_ROWS_PER_BLOCK}"
+    n_facts = f"sum(if({is_heavy}, 1, {1 / SAMPLED_SHARE}))"
+    block_rows = f"least(max({n_matches}), {TABLE_ROWS_PER_BLOCK})"
+    salts = f"{n_facts} * greatest({block_rows} / {_OUTPUTS_PER_ROW}, 1) / {ROWS_PER_SALT}"
+    blocks = f"max({n_matches}) / {TABLE_ROWS_PER_BLOCK}"
     return materialize_counted(
-        facts.sample(SAMPLED_SHARE, seed=0)
+        facts.where(f"{is_heavy} OR rand(0) < {SAMPLED_SHARE}")
         .groupBy(*keys)
-        .agg(F.expr(f"int(least(ceil({load}), {_MAX_SALTS})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .agg(
+            F.expr(f"least(bigint(ceil({salts})), {_MAX_SPLITS}) AS _salts"),
+            F.expr(f"least(bigint(ceil({blocks})), {_MAX_SPLITS}) AS _blocks"),
+        )
+        .where("_salts * _blocks > 1")
+        .orderBy(F.expr("_salts * _blocks").desc())
         .limit(MAX_HOT_KEYS)
     )
 
@@ -107,18 +119,25 @@ def find_hot_keys(
 def salt(
     facts: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both sides: one value to each fact, and every value to each table row.
+    """Add `SALT` to both sides, so that each fact meets each table row of its key exactly once.
 
-    A fact's salt follows from its content and its input partition, so a retried task deals its
-    rows out the same way, and exact copies of one row are spread too.
+    A hot key becomes a grid. A fact goes to all cells of one of its `_salts` rows, and a table row
+    to all cells of one of its `_blocks` columns.
     """
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = F.pmod(F.xxhash64(*_exact_columns(facts), F.spark_partition_id()), salts).cast("int")
-    every = F.explode(F.sequence(F.lit(0), salts - 1))
-    hot_keys = F.broadcast(hot_keys)
+
+    def copies(side: DataFrame, n_choices: str, cells: str) -> DataFrame:
+        # A retried task deals its rows out the same way, and exact copies of a row are spread too.
+        draw = F.xxhash64(*_exact_columns(side), F.spark_partition_id())
+        return (
+            side.join(F.broadcast(hot_keys), keys, "left")
+            .fillna(1, ["_salts", "_blocks"])
+            .withColumn("_own", F.pmod(draw, n_choices))
+            .select(*side.columns, F.expr(f"explode(sequence({cells})) AS {SALT}"))
+        )
+
     return (
-        facts.join(hot_keys, keys, "left").select(*facts.columns, dealt.alias(SALT)),
-        table.join(hot_keys, keys, "left").select(*table.columns, every.alias(SALT)),
+        copies(facts, "_salts", "_own * _blocks, (_own + 1) * _blocks - 1"),
+        copies(table, "_blocks", "_own, _salts * _blocks - 1, _blocks"),
     )
 
 

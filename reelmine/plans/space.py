@@ -15,7 +15,7 @@ _MAX_SAMPLE = 1_000_000
 
 @dataclass(frozen=True)
 class TileSample:
-    """Sampled vectors, of which `per_tile` stand for one tile. They decide only where borders lie."""
+    """Sampled vectors, of which `per_tile` stand for one tile. They only place the borders."""
 
     ids: np.ndarray
     vectors: np.ndarray

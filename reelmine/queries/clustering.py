@@ -122,7 +122,7 @@ def write_cluster_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the text report of the sites, taken as clusters, and return its numbered lines."""
-    lines = cluster_report_lines(_sites_as_clusters(spark, data_dir), POINT_DIMS)
+    lines = cluster_report_lines(_sites_as_clusters(spark, data_dir))
     with VersionedFolder(spark, output or new_folder(spark, "site-report")).new_version() as run:
         write_lines(lines, f"{run.path}/report")
     return lines

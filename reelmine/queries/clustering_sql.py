@@ -58,8 +58,8 @@ def _label_summary(members: str, cluster: str) -> str:
     return f"""(
     SELECT {cluster}, sum(n)::BIGINT AS n_labelled, (sum(n) - max(n))::BIGINT AS n_wrong,
            first(label ORDER BY n DESC, label) AS majority_label
-    FROM (SELECT {cluster}, label, count(*) AS n FROM {members} WHERE label IS NOT NULL GROUP BY ALL)
-    GROUP BY {cluster}
+    FROM (SELECT {cluster}, label, count(*) AS n FROM {members} GROUP BY ALL)
+    WHERE label IS NOT NULL GROUP BY {cluster}
 )"""
 
 
@@ -167,7 +167,7 @@ FROM lines
 
 MUTUALLY_MERGED_SITES = f"""
 WITH {SPECIMEN_POINTS},
-sites AS (SELECT site_id AS point_id, {_each_axis("avg(x{i}) AS x{i}")} FROM sited GROUP BY site_id),
+sites AS (SELECT site_id AS point_id, {_each_axis("avg(x{i}) AS x{i}")} FROM sited GROUP BY 1),
 {_nearest("sites")}
 SELECT min(site_id) AS cluster_id, nullif(max(site_id), min(site_id)) AS absorbed_id,
        count(*) AS n, {CENTROID}

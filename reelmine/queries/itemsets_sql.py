@@ -10,7 +10,8 @@ _ITEMSET = "'(' || array_to_string(items, ',') || ')'"
 def _cells(
     name: str, log: str = _LOG, where: str = "true", basket: str = "user_id", item: str = "movie_id"
 ) -> str:
-    return f"{name} AS (SELECT DISTINCT {basket} AS basket, {item} AS item FROM {log} WHERE {where})"
+    cells = f"SELECT DISTINCT {basket} AS basket, {item} AS item FROM {log} WHERE {where}"
+    return f"{name} AS ({cells})"
 
 
 def _of_gender(gender: str, profiles: str = "user_profiles") -> str:

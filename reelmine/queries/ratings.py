@@ -37,7 +37,8 @@ def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None)
         truth=rated.where("held_out").drop("held_out"),
         dropped=ratings.invalid_ratings(Dataset(spark, data_dir).table("ratings")),
     )
-    return union_all(written[side].selectExpr("*", f"'{side}' AS side") for side in ("train", "truth"))
+    sides = (written[side].selectExpr("*", f"'{side}' AS side") for side in ("train", "truth"))
+    return union_all(sides)
 
 
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def holdout(log: str = "ratings", test_pairs: str = "test_pairs") -> str:
     return f"""{averaged(log)},
 asked AS (SELECT DISTINCT user_id, movie_id FROM {test_pairs} WHERE {REAL_IDS}),
 train AS (FROM rated ANTI JOIN asked USING (user_id, movie_id)),
-requests AS (SELECT user_id, movie_id, rating FROM asked LEFT JOIN rated USING (user_id, movie_id))"""
+requests AS (
+    SELECT user_id, movie_id, rating FROM asked LEFT JOIN rated USING (user_id, movie_id)
+)"""
 
 
 def latest(log: str) -> str:

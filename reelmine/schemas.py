@@ -1,6 +1,7 @@
 """Column names, constants and table schemas that the whole library shares."""
 
 PAIR = ["user_id", "movie_id"]
+LINK = ["movie_id", "neighbor_id"]
 # The id that upstream loaders leave where a header line was read as data.
 PLACEHOLDER_ID = -1
 # The rating scale to which predictions are clamped.

@@ -77,7 +77,7 @@ def write_accuracy_report(accuracy: DataFrame, path: str) -> None:
     lines.repartition(1).sortWithinPartitions("part", "line_no").select("line").write.text(path)
 
 
-def cluster_report_lines(members: DataFrame, dims: int) -> DataFrame:
+def cluster_report_lines(members: DataFrame) -> DataFrame:
     """(line_no, line) of the report on (cluster_id, point_id, features, label) rows.
 
     Each cluster gives its commonest label, its members by label, its size and an empty line. The
@@ -85,10 +85,10 @@ def cluster_report_lines(members: DataFrame, dims: int) -> DataFrame:
     """
     members = members.where("label IS NOT NULL")
     clusters = materialize(label_summary(members))
-    numbers = [plain_decimal(F.col("features")[i]) for i in range(dims)]
+    numbers = F.transform("features", plain_decimal)
     member_lines = members.select(
         F.expr("struct(0, cluster_id, 1, label, point_id)"),
-        F.concat(F.lit("["), F.concat_ws(", ", *numbers, "label"), F.lit("]")),
+        F.concat(F.lit("["), F.concat_ws(", ", numbers, "label"), F.lit("]")),
     )
     cluster_lines = clusters.selectExpr(
         f"""stack(3,

@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmine.plans.tasks import union_all
 from reelmine.sources.files import Location
@@ -101,7 +102,7 @@ class Table(VersionedFolder):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
@@ -132,8 +133,9 @@ class Table(VersionedFolder):
 
     def _write(self, rows: DataFrame, notes: dict[str, Any]) -> Version:
         written = Observation()
+        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         with self.new_version(**notes) as version:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(version.path, "append")
+            counted.write.parquet(version.path, mode="append")
             version.notes.update(written.get)
         return version
 

@@ -16,14 +16,14 @@ class RatingStore:
 
     def build(self, log: DataFrame) -> Version:
         """Start the store from a rating log."""
-        return self.table.replace(latest_ratings(log).drop("n_rows"))
+        return self.table.replace(latest_ratings(log))
 
     def merge(self, delivery: DataFrame) -> Version:
         """Upsert the delivered ratings that are new or more recent; only those are written."""
-        stored = narrowed(self.table.read(), delivery, PAIR).select(*PAIR, recency().alias("stored"))
-        joined = latest_ratings(delivery).join(stored, PAIR, "left")
+        stored = self.table.read().select(*PAIR, recency().alias("stored"))
+        joined = latest_ratings(delivery).join(narrowed(stored, delivery, PAIR), PAIR, "left")
         winners = joined.where(joined.stored.isNull() | (recency() > joined.stored))
-        return self.table.add(winners.select(*PAIR, "rating", "rated_at"))
+        return self.table.add(winners)
 
     def merge_and_report(self, delivery: DataFrame) -> DataFrame:
         """`merge`, returning every current rating with its `action`: inserted, updated or kept."""

@@ -2,60 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.operators.recommend.similarity import MIN_SIMILARITY, similar_movies
-from reelmine.plans.lineage import materialize_counted
+from reelmine.operators.recommend.similarity import MIN_SIMILARITY, both_directions, similar_pairs
+from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.skew import lookup
+from reelmine.schemas import LINK
 from reelmine.sinks.versions import Table
 from reelmine.stores.ratings import RatingStore
 
-_LINK = ["movie_id", "neighbor_id"]
+_STATUS = """CASE WHEN sim_before IS NULL THEN 'added' WHEN sim_after IS NULL THEN 'dropped'
+    ELSE 'kept' END AS status"""
 
 
 class SimilarMovieStore:
-    """Links, stored under `path`, between movies whose correlation is above `min_sim`."""
+    """Links, stored under `path`, between movies whose correlation is above `min_sim`.
+
+    A link is stored once, with the smaller id first, and is deleted by upserting a null `sim`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_sim: float = MIN_SIMILARITY):
         self.min_sim = min_sim
         self._ratings = RatingStore(spark, f"{path}/ratings")
         self._links = Table(
-            spark, f"{path}/links", "movie_id bigint, neighbor_id bigint, sim double"
+            spark, f"{path}/links", "movie_id bigint, neighbor_id bigint, sim double", key=LINK
         )
 
     def links(self) -> DataFrame:
         """(movie_id, neighbor_id, sim) of the current links, in both directions."""
-        return self._links.read()
+        return both_directions(self._live_links())
 
     def build(self, log: DataFrame) -> None:
         """Start the store from a rating log."""
         version = self._ratings.build(log)
-        links = similar_movies(self._ratings.table.read(), self.min_sim)
+        links = similar_pairs(self._ratings.table.read(), self.min_sim)
         self._links.replace(links, ratings_version=version.number)
 
     def refresh(self, delivery: DataFrame) -> DataFrame:
-        """Apply a delivery, recomputing only the links of the movies whose ratings changed.
+        """Apply a delivery: recompute the links of the movies it changes, and write what differs.
 
         Returns (movie_id, neighbor_id, sim_before, sim_after, status) for the links of either
-        state, with a status of 'kept', 'added' or 'dropped'.
+        state, in both directions, with a status of 'kept', 'added' or 'dropped'.
         """
         linked_version = self._links.require_latest().notes["ratings_version"]
-        before = self.links()
+        before = self._live_links().toDF(*LINK, "sim_before")
         version = self._ratings.merge(delivery)
 
         # These include the changes of any refresh that stopped before it had committed its links.
-        changes = self._ratings.table.read(after=linked_version)
-        touched, n_touched = materialize_counted(changes.select("movie_id").distinct())
-        if n_touched:
-            unaffected = lookup(
-                before, "left_anti", movie_id=touched, neighbor_id=touched.toDF("neighbor_id")
-            )
-            recomputed = similar_movies(self._ratings.table.read(), self.min_sim, focus=touched)
-            self._links.replace(recomputed.unionByName(unaffected), ratings_version=version.number)
-        return (
-            before.toDF(*_LINK, "sim_before")
-            .join(self.links().toDF(*_LINK, "sim_after"), _LINK, "full")
-            .selectExpr(
-                "*",
-                """CASE WHEN sim_before IS NULL THEN 'added' WHEN sim_after IS NULL THEN 'dropped'
-                ELSE 'kept' END AS status""",
-            )
+        changed = self._ratings.table.read(after=linked_version)
+        touched, n_touched = materialize_counted(changed.select("movie_id").distinct())
+        marks = {end: touched.selectExpr(f"movie_id AS {end}", f"1 AS {end}_mark") for end in LINK}
+        marked, mark = lookup(before, **marks), "coalesce(movie_id_mark, neighbor_id_mark)"
+        compared = marked.where(f"{mark} IS NULL").selectExpr(
+            *before.columns, "sim_before AS sim_after"
         )
+        if n_touched:
+            affected = marked.where(f"{mark} IS NOT NULL").select(*before.columns)
+            ratings = materialize(self._ratings.table.read().drop("rated_at"))
+            after = similar_pairs(ratings, self.min_sim, focus=touched).toDF(*LINK, "sim_after")
+            recomputed = materialize(affected.join(after, LINK, "full"))
+            edits = recomputed.where("NOT sim_before <=> sim_after").select(*LINK, "sim_after")
+            self._links.add(edits.toDF(*LINK, "sim"), ratings_version=version.number)
+            compared = compared.unionByName(recomputed)
+        return both_directions(compared).selectExpr("*", _STATUS)
+
+    def _live_links(self) -> DataFrame:
+        return self._links.read().where("sim IS NOT NULL")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 None of them uses a watermark: a row counts however late it is, so results don't depend on arrival
-order or batch sizes. State therefore grows with the number of keys, and large deployments should
-use Spark's RocksDB state store.
+order or batch sizes. State therefore grows with the number of keys, which is why `get_session`
+keeps it in RocksDB and off the heap.
 """

@@ -10,7 +10,7 @@ from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
 from reelmine.plans.skew import skew_join
 from reelmine.sinks.versions import Table
-from reelmine.streaming.job import StreamJob
+from reelmine.streaming.job import StreamJob, is_new_batch
 
 
 def _timed_interactions(stream: DataFrame) -> DataFrame:
@@ -107,8 +107,9 @@ class MonthlyFrequentMovies(StreamJob):
             self._counts.add(totals, batch=batch_id)
 
     def result(self) -> DataFrame:
-        """(month, movie_id, support, n_users) of the movies that enough of a month's users rated."""
+        """(month, movie_id, support, n_users) of the movies that are frequent in a month."""
         counts = self._counts.read()
         movies = counts.where("NOT is_total").selectExpr("month", "movie_id", "n_users AS support")
         totals = materialize(counts.where("is_total").select("month", "n_users"))
-        return skew_join(movies, totals, "month").where(f"support * 100 >= n_users * {self._percent}")
+        is_frequent = f"support * 100 >= n_users * {self._percent}"
+        return skew_join(movies, totals, "month").where(is_frequent)

@@ -83,7 +83,7 @@ class PredictionService(StreamJob):
 
 
 class ErrorMonitor(StreamJob):
-    """Scores a fixed baseline on arriving ratings of pairs that it wasn't trained on, by UTC day."""
+    """Scores a fixed baseline, by UTC day, on arriving ratings of pairs that are new to it."""
 
     output_mode = "append"
 

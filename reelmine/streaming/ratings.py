@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import latest_ratings
 from reelmine.plans.lineage import materialize
+from reelmine.plans.tasks import union_all
 from reelmine.schemas import ARCHIVED_LINES, PAIR, RATING_LOG
+from reelmine.sinks.versions import Table
 from reelmine.sources.text import RATINGS
 from reelmine.streaming.job import StreamJob, is_new_batch
 
-_LEDGER = {
-    "n_header": "count_if(status = 'header')",
-    "n_accepted": "count_if(status = 'accepted')",
-    "n_rejected": "count_if(status = 'rejected')",
-    "rating_sum": "sum(if(status = 'accepted', rating, 0))",
-}
-
 
 class RatingIngest(StreamJob):
     """Parses (line_id, file_name, line) rows into typed `ratings`, or sets them in `quarantine`."""
@@ -29,31 +24,33 @@ class RatingIngest(StreamJob):
             "line_id bigint, file_name string, user_id bigint, movie_id bigint, rating double",
         )
         self.quarantine = self.table("quarantine", ARCHIVED_LINES)
-        self._ledger = self.table(
-            "ledger",
-            "file_name string, n_header bigint, n_accepted bigint, n_rejected bigint, "
-            "rating_sum double",
-        )
+        self._headers = self.table("headers", "line_id bigint, file_name string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return RATINGS.parse(stream)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch)
-        tallies = [F.expr(f"{tally} AS {name}") for name, tally in _LEDGER.items()]
-        outputs = {
-            self.ratings: lines.where("status = 'accepted'").drop("line", "status"),
-            self.quarantine: lines.where("status = 'rejected'").drop(*RATINGS.fields, "status"),
-            self._ledger: lines.groupBy("file_name").agg(*tallies),
-        }
-        for table, rows in outputs.items():
+        for status, table in self._tables_by_status().items():
             if is_new_batch(table, batch_id):
-                table.add(rows, batch=batch_id)
+                table.add(lines.where(F.col("status") == status), batch=batch_id)
 
     def result(self) -> DataFrame:
-        """(file_name, n_header, n_accepted, n_rejected, rating_sum): where every line went."""
-        totals = [F.sum(name).alias(name) for name in _LEDGER]
-        return self._ledger.read().groupBy("file_name").agg(*totals)
+        """(file_name, n_header, n_accepted, n_rejected, rating_sum), counted in the tables."""
+        tables = self._tables_by_status()
+        lines = union_all(
+            table.read().select(
+                "file_name",
+                F.lit(status).alias("status"),
+                (F.col("rating") if table is self.ratings else F.lit(0.0)).alias("rating"),
+            )
+            for status, table in tables.items()
+        )
+        counts = (F.expr(f"count_if(status = '{status}') AS n_{status}") for status in tables)
+        return lines.groupBy("file_name").agg(*counts, F.sum("rating").alias("rating_sum"))
+
+    def _tables_by_status(self) -> dict[str, Table]:
+        return {"header": self._headers, "accepted": self.ratings, "rejected": self.quarantine}
 
 
 class LatestRatings(StreamJob):

@@ -25,6 +25,7 @@ PAIRS = "user_id bigint, movie_id bigint"
 
 _SHRUNKEN_LIMITS = [
     (skew, "ROWS_PER_SALT", 20),
+    (skew, "TABLE_ROWS_PER_BLOCK", 10),
     (skew, "SAMPLED_SHARE", 0.5),
     (pairs, "BLOCK_ROWS", 8),
     (mining, "TASK_ENTRIES", 25),

@@ -76,7 +76,8 @@ def test_a_wave_may_overshoot_a_large_k(spark, at_scale):
     points = blobs(4, 120)
     leaves = clusters_of(spark, points).select("cluster_id").toDF("leaf")
     assigned = agglomerate(clusters_of(spark, points), k=110).assign(leaves, "leaf")
-    assert_same_rows(assigned, brute_force.clusters_after(range(120), true_merges(points)[:10]).items())
+    expected = brute_force.clusters_after(range(120), true_merges(points)[:10])
+    assert_same_rows(assigned, expected.items())
 
 
 def test_a_stopped_run_resumes_from_its_written_merges(spark, at_scale, tmp_path):

@@ -7,7 +7,8 @@ from tests.awkward import awkward_tables, write_dataset
 from tests.support import rows_of, run_sql
 
 EXACT_AUDIENCES = f"""
-SELECT movie_id, coalesce(year, 'all') AS period, count(*) AS n_rows, count(DISTINCT user_id) AS truth
+SELECT movie_id, coalesce(year, 'all') AS period, count(*) AS n_rows,
+       count(DISTINCT user_id) AS truth
 FROM (SELECT *, strftime({UTC_TIME}, '%Y') AS year FROM ratings)
 WHERE {REAL_IDS} AND rated_at IS NOT NULL GROUP BY movie_id, ROLLUP (year)
 """

@@ -55,7 +55,8 @@ def dot_products(users, movies, pairs):
 
 def best_user_factors(movies, ratings):
     rated = movies.loc[ratings.movie_id].to_numpy()
-    return np.linalg.solve(rated.T @ rated + 0.5 * len(rated) * np.eye(10), rated.T @ ratings.rating)
+    penalty = 0.5 * len(rated) * np.eye(10)
+    return np.linalg.solve(rated.T @ rated + penalty, rated.T @ ratings.rating)
 
 
 def test_factors_minimise_the_count_weighted_loss(spark, data, train, tmp_path):
@@ -66,7 +67,8 @@ def test_factors_minimise_the_count_weighted_loss(spark, data, train, tmp_path):
         assert counts.index.max() > 2**32
     users, movies = saved_factors(spark, tmp_path)
     for user, ratings in list(train.groupby("user_id"))[::20]:
-        assert users.loc[user].tolist() == pytest.approx(best_user_factors(movies, ratings), abs=1e-4)
+        best = best_user_factors(movies, ratings)
+        assert users.loc[user].tolist() == pytest.approx(best, abs=1e-4)
     lengths = np.square([users.loc[train.user_id], movies.loc[train.movie_id]]).sum(axis=(0, 2))
     loss = np.mean((train.rating - dot_products(users, movies, train)) ** 2 + lengths / 2)
     assert loss <= 0.92 * (train.rating.var() + train.rating.mean() - 0.25)
@@ -97,15 +99,18 @@ def test_the_baseline_serves_exactly_the_cold_pairs(spark, data, tmp_path):
     assert len(result) == split_ratings(spark, data).requests.count()
     assert (result.source == np.where(known, "als", "baseline")).all()
     assert (result.prediction == result.fallback)[~known].all()
-    assert np.allclose(result.prediction[known], dot_products(users, movies, result[known]).clip(0, 5))
+    unclamped = dot_products(users, movies, result[known])
+    assert np.allclose(result.prediction[known], unclamped.clip(0, 5))
 
 
 def test_top_n_equals_scoring_every_movie(spark, data, tmp_path):
-    result = factors.als_top_n(spark, data, str(tmp_path)).toPandas().sort_values(["user_id", "rank"])
+    result = factors.als_top_n(spark, data, str(tmp_path)).toPandas()
+    result = result.sort_values(["user_id", "rank"])
     users, movies = saved_factors(spark, tmp_path / "model")
     rated = all_ratings(spark, data).toPandas()
     scores = users.to_numpy() @ movies.to_numpy().T
-    scores[users.index.get_indexer(rated.user_id), movies.index.get_indexer(rated.movie_id)] = -np.inf
+    seen = users.index.get_indexer(rated.user_id), movies.index.get_indexer(rated.movie_id)
+    scores[seen] = -np.inf
     assert np.allclose(result.score, -np.sort(-scores)[:, :10].ravel(), rtol=0, atol=1e-9)
     assert np.allclose(result.score, dot_products(users, movies, result), rtol=0, atol=1e-9)
     assert result.merge(rated).empty and not result.duplicated(["user_id", "movie_id"]).any()
@@ -173,8 +178,7 @@ def test_splitting_a_hot_movie_and_a_hot_user_keeps_the_fit(spark, monkeypatch):
     rows = [(int(u), int(m), truth[u, m]) for u, m in zip(*observed.nonzero())]
     monkeypatch.setattr(als, "MAX_RATINGS_PER_INDEX", 100)
     model = FactorModel.fit(stored(spark, rows, RATINGS), AlsSettings(2, iterations=15, reg=0.05))
-    assert [table.agg({n: "max"}).first()[0] for table, n in
-            [(model.users, "user_n"), (model.movies, "movie_n")]] == [400, 400]
+    assert rows_of(model.factors().where("id = 0").select("n")) == [(400,), (400,)]
     errors = matrix_of(model.users).to_numpy() @ matrix_of(model.movies).to_numpy().T - truth
     assert max(rms(errors[~observed]), rms(errors[0]), rms(errors[:, 0])) < truth.std() / 3
 
@@ -190,7 +194,7 @@ def test_ranking_quality_of_popularity_agrees_with_brute_force(spark, data, trai
     liked = split_ratings(spark, data).truth.where("rating >= 4").toPandas()
     chart = train.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index[:500]
     seen = train.groupby("user_id").movie_id.agg(set)
-    lists = {user: [movie for movie in chart if movie not in own][:10] for user, own in seen.items()}
+    lists = {user: [hit for hit in chart if hit not in own][:10] for user, own in seen.items()}
     hits = sum(movie in lists.get(user, ()) for user, movie in zip(liked.user_id, liked.movie_id))
     assert sorted(quality.index) == ["als", "item_cf", "popularity"]
     assert (quality.n_users == liked.user_id.nunique()).all()

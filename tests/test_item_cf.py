@@ -30,11 +30,9 @@ def flatten(by_user):
 def random_matrix(seed, values, n_users=25, n_movies=40):
     """Ratings by user and movie, NaN where there is none; histories vary from short to complete."""
     dice = random.Random(seed)
+    shares = [[1 / (1 + user / 2)] * n_movies for user in range(n_users)]
     return np.array(
-        [
-            [dice.choice(values) if dice.random() < 1 / (1 + user / 2) else np.nan for _ in range(n_movies)]
-            for user in range(n_users)
-        ]
+        [[dice.choice(values) if dice.random() < p else np.nan for p in row] for row in shares]
     )
 
 

@@ -118,8 +118,9 @@ def test_top_sets_agree_with_brute_force(spark, baskets):
 
 
 def test_candidates_of_any_level(spark):
-    level = stored(spark, [([1, 2, 3],), ([1, 2, 4],), ([1, 3, 4],), ([3, 4, 5],)], "items array<long>")
-    assert sorted(rows_of(analysis.next_candidates(level))) == [([1, 2, 3, 4], 3), ([1, 3, 4, 5], 2)]
+    triples = [[1, 2, 3], [1, 2, 4], [1, 3, 4], [3, 4, 5]]
+    candidates = analysis.next_candidates(stored(spark, zip(triples), "items array<bigint>"))
+    assert sorted(rows_of(candidates)) == [([1, 2, 3, 4], 3), ([1, 3, 4, 5], 2)]
 
 
 @pytest.mark.parametrize("n_chunks", [1, 7])
@@ -137,7 +138,8 @@ def test_a_rule_exactly_on_the_confidence_threshold_is_kept(spark):
 
 
 def test_sampled_shares_are_within_the_stated_error(spark):
-    pairs = spark.range(30_000).selectExpr("id AS user_id", "explode(array(1, 2, 5, 50)) AS movie_id")
+    users = spark.range(30_000).toDF("user_id")
+    pairs = users.selectExpr("user_id", "explode(array(1, 2, 5, 50)) AS movie_id")
     estimates = analysis.estimate_frequent_itemsets(
         pairs.where("user_id % movie_id = 0"), Percent(6), error=0.04
     )

@@ -12,7 +12,9 @@ from reelmine.sinks.versions import VersionedFolder
 from tests.support import assert_same_rows, stopping_at, text_of
 
 FILES = {
-    "ratings.dat": "1::10::5\n1::9::4\n2::10::3\n2::9::3\n3::10::1\n3::7::1\n4::10::1\n4::7::2\nx::y",
+    "ratings.dat": (
+        "1::10::5\n1::9::4\n2::10::3\n2::9::3\n3::10::1\n3::7::1\n4::10::1\n4::7::2\nx::y"
+    ),
     "users.dat": "1::M::20\n2::M::30\n3::F::40\n4::F::50",
     "ratings.csv": "userId,movieId,rating\n1,10,5\n1,20,4\n2,10,3\n2,20,2\n3,10,2\n3,20,3\n3,x,1",
     "test.csv": "userId,movieId\n12,10\n3,10\n3,10",
@@ -60,7 +62,8 @@ def test_item_cf(run, capsys):
     output = run("item-cf ratings.csv test.csv")
     header, *rows = text_of(output / "predictions").splitlines()
     assert header == "UserID,MovieID,Pred_rating"
-    assert [float(x) for row in rows for x in row.split(",")] == pytest.approx([3, 10, 4, 12, 10, 4])
+    fields = [float(field) for row in rows for field in row.split(",")]
+    assert fields == pytest.approx([3, 10, 4, 12, 10, 4])
     report = [">=0 and <1: 0", ">=1 and <2: 0", ">=2 and <3: 1", ">=3 and <4: 0", ">=4: 0"]
     report += ["MSE = 4.0", "RMSE = 2.0", "Scored pairs = 1"]
     assert capsys.readouterr().out.splitlines() == [*report, f"Output: {output}"]

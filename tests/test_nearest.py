@@ -40,7 +40,8 @@ def test_the_search_within_a_tile_agrees_with_brute_force(seed, n, k, metric):
     vectors, skipped = awkward_vectors(dice, n), dice.integers(0, n, (2, 20 * n))
     lists = Shortlists(vectors, k, metric, (np.full(n, np.inf), np.full(n, NO_ID)))
     lists.search(np.arange(n), vectors, tuple(skipped))
-    found = [(q, at + 1, lists.ids[q, at], lists.costs[q, at]) for q, at in np.argwhere(lists.found())]
+    slots = np.argwhere(lists.found())
+    found = [(row, at + 1, lists.ids[row, at], lists.costs[row, at]) for row, at in slots]
     assert found == cheapest(vectors, k, metric, set(zip(*skipped.tolist())))
 
 

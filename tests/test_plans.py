@@ -76,6 +76,14 @@ def test_salting_spreads_a_hot_key(at_scale, hot):
     assert largest_share(salted, F.struct("key", skew.SALT)) < 0.15
 
 
+def test_a_few_facts_with_very_many_matches_are_spread_too(spark, at_scale, hot):
+    facts = stored(spark, [(0, 600, "a"), (0, 600, "b"), (3, 30, "c")], "key long, n int, x string")
+    joined = skew.skew_join(facts, hot, "key", matches="n")
+    assert_same_rows(joined, rows_of(facts.join(hot, "key")))
+    _, blocked = skew.salt(facts, hot, ["key"], skew.find_hot_keys(facts, ["key"], "n")[0])
+    assert largest_share(blocked, F.struct("key", skew.SALT)) < 0.05
+
+
 def test_rows_are_numbered_across_ranges(at_scale, hot):
     numbered = number_rows(hot, ["key", "value"], "number", start=0)
     assert len(numbered.inputFiles()) > 1

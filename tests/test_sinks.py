@@ -62,9 +62,10 @@ def test_predictions_make_an_exact_sorted_round_trip(spark, at_scale, tmp_path):
 
 
 def test_cluster_report_keeps_clusters_that_share_a_name(spark, tmp_path):
-    rows = [(10, 1, [1, 0.5], "b"), (10, 2, [2, 1e-4], "a"), (9, 3, [3, 0], "a"), (9, 4, [4, 0], None)]
-    members = stored(spark, rows, "cluster_id long, point_id long, features array<double>, label string")
-    reports.write_lines(reports.cluster_report_lines(members, dims=2), f"{tmp_path}/report")
+    rows = [(10, 1, [1, 0.5], "b"), (10, 2, [2, 1e-4], "a"), (9, 3, [3, 0], "a")]
+    schema = "cluster_id bigint, point_id bigint, features array<double>, label string"
+    members = stored(spark, [*rows, (9, 4, [4, 0], None)], schema)
+    reports.write_lines(reports.cluster_report_lines(members), f"{tmp_path}/report")
     assert text_of(tmp_path / "report").splitlines() == [
         "Cluster: a",
         "[3.0, 0.0, a]",

@@ -5,7 +5,7 @@ import pytest
 
 from reelmine.operators.itemsets.baskets import Percent
 from reelmine.operators.ratings import latest_ratings
-from reelmine.operators.recommend.similarity import similar_movies
+from reelmine.operators.recommend.similarity import both_directions, similar_pairs
 from reelmine.schemas import RATING_LOG
 from reelmine.sinks.versions import Table
 from reelmine.sources.files import Location
@@ -23,7 +23,9 @@ def day(number):
 
 def random_log(seed, n, n_users, when):
     dice = random.Random(seed)
-    return [(dice.randrange(n_users), dice.randrange(8), dice.randint(1, 5), when) for _ in range(n)]
+    return [
+        (dice.randrange(n_users), dice.randrange(8), dice.randint(1, 5), when) for _ in range(n)
+    ]
 
 
 def baskets_in(log):
@@ -80,11 +82,12 @@ def test_similar_movies_after_a_stopped_refresh_equal_a_rebuild(spark, tmp_path)
     store = SimilarMovieStore(spark, str(tmp_path), min_sim=0.3)
     store.build(stored(spark, log, RATING_LOG))
     before = {(a, b): sim for a, b, sim in rows_of(store.links())}
-    rebuilt = rows_of(similar_movies(latest_ratings(stored(spark, log + changed, RATING_LOG)), 0.3))
+    current = latest_ratings(stored(spark, log + changed, RATING_LOG))
+    rebuilt = rows_of(both_directions(similar_pairs(current, 0.3)))
     after = {(a, b): sim for a, b, sim in rebuilt}
 
     delivery = stored(spark, changed, RATING_LOG)
-    with stopping_at(Table, "replace"):
+    with stopping_at(Table, "add", call=2):
         store.refresh(delivery)
     changes = store.refresh(delivery)
     assert {row[-1] for row in rows_of(changes)} == {"kept", "added", "dropped"}
