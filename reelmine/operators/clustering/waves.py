@@ -35,7 +35,7 @@ from reelmine.operators.clustering.clusters import (
     clusters_from_arrow,
     merges_to_arrow,
 )
-from reelmine.plans.lineage import materialize
+from reelmine.plans.lineage import materialize_counted
 from reelmine.plans.space import TileSample
 from reelmine.plans.tasks import fan_out
 
@@ -57,7 +57,7 @@ _REPORT_SCHEMA = (
 
 
 class Waves:
-    """The waves of one run. Every dispute widens the margin for those that follow."""
+    """The waves of one run. One that loses most of its merges to a dispute widens the margin."""
 
     def __init__(self):
         self._margin = _FIRST_MARGIN
@@ -65,15 +65,16 @@ class Waves:
     def next_merges(self, clusters: DataFrame, n_clusters: int) -> DataFrame:
         """At least one of the next merges of stored clusters, with a sort key `order`."""
         while True:
-            merges, disputed = merge_wave(clusters, n_clusters, self._margin)
-            if disputed:
+            merges, n_reported = merge_wave(clusters, n_clusters, self._margin)
+            n_kept = merges.count()
+            if n_kept < n_reported / 2:
                 self._margin *= _MARGIN_GROWTH
-            if not disputed or not merges.isEmpty():
+            if n_kept:
                 return merges
 
 
-def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[DataFrame, bool]:
-    """The next merges of stored clusters, with a sort key `order`; and whether any was disputed."""
+def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[DataFrame, int]:
+    """The next merges of stored clusters, with a sort key `order`, and how many were reported."""
     located = clusters.withColumn("centroid", centroid())
     sample = TileSample.draw(located.select("cluster_id", "centroid"), n_clusters, TILE_SIZE)
     tree = BoxTree(sample.vectors, sample.per_tile)
@@ -98,12 +99,12 @@ def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[Dat
         .groupBy("tile")
         .applyInArrow(_tile_reporter(tree, sq_reach), _REPORT_SCHEMA)
     )
-    merges = materialize(reports.groupBy(*reports.columns).count())
+    merges, n_reported = materialize_counted(reports.groupBy(*reports.columns).count())
     dispute = merges.where("count < size(watchers)").agg(F.min("level")).first()[0]
     if dispute is not None:
         disputed_level = F.struct(*map(F.lit, dispute)).cast(merges.schema["level"].dataType)
         merges = merges.where(F.col("level") < disputed_level)
-    return merges.select(*MERGE_COLUMNS, F.struct("level", "n").alias("order")), dispute is not None
+    return merges.select(*MERGE_COLUMNS, F.struct("level", "n").alias("order")), n_reported
 
 
 def _tiles_within(tree: BoxTree, points: np.ndarray, sq_dist: float) -> tuple[np.ndarray, ...]:

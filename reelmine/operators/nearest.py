@@ -25,9 +25,8 @@ from reelmine.kernels.metrics import Metric
 from reelmine.kernels.search import Shortlists, most_promising_leaves
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import SALT, salt, skew_join
+from reelmine.plans.skew import skew_join
 from reelmine.plans.space import TileSample
-from reelmine.plans.tasks import shuffle_width
 
 # The most vectors, and the most queries, that meet in one call.
 TILE_SIZE = 200_000
@@ -53,17 +52,14 @@ def nearest(
     vector with the query's own id.
     """
     n_vectors = vectors.count()
-    n_queries = n_vectors if queries is vectors else queries.count()
     queries, vectors = queries.toDF("query_id", "query"), vectors.toDF("id", "vector")
     queries = queries.withColumns({"limit_cost": F.lit(math.inf), "limit_id": F.lit(NO_ID)})
     if n_vectors <= TILE_SIZE:
         tree, tiles = None, vectors.withColumn("tile", F.lit(0))
     else:
         tree, tiles = _cut_into_tiles(vectors, n_vectors, metric)
-    per_core = math.ceil(n_queries / queries.sparkSession.sparkContext.defaultParallelism)
-    per_copy = min(max(per_core, _MIN_QUERIES_PER_COPY), TILE_SIZE)
     skips = None if excluded is None else _skips_by_tile(excluded, tiles)
-    search = _TileSearch(tiles, k, metric, per_copy, skips, skip_self)
+    search = _TileSearch(tiles, k, metric, skips, skip_self)
     if tree is None:
         return _as_rows(search.visit(queries.withColumn("tile", F.lit(0))))
 
@@ -122,27 +118,24 @@ class _TileSearch:
     tiles: DataFrame
     k: int
     metric: Metric
-    queries_per_copy: int
     skips: DataFrame | None
     skip_self: bool
 
     def visit(self, probes: DataFrame, onward: BoxTree | None = None) -> DataFrame:
         """Search each probe's `tile`. Given a tree, also list the tiles that could do better."""
-        demand = probes.groupBy("tile").agg(
-            F.expr(f"ceil(count(*) / {self.queries_per_copy}) AS _salts"), F.expr("1L AS _blocks")
+        copies, n_tasks = _plan_copies(probes)
+        probes = probes.join(F.broadcast(copies), "tile").selectExpr(
+            *probes.columns, "first + pmod(hash(query_id), n) AS task"
+        )
+        tiles = self.tiles.join(F.broadcast(copies), "tile").selectExpr(
+            *self.tiles.columns, "explode(sequence(first, first + n - 1)) AS task"
         )
-        probes, tiles = salt(probes, self.tiles, ["tile"], demand)
         skipped = "array(query_id)" if self.skip_self else "array()::array<bigint>"
         if self.skips is not None:
             probes = probes.join(self.skips, ["query_id", "tile"], "left")
             skipped = f"concat({skipped}, coalesce(skipped, array()))"
-        # There are few, large groups, which hashing would pile up unevenly.
-        width = shuffle_width(probes.sparkSession)
-        partition = F.expr(f"int(pmod(bigint(hash(tile)) + {SALT}, {width}))")
         left, right = (
-            side.withColumn("partition", partition)
-            .repartitionById(width, "partition")
-            .groupBy("partition", "tile", SALT)
+            side.repartitionById(max(n_tasks, 1), "task").groupBy("task")
             for side in (probes.withColumn("skipped", F.expr(skipped)), tiles)
         )
         k, metric = self.k, self.metric
@@ -151,6 +144,19 @@ class _TileSearch:
         )
 
 
+def _plan_copies(probes: DataFrame) -> tuple[DataFrame, int]:
+    """(tile, first, n): the numbered tasks that share each tile's probes; and their total.
+
+    There is one row per tile, and `TileSample` bounds the number of tiles.
+    """
+    spark = probes.sparkSession
+    tiles, counts = (column.to_numpy() for column in probes.groupBy("tile").count().toArrow())
+    per_core = max(counts.sum() / spark.sparkContext.defaultParallelism, _MIN_QUERIES_PER_COPY)
+    n = np.maximum(np.rint(counts / per_core), np.ceil(counts / TILE_SIZE)).astype(np.int32)
+    copies = pa.table({"tile": tiles, "first": n.cumsum(dtype=np.int32) - n, "n": n})
+    return spark.createDataFrame(copies), int(n.sum())
+
+
 def _search_tile(
     probes: pa.Table, tile: pa.Table, k: int, metric: Metric, onward: BoxTree | None
 ) -> pa.Table:

@@ -15,18 +15,14 @@ Result = TypeVar("Result")
 _CONCURRENT_JOBS = 6
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` at full width, ahead of a step whose work far exceeds its input.
 
     Adaptive execution sizes partitions by input bytes and would pack such a step into few tasks.
     """
-    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def concurrently(

@@ -66,9 +66,9 @@ def test_waves_give_exactly_the_sequential_merges(spark, at_scale, points):
 
 def test_too_narrow_a_margin_costs_progress_but_not_correctness(spark, at_scale):
     points = np.random.default_rng(3).random((500, 2))
-    merges, disputed = waves.merge_wave(clusters_of(spark, points), len(points), margin=1.0)
+    merges, n_reported = waves.merge_wave(clusters_of(spark, points), len(points), margin=1.0)
     kept = rows_of(merges.orderBy("order").select("a", "b"))
-    assert disputed and kept
+    assert 0 < len(kept) < n_reported
     assert kept == [step[1:3] for step in true_merges(points)[: len(kept)]]
 
 
