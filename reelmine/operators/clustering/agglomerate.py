@@ -33,8 +33,7 @@ from reelmine.plans.lineage import (
     scratch_path,
 )
 from reelmine.plans.ranking import number_rows, number_within
-from reelmine.plans.skew import skew_join
-from reelmine.plans.tasks import fan_out
+from reelmine.plans.skew import fan_out, skew_join
 from reelmine.sinks.versions import Table
 
 # The most clusters that one task merges by itself: a few megabytes and a few seconds.

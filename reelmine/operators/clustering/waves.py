@@ -36,8 +36,8 @@ from reelmine.operators.clustering.clusters import (
     merges_to_arrow,
 )
 from reelmine.plans.lineage import materialize_counted
+from reelmine.plans.skew import fan_out
 from reelmine.plans.space import TileSample
-from reelmine.plans.tasks import fan_out
 
 TILE_SIZE = 4096
 # The most clusters, margin included, that one task may be given.

@@ -24,8 +24,8 @@ from reelmine.operators.itemsets.baskets import Baskets, Percent
 from reelmine.operators.itemsets.overlap import candidate_pairs
 from reelmine.plans.lineage import materialize, materialize_counted, materialize_measured
 from reelmine.plans.ranking import MAX_PUSHED_LIMIT
-from reelmine.plans.skew import skew_join
-from reelmine.plans.tasks import fan_out, union_all
+from reelmine.plans.skew import fan_out, skew_join
+from reelmine.plans.tasks import union_all
 
 # The most tail items that one prefix may bring to a task.
 TASK_ENTRIES = 2_000_000

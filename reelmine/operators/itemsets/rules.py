@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.itemsets.baskets import Baskets
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import skew_join
-from reelmine.plans.tasks import fan_out
+from reelmine.plans.skew import fan_out, skew_join
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: Fraction) -> DataFrame:
@@ -54,10 +53,8 @@ def recommend_by_rules(rules: DataFrame, baskets: Baskets, n: int) -> DataFrame:
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("item")).alias("pattern"))
     )
-    pattern_items = (
-        fan_out(patterns.select("pattern").distinct(), "pattern")
-        .selectExpr("pattern", "explode(pattern) AS item")
-    )
+    distinct = fan_out(patterns.select("pattern").distinct(), "pattern")
+    pattern_items = distinct.selectExpr("pattern", "explode(pattern) AS item")
     offers = (
         skew_join(pattern_items, rules, "item")
         .where("NOT array_contains(pattern, consequent)")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.recommend.cosine import movie_norms, pair_cosines
 from reelmine.plans.lineage import materialize
 from reelmine.plans.pairs import pairs_by_key
-from reelmine.plans.skew import skew_join
-from reelmine.plans.tasks import fan_out
+from reelmine.plans.skew import fan_out, skew_join
 
 # A pair with a cosine of 0.7 meets in about one band in five, so 20 bands find about 99% of them.
 BANDS = 20

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.skew import MAX_HOT_KEYS, fits_broadcast
-from reelmine.plans.tasks import fan_out
+from reelmine.plans.skew import MAX_HOT_KEYS, fan_out, fits_broadcast
 
 BLOCK_ROWS = 512
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.lineage import materialize, materialize_counted
-from reelmine.plans.tasks import fan_out
 
 SALT = "_salt"
 ROWS_PER_SALT = 100_000
@@ -34,6 +33,16 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` over all cores, ahead of a step whose work far exceeds its input.
+
+    Adaptive execution sizes partitions by input bytes and would pack such a step into few tasks.
+    """
+    spark = frame.sparkSession
+    needed = 1 if fits_broadcast(frame) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
+
+
 def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys of a small one, by a scan without a shuffle.
 

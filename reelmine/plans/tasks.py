@@ -1,4 +1,4 @@
-"""Control over how many tasks and jobs run at once."""
+"""Independent Spark jobs that run side by side, and the union of their results."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -15,16 +15,6 @@ Result = TypeVar("Result")
 _CONCURRENT_JOBS = 6
 
 
-def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` at full width, ahead of a step whose work far exceeds its input.
-
-    Adaptive execution sizes partitions by input bytes and would pack such a step into few tasks.
-    """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
-
-
 def concurrently(
     spark: SparkSession, work: Callable[[Argument], Result], arguments: Iterable[Argument]
 ) -> list[Result]:
