@@ -1,12 +1,13 @@
-"""The command line for the four whole jobs."""
+"""The command line for the four whole jobs and the ready-made analyses."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
 from reelmine.jobs import JobOutput
+from reelmine.jobs.analyses import analyses, run_analysis
 from reelmine.jobs.clustering import run_clustering
 from reelmine.jobs.frequent_sets import run_frequent_sets
 from reelmine.jobs.predictions import run_als, run_item_cf
@@ -57,6 +58,12 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> JobOutput:
     return run
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> JobOutput:
+    run = run_analysis(spark, args.name, args.data, args.output)
+    run.result.show()
+    return run
+
+
 def _print_accuracy(spark: SparkSession, run: JobOutput) -> None:
     for (line,) in spark.read.text(f"{run.path}/accuracy").collect():
         print(line)
@@ -67,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmine", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary)
         job.add_argument("--output", required=True, help="folder that gets a new version per run")
         job.set_defaults(run=run)
@@ -95,6 +102,12 @@ def build_parser() -> argparse.ArgumentParser:
     cluster.add_argument("points", help="files of comma-separated numbers followed by a label")
     cluster.add_argument("k", type=positive_integer, help="the number of clusters")
     cluster.add_argument("--dims", type=positive_integer, default=POINT_DIMS)
+
+    analyse = command("analyse", _analyse, "run a ready-made analysis of a folder of tables")
+    analyse.add_argument("name", choices=analyses(), metavar="name", help="one of those below")
+    analyse.add_argument("data", help="the folder of Parquet tables")
+    analyse.formatter_class = argparse.RawDescriptionHelpFormatter
+    analyse.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in analyses().items())
     return parser
 
 

@@ -79,13 +79,16 @@ class Shortlists:
         """Screen a block by its estimates, and offer the few contenders at their exact costs."""
         metric, queries, limits = self._metric, self._queries[rows], self.costs[rows, -1]
         estimates, margins = metric.estimates(queries, vectors)
-        estimates[masked] = np.nan
         if len(ids) >= self._k and np.isinf(limits).any():
             sure_to_count = estimates > metric.ignored_up_to + margins[:, None]
+            sure_to_count[masked] = False
             counted = np.where(sure_to_count, estimates, np.inf)
             counted.partition(self._k - 1)
             limits = np.minimum(limits, counted[:, self._k - 1] + margins)
-        at, columns = np.divmod(np.flatnonzero(estimates <= (limits + margins)[:, None]), len(ids))
+        # An estimate that overflowed to NaN rules nothing out.
+        ruled_out = estimates > (limits + margins)[:, None]
+        ruled_out[masked] = True
+        at, columns = np.divmod(np.flatnonzero(~ruled_out), len(ids))
         costs = metric.costs(queries[at], vectors[columns])
         if (counts := costs > metric.ignored_up_to).any():
             self._offer(rows[at[counts]], costs[counts], ids[columns[counts]])

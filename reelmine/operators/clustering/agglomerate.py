@@ -8,7 +8,6 @@ clusters. Only when a counted, small number remains does a single task finish th
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -25,6 +24,7 @@ from reelmine.operators.clustering.clusters import (
     merges_to_arrow,
     singletons,
 )
+from reelmine.operators.clustering.tree import MergeTree, with_cluster_size
 from reelmine.plans.lineage import (
     fingerprint,
     materialize,
@@ -38,31 +38,6 @@ from reelmine.sinks.versions import Table
 
 # The most clusters that one task merges by itself: a few megabytes and a few seconds.
 TASK_CLUSTERS = 16_000
-_MARGIN_GROWTH = 1.25
-
-
-@dataclass(frozen=True)
-class MergeTree:
-    """The `n_leaves` starting clusters, and their `merges` with a `step` from 1."""
-
-    leaves: DataFrame
-    n_leaves: int
-    merges: DataFrame
-
-    def cut(self, k: int) -> "MergeTree":
-        """The tree without the merges that would leave fewer than `k` clusters."""
-        merges = self.merges.where(F.col("step") <= self.n_leaves - k)
-        return MergeTree(self.leaves, self.n_leaves, merges)
-
-    def clusters(self) -> DataFrame:
-        """(cluster_id, n, sums) of the clusters after the last merge."""
-        return apply_merges(self.leaves, self.merges)
-
-    def assign(self, rows: DataFrame, leaf: str, name: str = "cluster_id") -> DataFrame:
-        """Add the column `name`: the final cluster of the starting cluster in column `leaf`."""
-        roots = _roots(self.merges).toDF(leaf, "_root")
-        joined = skew_join(rows, roots, leaf, "left")
-        return joined.select(*rows.columns, F.coalesce("_root", leaf).alias(name))
 
 
 def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTree:
@@ -71,12 +46,11 @@ def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTr
     With a `path`, every wave's merges are committed to a table there, and a run that finds merges
     of the same clusters goes on from them.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    _check_k(k)
     spark = clusters.sparkSession
     leaves, n_leaves = materialize_counted(clusters.select("cluster_id", "n", "sums"))
     log = Table(spark, path or scratch_path(spark), f"step bigint, {MERGE_SCHEMA}")
-    run = path and fingerprint(leaves)
+    run = fingerprint(leaves) if path else None
     last = log.latest()
     resumes = last is not None and last.notes["run"] == run
     done = last.notes["merges_before"] + last.notes["rows"] if resumes else 0
@@ -97,6 +71,11 @@ def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTr
     return MergeTree(leaves, n_leaves, log.read()).cut(k)
 
 
+def _check_k(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+
+
 def _exactly(n_merges: int, merges: Iterator[Merge]) -> list[Merge]:
     taken = list(islice(merges, n_merges))
     if len(taken) < n_merges:
@@ -146,39 +125,13 @@ def _merge_many_copies(clusters: DataFrame) -> DataFrame | None:
     )
 
 
-def _roots(merges: DataFrame) -> DataFrame:
-    """A stored table of each absorbed cluster's final cluster, found by pointer doubling.
-
-    Links are first followed within each batch of rows, which saves most of the self-joins.
-    """
-
-    def shorten(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parents = follow_links(batch["b"].to_numpy(), batch["a"].to_numpy())
-        return pa.record_batch({"member": batch["b"], "parent": parents})
-
-    links = materialize(
-        merges.select("a", "b").mapInArrow(
-            lambda batches: map(shorten, batches), "member bigint, parent bigint"
-        )
-    )
-    while True:
-        jumped, measured = materialize_measured(
-            skew_join(links, links.toDF("parent", "grandparent"), "parent", "left"),
-            n_moved=F.count("grandparent"),
-        )
-        if not measured["n_moved"]:
-            return links
-        links = jumped.selectExpr("member", "coalesce(grandparent, parent) AS parent")
-
-
 def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
     """(point_id, group, cluster_id, cluster_size) of `k` exact clusters within every group.
 
     Groups of a checked, small size are clustered side by side, one to a call. Each larger group
     gets a run of `agglomerate` to itself, which uses the whole cluster.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    _check_k(k)
     spark = points.sparkSession
     points = points.where(F.isnotnull(group)).select("point_id", group, "features")
     large = materialize(points.groupBy(group).count().where(f"count > {TASK_CLUSTERS}"))
@@ -205,9 +158,3 @@ def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
         tree = agglomerate(singletons(members), k)
         large_groups.add(with_cluster_size(tree.assign(members, "point_id"), tree.clusters()))
     return small_groups.unionByName(large_groups.read())
-
-
-def with_cluster_size(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add `cluster_size` to rows that have a `cluster_id`."""
-    sizes = materialize(clusters.selectExpr("cluster_id", "n AS cluster_size"))
-    return skew_join(assigned, sizes, "cluster_id").select(*assigned.columns, "cluster_size")

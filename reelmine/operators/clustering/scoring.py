@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import round9
 from reelmine.functions.vectors import elementwise, summed
-from reelmine.operators.clustering.agglomerate import MergeTree
+from reelmine.operators.clustering.tree import MergeTree
 from reelmine.plans.lineage import materialize, materialize_measured
 from reelmine.plans.ranking import number_rows
 from reelmine.plans.skew import skew_join

@@ -27,11 +27,6 @@ _NEGLIGIBLE = 1e-12
 _TERMS = {"sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
 
 
-def movies_with_raters(ratings: DataFrame, min_raters: int) -> DataFrame:
-    """The (movie_id) of the movies with at least `min_raters` ratings."""
-    return sized(ratings.groupBy("movie_id").count().where(f"count >= {min_raters}").drop("count"))
-
-
 def co_ratings(pairs: DataFrame, ratings: DataFrame, rater_counts: DataFrame) -> DataFrame:
     """(movie_id, neighbor_id, user_id, rating, neighbor_rating) for the given pairs' common raters.
 
@@ -78,21 +73,13 @@ def co_rating_sums(
         users = ratings.groupBy("user_id").agg(F.count("*").alias("user_n"))
     busy_users = sized(users.select("user_id", "user_n").where(f"user_n > {BUSY_USER}"))
     busy_ratings = materialize(skew_join(ratings, busy_users, "user_id"))
-    witnesses = (
-        busy_ratings.groupBy("movie_id")
-        .agg(F.expr("max(struct(user_n, user_id, rating)) AS busiest"))
-        .select("movie_id", "busiest.*")
-        .toDF("movie_id", "witness_n", "witness_id", "witness_rating")
-    )
-    paired = (
-        skew_join(ratings.select(*PAIR, "rating"), sized(witnesses), "movie_id", "left")
-        .where("NOT user_id <=> witness_id")
-        .fillna(0, "witness_n")
-    )
+    paired = _withhold_witnesses(ratings, busy_ratings)
     if min_common > 2:
-        paired = skew_join(paired, movies_with_raters(ratings, min_common), "movie_id", "left_semi")
+        rated_enough = ratings.groupBy("movie_id").count().where(f"count >= {min_common}")
+        paired = skew_join(paired, sized(rated_enough), "movie_id", "left_semi")
     if focus is not None:
         paired = skew_join(paired, focus.withColumn("in_focus", F.lit(True)), "movie_id", "left")
+    # In every pair, `a` is the movie with the less busy witness, or with none.
     pairs = pairs_by_key(materialize(paired), "user_id", ["witness_n", "witness_id", "movie_id"])
     if focus is not None:
         pairs = pairs.where("a.in_focus OR b.in_focus")
@@ -116,6 +103,21 @@ def co_rating_sums(
     )
 
 
+def _withhold_witnesses(ratings: DataFrame, busy_ratings: DataFrame) -> DataFrame:
+    """All ratings but the witnesses', each with the activity, id and rating of its witness."""
+    witnesses = (
+        busy_ratings.groupBy("movie_id")
+        .agg(F.expr("max(struct(user_n, user_id, rating)) AS busiest"))
+        .select("movie_id", "busiest.*")
+        .toDF("movie_id", "witness_n", "witness_id", "witness_rating")
+    )
+    return (
+        skew_join(ratings.select(*PAIR, "rating"), sized(witnesses), "movie_id", "left")
+        .where("NOT user_id <=> witness_id")
+        .fillna(0, "witness_n")
+    )
+
+
 def pearson_similarity(sums: DataFrame) -> DataFrame:
     """(movie_id, neighbor_id, n_common, sim) from `co_rating_sums`, the smaller id first.
 

@@ -6,7 +6,7 @@ from reelmine.functions.numbers import round9
 from reelmine.operators.recommend.baseline import Baseline, monthly_backtest
 from reelmine.operators.recommend.evaluation import accuracy_by_slice, error
 from reelmine.plans.lineage import new_folder
-from reelmine.queries.ratings import split_ratings
+from reelmine.queries.inputs import split_ratings
 from reelmine.schemas import PAIR
 from reelmine.sinks import reports
 from reelmine.sinks.versions import VersionedFolder

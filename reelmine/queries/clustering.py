@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from reelmine.functions.vectors import unpacked
 from reelmine.jobs.clustering import run_clustering
 from reelmine.operators.clustering import distances, scoring
-from reelmine.operators.clustering.agglomerate import (
-    agglomerate,
-    agglomerate_by_group,
-    with_cluster_size,
-)
+from reelmine.operators.clustering.agglomerate import agglomerate, agglomerate_by_group
 from reelmine.operators.clustering.clusters import centroid, singletons, summary, valid_points
 from reelmine.operators.clustering.micro import grid_micro_clusters, learned_micro_clusters
+from reelmine.operators.clustering.tree import with_cluster_size
 from reelmine.plans.lineage import materialize, new_folder
 from reelmine.schemas import EMBEDDING_DIMS, POINT_DIMS
 from reelmine.sinks.reports import cluster_report_lines, write_lines

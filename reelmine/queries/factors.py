@@ -11,7 +11,7 @@ from reelmine.operators.recommend.baseline import Baseline
 from reelmine.operators.recommend.evaluation import accuracy
 from reelmine.plans.lineage import new_folder
 from reelmine.plans.tasks import concurrently
-from reelmine.queries.ratings import all_ratings, split_ratings
+from reelmine.queries.inputs import all_ratings, split_ratings
 from reelmine.sinks.versions import publish
 from reelmine.sources.dataset import Dataset
 

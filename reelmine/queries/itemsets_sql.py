@@ -157,12 +157,14 @@ CANDIDATE_TRIPLES = f"""
 WITH RECURSIVE {_cells("cells")},
 {_frequent("frequent", "cells", _percent("cells", 1), where="len(g.items) = 1")},
 pairs AS (SELECT items AS pair FROM frequent WHERE size = 2),
+ends AS (SELECT pair, unnest(pair) AS item FROM pairs),
 triples AS (
     SELECT DISTINCT list_sort(list_distinct(a.pair || b.pair)) AS items
-    FROM pairs a JOIN pairs b ON len(list_intersect(a.pair, b.pair)) = 1
+    FROM ends a JOIN ends b USING (item) WHERE a.pair <> b.pair
 )
 SELECT {_ITEMSET} AS itemset, count(*)::INT AS n_frequent_pairs
-FROM triples JOIN pairs ON list_has_all(items, pair) GROUP BY items
+FROM (SELECT items, unnest([items[1:2], items[2:3], [items[1], items[3]]]) AS pair FROM triples)
+JOIN pairs USING (pair) GROUP BY items
 """
 
 FREQUENT_MOVIE_SETS = f"""

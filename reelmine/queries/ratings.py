@@ -3,25 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators import audience, ratings
-from reelmine.operators.ratings import Holdout
 from reelmine.plans.lineage import new_folder
 from reelmine.plans.tasks import union_all
+from reelmine.queries.inputs import split_ratings
 from reelmine.sinks.versions import publish
 from reelmine.sources.dataset import Dataset
 from reelmine.stores.ratings import RatingStore
 
 
-def split_ratings(spark: SparkSession, data_dir: str) -> Holdout:
-    """The data set's ratings, split by its test pairs."""
-    data = Dataset(spark, data_dir)
-    return Holdout.split(data.table("ratings"), data.table("test_pairs"))
-
-
-def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One rating per pair of the data set, with nothing held out."""
-    return ratings.average_ratings(Dataset(spark, data_dir).table("ratings"))
-
-
 def drop_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the log that the models learn from: those with real ids and a finite rating."""
     return ratings.valid_ratings(Dataset(spark, data_dir).table("ratings"))

@@ -9,8 +9,8 @@ from reelmine.functions.vectors import unpacked
 from reelmine.operators.recommend.item_cf import ItemCF
 from reelmine.plans.lineage import new_folder
 from reelmine.queries.clustering import centroid_columns
+from reelmine.queries.inputs import all_ratings, split_ratings
 from reelmine.queries.itemsets import BUNDLE_SUPPORT
-from reelmine.queries.ratings import all_ratings, split_ratings
 from reelmine.schemas import POINT_DIMS
 from reelmine.sinks.versions import VersionedFolder
 from reelmine.sources.dataset import Dataset

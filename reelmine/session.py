@@ -1,27 +1,33 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these, and whatever spark-submit or the cluster sets takes precedence.
-PREFERRED_SETTINGS = {
+# These must be fixed at startup. The jobs run many short queries, and these cut the cost of each.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless spark-submit, the cluster or the caller has set them.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(app_name: str = "reelmine", settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one; `settings` override everything else."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    for name, value in PREFERRED_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return the active session as it is, or start one; `settings` override everything else."""
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, given.get(name, value))
+    return spark

@@ -110,7 +110,7 @@ class Table(VersionedFolder):
         return self._write(rows, {**notes, "whole": True})
 
     def add(self, rows: DataFrame, **notes: Any) -> Version:
-        """Append `rows`, or upsert them if the table has a key."""
+        """Append `rows`, or upsert them if the table has a key, which they must not repeat."""
         if self.key and len(live := self._live_versions()) > self.ADDITIONS_BEFORE_REWRITE:
             self._write(self.read(), {**live[0].notes, "whole": True})
         return self._write(rows, {**notes, "whole": False})

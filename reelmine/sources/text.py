@@ -91,6 +91,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name", "value AS line")
 
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files that arrive in a folder, as (line_id, file_name, line) without ids."""
+    require_paths(spark, path)
+    lines = spark.readStream.text(path, lineSep="\n")
+    return lines.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
+
+
 def _load(lines: DataFrame, line_format: LineFormat, *carried: str) -> Loaded:
     """Parse every line once, however often the rows and the rejected lines are read."""
     parsed = materialize(line_format.parse(lines))

@@ -38,7 +38,7 @@ class ItemsetStore:
     def build(self, log: DataFrame) -> None:
         """Start the store from a rating log."""
         version = self._cells.replace(_cells_of(log))
-        self._mine(Baskets(self._cells.read()).total, version.number)
+        self._mine(version.number)
 
     def refresh(self, delivery: DataFrame) -> DataFrame:
         """Apply a delivery, and compare the sets that are frequent before or after it.
@@ -62,7 +62,7 @@ class ItemsetStore:
         )
         n_baskets, ceiling = state["n_baskets"] + n_new, state["ceiling"] + n_touched
         if ceiling >= self.percent.of(n_baskets):
-            self._mine(n_baskets, version.number)
+            self._mine(version.number)
         elif n_touched:
             grown = _with_gain(before, touched).selectExpr("items", "support + gain AS support")
             self._commit(grown, n_baskets, ceiling, version.number)
@@ -77,10 +77,10 @@ class ItemsetStore:
             .fillna(False, "fresh")
         )
 
-    def _mine(self, n_baskets: int, baskets_version: int) -> None:
-        floor = _TRACKED_FROM.of(self.percent.of(n_baskets))
-        tracked = frequent_itemsets(Baskets(self._cells.read()), floor)
-        self._commit(tracked, n_baskets, floor - 1, baskets_version)
+    def _mine(self, baskets_version: int) -> None:
+        baskets = Baskets(self._cells.read())
+        floor = _TRACKED_FROM.of(baskets.min_support(self.percent))
+        self._commit(frequent_itemsets(baskets, floor), baskets.total, floor - 1, baskets_version)
 
     def _commit(
         self, tracked: DataFrame, n_baskets: int, ceiling: int, baskets_version: int

@@ -20,9 +20,11 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # Tiny inputs end before the optimising JIT compiler pays off.
+            # These shorten the many small jobs of a test run.
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
         },
     )

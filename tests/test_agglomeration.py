@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from reelmine.kernels.linkage import closest_first
 from reelmine.operators.clustering import waves
-from reelmine.operators.clustering.agglomerate import MergeTree, agglomerate
+from reelmine.operators.clustering.agglomerate import agglomerate
 from reelmine.operators.clustering.clusters import singletons
+from reelmine.operators.clustering.tree import MergeTree
 from reelmine.queries.clustering import agglomerate_embeddings
 from reelmine.sinks.versions import VersionedFolder
 from tests import brute_force

@@ -8,9 +8,9 @@ from reelmine.operators.ratings import average_ratings
 from reelmine.operators.recommend import als, serving
 from reelmine.operators.recommend.als import AlsSettings, FactorModel, FactorStore
 from reelmine.queries import factors
-from reelmine.queries.ratings import all_ratings, split_ratings
+from reelmine.queries.inputs import all_ratings, split_ratings
 from reelmine.sources.dataset import Dataset
-from tests.awkward import write_dataset
+from tests.awkward import awkward_tables, write_dataset
 from tests.support import PAIRS, RATINGS, rows_of, stored
 
 
@@ -19,6 +19,14 @@ def data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["sample", "awkward_at_scale"])
+def any_data(request, data, tmp_path_factory):
+    if request.param == "sample":
+        return data
+    request.getfixturevalue("at_scale")
+    return str(write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()))
+
+
 @pytest.fixture(scope="module")
 def train(spark, data):
     return split_ratings(spark, data).train.toPandas()
@@ -92,22 +100,22 @@ def test_accuracy_drops_exactly_the_cold_pairs(spark, data, scorable, rmse_of_me
     assert rms(scored.rating - scored.prediction) == pytest.approx(table.rmse[0])
 
 
-def test_the_baseline_serves_exactly_the_cold_pairs(spark, data, tmp_path):
-    result = factors.als_with_baseline_fallback(spark, data, str(tmp_path)).toPandas()
+def test_the_baseline_serves_exactly_the_cold_pairs(spark, any_data, tmp_path):
+    result = factors.als_with_baseline_fallback(spark, any_data, str(tmp_path)).toPandas()
     users, movies = saved_factors(spark, tmp_path)
     known = result.user_id.isin(users.index) & result.movie_id.isin(movies.index)
-    assert len(result) == split_ratings(spark, data).requests.count()
+    assert len(result) == split_ratings(spark, any_data).requests.count()
     assert (result.source == np.where(known, "als", "baseline")).all()
     assert (result.prediction == result.fallback)[~known].all()
     unclamped = dot_products(users, movies, result[known])
     assert np.allclose(result.prediction[known], unclamped.clip(0, 5))
 
 
-def test_top_n_equals_scoring_every_movie(spark, data, tmp_path):
-    result = factors.als_top_n(spark, data, str(tmp_path)).toPandas()
+def test_top_n_equals_scoring_every_movie(spark, any_data, tmp_path):
+    result = factors.als_top_n(spark, any_data, str(tmp_path)).toPandas()
     result = result.sort_values(["user_id", "rank"])
     users, movies = saved_factors(spark, tmp_path / "model")
-    rated = all_ratings(spark, data).toPandas()
+    rated = all_ratings(spark, any_data).toPandas()
     scores = users.to_numpy() @ movies.to_numpy().T
     seen = users.index.get_indexer(rated.user_id), movies.index.get_indexer(rated.movie_id)
     scores[seen] = -np.inf
@@ -116,8 +124,8 @@ def test_top_n_equals_scoring_every_movie(spark, data, tmp_path):
     assert result.merge(rated).empty and not result.duplicated(["user_id", "movie_id"]).any()
 
 
-def test_similar_movies_equal_comparing_every_pair(spark, data, tmp_path):
-    result = factors.als_similar_movies(spark, data, str(tmp_path)).toPandas()
+def test_similar_movies_equal_comparing_every_pair(spark, any_data, tmp_path):
+    result = factors.als_similar_movies(spark, any_data, str(tmp_path)).toPandas()
     result = result.sort_values(["movie_id", "rank"])
     _, movies = saved_factors(spark, tmp_path)
     units = movies.to_numpy() / np.maximum(np.linalg.norm(movies, axis=1, keepdims=True), 1e-300)
@@ -142,11 +150,11 @@ def test_serving_copes_with_zero_and_opposite_vectors(spark):
     assert best == [(1, 1, 2, 0), (1, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, -2)]
 
 
-def test_new_users_are_folded_in_once(spark, data, tmp_path):
-    result = factors.als_fold_in_new_users(spark, data, str(tmp_path)).toPandas()
+def test_new_users_are_folded_in_once(spark, any_data, tmp_path):
+    result = factors.als_fold_in_new_users(spark, any_data, str(tmp_path)).toPandas()
     users, movies = saved_factors(spark, tmp_path)
-    delivery = average_ratings(Dataset(spark, data).table("rating_updates"))
-    known, usable = all_ratings(spark, data).toPandas().user_id, delivery.toPandas()
+    delivery = average_ratings(Dataset(spark, any_data).table("rating_updates"))
+    known, usable = all_ratings(spark, any_data).toPandas().user_id, delivery.toPandas()
     usable = usable[~usable.user_id.isin(known) & usable.movie_id.isin(movies.index)]
     assert sorted(result.user_id) == sorted(set(usable.user_id))
     for user, n, vector, error in result.itertuples(index=False):

@@ -12,8 +12,10 @@ from reelmine.operators.itemsets.condensed import closed_itemsets, top_itemsets
 from reelmine.operators.itemsets.mining import Miner, frequent_itemsets
 from reelmine.operators.itemsets.overlap import candidate_pairs
 from reelmine.operators.itemsets.rules import association_rules
+from reelmine.queries.itemsets import approx_frequent_itemsets, top_itemsets_by_size
 from reelmine.sinks.versions import VersionedFolder
 from tests import brute_force
+from tests.awkward import CLUB_MOVIES, awkward_tables, write_dataset
 from tests.support import PAIRS, assert_same_rows, plan_of, rows_of, stopping_at, stored
 
 
@@ -149,6 +151,23 @@ def test_sampled_shares_are_within_the_stated_error(spark):
     assert shares != truth
 
 
+def test_top_sets_and_estimates_ignore_odd_rows(spark, tmp_path):
+    log = [row for row in awkward_tables()["ratings"] if row[1] not in CLUB_MOVIES]
+    real = [(user, movie) for user, movie, *_ in log if not {user, movie} & {None, -1}]
+    baskets = [{movie for who, movie in real if who == user} for user in dict(real)]
+    supports = {f"({','.join(map(str, x))})": n for x, n in brute_force.supports(baskets).items()}
+    data = str(write_dataset(tmp_path, {"ratings": log}))
+
+    shares = {itemset: n / len(baskets) for itemset, n in supports.items()}
+    expected = [(itemset, share) for itemset, share in shares.items() if share >= 0.03]
+    assert_same_rows(approx_frequent_itemsets(spark, data).drop("size"), expected)
+
+    top = sorted(rows_of(top_itemsets_by_size(spark, data)))
+    for size in (1, 2, 3, 4):
+        counts = sorted((n for x, n in supports.items() if x.count(",") == size - 1), reverse=True)
+        assert [supports[itemset] for of, _, itemset, _ in top if of == size] == counts[:20]
+
+
 def test_the_segment_filter_reaches_the_profile_scan(spark):
     profiles = stored(spark, [(0, "M")], "user_id bigint, gender string")
     assert "EqualTo(gender,M)" in plan_of(in_segment(pairs_of(spark, [[1]]), profiles, "M"))

@@ -9,6 +9,7 @@ from reelmine.jobs import frequent_sets
 from reelmine.jobs.clustering import run_clustering
 from reelmine.jobs.predictions import run_als, run_item_cf
 from reelmine.sinks.versions import VersionedFolder
+from tests.awkward import write_dataset
 from tests.support import assert_same_rows, stopping_at, text_of
 
 FILES = {
@@ -92,6 +93,20 @@ def test_clustering(run):
     ]
 
 
+def test_an_analysis_is_run_by_name(spark, run, tmp_path):
+    (tmp_path / "tables.d").mkdir()
+    write_dataset(tmp_path / "tables.d", {"ratings": [(1, 2, 3.0, None)]})
+    output = run("analyse upsert_ratings tables.d")
+    assert_same_rows(spark.read.parquet(f"{output}/result"), [(1, 2, 3.0, None, "kept")])
+    assert (tmp_path / "out" / "upsert_ratings").is_dir()
+
+
+def test_the_help_says_what_each_analysis_answers(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["analyse", "--help"])
+    assert "with 3% support and 60% confidence" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -102,6 +117,7 @@ def test_clustering(run):
         "als ratings.csv test.csv --reg 0",
         "cluster points.data 0",
         "cluster absent.data 3",
+        "analyse bias_model absent.d",
     ],
 )
 def test_bad_command_lines_are_refused_before_any_work(run, tmp_path, line):

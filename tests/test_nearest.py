@@ -61,6 +61,12 @@ def test_points_whose_distance_rounds_to_zero_are_not_apart(spark):
     assert_same_rows(distances.closest_pairs(points), [("any", 1, 2, 0.0), ("apart", 3, 5, 0.25)])
 
 
+def test_an_astronomical_outlier_disturbs_no_other_point(spark):
+    points = stored(spark, [(1, [1e200]), (2, [1]), (3, [3])], POINTS)
+    expected = [(1, 2, np.inf, False), (2, 3, 4.0, True), (3, 2, 4.0, True)]
+    assert_same_rows(distances.nearest_neighbors(points), expected)
+
+
 def test_one_point_has_no_neighbour_and_copies_are_never_apart(spark):
     assert distances.nearest_neighbors(stored(spark, [(1, [0])], POINTS)).isEmpty()
     copies = stored(spark, [(i, [2]) for i in (9, 4, 6)], POINTS)

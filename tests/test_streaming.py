@@ -9,6 +9,7 @@ from reelmine.queries import streams, streams_sql
 from reelmine.schemas import TABLES
 from reelmine.sinks.versions import Table
 from reelmine.sources.dataset import stream_parquet
+from reelmine.sources.text import stream_lines
 from reelmine.streaming.ratings import RatingIngest
 from tests.awkward import awkward_tables, write_dataset
 from tests.support import Stop, arrow_table, assert_same_rows, rows_of, run_sql
@@ -64,3 +65,17 @@ def test_ingest_writes_each_line_to_one_table(spark, tmp_path):
     assert_same_rows(job.catch_up(lines), [("a.csv", 1, 2, 1, 7.0)])
     assert_same_rows(job.ratings.read(), [(line_id, "a.csv", 1, 2, 3.5) for line_id in (1, 2)])
     assert_same_rows(job.quarantine.read(), [(3, "a.csv", "1,x,3")])
+
+
+def test_a_running_ingest_picks_up_text_files_as_they_arrive(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    job = RatingIngest(spark, f"{tmp_path}/out")
+    running = job.start(stream_lines(spark, f"{tmp_path}/in"), processingTime="200 milliseconds")
+    try:
+        for name in ("a.csv", "b.csv"):
+            (tmp_path / name).write_text("userId,movieId,rating\n1,2,3.5\r\n\n")
+            (tmp_path / name).rename(tmp_path / "in" / name)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result(), [(name, 1, 1, 1, 3.5) for name in ("a.csv", "b.csv")])
