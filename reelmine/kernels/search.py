@@ -1,6 +1,7 @@
 """Exact search for the vectors of lowest cost within one tile; ties go to the smaller id."""
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 
@@ -57,23 +58,22 @@ class Shortlists:
         skip_rows, skip_at = skipped[0][known], np.searchsorted(ids, skipped[1][known])
         skips = _positions_by_value(leaves[skip_at])
 
-        def visit(leaf: int, all_rows: np.ndarray) -> None:
+        def visit(leaf: int, rows: np.ndarray) -> None:
             at, here = members[leaf], skips.get(leaf, np.arange(0))
+            here = here[np.isin(skip_rows[here], rows, kind="table")]
             if (tree.low[leaf] == tree.high[leaf]).all():
                 # Among copies only the first ids can win, unless they are skipped.
                 at = at[: self._k + np.bincount(skip_rows[here], minlength=1).max()]
                 here = here[skip_at[here] <= at[-1]]
-            for start in range(0, len(all_rows), _QUERIES_AT_ONCE):
-                rows = all_rows[start : start + _QUERIES_AT_ONCE]
-                hit = here[np.isin(skip_rows[here], rows, kind="table")]
-                masked = rows.searchsorted(skip_rows[hit]), at.searchsorted(skip_at[hit])
-                self._compare(rows, ids[at], vectors[at], masked)
+            masked = rows.searchsorted(skip_rows[here]), at.searchsorted(skip_at[here])
+            self._compare(rows, ids[at], vectors[at], masked)
 
         homes = most_promising_leaves(tree, self._queries, self._metric)
-        for leaf, rows in _positions_by_value(homes).items():
-            visit(leaf, rows)
-        for leaf, rows in tree.reach(len(homes), partial(self.may_improve, tree)):
-            visit(leaf, rows[homes[rows] != leaf])
+        reached = tree.reach(len(homes), partial(self.may_improve, tree))
+        elsewhere = ((leaf, rows[homes[rows] != leaf]) for leaf, rows in reached)
+        for leaf, rows in chain(_positions_by_value(homes).items(), elsewhere):
+            for start in range(0, len(rows), _QUERIES_AT_ONCE):
+                visit(leaf, rows[start : start + _QUERIES_AT_ONCE])
 
     def _compare(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, masked) -> None:
         """Screen a block by its estimates, and offer the few contenders at their exact costs."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.numbers import round9
 from reelmine.functions.vectors import elementwise, summed
 from reelmine.operators.clustering.tree import MergeTree
-from reelmine.plans.lineage import materialize, materialize_measured
+from reelmine.plans.lineage import materialize_measured
 from reelmine.plans.ranking import number_rows
 from reelmine.plans.skew import skew_join
 
@@ -35,7 +35,7 @@ def label_summary(members: DataFrame) -> DataFrame:
 
 def judge_members(members: DataFrame) -> DataFrame:
     """Add to labelled members `cluster_size`, `cluster_label` and the flag `misassigned`."""
-    return skew_join(members, materialize(label_summary(members)), "cluster_id").selectExpr(
+    return skew_join(members, label_summary(members), "cluster_id").selectExpr(
         *members.columns,
         "n_labelled AS cluster_size",
         "majority_label AS cluster_label",

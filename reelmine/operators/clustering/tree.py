@@ -63,5 +63,5 @@ def _roots(merges: DataFrame) -> DataFrame:
 
 def with_cluster_size(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
     """Add `cluster_size` to rows that have a `cluster_id`."""
-    sizes = materialize(clusters.selectExpr("cluster_id", "n AS cluster_size"))
+    sizes = clusters.selectExpr("cluster_id", "n AS cluster_size")
     return skew_join(assigned, sizes, "cluster_id").select(*assigned.columns, "cluster_size")

@@ -18,7 +18,7 @@ def containing_baskets(members: DataFrame, cells: DataFrame, *aggregates: Column
     per item, so neither sets nor baskets have a size limit. `aggregates` are evaluated over the
     cells that make up each match.
     """
-    item_counts = sized(cells.groupBy("item").count())
+    item_counts = cells.groupBy("item").count()
     anchors = materialize(
         skew_join(members, item_counts, "item", "left")
         .groupBy("set_id")

@@ -184,7 +184,7 @@ def _whole_baskets(cells: DataFrame) -> DataFrame:
 
 def _partners_in_baskets(cells: DataFrame, min_support: int) -> DataFrame:
     """One row per item and basket, with only the item's candidate partners as the tail."""
-    candidates = materialize(candidate_pairs(cells, min_support))
+    candidates = candidate_pairs(cells, min_support)
     partner_cells = cells.selectExpr("stratum", "basket_id", "item AS partner")
     return (
         skew_join(cells, candidates, "item")

@@ -37,7 +37,7 @@ def candidate_pairs(cells: DataFrame, min_support: int) -> DataFrame:
         F.count("*").alias("withheld"), F.min("crowding").alias("cutoff")
     )
     paired = materialize(
-        skew_join(shared, materialize(withheld), "item", "left")
+        skew_join(shared, withheld, "item", "left")
         .where("cutoff IS NULL OR crowding < cutoff")
         .selectExpr("basket_id", "item_support", "item", "coalesce(withheld, 0) AS withheld")
     )

@@ -62,7 +62,7 @@ def recommend_by_rules(rules: DataFrame, baskets: Baskets, n: int) -> DataFrame:
         .groupBy("pattern", "consequent")
         .agg(F.max("confidence").alias("confidence"))
     )
-    best = materialize(top_k(offers, ["pattern"], [F.desc("confidence"), "consequent"], n))
+    best = top_k(offers, ["pattern"], [F.desc("confidence"), "consequent"], n)
     return skew_join(patterns, best, "pattern").selectExpr(
         "basket_id", "rank", "consequent AS item", "confidence"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.numbers import is_finite
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import cut_into_pieces
-from reelmine.plans.skew import lookup, sized, skew_join
+from reelmine.plans.skew import lookup, skew_join
 from reelmine.schemas import PAIR, PLACEHOLDER_ID
 
 PIECE_LENGTH = 1000
@@ -105,7 +105,7 @@ def holdout_coverage(holdout: Holdout) -> DataFrame:
     """Test pairs, users and movies for all eight cases of known user, known movie and truth."""
     cases = ["user_known", "movie_known", "has_truth"]
     users, movies = (
-        sized(holdout.train.selectExpr(f"{kind}_id", f"true AS {kind}_known").distinct())
+        holdout.train.selectExpr(f"{kind}_id", f"true AS {kind}_known").distinct()
         for kind in ("user", "movie")
     )
     counts = (
@@ -139,8 +139,8 @@ def subtract_rows(delivery: DataFrame, log: DataFrame) -> DataFrame:
     """
     whole_row = F.struct(*delivery.columns).alias("row")
     delivered = delivery.select(whole_row)
-    held = skew_join(log.select(whole_row), sized(delivered.distinct()), "row", "left_semi")
-    return skew_join(delivered, sized(held.distinct()), "row", "left_anti").select("row.*")
+    held = skew_join(log.select(whole_row), delivered.distinct(), "row", "left_semi")
+    return skew_join(delivered, held.distinct(), "row", "left_anti").select("row.*")
 
 
 def join_user_attributes(log: DataFrame, profiles: DataFrame) -> DataFrame:

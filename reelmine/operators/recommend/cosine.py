@@ -7,7 +7,7 @@ from reelmine.functions.numbers import round9
 from reelmine.operators.recommend.similarity import both_directions, co_rating_sums, co_ratings
 from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import lookup, sized, skew_join
+from reelmine.plans.skew import lookup, skew_join
 from reelmine.plans.tasks import side_by_side
 from reelmine.schemas import LINK, PAIR
 
@@ -46,11 +46,11 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     Afterwards a bound shows for each movie and rater that nothing left out can matter; where it
     can, because of negative ratings or rounding ties, the rater's whole list is compared.
     """
-    scaled = skew_join(ratings, sized(movie_norms(ratings)), "movie_id")
+    scaled = skew_join(ratings, movie_norms(ratings), "movie_id")
     units = materialize(scaled.selectExpr(*PAIR, "nvl(try_divide(rating, length), 0) AS rating"))
     entries = units.selectExpr(*PAIR, "int(sign(rating)) AS sign", "abs(rating) AS weight")
     # A negative entry finds its best partners at the other end of the list, and a zero anywhere.
-    lists = skew_join(units, sized(entries.select(*_LIST).distinct()), "user_id").selectExpr(
+    lists = skew_join(units, entries.select(*_LIST).distinct(), "user_id").selectExpr(
         *_LIST, "movie_id AS neighbor_id", "sign * rating + 0D AS strength"
     )
 
@@ -93,7 +93,7 @@ def _with_limits(entries: DataFrame, lists: DataFrame, lasts: DataFrame) -> Data
     `weaker`. A movie's k-th best cosine is `expected` to reach the best `tied` of its entries.
     """
     lasts = lasts.selectExpr(*_LIST, "strength AS last_strength", "neighbor_id AS last_id")
-    limits = materialize(
+    limits = (
         skew_join(lists, lasts, _LIST)
         .groupBy(*lasts.columns)
         .agg(F.expr("max(if(strength < last_strength, strength, NULL)) AS next_strength"))
@@ -104,7 +104,7 @@ def _with_limits(entries: DataFrame, lists: DataFrame, lasts: DataFrame) -> Data
         round9(F.expr("weight * last_strength")).alias("tied"),
         round9(F.expr("weight * next_strength")).alias("weaker"),
     )
-    expected = materialize(limited.groupBy("movie_id").agg(F.max("tied").alias("expected")))
+    expected = limited.groupBy("movie_id").agg(F.max("tied").alias("expected"))
     return materialize(skew_join(limited, expected, "movie_id"))
 
 

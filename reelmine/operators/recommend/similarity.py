@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.numbers import round9
 from reelmine.plans.lineage import materialize
 from reelmine.plans.pairs import pairs_by_key
-from reelmine.plans.skew import lookup, sized, skew_join
+from reelmine.plans.skew import lookup, skew_join
 from reelmine.schemas import LINK, PAIR
 
 # Movies are similar if their correlation is strictly above this.
@@ -71,12 +71,12 @@ def co_rating_sums(
         raise ValueError(f"min_common must be at least 2, not {min_common}")
     if users is None:
         users = ratings.groupBy("user_id").agg(F.count("*").alias("user_n"))
-    busy_users = sized(users.select("user_id", "user_n").where(f"user_n > {BUSY_USER}"))
+    busy_users = users.select("user_id", "user_n").where(f"user_n > {BUSY_USER}")
     busy_ratings = materialize(skew_join(ratings, busy_users, "user_id"))
     paired = _withhold_witnesses(ratings, busy_ratings)
     if min_common > 2:
         rated_enough = ratings.groupBy("movie_id").count().where(f"count >= {min_common}")
-        paired = skew_join(paired, sized(rated_enough), "movie_id", "left_semi")
+        paired = skew_join(paired, rated_enough, "movie_id", "left_semi")
     if focus is not None:
         paired = skew_join(paired, focus.withColumn("in_focus", F.lit(True)), "movie_id", "left")
     # In every pair, `a` is the movie with the less busy witness, or with none.
@@ -112,7 +112,7 @@ def _withhold_witnesses(ratings: DataFrame, busy_ratings: DataFrame) -> DataFram
         .toDF("movie_id", "witness_n", "witness_id", "witness_rating")
     )
     return (
-        skew_join(ratings.select(*PAIR, "rating"), sized(witnesses), "movie_id", "left")
+        skew_join(ratings.select(*PAIR, "rating"), witnesses, "movie_id", "left")
         .where("NOT user_id <=> witness_id")
         .fillna(0, "witness_n")
     )

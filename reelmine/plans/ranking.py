@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.plans.lineage import materialize, materialize_measured
-from reelmine.plans.skew import fits_broadcast, sized, skew_join
+from reelmine.plans.lineage import materialize_measured
+from reelmine.plans.skew import fits_broadcast, skew_join
 
 # Spark trims each group before the shuffle only for limits up to this one (the default of
 # spark.sql.optimizer.windowGroupLimitThreshold).
@@ -57,7 +57,7 @@ def number_within(frame: DataFrame, within: str, order: Sequence[str], name: str
         number = F.row_number().over(Window.partitionBy(within).orderBy(*order))
         return frame.withColumn(name, number.cast("bigint"))
     numbered = number_rows(frame, [within, *order], name)
-    firsts = materialize(numbered.groupBy(within).agg(F.min(name).alias("_first")))
+    firsts = numbered.groupBy(within).agg(F.min(name).alias("_first"))
     return skew_join(numbered, firsts, within).selectExpr(
         *frame.columns, f"{name} - _first + 1 AS {name}"
     )
@@ -71,7 +71,7 @@ def cut_into_pieces(frame: DataFrame, key: str, entry: Sequence[str], length: in
     """
     if length < 1:
         raise ValueError(f"the piece length must be at least 1, not {length}")
-    sizes = sized(frame.groupBy(key).agg(F.count("*").alias("size")))
+    sizes = frame.groupBy(key).agg(F.count("*").alias("size"))
     pieces = (
         number_within(frame.select(key, *entry), key, entry, "_position")
         .groupBy(key, F.expr(f"int((_position - 1) div {length}) AS piece"))

@@ -1,5 +1,6 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ MAX_HOT_KEYS = 100_000
 _MAX_SPLITS = 100_000
 # How many joined rows cost as much as one shuffled row.
 _OUTPUTS_PER_ROW = 10
+_COSTLY_STEP = re.compile(r"\b(Join|Aggregate|Window) ")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,9 +30,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def sized(table: DataFrame) -> DataFrame:
-    """A table for `skew_join`: as it is if its inputs are small, else stored to learn its size."""
-    return table if fits_broadcast(table) else materialize(table)
+def sized(frame: DataFrame) -> DataFrame:
+    """`frame` in a form whose size is known and that is cheap to read twice.
+
+    A scan, or anything made from small inputs, is that already. Other results are stored.
+    """
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    is_ready = fits_broadcast(frame) or not _COSTLY_STEP.search(plan.toString())
+    return frame if is_ready else materialize(frame)
 
 
 def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
@@ -62,20 +69,27 @@ def skew_join(
     how: str = "inner",
     matches: str | None = None,
 ) -> DataFrame:
-    """Equi-join `facts`, whose keys may be hot, to a stored `table`.
+    """Equi-join `facts`, whose keys may be hot, to `table`.
 
     A small table is broadcast. A large one is shuffled, with the hot keys of `facts` salted.
     `how` is inner, left, left_semi or left_anti. Where a fact meets many table rows, `matches`
     names its column with their number, and the work is then balanced by output and not by input.
     """
-    return _join(facts, facts, table, [on] if isinstance(on, str) else list(on), how, matches)
+    return _join_each(facts, {(on,) if isinstance(on, str) else tuple(on): table}, how, matches)
 
 
 def lookup(facts: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
     """`skew_join` with several tables, each passed under the name of its key column."""
-    joined = facts
-    for key, table in tables.items():
-        joined = _join(joined, facts, table, [key], how)
+    return _join_each(facts, {(key,): table for key, table in tables.items()}, how, None)
+
+
+def _join_each(
+    facts: DataFrame, tables: dict[tuple[str, ...], DataFrame], how: str, matches: str | None
+) -> DataFrame:
+    tables = {keys: sized(table) for keys, table in tables.items()}
+    joined = source = facts if all(map(fits_broadcast, tables.values())) else sized(facts)
+    for keys, table in tables.items():
+        joined = _join(joined, source, table, list(keys), how, matches)
     return joined
 
 
@@ -85,7 +99,7 @@ def _join(
     table: DataFrame,
     keys: list[str],
     how: str,
-    matches: str | None = None,
+    matches: str | None,
 ) -> DataFrame:
     """`source` has at least the keys of `facts`, and is cheaper to inspect."""
     if fits_broadcast(table) or fits_broadcast(table := narrowed(table, source, keys)):

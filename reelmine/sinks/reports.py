@@ -9,6 +9,7 @@ from reelmine.functions.numbers import plain_decimal
 from reelmine.operators.clustering.scoring import label_summary
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import number_rows
+from reelmine.plans.skew import sized
 from reelmine.plans.tasks import union_all
 from reelmine.schemas import PAIR
 from reelmine.sources.text import file_position
@@ -84,7 +85,7 @@ def cluster_report_lines(members: DataFrame) -> DataFrame:
     last line counts the points whose label isn't their cluster's. Unlabelled points are left out.
     """
     members = members.where("label IS NOT NULL")
-    clusters = materialize(label_summary(members))
+    clusters = sized(label_summary(members))
     numbers = F.transform("features", plain_decimal)
     member_lines = members.select(
         F.expr("struct(0, cluster_id, 1, label, point_id)"),

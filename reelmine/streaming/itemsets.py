@@ -110,6 +110,6 @@ class MonthlyFrequentMovies(StreamJob):
         """(month, movie_id, support, n_users) of the movies that are frequent in a month."""
         counts = self._counts.read()
         movies = counts.where("NOT is_total").selectExpr("month", "movie_id", "n_users AS support")
-        totals = materialize(counts.where("is_total").select("month", "n_users"))
+        totals = counts.where("is_total").select("month", "n_users")
         is_frequent = f"support * 100 >= n_users * {self._percent}"
         return skew_join(movies, totals, "month").where(is_frequent)

@@ -70,7 +70,7 @@ class PredictionService(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(self.answers, batch_id):
             predicted = self._model.predict(materialize(batch.distinct()))
-            predictions = materialize(predicted.select(*PAIR, "prediction"))
+            predictions = predicted.select(*PAIR, "prediction")
             self.answers.add(skew_join(batch, predictions, PAIR), batch=batch_id)
 
     def result(self) -> DataFrame:

@@ -64,6 +64,12 @@ def test_only_tables_within_the_threshold_are_broadcast(spark, hot):
     assert "Broadcast" not in plan_of(skew.skew_join(large, large.toDF("key"), "key"))
 
 
+def test_only_costly_results_of_unknown_size_are_stored(at_scale, hot):
+    scan, counts = hot.where("key > 0"), hot.groupBy("key").count()
+    assert skew.sized(scan) is scan
+    assert "Aggregate" not in plan_of(skew.sized(counts))
+
+
 def test_a_large_table_is_narrowed_to_a_few_facts_instead_of_shuffled(spark, hot):
     joined = skew.skew_join(hot, spark.range(3, 10**7).toDF("key"), "key", "left_anti")
     assert "hashpartitioning" not in plan_of(joined)
