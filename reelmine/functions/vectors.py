@@ -36,8 +36,11 @@ def squared_distance(left: str, right: str, dims: int) -> Column:
 
 def is_finite_vector(vector: str, dims: int) -> Column:
     """True if the array holds exactly `dims` numbers, none of them null, NaN or infinite."""
-    checks = _per_dimension(f"abs(get({vector}, {{i}})) < double('inf')", dims)
-    return F.expr(" AND ".join([f"size({vector}) = {dims}", *checks]))
+    # NaN is the largest number, and searching an array that holds a null never gives false.
+    return F.expr(
+        f"size({vector}) = {dims} AND array_max({vector}) < float('inf') "
+        f"AND NOT array_contains({vector}, float('-inf'))"
+    )
 
 
 def unpacked(vector: str, prefix: str, dims: int) -> list[Column]:

@@ -40,8 +40,8 @@ def pair_cosines(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -> Data
 def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     """(movie_id, rank, neighbor_id, cosine, n_common): the exact `k` nearest with a common rater.
 
-    Pairs with several common raters come from `co_rating_sums`. The far more numerous pairs with
-    a single one are never formed. Their cosine is the product of that rater's two entries in the
+    Pairs with several common raters come from `co_rating_sums`. Of the far more numerous pairs with
+    a single one, few are formed. Their cosine is the product of that rater's two entries in the
     unit vectors, so a movie needs only the head of each of its raters' lists, sorted by entry.
     Afterwards a bound shows for each movie and rater that nothing left out can matter; where it
     can, because of negative ratings or rounding ties, the rater's whole list is compared.
@@ -110,11 +110,10 @@ def _with_limits(entries: DataFrame, lists: DataFrame, lasts: DataFrame) -> Data
 
 def _unsettled(limited: DataFrame, kth_best: DataFrame) -> DataFrame:
     """The entries through which a movie that was left out could displace the k-th best."""
+    fell_short = "expected IS NOT NULL AND (cosine IS NULL OR cosine < expected)"
+    could_win_a_tie = "weaker >= cosine OR (tied = cosine AND last_id < neighbor_id)"
     return (
         skew_join(limited, kth_best, "movie_id", "left")
-        .where(
-            """nvl(cosine, -2) < expected OR weaker >= cosine
-            OR tied = cosine AND last_id < neighbor_id"""
-        )
+        .where(f"({fell_short}) OR ({could_win_a_tie})")
         .select(*PAIR, "sign", "weight")
     )

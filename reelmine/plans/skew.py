@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmine.plans.lineage import materialize, materialize_counted
 
 SALT = "_salt"
+# A key is hot beyond this many facts, or this many table rows.
 ROWS_PER_SALT = 100_000
 TABLE_ROWS_PER_BLOCK = 10_000
 SAMPLED_SHARE = 0.01
@@ -55,8 +56,7 @@ def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFra
 
     This is what keeps a delivery or a micro-batch cheap. In any other case `table` stays as it is.
     """
-    wanted = facts.select(*keys)
-    if fits_broadcast(table) or not fits_broadcast(wanted):
+    if fits_broadcast(table) or not fits_broadcast(wanted := facts.select(*keys)):
         return table
     matching = table.join(F.broadcast(wanted), list(keys), "left_semi")
     return materialize(matching.select(*table.columns))
@@ -102,7 +102,8 @@ def _join(
     matches: str | None,
 ) -> DataFrame:
     """`source` has at least the keys of `facts`, and is cheaper to inspect."""
-    if fits_broadcast(table) or fits_broadcast(table := narrowed(table, source, keys)):
+    table = narrowed(table, source, keys)
+    if fits_broadcast(table):
         spread = fan_out(facts, *_exact_columns(facts)) if matches else facts
         return spread.join(F.broadcast(table), keys, how)
     hot_keys, n_hot_keys = find_hot_keys(source, keys, matches)

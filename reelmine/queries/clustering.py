@@ -158,8 +158,9 @@ def agglomerate_summaries(
 
 def agglomerate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the embeddings, grown from learned micro-clusters."""
-    embeddings = Dataset(spark, data_dir).table("embeddings")
-    points = embeddings.selectExpr("vec_id AS point_id", "embedding::array<double> AS features")
-    micro = learned_micro_clusters(valid_points(points, EMBEDDING_DIMS), EMBEDDING_DIMS)
+    embeddings = Dataset(spark, data_dir).table("embeddings").toDF("point_id", "features")
+    as_doubles = F.col("features").cast("array<double>")
+    points = valid_points(embeddings, EMBEDDING_DIMS).withColumn("features", as_doubles)
+    micro = learned_micro_clusters(points, EMBEDDING_DIMS)
     assigned = agglomerate(micro.clusters, k=10).assign(micro.points, "micro_id")
     return assigned.selectExpr("point_id AS vec_id", "micro_id", "cluster_id")
