@@ -38,6 +38,11 @@ def centroid() -> Column:
     return F.expr("transform(sums, total -> total / n) AS centroid")
 
 
+def centroid_columns(dims: int) -> list[Column]:
+    """The same mean as the columns c0, c1 and so on."""
+    return [F.expr(f"sums[{i}] / n AS c{i}") for i in range(dims)]
+
+
 def apply_merges(clusters: DataFrame, merges: DataFrame) -> DataFrame:
     """The clusters that are left after `merges`."""
     grown = clusters.unionByName(merges.selectExpr("a AS cluster_id", "n", "sums"))

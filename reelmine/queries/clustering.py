@@ -1,13 +1,19 @@
 """Distances between specimens, their clusters, and how well the clusters match the labels."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import unpacked
 from reelmine.jobs.clustering import run_clustering
 from reelmine.operators.clustering import distances, scoring
 from reelmine.operators.clustering.agglomerate import agglomerate, agglomerate_by_group
-from reelmine.operators.clustering.clusters import centroid, singletons, summary, valid_points
+from reelmine.operators.clustering.clusters import (
+    centroid,
+    centroid_columns,
+    singletons,
+    summary,
+    valid_points,
+)
 from reelmine.operators.clustering.micro import grid_micro_clusters, learned_micro_clusters
 from reelmine.operators.clustering.tree import with_cluster_size
 from reelmine.plans.lineage import materialize, new_folder
@@ -20,11 +26,6 @@ from reelmine.sources.text import read_points
 N_SPECIES = 3
 
 
-def centroid_columns() -> list[Column]:
-    """A cluster's centroid as the columns c0 to c3."""
-    return [F.expr(f"sums[{i}] / n AS c{i}") for i in range(POINT_DIMS)]
-
-
 def _specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_points(Dataset(spark, data_dir).table("specimens"), POINT_DIMS)
 
@@ -131,7 +132,7 @@ def merge_nearest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = sited.groupBy("site_id").agg(*summary(POINT_DIMS))
     clusters = sites.selectExpr("site_id AS cluster_id", "n", "sums")
     merged = distances.merge_mutual_nearest(clusters, POINT_DIMS)
-    return merged.select("cluster_id", "absorbed_id", "n", *centroid_columns())
+    return merged.select("cluster_id", "absorbed_id", "n", *centroid_columns(POINT_DIMS))
 
 
 def agglomerate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

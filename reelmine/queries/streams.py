@@ -6,9 +6,9 @@ Passing the same `output` again resumes a job, which then takes in only the file
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.functions.vectors import unpacked
+from reelmine.operators.clustering.clusters import centroid_columns
 from reelmine.operators.recommend.item_cf import ItemCF
 from reelmine.plans.lineage import new_folder
-from reelmine.queries.clustering import centroid_columns
 from reelmine.queries.inputs import all_ratings, split_ratings
 from reelmine.queries.itemsets import BUNDLE_SUPPORT
 from reelmine.schemas import POINT_DIMS
@@ -87,4 +87,6 @@ def stream_micro_clusters(
     """The size and centroid of every grid cell that holds a specimen."""
     job = GridSummaries(spark, output or new_folder(spark, "grid-summaries"))
     cells = job.catch_up(Dataset(spark, data_dir).stream("specimens"))
-    return cells.select(*unpacked("cell", "g", POINT_DIMS), "cluster_id", "n", *centroid_columns())
+    return cells.select(
+        *unpacked("cell", "g", POINT_DIMS), "cluster_id", "n", *centroid_columns(POINT_DIMS)
+    )
