@@ -7,7 +7,7 @@ That cuts its lineage, survives the loss of any executor, and gives the optimize
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,8 +15,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.session import using_settings
 from reelmine.sources.files import Location
 
+# A stored table replaces the shuffle files that made it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scratch_folders: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -83,6 +87,18 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `steps`, and free the disk that they used on the way.
+
+    Shuffle files go as each step's table is written, and those tables when the last one is.
+    """
+    path = scratch_path(spark)
+    with scratch_scope(spark), using_settings(spark, _FREE_SHUFFLES):
+        frame = steps()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def fingerprint(frame: DataFrame) -> str:
     """A digest of a table of distinct rows, by which a resumed run recognises its own input."""
     rows, digest = frame.agg(F.count("*"), F.bit_xor(F.xxhash64(*frame.columns))).first()

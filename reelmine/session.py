@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # These must be fixed at startup. The jobs run many short queries, and these cut the cost of each.
@@ -31,3 +34,16 @@ def get_session(app_name: str = "reelmine", settings: dict[str, str] | None = No
     for name, value in DEFAULT_SETTINGS.items():
         spark.conf.set(name, given.get(name, value))
     return spark
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session leaves unset."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
