@@ -11,15 +11,17 @@ Everything here is DataFrame code; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import indexes, let, lower_ascii, one_row_per_id, texts_of
+from reelmine.llm.frames import indexes, let, one_row_per_id, texts_of
 from reelmine.plans.lineage import materialize, materialize_measured, materialize_steps
 from reelmine.plans.skew import skew_join
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
 CONTAMINATED_PERCENT = 5
-# A word is a run of ASCII letters and digits, and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits, and of any characters beyond ASCII. Mapping the rest
+# to spaces and splitting there is several times faster than a regular expression.
+_ASCII = "".join(map(chr, range(128)))
+_LOWERED_OR_BLANK = "".join(each.lower() if each.isalnum() else " " for each in _ASCII)
 
 
 def contamination(
@@ -42,7 +44,7 @@ def contamination(
     """
     texts = one_row_per_id(texts_of(docs))
     hits = _hits(texts, benchmark, window_words, percent)
-    counted = texts.select("doc_id", F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
+    counted = texts.select("doc_id", F.size(_words("text")).alias("n_words"))
     return counted.join(hits, "doc_id", "left").selectExpr(
         "doc_id",
         "bigint(n_words) AS n_words",
@@ -184,8 +186,8 @@ def _slice(words: Column, start: Column, length: Column) -> Column:
 
 
 def _words(column: str) -> Column:
-    text = lower_ascii(F.coalesce(F.col(column).cast("string"), F.lit("")))
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.array_remove(F.split(F.translate(text, _ASCII, _LOWERED_OR_BLANK), " "), "")
 
 
 def _union(arrays: Column) -> Column:
