@@ -38,7 +38,7 @@ def links_between_components(
     if not n_mixed:
         return None
     members = skew_join(members, mixed, "bucket", "left_semi")
-    members = materialize(members.join(sketches.select("doc_id", "n_shingles"), "doc_id"))
+    members = materialize(members.join(sketches, "doc_id"))
     layout, measured = materialize_measured(_lay_out(members), most=F.max("n_minor_blocks"))
     if measured["most"] > 1:
         crowded = layout.where("n_minor_blocks > 1").select("bucket")
@@ -46,7 +46,7 @@ def links_between_components(
         layout = _lay_out(members)
 
     tiles = (
-        fan_out(_deal_to_tiles(members, layout).join(sketches, "doc_id"), *_TILE)
+        fan_out(_deal_to_tiles(members, layout), *_TILE)
         .groupBy(*_TILE)
         .agg(F.expr("collect_list(struct(doc_id, component, block, signature, bands)) AS members"))
     )
@@ -97,7 +97,8 @@ def _without_loners(
     Counting those takes linear work, and rules out no true link.
     """
     crowd = materialize(skew_join(members, crowded, "bucket", "left_semi"))
-    shingles = materialize(crowd.drop("bucket").distinct().join(sets, "doc_id")).select(
+    documents = crowd.select("doc_id", "component", "n_shingles").distinct()
+    shingles = materialize(documents.join(sets, "doc_id")).select(
         "doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle")
     )
     sociable = (
@@ -121,7 +122,7 @@ def _deal_to_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
         .withColumns(
             {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
         )
-        .select(*_TILE, "doc_id", "component", "block")
+        .select(*_TILE, "doc_id", "component", "block", "signature", "bands")
     )
 
 
