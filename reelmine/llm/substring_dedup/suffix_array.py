@@ -11,8 +11,8 @@ from reelmine.llm.batches import offsets_of, ranges
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of a byte array, in the order of the suffixes."""
-    text = np.zeros(len(data) + 1, np.int32)
-    np.add(data, 1, out=text[:-1], dtype=np.int32)
+    text = np.zeros(len(data) + 1, np.int16)
+    np.add(data, 1, out=text[:-1], dtype=np.int16)
     return _sort_suffixes(text)[1:]
 
 
@@ -30,8 +30,16 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     order = number[buckets.induce(leftmost)]
     order = order[order >= 0]
     names = _name_substrings(text, leftmost, order)
-    if names[order[-1]] < len(names) - 1:
-        order = _sort_suffixes(names)
+
+    # Equal substrings are ordered by recursion. No comparison goes on past a name that occurs only
+    # once, so the shorter text needs just the first of several such names in a row.
+    is_tied = np.bincount(names)[names] > 1
+    if is_tied.any():
+        needed = np.flatnonzero(is_tied | np.roll(is_tied, 1))
+        is_used = np.bincount(names[needed]) > 0
+        shorter = np.append(np.cumsum(is_used)[names[needed]], 0).astype(np.int32)
+        ranked = needed[_sort_suffixes(shorter)[1:]]
+        order[is_tied[order]] = ranked[is_tied[ranked]]
     return buckets.induce(leftmost[order])
 
 
@@ -66,8 +74,8 @@ class _Buckets:
         self.borders = offsets_of(sizes)
         self.holds_larger = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         # The symbol before each suffix if that starts a suffix of the named kind, or else -1.
-        self.larger_before = np.append(np.int32(-1), np.where(is_smaller, -1, text)[:-1])
-        self.smaller_before = np.append(np.int32(-1), np.where(is_smaller, text, -1)[:-1])
+        self.larger_before = np.insert(np.where(is_smaller, -1, text)[:-1], 0, -1)
+        self.smaller_before = np.insert(np.where(is_smaller, text, -1)[:-1], 0, -1)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """Order the larger suffixes from the seeds, then the smaller ones from those."""
