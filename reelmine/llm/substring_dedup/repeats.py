@@ -6,8 +6,9 @@
    any number of copies is indexed once.
 3. Pieces go to shards of a few megabytes by anchor. An anchor that would overfill a shard is a
    common phrase in many contexts; its pieces are cut again by longer anchors, which part them.
-4. Each shard builds its suffix array and reports where each distinct window occurs first.
-5. Every other window of the indexed pieces is a repeat, and its bytes go.
+4. Each shard builds the suffix array of its pieces that still have a rival, and reports where each
+   distinct window occurs first.
+5. Every other window of the shuffled pieces is a repeat, and its bytes go.
 """
 
 from collections.abc import Iterator
@@ -66,18 +67,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
 
 
 def _mark_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, runs of windows that count 1 if indexed and -1 if first. Repeats sum to 1."""
+    """Per document, runs of windows that count 1 if suspect and -1 if first. Repeats sum to 1."""
     anchor = max(window // 3, 1)
     suspects = materialize(_pieces_with_shared_anchors(texts, window, anchor))
     pieces = texts.join(suspects, "doc_id").mapInArrow(partial(_read_pieces, window), _PIECES)
     firsts = (
         fan_out(_deal_to_shards(pieces, window, anchor), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _first_occurrences(shard, window), _RUNS)
+        .applyInArrow(lambda shard: _first_occurrences(shard, window, anchor), _RUNS)
     )
-    indexed = suspects.select("doc_id", F.inline("pieces")).drop("anchor")
+    suspected = suspects.select("doc_id", F.inline("pieces")).drop("anchor")
     return (
-        indexed.withColumn("count", F.lit(1))
+        suspected.withColumn("count", F.lit(1))
         .unionByName(firsts.withColumn("count", F.lit(-1)))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "n_windows", "count")).alias("marks"))
@@ -170,11 +171,25 @@ def _deal_to_shards(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
             partial(_cut_finer, window, anchor), _PIECES
         )
     shard = F.pmod(F.xxhash64("anchor"), F.lit(n_bytes // SHARD_BYTES + 1))
-    return union_all([*settled, distinct]).select(shard.alias("shard"), "doc_id", "start", "bytes")
+    return union_all([*settled, distinct]).withColumn("shard", shard)
 
 
-def _first_occurrences(shard: pa.Table, window: int) -> pa.Table:
+def _first_occurrences(shard: pa.Table, window: int, anchor: int) -> pa.Table:
     """The runs of the shard's windows that no equal window precedes."""
+    data, offsets = to_bytes(shard["bytes"].combine_chunks())
+    _, kinds, counts = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
+    inner = Pieces.cut(data, offsets, window, anchor)
+    has_rival = (counts[kinds] > 1) | (np.bincount(inner.rows, 1 + inner.recurs) > 1)
+    n_windows = pa.array(np.diff(offsets) - window + 1)
+    runs = [
+        shard.select(["doc_id", "start"]).append_column("n_windows", n_windows).filter(~has_rival)
+    ]
+    if has_rival.any():
+        runs.append(_first_among_rivals(shard.filter(has_rival), window))
+    return pa.concat_tables(runs, promote_options="default")
+
+
+def _first_among_rivals(shard: pa.Table, window: int) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = to_bytes(shard["bytes"].combine_chunks())
     order = suffix_array(data)
