@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.lineage import materialize, materialize_counted
+from reelmine.plans.lineage import materialize
 
 SALT = "_salt"
 # A key is hot beyond this many facts, or this many table rows.
@@ -17,6 +17,8 @@ SAMPLED_SHARE = 0.01
 # lighter than all of these, so it holds a negligible share of the work.
 MAX_HOT_KEYS = 100_000
 _MAX_SPLITS = 100_000
+# File sizes say little about repetitive keys, so those are counted before they are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 # How many joined rows cost as much as one shuffled row.
 _OUTPUTS_PER_ROW = 10
 _COSTLY_STEP = re.compile(r"\b(Join|Aggregate|Window) ")
@@ -56,7 +58,8 @@ def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFra
 
     This is what keeps a delivery or a micro-batch cheap. In any other case `table` stays as it is.
     """
-    if fits_broadcast(table) or not fits_broadcast(wanted := facts.select(*keys)):
+    wanted = facts.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted) or wanted.count() > MAX_BROADCAST_KEYS:
         return table
     matching = table.join(F.broadcast(wanted), list(keys), "left_semi")
     return materialize(matching.select(*table.columns))
@@ -127,7 +130,7 @@ def find_hot_keys(
     block_rows = f"least(max({n_matches}), {TABLE_ROWS_PER_BLOCK})"
     salts = f"{n_facts} * greatest({block_rows} / {_OUTPUTS_PER_ROW}, 1) / {ROWS_PER_SALT}"
     blocks = f"max({n_matches}) / {TABLE_ROWS_PER_BLOCK}"
-    return materialize_counted(
+    heaviest = (
         facts.where(f"{is_heavy} OR rand(0) < {SAMPLED_SHARE}")
         .groupBy(*keys)
         .agg(
@@ -138,6 +141,8 @@ def find_hot_keys(
         .orderBy(F.expr("_salts * _blocks").desc())
         .limit(MAX_HOT_KEYS)
     )
+    found = heaviest.toArrow()
+    return facts.sparkSession.createDataFrame(found, heaviest.schema), len(found)
 
 
 def salt(
