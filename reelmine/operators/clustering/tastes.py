@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import dot, elementwise
 from reelmine.operators.clustering.agglomerate import agglomerate
-from reelmine.operators.clustering.micro import learned_micro_clusters
+from reelmine.operators.clustering.clusters import singletons
 from reelmine.operators.recommend.als import AlsSettings, FactorModel
 from reelmine.operators.recommend.baseline import Baseline
 from reelmine.plans.lineage import materialize
@@ -18,10 +18,10 @@ TASTE_SETTINGS = AlsSettings(rank=4, reg=0.1)
 def taste_hierarchy(
     ratings: DataFrame, levels: dict[str, int], settings: AlsSettings = TASTE_SETTINGS
 ) -> DataFrame:
-    """(movie_id, n_ratings, micro_id) and, for each level's name and size, the movie's cluster.
+    """(movie_id, n_ratings, direction) and, for each level's name and size, the movie's cluster.
 
     The factors are learned from what the baseline can't explain, since factors of raw ratings
-    mostly tell good movies from bad. Only their direction counts, since their length mostly
+    mostly tell good movies from bad. Only their `direction` counts, since their length mostly
     tells how often a movie was rated. All levels are cuts of one tree, so they nest.
     """
     explained = Baseline.fit(ratings).predict(ratings)
@@ -30,10 +30,10 @@ def taste_hierarchy(
     length = F.sqrt(dot("movie_factors", "movie_factors", settings.rank))
     direction = elementwise("nvl(try_divide(movie_factors[{i}], length), 0)", settings.rank)
     points = movies.withColumn("length", length).select("movie_id", "movie_n", direction)
-    micro = learned_micro_clusters(points.toDF("point_id", "n_ratings", "features"), settings.rank)
+    points = points.toDF("point_id", "n_ratings", "features")
 
-    tree = agglomerate(micro.clusters, min(levels.values()))
-    assigned = micro.points.selectExpr("point_id AS movie_id", "n_ratings", "micro_id")
+    tree = agglomerate(singletons(points), min(levels.values()))
+    assigned = points.toDF("movie_id", "n_ratings", "direction")
     for name, k in levels.items():
-        assigned = tree.cut(k).assign(assigned, "micro_id", name)
+        assigned = tree.cut(k).assign(assigned, "movie_id", name)
     return assigned

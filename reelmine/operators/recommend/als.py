@@ -1,8 +1,7 @@
-"""Matrix factorisation by Spark ML's alternating least squares, for 64-bit ids and hot keys.
+"""Matrix factorisation by Spark ML's alternating least squares, for 64-bit ids.
 
-Spark ML takes 32-bit ids, and solves for all the ratings of one id in a single task. So ids are
-mapped to dense indexes, and an id with very many ratings gets several indexes that share them at
-random. Each share is large enough to give all but the same factors, which are then averaged.
+Spark ML takes 32-bit ids, so each id is mapped to one dense index. It solves for an index within
+one task, so the busiest user or movie sets the least time and memory of a step.
 """
 
 import math
@@ -22,7 +21,6 @@ from reelmine.plans.skew import lookup, skew_join
 from reelmine.plans.tasks import concurrently
 from reelmine.sinks.versions import Table, Version, VersionedFolder
 
-MAX_RATINGS_PER_INDEX = 100_000
 _MIN_RATINGS_PER_BLOCK = 50_000
 _MAX_RATINGS_PER_BLOCK = 5_000_000
 _FIRST_INDEX = -(2**31)
@@ -115,17 +113,13 @@ class AlsTrainer:
         self._indexes = dict(
             zip(_KINDS, concurrently(self._spark, lambda kind: _index(ratings, kind), _KINDS))
         )
-        firsts = {
-            f"{kind}_id": index.where("share = 0").selectExpr(
-                f"{kind}_id", f"index AS {kind}_first", f"shares AS {kind}_shares"
-            )
+        indexes = {
+            f"{kind}_id": index.selectExpr(f"{kind}_id", f"index AS {kind}_index")
             for kind, index in self._indexes.items()
         }
         self._ratings, measured = materialize_measured(
-            lookup(ratings, "inner", **firsts).selectExpr(
-                "user_first + pmod(hash(movie_id), user_shares) AS user",
-                "movie_first + pmod(hash(user_id), movie_shares) AS item",
-                "float(rating) AS rating",
+            lookup(ratings, "inner", **indexes).selectExpr(
+                "user_index AS user", "movie_index AS item", "float(rating) AS rating"
             ),
             n=F.count("*"),
             last_index=F.max(F.greatest("user", "item")),
@@ -152,16 +146,15 @@ class AlsTrainer:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=5,
+            # The factors are read once, and shouldn't hold memory until they are cleaned up.
+            finalStorageLevel="DISK_ONLY",
         ).fit(self._ratings)
         by_index = dict(zip(_KINDS, (fitted.userFactors, fitted.itemFactors)))
 
         def by_id(kind: str) -> DataFrame:
-            return materialize(
-                self._indexes[kind]
-                .join(by_index[kind].toDF("index", "features"), "index")
-                .groupBy(f"{kind}_id", f"{kind}_n")
-                .agg(elementwise("avg(features[{i}])", settings.rank).alias(f"{kind}_factors"))
-            )
+            factors = f"cast(features AS array<double>) AS {kind}_factors"
+            named = self._indexes[kind].join(by_index[kind].toDF("index", "features"), "index")
+            return materialize(named.selectExpr(f"{kind}_id", f"{kind}_n", factors))
 
         return FactorModel(*concurrently(self._spark, by_id, _KINDS), settings)
 
@@ -171,14 +164,9 @@ def _factor_schema(kind: str) -> str:
 
 
 def _index(ratings: DataFrame, kind: str) -> DataFrame:
-    """One row for each `share` of each id; an id's `shares` have consecutive values of `index`."""
-    shares = (
-        ratings.groupBy(f"{kind}_id")
-        .agg(F.count("*").alias(f"{kind}_n"))
-        .withColumn("shares", F.expr(f"int(ceil({kind}_n / {MAX_RATINGS_PER_INDEX}))"))
-        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    )
-    return number_rows(shares, [f"{kind}_id", "share"], "index", start=_FIRST_INDEX)
+    """Each id with its number of ratings and its `index`."""
+    counts = ratings.groupBy(f"{kind}_id").agg(F.count("*").alias(f"{kind}_n"))
+    return number_rows(counts, [f"{kind}_id"], "index", start=_FIRST_INDEX)
 
 
 class FactorStore:

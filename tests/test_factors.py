@@ -2,16 +2,19 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from reelmine.operators.ratings import average_ratings
-from reelmine.operators.recommend import als, serving
+from reelmine.operators.recommend import serving
 from reelmine.operators.recommend.als import AlsSettings, FactorModel, FactorStore
+from reelmine.plans.lineage import materialize
 from reelmine.queries import factors
 from reelmine.queries.inputs import all_ratings, split_ratings
 from reelmine.sources.dataset import Dataset
+from tests import brute_force
 from tests.awkward import awkward_tables, write_dataset
-from tests.support import PAIRS, RATINGS, rows_of, stored
+from tests.support import PAIRS, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -178,17 +181,27 @@ def test_grid_search_keeps_the_best_model(spark, data, scorable, rmse_of_mean, t
     assert rms(errors) == pytest.approx(best["test_rmse"])
 
 
-def test_splitting_a_hot_movie_and_a_hot_user_keeps_the_fit(spark, monkeypatch):
-    dice = np.random.default_rng(0)
-    truth = dice.uniform(0.5, 1.5, (400, 2)) @ dice.uniform(0.5, 1.5, (2, 400))
-    observed = dice.random(truth.shape) < 0.1
-    observed[0] = observed[:, 0] = True
-    rows = [(int(u), int(m), truth[u, m]) for u, m in zip(*observed.nonzero())]
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_INDEX", 100)
-    model = FactorModel.fit(stored(spark, rows, RATINGS), AlsSettings(2, iterations=15, reg=0.05))
-    assert rows_of(model.factors().where("id = 0").select("n")) == [(400,), (400,)]
-    errors = matrix_of(model.users).to_numpy() @ matrix_of(model.movies).to_numpy().T - truth
-    assert max(rms(errors[~observed]), rms(errors[0]), rms(errors[:, 0])) < truth.std() / 3
+def test_a_hot_user_and_a_hot_movie_are_fitted_like_all_others(spark):
+    dice, n = np.random.default_rng(0), 150_000
+    others = np.arange(1, n + 1)
+    user_ids = np.concatenate([0 * others, others, others])
+    movie_ids = np.concatenate([others, 0 * others, dice.permutation(others)])
+    ratings = dice.integers(1, 11, 3 * n) / 2
+    log = pa.table({"user_id": user_ids, "movie_id": movie_ids, "rating": ratings})
+    model = FactorModel.fit(materialize(spark.createDataFrame(log)))
+    users, rated = matrix_of(model.users).to_numpy(), matrix_of(model.movies).to_numpy()[movie_ids]
+
+    def loss(user_factors):
+        own = user_factors[user_ids]
+        return np.mean((ratings - (own * rated).sum(1)) ** 2 + (own**2 + rated**2).sum(1) / 2)
+
+    def per_user(values):
+        return np.stack([np.bincount(user_ids, column) for column in values.T], axis=1)
+
+    grams = np.stack([per_user(rated * column[:, None]) for column in rated.T], axis=1)
+    grams += 0.5 * np.bincount(user_ids)[:, None, None] * np.eye(10)
+    best = np.linalg.solve(grams, per_user(rated * ratings[:, None])[..., None])[..., 0]
+    assert loss(users) <= 1.001 * loss(best)
 
 
 def test_recommenders_are_compared_on_the_same_pairs(spark, data, scorable):
@@ -219,12 +232,16 @@ def test_taste_levels_nest_and_recover_planted_genres(spark, tmp_path):
         if dice.random() < 0.4
     ]
     tastes = factors.movie_taste_clusters(spark, str(write_dataset(tmp_path, {"ratings": log})))
-    tastes = tastes.toPandas()
+    tastes = tastes.toPandas().sort_values("movie_id")
     levels = ["movie_id", "fine_taste", "narrow_taste", "broad_taste"]
     assert tastes[levels].nunique().tolist() == [120, 32, 12, 4]
     for finer, coarser in zip(levels, levels[1:]):
         assert (tastes.groupby(finer)[coarser].nunique() == 1).all()
     assert (tastes.broad_taste == tastes.movie_id % 4).all()
+    steps = brute_force.merges(range(120), np.stack(tastes.direction))
+    for level, k in zip(levels[1:], (32, 12, 4)):
+        expected = brute_force.clusters_after(range(120), steps[: 120 - k])
+        assert tastes[level].tolist() == list(expected.values())
 
 
 @pytest.mark.parametrize(
