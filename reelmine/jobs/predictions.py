@@ -35,7 +35,8 @@ def run_item_cf(
         raise ValueError(f"need neighbors >= 1 and min_sim in 0..1, not {neighbors} and {min_sim}")
 
     def predict(holdout: Holdout) -> DataFrame:
-        predicted = ItemCF.fit(holdout.train, min_sim).predict(holdout.requests, neighbors)
+        model = ItemCF.fit(holdout.train, min_sim, only_for=holdout.requests)
+        predicted = model.predict(holdout.requests, neighbors)
         return predicted.select(*PAIR, "prediction", "n_neighbors", "rating")
 
     return _run(spark, ratings_path, test_path, output, predict)

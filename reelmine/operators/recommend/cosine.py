@@ -44,7 +44,7 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     a single one, few are formed. Their cosine is the product of that rater's two entries in the
     unit vectors, so a movie needs only the head of each of its raters' lists, sorted by entry.
     Afterwards a bound shows for each movie and rater that nothing left out can matter; where it
-    can, because of negative ratings or rounding ties, the rater's whole list is compared.
+    can, because of negative ratings or rounding ties, the rest of the list is searched too.
     """
     scaled = skew_join(ratings, movie_norms(ratings), "movie_id")
     units = materialize(scaled.selectExpr(*PAIR, "nvl(try_divide(rating, length), 0) AS rating"))
@@ -78,7 +78,24 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     unsettled, n_unsettled = materialize_counted(_unsettled(limited, best.where(f"rank = {k}")))
     if not n_unsettled:
         return best
-    return _nearest(best.drop("rank").union(one_rater(unsettled, lists)).distinct(), k)
+    depth = k + 1 + _most_spoiled(unsettled, shared, units)
+    further = one_rater(unsettled, _within_reach(lists, unsettled, depth))
+    return _nearest(best.drop("rank").union(further).distinct(), k)
+
+
+def _most_spoiled(unsettled: DataFrame, shared: DataFrame, units: DataFrame) -> int:
+    """At most how many partners of a movie are worse than a single common rater suggests."""
+    if units.where("rating < 0").isEmpty():
+        return 0
+    partners = shared.groupBy("movie_id").count().join(unsettled, "movie_id", "left_semi")
+    return partners.agg(F.max("count")).first()[0] or 0
+
+
+def _within_reach(lists: DataFrame, unsettled: DataFrame, depth: int) -> DataFrame:
+    """The first `depth` ids of each strength that is enough for some unsettled entry."""
+    floors = unsettled.groupBy(*_LIST).agg(F.min("floor").alias("least_floor"))
+    strong = skew_join(lists, floors, _LIST).where("strength >= least_floor")
+    return top_k(strong, [*_LIST, "strength"], ["neighbor_id"], depth).select(*lists.columns)
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
@@ -109,11 +126,14 @@ def _with_limits(entries: DataFrame, lists: DataFrame, lasts: DataFrame) -> Data
 
 
 def _unsettled(limited: DataFrame, kth_best: DataFrame) -> DataFrame:
-    """The entries through which a movie that was left out could displace the k-th best."""
+    """The entries through which a movie that was left out could displace the k-th best.
+
+    Such a movie would need a strength of at least the entry's `floor`.
+    """
     fell_short = "expected IS NOT NULL AND (cosine IS NULL OR cosine < expected)"
     could_win_a_tie = "weaker >= cosine OR (tied = cosine AND last_id < neighbor_id)"
     return (
         skew_join(limited, kth_best, "movie_id", "left")
         .where(f"({fell_short}) OR ({could_win_a_tie})")
-        .select(*PAIR, "sign", "weight")
+        .selectExpr(*PAIR, "sign", "weight", "nvl(try_divide(cosine - 2e-9, weight), -2) AS floor")
     )

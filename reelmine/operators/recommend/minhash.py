@@ -13,6 +13,7 @@ from reelmine.operators.recommend.cosine import movie_norms, pair_cosines
 from reelmine.plans.lineage import materialize
 from reelmine.plans.pairs import pairs_by_key
 from reelmine.plans.skew import fan_out, skew_join
+from reelmine.plans.tasks import union_all
 
 # A pair with a cosine of 0.7 meets in about one band in five, so 20 bands find about 99% of them.
 BANDS = 20
@@ -28,18 +29,34 @@ def approx_similar_movies(
     """
     norms = materialize(movie_norms(ratings).where(f"n_raters >= {min_raters}"))
     entries = skew_join(ratings, norms, "movie_id")
-    # Movies that share a single rater are similar only if that rater dominates both vectors.
-    dominated = entries.where(f"abs(rating) > {min_cosine} * length").selectExpr(
-        "xxhash64(user_id) AS bucket", "movie_id"
-    )
-    buckets = materialize(_band_buckets(entries, bands).unionByName(dominated))
-    candidates = pairs_by_key(buckets, "bucket", ["movie_id"]).selectExpr(
-        "a.movie_id", "b.movie_id AS neighbor_id"
+    banded = pairs_by_key(materialize(_band_buckets(entries, bands)), "bucket", ["movie_id"])
+    candidates = union_all(
+        pairs.selectExpr("a.movie_id", "b.movie_id AS neighbor_id")
+        for pairs in (banded, _dominated_pairs(entries, min_cosine))
     )
     cosines = pair_cosines(materialize(candidates.distinct()), ratings, norms)
     return cosines.where(F.col("cosine") > min_cosine)
 
 
+def _dominated_pairs(entries: DataFrame, min_cosine: float) -> DataFrame:
+    """The pairs that one common rater makes similar alone, which no band can find.
+
+    The product of that rater's two weights must exceed `min_cosine`. So each must do so with the
+    rater's heaviest, and one of the two must exceed its root; no other pair is formed.
+    """
+    weights = entries.where(f"abs(rating) > {min_cosine} * length").selectExpr(
+        "xxhash64(user_id, rating > 0) AS bucket", "movie_id", "abs(rating) / length AS weight"
+    )
+    heaviest = weights.groupBy("bucket").agg(F.max("weight").alias("heaviest"))
+    able = (
+        skew_join(weights, heaviest, "bucket")
+        .where(f"weight * heaviest > {min_cosine}")
+        .selectExpr(*weights.columns, f"weight * weight > {min_cosine} AS is_heavy")
+    )
+    pairs = pairs_by_key(materialize(able), "bucket", ["movie_id"], focus="is_heavy")
+    return pairs.where(f"a.weight * b.weight > {min_cosine}")
+
+
 def _band_buckets(ratings: DataFrame, bands: int) -> DataFrame:
     """(bucket, movie_id) per band. A draw is a race in which high ratings tend to arrive first."""
     uniform = f"(shiftrightunsigned(draw, 11) + 1) / {2**53}D"

@@ -65,7 +65,7 @@ def co_rating_sums(
 
     `ratings` is a stored table with one row per (user, movie); x is a common rater's rating of the
     movie and y of the neighbour. `users` (user_id, user_n) saves counting the histories again.
-    `focus` (movie_id) limits the result to the pairs with at least one of those movies.
+    With `focus` (movie_id), only the pairs with at least one of those movies are formed.
     """
     if min_common < 2:
         raise ValueError(f"min_common must be at least 2, not {min_common}")
@@ -78,11 +78,12 @@ def co_rating_sums(
         rated_enough = ratings.groupBy("movie_id").count().where(f"count >= {min_common}")
         paired = skew_join(paired, rated_enough, "movie_id", "left_semi")
     if focus is not None:
-        paired = skew_join(paired, focus.withColumn("in_focus", F.lit(True)), "movie_id", "left")
+        marks = focus.selectExpr("movie_id", "true AS in_focus").distinct()
+        paired = skew_join(paired, marks, "movie_id", "left").fillna(False, "in_focus")
     # In every pair, `a` is the movie with the less busy witness, or with none.
-    pairs = pairs_by_key(materialize(paired), "user_id", ["witness_n", "witness_id", "movie_id"])
-    if focus is not None:
-        pairs = pairs.where("a.in_focus OR b.in_focus")
+    order = ["witness_n", "witness_id", "movie_id"]
+    mark = None if focus is None else "in_focus"
+    pairs = pairs_by_key(materialize(paired), "user_id", order, mark)
     partial_sums = (
         pairs.selectExpr("a.*", "b.movie_id AS neighbor_id", "a.rating AS x", "b.rating AS y")
         .groupBy("movie_id", "neighbor_id", "witness_id", "witness_rating")

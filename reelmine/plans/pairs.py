@@ -10,47 +10,57 @@ from reelmine.plans.skew import MAX_HOT_KEYS, fan_out, fits_broadcast
 BLOCK_ROWS = 512
 
 
-def pairs_by_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def pairs_by_key(
+    rows: DataFrame, key: str, order: Sequence[str], focus: str | None = None
+) -> DataFrame:
     """Join a stored table to itself on `key`, giving each unordered pair once.
 
     Returns `key` and the structs `a` and `b` of the other columns, where `a` comes strictly
-    before `b` by the `order` columns. A table of checked, small size is dealt out row by row to
-    meet a broadcast copy of itself. Any other is joined in tiles.
+    before `b` by the `order` columns, which must tell a group's rows apart. A table of checked,
+    small size is dealt out row by row to meet a broadcast copy of itself. Any other is joined in
+    tiles. If `focus` names a boolean column, only pairs with at least one such row are formed.
 
     The output is quadratic in the group size. Callers first reduce each group to the rows that
     can be part of an answer.
     """
     payload = [name for name in rows.columns if name != key]
     as_a, as_b = ([f"{name} AS {side}_{name}" for name in payload] for side in "ab")
+    is_left = focus or "true"
     if fits_broadcast(rows):
-        dealt = fan_out(rows, key, *order).selectExpr(key, *as_a)
+        dealt = fan_out(rows.where(is_left), key, *order).selectExpr(key, *as_a)
         pairs = dealt.join(F.broadcast(rows.selectExpr(key, *as_b)), key)
     else:
-        pairs = _join_in_tiles(rows, key, order, as_a, as_b)
-    structs = (
-        f"struct({', '.join(f'{side}_{name} AS {name}' for name in payload)}) AS {side}"
-        for side in "ab"
+        pairs = _join_in_tiles(rows, key, order, is_left, as_a, as_b)
+    a, b = (f"struct({', '.join(f'{side}_{name} AS {name}' for name in payload)})" for side in "ab")
+    ahead = _precedes(order)
+    if focus is None:
+        return pairs.where(ahead).selectExpr(key, f"{a} AS a", f"{b} AS b")
+    return pairs.where(f"{ahead} OR NOT b_{focus}").selectExpr(
+        key, f"if({ahead}, {a}, {b}) AS a", f"if({ahead}, {b}, {a}) AS b"
     )
-    return pairs.where(_precedes(order)).selectExpr(key, *structs)
 
 
 def _join_in_tiles(
-    rows: DataFrame, key: str, order: Sequence[str], as_a: list[str], as_b: list[str]
+    rows: DataFrame, key: str, order: Sequence[str], is_left: str, as_a: list[str], as_b: list[str]
 ) -> DataFrame:
     """Cut large groups into blocks, and let every two blocks meet under a join key of their own."""
     large_groups = (
         rows.groupBy(key)
-        .agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS _blocks"))
-        .where("_blocks > 1")
-        .orderBy(F.desc("_blocks"), key)
+        .agg(
+            F.expr(f"int(greatest(ceil(count_if({is_left}) / {BLOCK_ROWS}), 1)) AS _a_blocks"),
+            F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS _b_blocks"),
+        )
+        .where("_b_blocks > 1")
+        .orderBy(F.desc("_b_blocks"), key)
         .limit(MAX_HOT_KEYS)
     )
     blocked = rows.join(F.broadcast(large_groups), key, "left")
-    own = f"pmod(hash({', '.join(order)}), coalesce(_blocks, 1))"
-    every = "explode(sequence(0, coalesce(_blocks, 1) - 1))"
+    blocked = blocked.fillna(1, ["_a_blocks", "_b_blocks"])
+    own = f"pmod(hash({', '.join(order)}), _{{0}}_blocks) AS _{{0}}_block".format
+    every = "explode(sequence(0, _{0}_blocks - 1)) AS _{0}_block".format
     tile = [key, "_a_block", "_b_block"]
-    left = blocked.selectExpr(key, f"{own} AS _a_block", f"{every} AS _b_block", *as_a)
-    right = blocked.selectExpr(key, f"{every} AS _a_block", f"{own} AS _b_block", *as_b)
+    left = blocked.where(is_left).selectExpr(key, own("a"), every("b"), *as_a)
+    right = blocked.selectExpr(key, every("a"), own("b"), *as_b)
     return fan_out(left, *tile).join(fan_out(right, *tile).hint("merge"), tile)
 
 

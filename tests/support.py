@@ -77,6 +77,20 @@ def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def watching(owner: object, name: str) -> Iterator[list]:
+    """Gather what each call of a function returns."""
+    original, results = getattr(owner, name), []
+
+    def watched(*args, **kwargs):
+        results.append(result := original(*args, **kwargs))
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, watched)
+        yield results
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

@@ -5,13 +5,22 @@ import numpy as np
 import pytest
 
 from reelmine.operators.ratings import Holdout, average_ratings, invalid_ratings
-from reelmine.operators.recommend import cosine
+from reelmine.operators.recommend import cosine, minhash, similarity
 from reelmine.operators.recommend.evaluation import accuracy, ranking_quality
 from reelmine.operators.recommend.item_cf import ItemCF
 from reelmine.operators.recommend.minhash import approx_similar_movies
 from reelmine.operators.recommend.similarity import co_rating_sums, pearson_similarity
 from reelmine.queries import neighbors, neighbors_sql
-from tests.support import PAIRS, RATINGS, assert_same_rows, plan_of, rows_of, run_sql, stored
+from tests.support import (
+    PAIRS,
+    RATINGS,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    stored,
+    watching,
+)
 
 WORKED_EXAMPLE = {
     1: {10: 5, 20: 4, 30: 1, 40: 5},
@@ -98,8 +107,43 @@ def test_correlations_agree_with_brute_force(spark, either_plan):
 def test_a_user_who_rated_everything_counts_without_forming_pairs(spark):
     # Pairing up this history would take five billion rows.
     rows = [(0, movie, 1.0 + movie % 5) for movie in range(100_000)] + [(1, 7, 1.0), (1, 8, 2.0)]
-    similarity = pearson_similarity(co_rating_sums(stored(spark, rows, RATINGS)))
-    assert_same_rows(similarity, [(7, 8, 2, 1.0)])
+    correlations = pearson_similarity(co_rating_sums(stored(spark, rows, RATINGS)))
+    assert_same_rows(correlations, [(7, 8, 2, 1.0)])
+
+
+def test_a_focus_forms_only_the_pairs_of_its_movies(spark, either_plan):
+    ratings = ratings_of(spark, random_matrix(3, [1, 2, 3, 4, 5]))
+    everything = pearson_similarity(co_rating_sums(ratings))
+    focus = stored(spark, [(7,), (7,), (30,)], "movie_id bigint")
+    with watching(similarity, "pairs_by_key") as formed:
+        result = pearson_similarity(co_rating_sums(ratings, focus=focus))
+    assert "EqualTo(in_focus,true)" in plan_of(formed[0])
+    expected = rows_of(everything.where("movie_id IN (7, 30) OR neighbor_id IN (7, 30)"))
+    assert len(expected) > 10
+    assert_same_rows(result, expected)
+
+
+def test_rounding_ties_in_a_long_history_stay_linear(spark):
+    # Every cosine is a half, from entries that differ in their last bits.
+    n = 20_000
+    rows = [(user, movie, 0.5 + movie % 10 / 2) for movie in range(n) for user in (0, movie + 1)]
+    with watching(cosine, "_within_reach") as searched:
+        nearest = cosine.cosine_neighbors(stored(spark, rows, RATINGS), k=3)
+    assert searched[0].count() < 100
+    expected = [
+        (movie, rank, other, 0.5, 1)
+        for movie in range(n)
+        for rank, other in enumerate([other for other in range(4) if other != movie][:3], 1)
+    ]
+    assert_same_rows(nearest, expected)
+
+
+def test_a_busy_user_with_middling_weights_crowds_no_minhash_bucket(spark):
+    rows = [(0, movie, 5.0) for movie in range(20_000)]
+    rows += [(1 + user, user // 4, 2.0) for user in range(80_000)]
+    with watching(minhash, "pairs_by_key") as formed:
+        assert approx_similar_movies(stored(spark, rows, RATINGS), 0.7, min_raters=5).isEmpty()
+    assert sum(pairs.count() for pairs in formed) < len(rows)
 
 
 @pytest.mark.parametrize("values", [[1, 2, 3, 4, 5], [-4, -1, 0, 0, 3, 3]], ids=["plain", "signed"])
