@@ -1,5 +1,6 @@
 """Centroid linkage over the clusters of one tile or one group."""
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -8,8 +9,8 @@ import numpy as np
 # Squared distances are compared in whole units of their ninth decimal.
 _UNITS = 1e9
 MAX_SQ_DIST = np.finfo(float).max / _UNITS
-# Absorbed clusters are parked at infinity, and swept out of the arrays once there are this many.
-_MIN_SWEEP = 64
+# How many coordinate differences are held at once while the first partners are sought.
+_BLOCK_VALUES = 1 << 20
 
 
 class Merge(NamedTuple):
@@ -28,40 +29,71 @@ def closest_first(
 ) -> Iterator[Merge]:
     """Merge the two closest centroids, again and again; ties go to the smallest ids.
 
-    `ids` are sorted. Each cluster keeps only a lower bound on its distance to the clusters after
-    it, which is checked when it is the smallest of all (after Muellner, 2011). So memory is linear,
+    `ids` are sorted. A heap holds one offer per cluster, its nearest partner when it last looked,
+    and an offer whose partner has changed since is renewed when it comes up. So memory is linear,
     and a merge that brings a third cluster closer than the last pair was needs no special care.
     """
-    counts, sums = counts.copy(), sums.copy()
-    centroids = np.ascontiguousarray((sums / counts[:, None]).T)
-    bounds = np.append(np.zeros(len(ids) - 1), np.inf)
-    n_absorbed = 0
-
-    def distances(source: int, targets: slice) -> np.ndarray:
-        gaps = centroids[:, targets] - centroids[:, source, None]
-        total = np.square(gaps, out=gaps).sum(axis=0)
-        return np.rint(np.multiply(total, _UNITS, out=total), out=total)
-
-    while (bound := bounds[a := bounds.argmin()]) < np.inf and bound / _UNITS <= max_sq_dist:
-        later = distances(a, slice(a + 1, None))
-        nearest = later.argmin()
-        if later[nearest] > bound:
-            bounds[a] = later[nearest]
+    sums, slab = sums.copy(), _Slab(sums / counts[:, None], max_sq_dist)
+    counts, heap = counts.tolist(), []
+
+    def offer(clusters: np.ndarray) -> None:
+        for owner, partner, units in slab.nearest(clusters):
+            ends = (owner, partner) if owner < partner else (partner, owner)
+            heapq.heappush(heap, (units, *ends, owner, counts[owner], counts[partner]))
+
+    block = max(_BLOCK_VALUES // sums.size, 1)
+    for first in range(0, len(ids), block):
+        offer(slab.order[first : first + block])
+
+    while heap:
+        units, a, b, owner, own_count, partner_count = heapq.heappop(heap)
+        if counts[owner] != own_count:
             continue
-        b = a + 1 + nearest
-        parents = centroids[:, (a, b)].T
-        counts[a] += counts[b]
-        sums[a] += sums[b]
-        centroids[:, a], centroids[:, b] = sums[a] / counts[a], np.inf
-        bounds[a], bounds[b] = 0, np.inf
-        np.minimum(bounds[:a], distances(a, slice(a)), out=bounds[:a])
-        yield Merge(ids[a], ids[b], later[nearest] / _UNITS, counts[a], sums[a].copy(), parents)
-
-        n_absorbed += 1
-        if n_absorbed > max(len(ids) // 8, _MIN_SWEEP):
-            alive, n_absorbed = np.isfinite(centroids[0]), 0
-            ids, counts, sums, bounds = ids[alive], counts[alive], sums[alive], bounds[alive]
-            centroids, bounds[-1] = centroids.compress(alive, axis=1), np.inf
+        if counts[a + b - owner] == partner_count:
+            owner, counts[a], counts[b] = a, counts[a] + counts[b], 0
+            sums[a] += sums[b]
+            parents = slab.merge(a, b, sums[a] / counts[a])
+            yield Merge(ids[a], ids[b], units / _UNITS, counts[a], sums[a].copy(), parents)
+        offer(np.array([owner]))
+
+
+class _Slab:
+    """Centroids sorted along their widest axis, so that a search within a reach reads one slice."""
+
+    def __init__(self, centroids: np.ndarray, max_sq_dist: float):
+        self._axis = np.ptp(centroids, axis=0).argmax()
+        self.order = centroids[:, self._axis].argsort()
+        self._places = self.order.argsort()
+        self._centroids = np.ascontiguousarray(centroids[self.order].T)
+        self._origins = self._centroids[self._axis].copy()
+        self._max_sq_dist = max_sq_dist
+        self._reach = 1.001 * np.sqrt(max_sq_dist + 1 / _UNITS)
+        # No centroid is further than this from the origin by which it was sorted.
+        self._drift = 0.0
+
+    def nearest(self, clusters: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(cluster, partner, distance in units) of those, given in `order`, with one in reach."""
+        places = self._places[clusters]
+        own, slack = self._centroids[:, places], self._reach + 1.001 * self._drift
+        first = self._origins.searchsorted(own[self._axis, 0] - slack)
+        stop = self._origins.searchsorted(own[self._axis, -1] + slack, "right")
+        gaps = self._centroids[:, None, first:stop] - own[:, :, None]
+        units = np.square(gaps, out=gaps).sum(axis=0)
+        np.rint(np.multiply(units, _UNITS, out=units), out=units)
+        for cluster, place, row in zip(clusters.tolist(), places, units):
+            row[place - first] = np.inf
+            least = float(row[row.argmin()])
+            if least < np.inf and least / _UNITS <= self._max_sq_dist:
+                tied = self.order[first:stop][row == least]
+                yield cluster, int(tied[tied.argmin()]), least
+
+    def merge(self, a: int, b: int, centroid: np.ndarray) -> np.ndarray:
+        """Move `a` to `centroid`, park `b` at infinity, and return where the two were."""
+        kept, absorbed = self._places[a], self._places[b]
+        parents = self._centroids[:, (kept, absorbed)].T
+        self._centroids[:, kept], self._centroids[:, absorbed] = centroid, np.inf
+        self._drift = max(self._drift, abs(centroid[self._axis] - self._origins[kept]))
+        return parents
 
 
 def follow_links(members: np.ndarray, parents: np.ndarray) -> np.ndarray:

@@ -25,26 +25,23 @@ from reelmine.operators.clustering.clusters import (
     singletons,
 )
 from reelmine.operators.clustering.tree import MergeTree, with_cluster_size
-from reelmine.plans.lineage import (
-    fingerprint,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    scratch_path,
-)
+from reelmine.plans.lineage import fingerprint, materialize, materialize_counted, scratch_path
 from reelmine.plans.ranking import number_rows, number_within
 from reelmine.plans.skew import fan_out, skew_join
+from reelmine.plans.tasks import concurrently
 from reelmine.sinks.versions import Table
 
 # The most clusters that one task merges by itself: a few megabytes and a few seconds.
 TASK_CLUSTERS = 16_000
+# A run that can be resumed commits half of its last merges at a time, but no fewer than this.
+MIN_SLICE_MERGES = 1000
 
 
 def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTree:
     """Merge (cluster_id, n, sums) rows until at most `k` remain.
 
-    With a `path`, every wave's merges are committed to a table there, and a run that finds merges
-    of the same clusters goes on from them.
+    With a `path`, merges are committed to a table there as they are found, and a run that finds
+    merges of the same clusters goes on from them.
     """
     _check_k(k)
     spark = clusters.sparkSession
@@ -60,7 +57,8 @@ def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTr
     while (remaining := n_leaves - done) > k:
         current = materialize(current) if done else leaves
         if remaining <= TASK_CLUSTERS:
-            merges = _finish(current, remaining - k, first_step=done + 1)
+            most = max(remaining // 2, MIN_SLICE_MERGES) if path else remaining
+            merges = _finish(current, min(remaining - k, most), first_step=done + 1)
         else:
             copies = None if done else _merge_many_copies(current)
             unnumbered = wave.next_merges(current, remaining) if copies is None else copies
@@ -96,45 +94,48 @@ def _finish(clusters: DataFrame, n_merges: int, first_step: int) -> DataFrame:
 
 
 def _merge_many_copies(clusters: DataFrame) -> DataFrame | None:
-    """All merges of equal points, if some point has more copies than a tile holds; else None.
+    """All merges at distance 0, if some point has more copies than a tile holds; else None.
 
-    Copies can't be told apart by place, but need no search: each joins the first of its kind.
-    Points that differ, yet by less than nine decimals of squared distance, merge after all copies.
+    Such copies need no search: each joins the first of its kind. They are folded, a wave finds the
+    other merges at distance 0, and the two kinds are interleaved by level. That is exact as long as
+    the wave leaves the folded points alone; any that it touches are left to the tiles instead.
     """
     points = clusters.where("n = 1").drop("n")
-    firsts, measured = materialize_measured(
-        points.groupBy("sums")
-        .agg(F.min("cluster_id").alias("a"), F.count("*").alias("copies"))
-        .where("copies > 1"),
-        most_copies=F.max("copies"),
-    )
-    if (measured["most_copies"] or 0) <= waves.TILE_SIZE:
-        return None
+    counted = points.groupBy("sums").agg(F.min("cluster_id").alias("a"), F.count("*").alias("n"))
+    firsts, n_firsts = materialize_counted(counted.where(f"n > {waves.TILE_SIZE}").drop("n"))
+    while n_firsts:
+        folds = _join_the_first(points, firsts)
+        others = waves.merges_at_no_distance(*materialize_counted(apply_merges(clusters, folds)))
+        touched = others.selectExpr("explode(array(a, b)) AS a")
+        firsts, n_untouched = materialize_counted(firsts.join(touched, "a", "left_anti"))
+        if n_untouched == n_firsts:
+            return folds.unionByName(others)
+        n_firsts = n_untouched
+    return None
+
+
+def _join_the_first(points: DataFrame, firsts: DataFrame) -> DataFrame:
     copies = skew_join(points, firsts, "sums").selectExpr("a", "cluster_id AS b", "sums")
     return (
         number_within(materialize(copies), "a", ["b"], "n")
         .where("n > 1")
-        .selectExpr(
-            "a",
-            "b",
-            "0D AS sq_dist",
-            "n",
-            "transform(sums, x -> x * n) AS sums",
-            "struct(a, b) AS order",
-        )
+        .selectExpr("a", "b", "0D AS sq_dist", "n", "transform(sums, x -> x * n) AS sums")
+        .withColumn("order", F.expr("struct(struct(sq_dist, a, b) AS level, n)"))
     )
 
 
 def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
     """(point_id, group, cluster_id, cluster_size) of `k` exact clusters within every group.
 
-    Groups of a checked, small size are clustered side by side, one to a call. Each larger group
-    gets a run of `agglomerate` to itself, which uses the whole cluster.
+    Groups of a checked, small size are clustered side by side, one to a call. The larger groups
+    are set aside in one pass, and then each gets a run of `agglomerate`, several at a time.
     """
     _check_k(k)
     spark = points.sparkSession
     points = points.where(F.isnotnull(group)).select("point_id", group, "features")
-    large = materialize(points.groupBy(group).count().where(f"count > {TASK_CLUSTERS}"))
+    large, n_large = materialize_counted(
+        points.groupBy(group).count().where(f"count > {TASK_CLUSTERS}")
+    )
     schema = f"{points.drop('features').schema.toDDL()}, cluster_id bigint, cluster_size bigint"
 
     def cluster_group(rows: pa.Table) -> pa.Table:
@@ -151,10 +152,18 @@ def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
 
     small = singletons(skew_join(points, large, group, "left_anti"), group)
     small_groups = fan_out(small, group).groupBy(group).applyInArrow(cluster_group, schema)
+    if not n_large:
+        return small_groups
+
+    members_folder, results_folder = scratch_path(spark), scratch_path(spark)
+    numbered = number_rows(large.select(group), [group], "group_no", start=0)
+    skew_join(points, numbered, group).write.partitionBy("group_no").parquet(members_folder)
 
-    large_groups = Table(spark, scratch_path(spark), schema)
-    for key, _ in large.toLocalIterator():
-        members = points.where(F.col(group) == key)
+    def cluster_large_group(number: int) -> None:
+        members = spark.read.parquet(f"{members_folder}/group_no={number}")
         tree = agglomerate(singletons(members), k)
-        large_groups.add(with_cluster_size(tree.assign(members, "point_id"), tree.clusters()))
-    return small_groups.unionByName(large_groups.read())
+        assigned = with_cluster_size(tree.assign(members, "point_id"), tree.clusters())
+        assigned.drop("features").write.parquet(f"{results_folder}/{number}")
+
+    concurrently(spark, cluster_large_group, range(n_large))
+    return small_groups.unionByName(spark.read.schema(schema).parquet(f"{results_folder}/*"))

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import elementwise
-from reelmine.operators.clustering.clusters import summary
+from reelmine.operators.clustering.clusters import centroid, summary
+from reelmine.operators.clustering.distances import assign_to_centroids
 from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.skew import skew_join
 
 CELLS_PER_UNIT = 2
 LEARNED_CELLS = 64
+# K-means runs longer until this share of the points is nearest to the mean of its own cell.
+FIRST_ITERATIONS = 20
+MIN_SETTLED_SHARE = 0.95
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,12 @@ class MicroClusters:
         named = skew_join(points, cells.selectExpr("cell", "cluster_id AS micro_id"), "cell")
         return cls(cells.drop("cell"), named.drop("cell"))
 
+    def settled_share(self, dims: int) -> float:
+        """The share of the points whose nearest mean is that of their own micro-cluster."""
+        means = materialize(self.clusters.select("cluster_id", centroid()))
+        nearest = assign_to_centroids(self.points, means, dims)
+        return nearest.selectExpr("avg(int(cluster_id = micro_id))").first()[0]
+
 
 def grid_cell(dims: int, cells_per_unit: float = CELLS_PER_UNIT) -> Column:
     """The integer coordinates of the grid cell that a point lies in."""
@@ -59,14 +69,21 @@ def learned_micro_clusters(
     if n_distinct <= n_cells:
         return MicroClusters.of_cells(points.withColumn("cell", F.col("features")), dims)
     vector = array_to_vector(F.col("features"))
-    model = KMeans(
+    k_means = KMeans(
         k=n_cells,
         initMode="random",
+        maxIter=FIRST_ITERATIONS,
         tol=0.0,
         seed=seed,
         featuresCol="vector",
         weightCol="count",
         predictionCol="cell",
-    ).fit(distinct.withColumn("vector", vector))
-    placed = model.transform(points.withColumn("vector", vector)).drop("vector")
-    return MicroClusters.of_cells(materialize(placed), dims)
+    )
+    while True:
+        model = k_means.fit(distinct.withColumn("vector", vector))
+        placed = model.transform(points.withColumn("vector", vector)).drop("vector")
+        micro = MicroClusters.of_cells(materialize(placed), dims)
+        has_converged = model.summary.numIter < k_means.getMaxIter()
+        if has_converged or micro.settled_share(dims) >= MIN_SETTLED_SHARE:
+            return micro
+        k_means.setMaxIter(2 * k_means.getMaxIter())

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.functions.vectors import elementwise
 from reelmine.kernels.arrow import from_entries, to_matrix
 from reelmine.kernels.boxes import BoxTree
 from reelmine.kernels.linkage import MAX_SQ_DIST, Merge, closest_first
@@ -40,13 +41,13 @@ from reelmine.plans.skew import fan_out
 from reelmine.plans.space import TileSample
 
 TILE_SIZE = 4096
-# The most clusters, margin included, that one task may be given.
+# The reach is shortened where that keeps a task's clusters, margin included, below this number.
 MAX_TILE_LOAD = 500_000
 # The margin, as a multiple of the reach, with which a run starts.
 _FIRST_MARGIN = 3.0
 _MARGIN_GROWTH = 1.25
-# In the densest tile, this share of the clusters has its nearest neighbour within reach.
-_REACH_QUANTILE = 0.8
+# The share of the densest tile's clusters that has a neighbour within reach, by preference.
+_REACH_QUANTILES = (0.8, 0.4, 0.1, 0.0)
 _SPACING_PROBES = 128
 # More than rounding to nine decimals can take off a squared distance.
 _ROUNDING_SLACK = 2e-9
@@ -73,21 +74,32 @@ class Waves:
                 return merges
 
 
-def merge_wave(clusters: DataFrame, n_clusters: int, margin: float) -> tuple[DataFrame, int]:
+def merges_at_no_distance(clusters: DataFrame, n_clusters: int) -> DataFrame:
+    """All the next merges whose squared distance rounds to 0, with a sort key `order`."""
+    margin = _FIRST_MARGIN
+    while True:
+        merges, n_reported = merge_wave(clusters, n_clusters, margin, sq_reach=0.0)
+        if merges.count() == n_reported:
+            return merges
+        margin *= 2
+
+
+def merge_wave(
+    clusters: DataFrame, n_clusters: int, margin: float, sq_reach: float | None = None
+) -> tuple[DataFrame, int]:
     """The next merges of stored clusters, with a sort key `order`, and how many were reported."""
     located = clusters.withColumn("centroid", centroid())
     sample = TileSample.draw(located.select("cluster_id", "centroid"), n_clusters, TILE_SIZE)
     tree = BoxTree(sample.vectors, sample.per_tile)
-    sq_reach = _choose_sq_reach(located, tree)
-    if not sq_reach < MAX_SQ_DIST:
-        raise OverflowError("these points are too far apart to compare their squared distances")
+
+    def fits(reach: float) -> bool:
+        _, tiles = _tiles_within(tree, sample.vectors, margin**2 * (reach + _ROUNDING_SLACK))
+        return np.bincount(tiles).max() * n_clusters / len(sample.ids) <= MAX_TILE_LOAD
+
+    if sq_reach is None:
+        choices = _sq_reaches(located, tree)
+        sq_reach = next(filter(fits, choices), choices[0])
     sq_margin = margin**2 * (sq_reach + _ROUNDING_SLACK)
-    _, sampled_tiles = _tiles_within(tree, sample.vectors, sq_margin)
-    if np.bincount(sampled_tiles).max() * n_clusters / len(sample.ids) > MAX_TILE_LOAD:
-        raise ValueError(
-            "there are too many points or dimensions for exact clustering in tiles; "
-            "summarise them into micro-clusters first"
-        )
 
     @F.arrow_udf("array<bigint>")
     def tiles_around(centroids: pa.Array) -> pa.Array:
@@ -116,8 +128,8 @@ def _tiles_within(tree: BoxTree, points: np.ndarray, sq_dist: float) -> tuple[np
     )
 
 
-def _choose_sq_reach(located: DataFrame, tree: BoxTree) -> float:
-    """A squared distance within which most clusters of the densest tile have a neighbour."""
+def _sq_reaches(located: DataFrame, tree: BoxTree) -> list[float]:
+    """Falling squared distances within which the densest tile's clusters have neighbours."""
 
     @F.arrow_udf("bigint")
     def tile_of(centroids: pa.Array) -> pa.Array:
@@ -126,13 +138,17 @@ def _choose_sq_reach(located: DataFrame, tree: BoxTree) -> float:
     def spacing(tile: pa.Table) -> pa.Table:
         points = to_matrix(tile["centroid"])
         if len(points) < 2:
-            return pa.table({"sq_dist": [np.inf]})
+            return pa.table({"sq_dists": [np.full(len(_REACH_QUANTILES), np.inf)]})
         probes = points[:: 1 + len(points) // _SPACING_PROBES]
         nearest = [np.partition(SquaredDistance().costs(probe, points), 1)[1] for probe in probes]
-        return pa.table({"sq_dist": [np.quantile(nearest, _REACH_QUANTILE, method="higher")]})
+        return pa.table({"sq_dists": [np.quantile(nearest, _REACH_QUANTILES, method="higher")]})
 
     tiles = located.select("centroid", tile_of("centroid").alias("tile")).groupBy("tile")
-    return tiles.applyInArrow(spacing, "sq_dist double").agg(F.min("sq_dist")).first()[0]
+    least = elementwise("min(sq_dists[{i}])", len(_REACH_QUANTILES))
+    sq_reaches = tiles.applyInArrow(spacing, "sq_dists array<double>").agg(least).first()[0]
+    if not sq_reaches[0] < MAX_SQ_DIST:
+        raise OverflowError("these points are too far apart to compare their squared distances")
+    return sq_reaches
 
 
 def _tile_reporter(tree: BoxTree, sq_reach: float) -> Callable[[pa.Table], pa.Table]:

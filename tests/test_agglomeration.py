@@ -6,11 +6,11 @@ from hypothesis import strategies as st
 
 from reelmine.kernels.linkage import closest_first
 from reelmine.operators.clustering import waves
-from reelmine.operators.clustering.agglomerate import agglomerate
+from reelmine.operators.clustering.agglomerate import agglomerate, agglomerate_by_group
 from reelmine.operators.clustering.clusters import singletons
 from reelmine.operators.clustering.tree import MergeTree
 from reelmine.queries.clustering import agglomerate_embeddings
-from reelmine.sinks.versions import VersionedFolder
+from reelmine.sinks.versions import Table, VersionedFolder
 from tests import brute_force
 from tests.awkward import write_dataset
 from tests.support import assert_same_rows, rows_of, stopping_at, stored
@@ -98,15 +98,62 @@ def test_long_chains_of_merges_resolve_across_partitions(spark):
     assert_same_rows(assigned, [(i, 0) for i in range(40)])
 
 
-def test_impossible_requests_fail_clearly(spark, at_scale, monkeypatch):
+def test_no_clusters_are_an_impossible_request(spark):
     with pytest.raises(ValueError, match="at least 1"):
         agglomerate(clusters_of(spark, [(0,)]), k=0)
-    monkeypatch.setattr(waves, "MAX_TILE_LOAD", 100)
-    with pytest.raises(ValueError, match="micro-clusters"):
-        agglomerate(clusters_of(spark, blobs(6, 200, dims=30)), k=1)
 
 
-def test_embeddings_are_clustered_exactly_above_stable_micro_clusters(spark, data_root):
+@pytest.mark.parametrize("dims", [2, 30])
+def test_overloaded_tiles_change_no_merge(spark, at_scale, monkeypatch, dims):
+    monkeypatch.setattr(waves, "MAX_TILE_LOAD", 100 if dims == 30 else 45)
+    points = blobs(6, 200 if dims == 30 else 100, dims)
+    tree = agglomerate(clusters_of(spark, points), k=1)
+    assert_same_rows(tree.merges.drop("sums"), true_merges(points))
+
+
+def test_many_copies_wait_for_smaller_ids_at_no_distance(spark):
+    grid = [(10.0 + i // 100, 10.0 + i % 100) for i in range(12_000)]
+    points = [(0, 0), (1e-5, 0), *[(5, 5)] * 4100, *grid]
+    tree = agglomerate(clusters_of(spark, points), k=len(points) - 4100)
+    expected = [(1, 0, 1), *((step, 2, step + 1) for step in range(2, 4101))]
+    assert_same_rows(tree.merges.select("step", "a", "b"), expected)
+
+
+def test_a_nearly_equal_point_merges_in_its_turn_among_many_copies(spark, at_scale):
+    points = np.array([(1.0, 1.0), (4.0, 4.0)] * 35)
+    points[20] += 1e-5
+    tree = agglomerate(clusters_of(spark, points), k=1)
+    assert_same_rows(tree.merges.drop("sums"), true_merges(points))
+
+
+def test_a_stop_among_the_last_merges_resumes_too(spark, tmp_path):
+    clusters, path = clusters_of(spark, blobs(7, 4000)), str(tmp_path)
+    with stopping_at(Table, "add"):
+        agglomerate(clusters, 1, path)
+    resumed = agglomerate(clusters, 1, path).merges
+    slices = [each.notes["rows"] for each in VersionedFolder(spark, path).committed()]
+    assert len(slices) > 1 and sum(slices) == 3999
+    assert_same_rows(resumed, rows_of(agglomerate(clusters, 1).merges))
+
+
+def test_small_and_large_groups_are_clustered_apart(spark, at_scale):
+    points, groups = blobs(8, 160), np.repeat([5, 6, 7, 8], [70, 65, 23, 2])
+    rows = zip(range(160), points.tolist(), groups.tolist())
+    expected = []
+    for group in (5, 6, 7, 8):
+        ids = np.flatnonzero(groups == group).tolist()
+        steps = brute_force.merges(ids, points[ids])[: max(len(ids) - 3, 0)]
+        roots = brute_force.clusters_after(ids, steps)
+        expected += [(i, group, root, [*roots.values()].count(root)) for i, root in roots.items()]
+    result = agglomerate_by_group(stored(spark, rows, f"{POINTS}, site bigint"), "site", 3)
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("first_iterations", [20, 1])
+def test_embeddings_are_clustered_exactly_above_stable_micro_clusters(
+    spark, data_root, monkeypatch, first_iterations
+):
+    monkeypatch.setattr("reelmine.operators.clustering.micro.FIRST_ITERATIONS", first_iterations)
     folder = data_root / "sf0.01"
     result = agglomerate_embeddings(spark, str(folder)).toPandas()
     table = pd.read_parquet(folder / "embeddings.parquet").merge(result, how="left")
