@@ -1,7 +1,13 @@
 """Text and CSV reports. Each is a folder of part files which, read in name order, are in order."""
 
-import math
-
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +18,7 @@ from reelmine.plans.ranking import number_rows
 from reelmine.plans.skew import sized
 from reelmine.plans.tasks import union_all
 from reelmine.schemas import PAIR
+from reelmine.sources.files import Location, task_file_system
 from reelmine.sources.text import file_position
 
 # The column headers of a predictions file.
@@ -21,9 +28,6 @@ CLUSTER_TITLE = "Cluster: "
 CLUSTER_SIZE = "Number of points in this cluster:"
 WRONG_TOTAL = "Number of points wrongly assigned:"
 
-# The most itemsets that are joined into one string.
-MAX_SETS_PER_STRING = 1_000_000
-
 
 def itemset_lines(ordered: DataFrame) -> DataFrame:
     """(size, n_sets, line): the ordered itemsets of each size, joined by commas."""
@@ -34,21 +38,32 @@ def itemset_lines(ordered: DataFrame) -> DataFrame:
 def write_itemset_report(ordered: DataFrame, path: str) -> None:
     """Write ordered itemsets as one line per size, like (1,2),(1,3); no sets, no lines.
 
-    If a line is too long to be built as a string, the sets are streamed out one by one. A line
-    may then run on into the next part file, and the last has no line feed.
+    Each line is a part file. Spark's text writer would need it as one string, so a task streams the
+    sets of a size into its file instead, a batch at a time, however long the line gets.
     """
-    if ordered.where(f"position > {MAX_SETS_PER_STRING}").isEmpty():
-        itemset_lines(ordered).orderBy("size").select("line").write.text(path)
-        return
-    lead = r"CASE WHEN position > 1 THEN ',' WHEN size > 1 THEN '\n' ELSE '' END"
-    n_files = math.ceil(ordered.count() / MAX_SETS_PER_STRING)
-    # Each set's closing bracket serves as the record separator, so records join up into lines.
-    (
-        ordered.repartitionByRange(n_files, "size", "position")
-        .sortWithinPartitions("size", "position")
-        .selectExpr(f"concat({lead}, replace(itemset, ')'))")
-        .write.text(path, lineSep=")")
+    folder = Location(ordered.sparkSession, path)
+    folder.create_folder()
+    in_order = ordered.repartition("size").sortWithinPartitions("size", "position")
+    write = partial(_stream_itemset_lines, folder.uri())
+    in_order.select("size", "itemset").mapInArrow(write, "size bigint").count()
+
+
+def _stream_itemset_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = task_file_system(uri)
+    pieces = (
+        (size, ",".join(batch["itemset"].filter(pc.equal(batch["size"], size)).to_pylist()))
+        for batch in batches
+        for size in batch["size"].unique().to_pylist()
     )
+    for size, line in groupby(pieces, itemgetter(0)):
+        # Readers skip hidden files, so a lost attempt leaves nothing behind that counts.
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as stream:
+            for number, (_, piece) in enumerate(line):
+                stream.write(f"{',' if number else ''}{piece}".encode())
+            stream.write(b"\n")
+        system.move(draft, f"{folder}/part-{size:05d}.txt")
+        yield pa.record_batch({"size": [size]})
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:

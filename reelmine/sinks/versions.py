@@ -41,17 +41,24 @@ class VersionedFolder:
             raise ValueError("an output path is required")
         self.spark = spark
         self.path = path
-
-    def _numbers(self) -> list[int]:
-        names = Location(self.spark, self.path).child_names()
-        return [int(found[1]) for found in map(_VERSION_NAME.fullmatch, names) if found]
+        self._known = range(0)
+
+    def _numbers(self) -> range:
+        """The folder is listed once. After that, only the numbers that follow are looked for."""
+        if not self._known:
+            names = Location(self.spark, self.path).child_names()
+            listed = [int(found[1]) for found in map(_VERSION_NAME.fullmatch, names) if found]
+            self._known = range(min(listed, default=1), max(listed, default=0) + 1)
+        while Location(self.spark, self._path_of(self._known.stop)).exists():
+            self._known = range(self._known.start, self._known.stop + 1)
+        return self._known
 
     def _path_of(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
     def committed(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             marker = Location(self.spark, f"{self._path_of(number)}/{COMMIT_MARKER}")
             if marker.exists():
                 yield Version(number, self._path_of(number), json.loads(marker.read_text()))
@@ -70,7 +77,7 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[Version]:
         """Give the block a folder to fill, and commit it with its notes if the block succeeds."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._numbers().stop
         version = Version(number, self._path_of(number), notes)
         Location(self.spark, version.path).create_folder()
         yield version
@@ -94,10 +101,11 @@ class Table(VersionedFolder):
     """A Parquet table that is replaced or added to, one committed version at a time.
 
     Adding costs only the new rows. In a table with a `key`, an added row supersedes the older row
-    with the same key, which makes `add` an upsert. Each version notes how many `rows` it wrote.
+    with the same key, which makes `add` an upsert. Each version notes how many `rows` were
+    given to it, and the `earlier` versions that still count, so a reader opens a single marker.
     """
 
-    # A keyed table is rewritten after this many additions, which bounds the work of reading it.
+    # So many additions are rewritten as one; in a keyed table, together with the rows they change.
     ADDITIONS_BEFORE_REWRITE = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -107,17 +115,23 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make `rows` the whole content."""
-        return self._write(rows, {**notes, "whole": True})
+        return self._write(rows, notes, [], 0)
 
     def add(self, rows: DataFrame, **notes: Any) -> Version:
         """Append `rows`, or upsert them if the table has a key, which they must not repeat."""
-        if self.key and len(live := self._live_versions()) > self.ADDITIONS_BEFORE_REWRITE:
-            self._write(self.read(), {**live[0].notes, "whole": True})
-        return self._write(rows, {**notes, "whole": False})
+        live = self._live_versions()
+        n_additions = live[0].notes["additions"] if live else 0
+        if n_additions >= self.ADDITIONS_BEFORE_REWRITE:
+            recent, settled = (live, []) if self.key else (live[:n_additions], live[n_additions:])
+            packed = self._content(recent).hint("rebalance")
+            live, n_additions = [self._write(packed, live[0].notes, settled, 0), *settled], 0
+        return self._write(rows, notes, live, n_additions + 1)
 
     def read(self, after: int = 0) -> DataFrame:
-        """The current rows, or only those written after the given version number."""
-        versions = [each for each in self._live_versions() if each.number > after]
+        """The current rows, or only those written or rewritten after the given version number."""
+        return self._content([each for each in self._live_versions() if each.number > after])
+
+    def _content(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if not self.key or len(versions) == 1:
@@ -131,22 +145,23 @@ class Table(VersionedFolder):
         """The rows that the given versions wrote."""
         return self.spark.read.schema(self.schema).parquet(*(each.path for each in versions))
 
-    def _write(self, rows: DataFrame, notes: dict[str, Any]) -> Version:
+    def _write(
+        self, rows: DataFrame, notes: dict[str, Any], earlier: list[Version], n_additions: int
+    ) -> Version:
+        notes = {**notes, "earlier": [each.number for each in earlier], "additions": n_additions}
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         with self.new_version(**notes) as version:
             counted.write.parquet(version.path, mode="append")
-            version.notes.update(written.get)
+            version.notes.setdefault("rows", written.get["rows"])
         return version
 
     def _live_versions(self) -> list[Version]:
-        """The versions since and including the last replacement, newest first."""
-        live = []
-        for version in self.committed():
-            live.append(version)
-            if version.notes["whole"]:
-                break
-        return live
+        """The versions that make up the content, newest first. Only the newest has its notes."""
+        latest = self.latest()
+        if latest is None:
+            return []
+        return [latest, *(Version(n, self._path_of(n), {}) for n in latest.notes["earlier"])]
 
     def _newest_rows(self, versions: list[Version]) -> DataFrame:
         if len(versions) == 1:

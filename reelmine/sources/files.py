@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,10 @@ class Location:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute URI, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is there, or matches the glob."""
         return self._system.exists(self._path) or bool(self._system.globStatus(self._path))
@@ -68,6 +74,11 @@ class Location:
             self._system.delete(self._path, True)
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a `Location.uri`, for tasks that write formats Spark lacks."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def require_paths(spark: SparkSession, *paths: str) -> None:
     """Raise `FileNotFoundError` for the first input that is missing, before any work starts."""
     for path in paths:

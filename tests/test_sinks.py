@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
+from reelmine.session import using_settings
 from reelmine.sinks import reports
 from reelmine.sinks.versions import Table, VersionedFolder
 from reelmine.sources.files import Location
-from tests.support import assert_same_rows, stopping_at, stored, text_of
+from tests.support import assert_same_rows, stopping_at, stored, text_of, watching
 
 KEYED = "key bigint, value string"
 ORDERED = "itemset string, size int, position bigint"
@@ -30,7 +32,22 @@ def test_upserts_survive_the_periodic_rewrite(spark, tmp_path, monkeypatch):
         table.add(stored(spark, rows.items(), KEYED))
         expected |= rows
         assert_same_rows(table.read(), expected.items())
-    assert any(version.notes["whole"] for version in table.committed())
+    assert len(table.latest().notes["earlier"]) <= 3
+
+
+def test_the_cost_of_an_append_does_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "ADDITIONS_BEFORE_REWRITE", 8)
+    table, seen = Table(spark, str(tmp_path), "id bigint"), set()
+    with watching(Location, "read_text") as markers, watching(Location, "child_names") as listings:
+        for batch in range(50):
+            table.add(spark.range(batch, batch + 1, numPartitions=1), batch=batch)
+            written = set(tmp_path.glob("*/*.parquet")) - seen
+            seen |= written
+            assert sum(pq.read_metadata(file).num_rows for file in written) <= 9
+        rows = table.read()
+    assert len(markers) <= 50 and len(listings) <= 3 and len(rows.inputFiles()) <= 8
+    assert_same_rows(rows, [(batch,) for batch in range(50)])
+    assert Table(spark, str(tmp_path), "id bigint").latest().notes["batch"] == 49
 
 
 def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
@@ -44,12 +61,14 @@ def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-@pytest.mark.parametrize("sets_per_string, ending", [(100, "\n"), (2, "")])
-def test_itemset_report(spark, tmp_path, monkeypatch, sets_per_string, ending):
-    monkeypatch.setattr(reports, "MAX_SETS_PER_STRING", sets_per_string)
+@pytest.mark.parametrize("sets_per_piece", ["1", "2", "100"])
+def test_the_itemset_report_has_one_layout(spark, tmp_path, sets_per_piece):
     sets = [("(9,110)", 2, 2), ("(110)", 1, 3), ("(9)", 1, 1), ("(9,20)", 2, 1), ("(20)", 1, 2)]
-    reports.write_itemset_report(stored(spark, sets, ORDERED), f"{tmp_path}/report")
-    assert text_of(tmp_path / "report") == "(9),(20),(110)\n(9,20),(9,110)" + ending
+    folder = tmp_path / "a réport"
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": sets_per_piece}):
+        reports.write_itemset_report(stored(spark, sets, ORDERED), str(folder))
+    files = [file.read_text() for file in sorted(folder.iterdir())]
+    assert files == ["(9),(20),(110)\n", "(9,20),(9,110)\n"]
 
 
 def test_predictions_make_an_exact_sorted_round_trip(spark, at_scale, tmp_path):
