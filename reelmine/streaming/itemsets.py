@@ -20,8 +20,9 @@ def _timed_interactions(stream: DataFrame) -> DataFrame:
 class BundleSupport(StreamJob):
     """Counts the users who have rated all of each bundle, and tells when it became frequent.
 
-    A batch is followed through three tables, recomputing at each step only what it touched: the
-    users' first ratings, those users' completed bundles, and those bundles' supports.
+    Only movies of some bundle enter the state. A batch is followed through three tables: its users'
+    first ratings, the completions that are new or earlier now, and each bundle's count with its few
+    earliest completions. So what it writes doesn't grow with a bundle's support.
     """
 
     def __init__(self, spark: SparkSession, path: str, bundles: DataFrame, min_support: int):
@@ -35,12 +36,16 @@ class BundleSupport(StreamJob):
             "completions", "set_id bigint, basket_id bigint, at timestamp", ["set_id", "basket_id"]
         )
         self._supports = self.table(
-            "supports", "set_id bigint, support bigint, reached_at timestamp", ["set_id"]
+            "supports",
+            "set_id bigint, support bigint, earliest array<struct<at timestamp, basket_id bigint>>",
+            ["set_id"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        bundled = materialize(self._bundles.members.selectExpr("item AS movie_id").distinct())
         return (
             _timed_interactions(stream)
+            .join(bundled, "movie_id", "left_semi")
             .groupBy(F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
             .agg(F.min("rated_at").alias("at"))
         )
@@ -48,15 +53,39 @@ class BundleSupport(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         cells = _upsert_and_reread(self._first_ratings, batch, "basket_id")
         completed = containing_baskets(self._bundles.members, cells, F.max("at").alias("at"))
-        completions = _upsert_and_reread(self._completions, completed.drop("size"), "set_id")
-        earliest = top_k(completions, ["set_id"], ["at"], self._min_support)
-        reached = earliest.where(F.col("rank") == self._min_support).select("set_id", "at")
-        supports = completions.groupBy("set_id").count().join(reached, "set_id", "left")
-        self._supports.add(supports.toDF("set_id", "support", "reached_at"))
+        key = self._completions.key
+        known = self._completions.read().withColumnRenamed("at", "known_at")
+        compared = skew_join(completed.drop("size"), known, key, "left")
+        changes = materialize(compared.where("NOT at <=> known_at"))
+        # The supports go first: until they are committed, a replay must find the same changes.
+        if is_new_batch(self._supports, batch_id):
+            self._supports.add(self._supports_after(changes), batch=batch_id)
+        self._completions.add(changes)
+
+    def _supports_after(self, changes: DataFrame) -> DataFrame:
+        gains = changes.groupBy("set_id").agg(F.expr("count_if(known_at IS NULL) AS gain"))
+        touched = materialize(skew_join(gains, self._supports.read(), "set_id", "left"))
+        # A completion only ever gets earlier, so no other can be among the earliest now.
+        contenders = (
+            touched.select("set_id", F.inline("earliest"))
+            .unionByName(changes.drop("known_at"))
+            .groupBy(*self._completions.key)
+            .agg(F.min("at").alias("at"))
+        )
+        earliest = (
+            top_k(contenders, ["set_id"], ["at", "basket_id"], self._min_support)
+            .groupBy("set_id")
+            .agg(F.expr("collect_list(struct(at, basket_id)) AS earliest"))
+        )
+        counts = touched.selectExpr("set_id", "nvl(support, 0) + gain AS support")
+        return counts.join(earliest, "set_id")
 
     def result(self) -> DataFrame:
         """(bundle_id, support, reached_at) of the bundles that have reached the minimum support."""
-        return self._bundles.named(self._supports.read().where("reached_at IS NOT NULL"))
+        reached = self._supports.read().where(f"support >= {self._min_support}")
+        return self._bundles.named(
+            reached.selectExpr("set_id", "support", "array_max(earliest).at AS reached_at")
+        )
 
 
 def _upsert_and_reread(table: Table, rows: DataFrame, group: str) -> DataFrame:

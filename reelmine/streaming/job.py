@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.plans.lineage import scratch_scope
+from reelmine.session import DEFAULT_SETTINGS, using_settings
 from reelmine.sinks.versions import Table
 
 
@@ -38,14 +39,18 @@ class StreamJob(ABC):
         """The job's answer as of the last committed batch."""
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the job with a trigger such as `processingTime="1 minute"`."""
+        """Start the job with a trigger such as `processingTime="1 minute"`.
+
+        Its state is kept off the heap, in RocksDB, unless the session names another store.
+        """
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._commit_and_tidy)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with using_settings(self.spark, DEFAULT_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _commit_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -1,18 +1,20 @@
 """Every job gets its rows shuffled and in parts, is stopped in mid-batch, and is resumed."""
 
 import random
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelmine.queries import streams, streams_sql
 from reelmine.schemas import TABLES
-from reelmine.sinks.versions import Table
+from reelmine.sinks.versions import Table, VersionedFolder
 from reelmine.sources.dataset import stream_parquet
 from reelmine.sources.text import stream_lines
-from reelmine.streaming.ratings import RatingIngest
+from reelmine.streaming.itemsets import BundleSupport
+from reelmine.streaming.ratings import LatestRatings, RatingIngest
 from tests.awkward import awkward_tables, write_dataset
-from tests.support import Stop, arrow_table, assert_same_rows, rows_of, run_sql
+from tests.support import Stop, arrow_table, assert_same_rows, rows_of, run_sql, stored
 
 JOBS = {
     streams.stream_rating_ingest: ("rating_csv_lines", streams_sql.LINES_PER_FILE),
@@ -79,3 +81,30 @@ def test_a_running_ingest_picks_up_text_files_as_they_arrive(spark, tmp_path):
     finally:
         running.stop()
     assert_same_rows(job.result(), [(name, 1, 1, 1, 3.5) for name in ("a.csv", "b.csv")])
+
+
+def test_a_batch_writes_no_more_as_a_bundle_gets_popular(spark, tmp_path):
+    def day(number):
+        return datetime(2024, 1, number, tzinfo=timezone.utc)
+
+    # Each batch brings ten new users, ever earlier, and a movie of no bundle.
+    for batch in range(4):
+        users = range(10 * batch, 10 * batch + 10)
+        rows = [(user, movie, 3.0, day(20 - batch)) for user in users for movie in (1, 2, 99)]
+        deliver(tmp_path / "in", "ratings", rows)
+    bundles = stored(spark, [(7, 1), (7, 2)], TABLES["movie_bundles"])
+    job = BundleSupport(spark, f"{tmp_path}/out", bundles, min_support=12)
+    result = job.catch_up(stream_parquet(spark, f"{tmp_path}/in", TABLES["ratings"], 1))
+    assert_same_rows(result, [(7, 40, day(18))])
+    for name, n_rows in {"first_ratings": 20, "completions": 10, "supports": 1}.items():
+        versions = VersionedFolder(spark, f"{tmp_path}/out/{name}").committed()
+        assert [each.notes["rows"] for each in versions] == [n_rows] * 4
+
+
+def test_state_is_kept_off_the_heap_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    deliver(tmp_path / "in", "ratings", [(1, 2, 3.0, None)])
+    arrivals = stream_parquet(plain, f"{tmp_path}/in", TABLES["ratings"])
+    LatestRatings(plain, f"{tmp_path}/out").catch_up(arrivals)
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
