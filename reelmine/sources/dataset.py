@@ -45,11 +45,24 @@ class Dataset:
     def text_files(self, name: str, keep_order: bool = False) -> str:
         """Unpack a table of archived lines into text files, and return their folder.
 
+        Each source file becomes a folder `file_name=...`, by which `read_lines` names its lines.
         With `keep_order` the files, read in name order, hold the lines in their original order.
         """
         lines = self.table(name)
         path = scratch_path(self.spark)
+        folders = ["stretch", "file_name"] if keep_order else ["file_name"]
         if keep_order:
-            lines = lines.orderBy("line_id")
-        lines.select("line").write.text(path)
+            lines = _in_stretches(lines).sortWithinPartitions(*folders, "line_id")
+        lines.select(*folders, "line").write.partitionBy(*folders).text(path)
         return path
+
+
+def _in_stretches(lines: DataFrame) -> DataFrame:
+    """Add `stretch`, a name that sorts in line order, for consecutive lines of one file."""
+    in_order = "OVER (PARTITION BY range_no ORDER BY line_id)"
+    return (
+        lines.repartitionByRange("line_id")
+        .selectExpr("*", "spark_partition_id() AS range_no")
+        .selectExpr("*", f"NOT file_name <=> lag(file_name) {in_order} AS opens")
+        .selectExpr("*", f"printf('r%09ds%012d', range_no, count_if(opens) {in_order}) AS stretch")
+    )

@@ -86,9 +86,14 @@ def file_position() -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob as (file_name, line). Only line feeds end a line."""
+    """The lines of a file, folder or glob as (file_name, line). Only line feeds end a line.
+
+    The parts in a folder such as `file_name=ratings.csv` go by that name.
+    """
     require_paths(spark, path)
-    return spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name", "value AS line")
+    lines = spark.read.text(path, lineSep="\n")
+    name = "string(file_name)" if "file_name" in lines.columns else "_metadata.file_name"
+    return lines.selectExpr(f"{name} AS file_name", "value AS line")
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,8 @@ import gzip
 import pytest
 
 from reelmine.sources import text
+from reelmine.sources.dataset import Dataset
+from tests.awkward import write_dataset
 from tests.support import assert_same_rows, rows_of
 
 
@@ -58,3 +60,15 @@ def test_globs_and_compressed_files(spark, tmp_path):
 def test_a_missing_path_fails_at_once(spark, tmp_path, reader):
     with pytest.raises(FileNotFoundError, match="absent"):
         reader(spark, f"{tmp_path}/absent")
+
+
+@pytest.mark.parametrize("keep_order", [False, True])
+def test_archived_lines_keep_their_file_names_and_order(spark, tmp_path, keep_order):
+    lines = [
+        (1, "z 1.csv", "1,a"), (2, "a/b.csv", "2,a"), (3, "z 1.csv", "3,a"), (4, "a/b.csv", "x")
+    ]
+    data = Dataset(spark, str(write_dataset(tmp_path, {"specimen_lines": lines[::-1]})))
+    loaded = text.read_points(spark, data.text_files("specimen_lines", keep_order), dims=1)
+    assert_same_rows(loaded.rejected, [("a/b.csv", "x")])
+    if keep_order:
+        assert_same_rows(loaded.rows, [(i, [i + 1.0], "a") for i in range(3)])
