@@ -129,5 +129,6 @@ def test_query_matches_its_sql(runs, query):
     folder, results = runs
     expected = run_sql(STATED_IN_SQL[query], folder)
     result = results[query].result()
+    assert len(expected) or folder.name != "sf0.001"
     assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))
