@@ -1,6 +1,6 @@
 """Ready-made runs of the operators over a corpus folder, each called as `function(spark, folder)`.
 
-The folder holds one Parquet table for each name in `TABLES`.
+Each reads some of the folder's Parquet tables: documents, labels, benchmark, pages and embeddings.
 """
 
 import os
@@ -21,7 +21,6 @@ from reelmine.llm.vector_search import quantize, top_inner_products
 from reelmine.llm.warc.archive import Archive
 from reelmine.plans.lineage import materialize, scratch_path
 
-TABLES = ("documents", "labels", "benchmark", "pages", "conversations", "embeddings")
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 # The host, path and verdict of the listed URL rules.

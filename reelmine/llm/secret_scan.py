@@ -52,14 +52,13 @@ COMMON_IDENTIFIERS = """
 
 _KEYWORD = r"(?i:pass(?:w|phrase)|pwd|secret|token|key|credential|auth|bearer|signature|session)"
 _VALUE = r"[A-Za-z0-9+/_.~!@#$%^&*=-]"
-_PRIVATE_KEY = r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
 # The sensitive contexts. Group 1 is the string in question.
 _CONTEXTS = (
     rf"""{_KEYWORD}[\w.-]{{0,24}}["']?[ \t]{{0,8}}(?:=>|:=|[:=])[ \t]{{0,8}}["']?({_VALUE}+)""",
     rf"(?i:bearer|authorization: *basic) +({_VALUE}+)",
     rf"{_KEYWORD}[^\n]{{0,32}}?(?<![\w+/-])(?=[A-Za-z+/_-]{{0,64}}[0-9])([\w+/-]{{20,}}=*)",
     r"://[^\s:/@]{0,64}:([^\s/@]+)@",
-    _PRIVATE_KEY,
+    r"PRIVATE KEY-----\s+([A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*)",
 )
 _MAY_HOLD_SECRET = "|".join(
     [_KEYWORD, r"://[^\s/@]*:[^\s/@]+@", BASE_PATTERNS["access"][0], BASE_PATTERNS["hex"][0]]
@@ -171,7 +170,8 @@ class SecretScanner:
 class NoveltyMeter:
     """Measures strings against `COMMON_IDENTIFIERS`, in all their usual cases, and given ones."""
 
-    # Literals are left uncoded, so that only repetition saves bytes, and not a small alphabet.
+    # Zstandard doesn't entropy-code so few literals. Only repetition then saves bytes, and a key
+    # from a small alphabet counts as novel too.
     _SLICE_BYTES = 48
 
     def __init__(self, identifiers: Sequence[str] = ()):

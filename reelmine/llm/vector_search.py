@@ -105,7 +105,8 @@ def _matrices(block: pa.Table, shard: pa.Table) -> list[np.ndarray]:
         matrix[np.arange(width) < length[:, None]] = column.flatten().to_numpy()
         bound *= max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))
         matrices.append(matrix)
-    return [matrix.astype(float if bound < _EXACT_IN_DOUBLES else object) for matrix in matrices]
+    kind = float if bound < _EXACT_IN_DOUBLES else np.int64 if bound <= _INT64.max else object
+    return [matrix.astype(kind) for matrix in matrices]
 
 
 def _select(scores: np.ndarray, k: int) -> np.ndarray:

@@ -17,7 +17,6 @@ from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from reelmine.llm.warc.records import Record
 from reelmine.llm.warc.seekable import SeekableReader, SeekableWriter
 from reelmine.plans.lineage import materialize
 from reelmine.plans.skew import fan_out, skew_join
-from reelmine.sources.files import Location
+from reelmine.sources.files import Location, task_file_system
 
 MIN_REVISIT_BYTES = 100
 # A reading task takes up to this many consecutive frames of a bundle.
@@ -53,7 +52,7 @@ class BundleLayout:
 
 @dataclass(frozen=True)
 class Archive:
-    """The archive in `folder`, an absolute path or a URI."""
+    """The archive in `folder`."""
 
     spark: SparkSession
     folder: str
@@ -86,7 +85,7 @@ class Archive:
 
     @property
     def _bundles(self) -> str:
-        return f"{self.folder}/bundles"
+        return Location(self.spark, f"{self.folder}/bundles").uri()
 
     @property
     def _index(self) -> str:
@@ -180,7 +179,7 @@ def _write_bundles(
     folder: str, date: str, layout: BundleLayout, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     """Write one partition's records, and yield their index rows."""
-    system, path = FileSystem.from_uri(folder)
+    system, path = task_file_system(folder)
     frames = _frames((Record(*row) for row in rows), date, layout.frame_bytes)
     for first in frames:
         bundle = f"{uuid.uuid4().hex}.warc.zst"
@@ -211,7 +210,7 @@ def _frames(
 
 
 def _read_records(folder: str, places: Iterator[tuple]) -> Iterator[Record]:
-    system, path = FileSystem.from_uri(folder)
+    system, path = task_file_system(folder)
     for bundle, in_bundle in groupby(places, itemgetter(0)):
         with system.open_input_file(f"{path}/{bundle}") as file:
             reader = SeekableReader(file)
