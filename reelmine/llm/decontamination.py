@@ -11,7 +11,7 @@ Everything here is DataFrame code; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import indexes, let, one_row_per_id, texts_of
+from reelmine.llm.frames import indexes, join_findings, let, one_row_per_id, texts_of
 from reelmine.plans.lineage import materialize, materialize_measured, materialize_steps
 from reelmine.plans.skew import skew_join
 
@@ -45,7 +45,7 @@ def contamination(
     texts = one_row_per_id(texts_of(docs))
     hits = _hits(texts, benchmark, window_words, percent)
     counted = texts.select("doc_id", F.size(_words("text")).alias("n_words"))
-    return counted.join(hits, "doc_id", "left").selectExpr(
+    return join_findings(counted, hits, "doc_id", "left").selectExpr(
         "doc_id",
         "bigint(n_words) AS n_words",
         "coalesce(hit_words, array()) AS hit_words",
@@ -64,7 +64,7 @@ def drop_contaminated(
     docs = one_row_per_id(docs)
     hits = _hits(texts_of(docs), benchmark, window_words, percent)
     rejected = hits.where("contaminated").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").to(docs.schema)
+    return join_findings(docs, rejected, "doc_id", "left_anti")
 
 
 def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int, percent: int) -> DataFrame:
@@ -124,7 +124,7 @@ def _matching_runs(texts: DataFrame, windows: DataFrame, spans: list[int]) -> Da
     runs = let(_words("text"), lambda words: F.concat(*(winnow(words, span) for span in spans)))
     fingerprints = texts.select("doc_id", F.inline(runs))
     index = materialize(windows.select("fingerprint", "length").distinct())
-    return materialize(
+    return (
         skew_join(fingerprints, index, "fingerprint")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("first", "last", "length")).alias("runs"))
@@ -146,7 +146,8 @@ def _extend(texts: DataFrame, matches: DataFrame) -> DataFrame:
 
         return F.flatten(F.transform("runs", within))
 
-    return texts.join(matches, "doc_id").select("doc_id", F.inline(let(_words("text"), windows_of)))
+    matched = join_findings(texts, matches, "doc_id")
+    return matched.select("doc_id", F.inline(let(_words("text"), windows_of)))
 
 
 def winnow(words: Column, span: int) -> Column:

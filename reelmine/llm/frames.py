@@ -10,10 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmine.llm.batches import from_rows, to_rows
-from reelmine.plans.lineage import materialize_counted
+from reelmine.plans.lineage import materialize_counted, materialize_measured
 from reelmine.plans.ranking import top_k
 from reelmine.plans.skew import skew_join
 
+MAX_BROADCAST_ROWS = 1_000_000
+_ELEMENTS_PER_ROW = 4
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only the bigint `doc_id` and the `text` of each row, with null as the empty text."""
@@ -39,6 +42,23 @@ def one_row_per_id(frame: DataFrame, key: str = "doc_id", content: str = "text")
     return unrivalled.select("row.*").union(chosen.select("row.*"))
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Store and count `findings`, whose columns are of fixed width or arrays, and join them.
+
+    Few findings are broadcast, which spares the corpus a shuffle. More take a `skew_join`.
+    The columns of `rows` keep their order.
+    """
+    arrays = [name for name, kind in findings.dtypes if kind.startswith("array")]
+    load = sum((F.size(name) / _ELEMENTS_PER_ROW for name in arrays), F.lit(1))
+    findings, measured = materialize_measured(findings, load=F.sum(load))
+    if (measured["load"] or 0) <= MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(findings), key, how)
+    else:
+        joined = skew_join(rows, findings, key, how)
+    names = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.select(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
 def map_rows(
     frame: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import one_row_per_id, texts_of
+from reelmine.llm.frames import join_findings, one_row_per_id, texts_of
 from reelmine.llm.near_dedup.components import connected_components, relabel
 from reelmine.llm.near_dedup.minhash import MinHash
 from reelmine.llm.near_dedup.tiles import links_between_components
@@ -37,7 +37,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group of `near_duplicates`, that with the smallest id, with all columns."""
     copies = near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
-    return one_row_per_id(docs).join(copies, "doc_id", "left_anti").to(docs.schema)
+    return join_findings(one_row_per_id(docs), copies, "doc_id", "left_anti")
 
 
 def _label(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -67,9 +67,9 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    members = materialize(skew_join(entries, materialize(buckets), "bucket"))
-    candidates = materialize(members.select("doc_id").distinct())
-    sets = materialize(minhash.full_sets(texts.join(candidates, "doc_id", "left_semi")))
+    members = materialize(join_findings(entries, buckets, "bucket"))
+    candidates = join_findings(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = materialize(minhash.full_sets(candidates))
 
     followers = members.where("doc_id != first_id")
     pairs = followers.selectExpr("first_id AS a", "doc_id AS b").distinct()
