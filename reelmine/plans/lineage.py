@@ -19,7 +19,7 @@ from reelmine.session import using_settings
 from reelmine.sources.files import Location
 
 # A stored table replaces the shuffle files that made it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_folders: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -93,7 +93,7 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
     Shuffle files go as each step's table is written, and those tables when the last one is.
     """
     path = scratch_path(spark)
-    with scratch_scope(spark), using_settings(spark, _FREE_SHUFFLES):
+    with scratch_scope(spark), using_settings(spark, FREE_SHUFFLES):
         frame = steps()
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
