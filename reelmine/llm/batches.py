@@ -8,19 +8,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+# A step's working arrays take up to a hundred times the text that it is given at once.
+BATCH_BYTES = 1 << 20
 _ROWS_PER_STEP = 512
 # 2^64 divided by the golden ratio: the usual odd multiplier for hashing.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has at most `BATCH_BYTES` in `column`, besides its last value."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has at most `n_bytes` in `column`, besides its last value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = run_starts(offsets_of(sizes)[:-1] // BATCH_BYTES)
+        starts = run_starts(offsets_of(sizes)[:-1] // n_bytes)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and an idle one would keep what Arrow has pooled.
+        pa.default_memory_pool().release_unused()
 
 
 def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -14,7 +14,9 @@ from reelmine.llm.frames import texts_of
 from reelmine.llm.tokenization.viterbi import Segmenter
 from reelmine.llm.tokenization.vocabulary import SPACE_MARK, Vocabulary
 
-_ROWS_PER_DECODING = 1000
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODING_BYTES = 2 << 20
+_ROWS_PER_DECODING = 500
 
 
 class Tokenizer:
@@ -35,7 +37,7 @@ class Tokenizer:
         def encode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             segmenter = Segmenter(vocabulary)
             for texts in columns:
-                parts = bounded([pa.record_batch({"text": texts})], "text")
+                parts = bounded([pa.record_batch({"text": texts})], "text", _ENCODING_BYTES)
                 yield pa.concat_arrays([_encode(p["text"], vocabulary, segmenter) for p in parts])
 
         return encode_pieces(text.cast("string"))
@@ -68,7 +70,7 @@ class Tokenizer:
 
         def encode_and_check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             segmenter, surfaces = Segmenter(vocabulary), pa.array(vocabulary.surfaces, pa.binary())
-            for batch in bounded(batches, "text"):
+            for batch in bounded(batches, "text", _ENCODING_BYTES):
                 ids = _encode(batch["text"], vocabulary, segmenter)
                 yield pa.record_batch(
                     {
