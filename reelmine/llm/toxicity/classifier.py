@@ -21,8 +21,9 @@ from reelmine.llm.frames import let, texts_of
 from reelmine.llm.toxicity.label_model import LabelModel, logistic
 from reelmine.llm.toxicity.terms import Terms, telling_terms
 from reelmine.llm.toxicity.voters import BUILT_IN_VOTERS, Voter, cast_votes, mined_voters
-from reelmine.plans.lineage import materialize, scratch_scope
+from reelmine.plans.lineage import FREE_SHUFFLES, materialize, scratch_scope
 from reelmine.plans.ranking import top_k
+from reelmine.session import using_settings
 
 TOXIC_SCORE = 0.5
 MAX_EXAMPLES = 50_000
@@ -64,8 +65,8 @@ class ToxicityModel:
         `max_terms` terms. Null labels are ignored, an id with conflicting labels is toxic, and an
         id with several texts is one example. Without documents, every score is low.
         """
-        texts = texts_of(docs)
-        with scratch_scope(docs.sparkSession):
+        spark, texts = docs.sparkSession, texts_of(docs)
+        with scratch_scope(spark), using_settings(spark, FREE_SHUFFLES):
             known = _known_labels(texts, labels)
             examples = _examples(texts, known, max_examples)
             mined = mined_voters(telling_terms(examples, _LEXICON_PRECISION, max_terms))
