@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmine.kernels.arrow import to_matrix
 from reelmine.llm.batches import offsets_of, ranges
+from reelmine.llm.frames import join_findings
 from reelmine.llm.near_dedup.minhash import MinHash
 from reelmine.plans.lineage import materialize, materialize_counted, materialize_measured
 from reelmine.plans.skew import fan_out, skew_join
@@ -38,7 +39,7 @@ def links_between_components(
     if not n_mixed:
         return None
     members = skew_join(members, mixed, "bucket", "left_semi")
-    members = materialize(members.join(sketches, "doc_id"))
+    members = materialize(join_findings(sketches, members, "doc_id"))
     layout, measured = materialize_measured(_lay_out(members), most=F.max("n_minor_blocks"))
     if measured["most"] > 1:
         crowded = layout.where("n_minor_blocks > 1").select("bucket")
@@ -60,7 +61,7 @@ def links_between_components(
     if not n_plausible:
         return None
     return (
-        fan_out(plausible.join(sets, "doc_id"), *_TILE)
+        fan_out(join_findings(sets, plausible, "doc_id"), *_TILE)
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _connecting_links(tile, minhash), "a bigint, b bigint")
     )
