@@ -108,18 +108,24 @@ def _append(
     order: np.ndarray, heads: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray
 ) -> np.ndarray:
     """Append suffixes to the buckets of their symbols, in the given order; return their slots."""
-    arrival = np.arange(len(symbols))
-    keys = symbols.astype(np.int64) << 32 | arrival
-    keys.sort()
-    symbols = keys >> 32
+    by_symbol = _radix_order(symbols, len(heads))
+    symbols, arrival = symbols.take(by_symbol).astype(np.int64), np.arange(len(symbols))
     first_of_symbol = arrival.copy()
     first_of_symbol[1:] *= symbols[1:] != symbols[:-1]
     slots = heads.take(symbols) + arrival - np.maximum.accumulate(first_of_symbol)
-    order[slots] = suffixes.take(keys & 0xFFFFFFFF)
+    order[slots] = suffixes.take(by_symbol)
     heads[symbols] = slots + 1
     return slots
 
 
+def _radix_order(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+    """The stable order of the symbols, in linear time: NumPy sorts 16-bit digits by counting."""
+    order = symbols.astype(np.uint16).argsort(kind="stable")
+    if n_symbols <= 1 << 16:
+        return order
+    return order.take((symbols.take(order) >> 16).astype(np.uint16).argsort(kind="stable"))
+
+
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, how many bytes its suffix shares with the one before it in `order`."""
     n = len(data)

@@ -29,6 +29,17 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text):
     assert permuted_common_prefixes(data, order)[order].tolist() == [0, *common]
 
 
+def test_recursion_on_more_names_than_one_radix_digit_holds():
+    half = random.Random(0).randbytes(300_000)
+    data = np.frombuffer(half + half, np.uint8)
+    order = suffix_array(data)
+    rank = np.full(len(data) + 1, -1)
+    rank[order] = np.arange(len(data))
+    # Suffixes are sorted exactly if their first bytes, and then the ranks of their rests, rise.
+    assert (np.diff((data[order].astype(np.int64) << 32) + rank[order + 1]) > 0).all()
+    assert (rank[:-1] >= 0).all()
+
+
 def test_odd_texts(spark):
     passage = prose(1, 40)
     docs = [
