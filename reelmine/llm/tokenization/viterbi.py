@@ -15,6 +15,11 @@ from reelmine.llm.tokenization.vocabulary import Vocabulary, extend_keys
 
 # A prime number of slots for remembering pairs of pieces.
 _MEMO_SLOTS = 2_097_143
+# Longer words seldom have equals, so those within a factor of two are padded to one length.
+_LONG_WORD = 32
+# Fewer long words than this can't fill the vectors of a step, and are searched one by one.
+_MIN_LONG_WORDS = 8
+_POSITIONS_PER_BLOCK = 1024
 
 
 class Segmenter:
@@ -39,11 +44,18 @@ class Segmenter:
         cuts = np.flatnonzero(is_cut)
         by_length = np.argsort(np.diff(cuts))
         starts, lengths = cuts[by_length], np.diff(cuts)[by_length]
+        classes = np.where(lengths > _LONG_WORD, _LONG_WORD + np.log2(lengths) // 1, lengths)
 
         ids = np.empty(len(code_points), np.int32)
-        for first, stop in pairwise([*run_starts(lengths), len(lengths)]):
-            places = np.arange(lengths[first])[:, None] + starts[first:stop]
-            ids[places] = self._trace_back(self._search(code_points[places]))
+        for first, stop in pairwise([*run_starts(classes), len(lengths)]):
+            steps = np.arange(lengths[stop - 1])[:, None]
+            places, is_own = steps + starts[first:stop], steps < lengths[first:stop]
+            words = code_points.take(places, mode="clip")
+            if len(steps) > _LONG_WORD and stop - first < _MIN_LONG_WORDS:
+                last = np.column_stack([self._search_alone(word) for word in words.T])
+            else:
+                last = self._search(words)
+            ids[places[is_own]] = self._trace_back(last, lengths[first:stop])[is_own]
         return ids
 
     def _search(self, words: np.ndarray) -> np.ndarray:
@@ -63,10 +75,35 @@ class Segmenter:
             best[end], last[end] = totals[chosen], pieces[chosen]
         return last
 
-    def _trace_back(self, last: np.ndarray) -> np.ndarray:
+    def _search_alone(self, word: np.ndarray) -> np.ndarray:
+        """`_search` for one long word, whose positions are probed and scored together instead.
+
+        The lattice has a row per position, after `reach - 1` rows of padding, with the pieces that
+        end there, the longest first.
+        """
+        reach = self._longest
+        lattice = np.full((len(word) + reach, reach), -1, np.int32)
+        keys = np.zeros(len(word) + 1, np.uint64)
+        for length in range(1, reach + 1):
+            keys = extend_keys(keys[:-1], word[length - 1 :])
+            lattice[reach - 1 + length :, -length] = self._vocabulary.pieces.find(keys)
+        lattice[lattice[:, -1] < 0, -1] = self._vocabulary.unknown_id
+
+        columns = np.arange(reach)
+        best, chosen = np.zeros(len(lattice), np.float32), np.full(len(lattice), reach - 1)
+        for first in range(reach, len(lattice), _POSITIONS_PER_BLOCK):
+            ends = np.arange(first, min(first + _POSITIONS_PER_BLOCK, len(lattice)))
+            previous = lattice[ends[:, None] - reach + columns]
+            pieces = np.where(previous >= 0, lattice[ends, :, None], -1)
+            for end, scores in zip(ends.tolist(), self._step_scores(previous, pieces)):
+                totals = best[end - reach : end] + scores[columns, chosen[end - reach : end]]
+                chosen[end] = column = totals.argmax()
+                best[end] = totals[column]
+        return lattice[np.arange(len(lattice)), chosen][reach - 1 :]
+
+    def _trace_back(self, last: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         ids = np.full(last[1:].shape, -1, np.int32)
-        words = np.arange(last.shape[1])
-        positions = np.full(len(words), len(ids))
+        words, positions = np.arange(len(lengths)), lengths
         while len(words):
             pieces = last[positions, words]
             positions = positions - self._vocabulary.lengths[pieces]

@@ -53,6 +53,16 @@ def test_ids_are_the_models_own(spark, request, kind):
     assert_same_rows(Tokenizer(path).tokenize(corpus(spark, docs)), expected)
 
 
+@pytest.mark.parametrize("kind", ["bpe_model", "unigram_model"])
+def test_long_runs_without_spaces_get_the_models_own_ids(spark, request, kind):
+    path = request.getfixturevalue(kind)
+    library, draw = sentencepiece.SentencePieceProcessor(model_file=str(path)), random.Random(2)
+    texts = ["a" * 100_001, "abc" * 7000, " " * 5000]
+    texts += ["".join(draw.choices("acgt", k=n)) for n in [*range(28, 300), 1024, 1025, 40_000]]
+    result = Tokenizer(path).tokenize(corpus(spark, enumerate(texts))).drop("n_tokens")
+    assert_same_rows(result, [(i, library.encode(text), True) for i, text in enumerate(texts)])
+
+
 def test_columns_encode_and_decode(spark, bpe_model):
     tokenizer = Tokenizer(bpe_model)
     docs = [(1, "  two\nlines 𓀀 "), (2, ""), (3, None)]
