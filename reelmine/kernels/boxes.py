@@ -7,6 +7,14 @@ import numpy as np
 NO_ID = np.iinfo(np.int64).max
 
 
+def _median_gap(values: np.ndarray) -> float:
+    """The middle of the gap beside the median, so that a box doesn't touch distant neighbours."""
+    above = values[values > np.median(values)].min(initial=values.max())
+    below = values[values < above].max()
+    middle = below / 2 + above / 2
+    return middle if below <= middle < above else below
+
+
 class BoxTree:
     """Halves a set of points along its widest axis until each leaf has at most `leaf_size`.
 
@@ -27,7 +35,7 @@ class BoxTree:
                 continue
             axis = spread[:dims].argmax() if spread[:dims].any() else dims
             values = coordinates[rows, axis]
-            cut = min(np.median(values), values[values < values.max()].max())
+            cut = _median_gap(values)
             on_axis = np.arange(dims + 1) == axis
             splits.append((len(nodes), axis, cut))
             nodes.append((rows[values <= cut], low, np.where(on_axis, cut, high)))

@@ -53,7 +53,8 @@ class SquaredDistance(Metric):
         return left @ right.T, 10.0**-self.decimals + _PRODUCT_ERROR * (own + other.max())
 
     def costs(self, queries, vectors):
-        return _sq_lengths(queries - vectors).round(self.decimals)
+        with np.errstate(over="ignore"):
+            return _sq_lengths(queries - vectors).round(self.decimals)
 
 
 @dataclass(frozen=True)

@@ -18,23 +18,32 @@ from pyspark.sql import functions as F
 from reelmine.kernels.linkage import Merge, closest_first, follow_links
 from reelmine.operators.clustering import waves
 from reelmine.operators.clustering.clusters import (
+    MERGE_COLUMNS,
     MERGE_SCHEMA,
     apply_merges,
     clusters_from_arrow,
     merges_to_arrow,
     singletons,
 )
-from reelmine.operators.clustering.tree import MergeTree, with_cluster_size
-from reelmine.plans.lineage import fingerprint, materialize, materialize_counted, scratch_path
+from reelmine.operators.clustering.tree import MergeTree
+from reelmine.plans.lineage import (
+    fingerprint,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_path,
+)
 from reelmine.plans.ranking import number_rows, number_within
 from reelmine.plans.skew import fan_out, skew_join
-from reelmine.plans.tasks import concurrently
+from reelmine.plans.tasks import union_all
 from reelmine.sinks.versions import Table
 
 # The most clusters that one task merges by itself: a few megabytes and a few seconds.
 TASK_CLUSTERS = 16_000
 # A run that can be resumed commits half of its last merges at a time, but no fewer than this.
 MIN_SLICE_MERGES = 1000
+# Groups lie this far apart: beyond any distance that is merged, and exact in sums and means.
+_GROUP_GAP = 2.0**500
 
 
 def agglomerate(clusters: DataFrame, k: int, path: str | None = None) -> MergeTree:
@@ -127,18 +136,64 @@ def _join_the_first(points: DataFrame, firsts: DataFrame) -> DataFrame:
 def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
     """(point_id, group, cluster_id, cluster_size) of `k` exact clusters within every group.
 
-    Groups of a checked, small size are clustered side by side, one to a call. The larger groups
-    are set aside in one pass, and then each gets a run of `agglomerate`, several at a time.
+    Groups of a checked, small size are clustered side by side, one to a call. All larger groups
+    are first thinned to that size by the same waves, so more groups don't mean more Spark jobs.
     """
     _check_k(k)
-    spark = points.sparkSession
     points = points.where(F.isnotnull(group)).select("point_id", group, "features")
-    large, n_large = materialize_counted(
-        points.groupBy(group).count().where(f"count > {TASK_CLUSTERS}")
+    large, n_large = materialize_counted(_large_groups(points, group, k).select(group))
+    in_small_groups = singletons(skew_join(points, large, group, "left_anti"), group)
+    small = _finish_groups(in_small_groups, group, k)
+    if not n_large:
+        return small
+
+    members, n_members = materialize_counted(
+        skew_join(points, number_rows(large, [group], "group_no"), group)
     )
-    schema = f"{points.drop('features').schema.toDDL()}, cluster_id bigint, cluster_size bigint"
+    set_apart = F.array_append("features", F.col("group_no") * _GROUP_GAP)
+    leaves = singletons(members.withColumn("features", set_apart))
+    tree = MergeTree(leaves, n_members, _thin_groups(leaves, k))
+    finished = _finish_groups(_with_group_no(tree.clusters()), "group_no", k)
+    parts = finished.selectExpr("point_id AS part_id", "cluster_id", "cluster_size")
+    assigned = skew_join(tree.assign(members, "point_id", "part_id"), materialize(parts), "part_id")
+    return small.unionByName(assigned.select(*small.columns))
+
+
+def _large_groups(clusters: DataFrame, group: str, k: int) -> DataFrame:
+    return clusters.groupBy(group).count().where(f"count > {max(TASK_CLUSTERS, k)}")
+
+
+def _with_group_no(clusters: DataFrame) -> DataFrame:
+    place = F.element_at("sums", -1) / F.col("n")
+    return clusters.withColumn("group_no", (place / _GROUP_GAP).cast("bigint"))
+
+
+def _thin_groups(clusters: DataFrame, k: int) -> DataFrame:
+    """Each group's first merges, after which it is no longer large but has at least `k` clusters.
 
-    def cluster_group(rows: pa.Table) -> pa.Table:
+    The last coordinate sets the groups apart, so a wave over all of them finds each one's merges.
+    """
+    wave, found = waves.Waves(), []
+    while True:
+        placed = materialize(_with_group_no(clusters))
+        sizes, measured = materialize_measured(
+            _large_groups(placed, "group_no", k), total=F.sum("count")
+        )
+        if not measured["total"]:
+            return union_all(found)
+        clusters = materialize(skew_join(placed, sizes, "group_no", "left_semi").drop("group_no"))
+        copies = None if found else _merge_many_copies(clusters)
+        merges = wave.next_merges(clusters, measured["total"]) if copies is None else copies
+        numbered = number_within(_with_group_no(merges), "group_no", ["order"], "step")
+        wanted = skew_join(numbered, sizes, "group_no").where(f"step <= count - {k}")
+        found.append(materialize(wanted.select("step", *MERGE_COLUMNS)))
+        clusters = apply_merges(clusters, found[-1])
+
+
+def _finish_groups(clusters: DataFrame, group: str, k: int) -> DataFrame:
+    """Merge each small group down to `k`. A given cluster is listed by its smallest `point_id`."""
+
+    def finish(rows: pa.Table) -> pa.Table:
         ids, counts, sums = clusters_from_arrow(rows)
         merges = _exactly(max(len(ids) - k, 0), closest_first(ids, counts, sums))
         absorbed = np.array([merge.b for merge in merges], np.int64)
@@ -146,24 +201,11 @@ def agglomerate_by_group(points: DataFrame, group: str, k: int) -> DataFrame:
         roots[ids.searchsorted(absorbed)] = follow_links(
             absorbed, np.array([merge.a for merge in merges], np.int64)
         )
-        _, cluster_nos, sizes = np.unique(roots, return_inverse=True, return_counts=True)
-        columns = [ids, rows[group], roots, sizes[cluster_nos]]
+        root_rows = ids.searchsorted(roots)
+        sizes = np.bincount(root_rows, counts).astype(np.int64)
+        columns = [ids, rows[group], roots, sizes[root_rows]]
         return pa.table(columns, names=["point_id", group, "cluster_id", "cluster_size"])
 
-    small = singletons(skew_join(points, large, group, "left_anti"), group)
-    small_groups = fan_out(small, group).groupBy(group).applyInArrow(cluster_group, schema)
-    if not n_large:
-        return small_groups
-
-    members_folder, results_folder = scratch_path(spark), scratch_path(spark)
-    numbered = number_rows(large.select(group), [group], "group_no", start=0)
-    skew_join(points, numbered, group).write.partitionBy("group_no").parquet(members_folder)
-
-    def cluster_large_group(number: int) -> None:
-        members = spark.read.parquet(f"{members_folder}/group_no={number}")
-        tree = agglomerate(singletons(members), k)
-        assigned = with_cluster_size(tree.assign(members, "point_id"), tree.clusters())
-        assigned.drop("features").write.parquet(f"{results_folder}/{number}")
-
-    concurrently(spark, cluster_large_group, range(n_large))
-    return small_groups.unionByName(spark.read.schema(schema).parquet(f"{results_folder}/*"))
+    keys = clusters.select(F.col("cluster_id").alias("point_id"), group).schema.toDDL()
+    schema = f"{keys}, cluster_id bigint, cluster_size bigint"
+    return fan_out(clusters, group).groupBy(group).applyInArrow(finish, schema)

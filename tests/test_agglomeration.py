@@ -13,7 +13,7 @@ from reelmine.queries.clustering import agglomerate_embeddings
 from reelmine.sinks.versions import Table, VersionedFolder
 from tests import brute_force
 from tests.awkward import write_dataset
-from tests.support import assert_same_rows, rows_of, stopping_at, stored
+from tests.support import assert_same_rows, rows_of, stopping_at, stored, watching
 
 POINTS = "point_id bigint, features array<double>"
 
@@ -136,19 +136,34 @@ def test_a_stop_among_the_last_merges_resumes_too(spark, tmp_path):
     assert_same_rows(resumed, rows_of(agglomerate(clusters, 1).merges))
 
 
-def test_small_and_large_groups_are_clustered_apart(spark, at_scale):
-    points, groups = blobs(8, 160), np.repeat([5, 6, 7, 8], [70, 65, 23, 2])
-    rows = zip(range(160), points.tolist(), groups.tolist())
+def assert_groups_are_exact(spark, points, groups, k):
+    rows = zip(range(len(points)), points.tolist(), groups.tolist())
     expected = []
-    for group in (5, 6, 7, 8):
+    for group in set(groups.tolist()):
         ids = np.flatnonzero(groups == group).tolist()
-        steps = brute_force.merges(ids, points[ids])[: max(len(ids) - 3, 0)]
+        steps = brute_force.merges(ids, points[ids])[: max(len(ids) - k, 0)]
         roots = brute_force.clusters_after(ids, steps)
         expected += [(i, group, root, [*roots.values()].count(root)) for i, root in roots.items()]
-    result = agglomerate_by_group(stored(spark, rows, f"{POINTS}, site bigint"), "site", 3)
+    result = agglomerate_by_group(stored(spark, rows, f"{POINTS}, site bigint"), "site", k)
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("k", [3, 67])
+def test_small_and_large_groups_are_clustered_apart(spark, at_scale, k):
+    assert_groups_are_exact(spark, blobs(8, 160), np.repeat([5, 6, 7, 8], [70, 65, 23, 2]), k)
+
+
+def test_large_groups_share_their_waves(spark, at_scale):
+    with watching(waves, "merge_wave") as runs:
+        assert_groups_are_exact(spark, blobs(9, 20 * 64), np.tile(np.arange(20), 64), 3)
+    assert len(runs) <= 10
+
+
+def test_a_large_group_of_copies_keeps_k_clusters(spark, at_scale):
+    points = np.vstack([np.ones((70 + 30, 2)), blobs(10, 50)])
+    assert_groups_are_exact(spark, points, np.repeat([1, 2], [70, 80]), 3)
+
+
 @pytest.mark.parametrize("first_iterations", [20, 1])
 def test_embeddings_are_clustered_exactly_above_stable_micro_clusters(
     spark, data_root, monkeypatch, first_iterations
