@@ -151,14 +151,18 @@ def salt(
     """Add `SALT` to both sides, so that each fact meets each table row of its key exactly once.
 
     A hot key becomes a grid. A fact goes to all cells of one of its `_salts` rows, and a table row
-    to all cells of one of its `_blocks` columns.
+    to all cells of one of its `_blocks` columns. Null can be a hot key too: an outer join keeps
+    such facts, so keys are looked up as structs, in which null equals null.
     """
+    key = F.struct(*keys).alias("_key")
+    grids = F.broadcast(hot_keys.select(key, "_salts", "_blocks"))
 
     def copies(side: DataFrame, n_choices: str, cells: str) -> DataFrame:
         # A retried task deals its rows out the same way, and exact copies of a row are spread too.
         draw = F.xxhash64(*_exact_columns(side), F.spark_partition_id())
         return (
-            side.join(F.broadcast(hot_keys), keys, "left")
+            side.select("*", key)
+            .join(grids, "_key", "left")
             .fillna(1, ["_salts", "_blocks"])
             .withColumn("_own", F.pmod(draw, n_choices))
             .select(*side.columns, F.expr(f"explode(sequence({cells})) AS {SALT}"))

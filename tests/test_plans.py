@@ -82,6 +82,18 @@ def test_salting_spreads_a_hot_key(at_scale, hot):
     assert largest_share(salted, F.struct("key", skew.SALT)) < 0.15
 
 
+@pytest.mark.parametrize("keys", [["key"], ["key", "kind"]])
+def test_salting_spreads_the_rows_without_a_key(at_scale, hot, keys):
+    facts = materialize(hot.selectExpr("nullif(key, 0) AS key", "'a' AS kind", "value"))
+    salted, _ = skew.salt(facts, facts, keys, skew.find_hot_keys(facts, keys)[0])
+    assert largest_share(salted, F.struct(*keys, skew.SALT)) < 0.15
+
+
+def test_a_salted_join_takes_keys_of_different_widths(spark, at_scale, hot):
+    table = stored(spark, [(0, "a"), (6, "b")], "key int, tag string")
+    assert_same_rows(skew.skew_join(hot, table, "key"), rows_of(hot.join(table, "key")))
+
+
 def test_a_few_facts_with_very_many_matches_are_spread_too(spark, at_scale, hot):
     facts = stored(spark, [(0, 600, "a"), (0, 600, "b"), (3, 30, "c")], "key long, n int, x string")
     joined = skew.skew_join(facts, hot, "key", matches="n")
