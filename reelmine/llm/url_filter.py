@@ -121,9 +121,11 @@ def mine_rules(
     min_count = max(min_support * n_examples, MIN_EXAMPLES - 0.5)
     entries = examples.select("url", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
     vocabulary = materialize(_telling_tokens(entries, min_count, n_examples))
+    # A token that has only ever one verdict can't be improved on, so all its combinations would be
+    # pruned. In a basket of its own it forms none; a crawler trap n levels deep would form 2^n.
     baskets, n_baskets = materialize_counted(
-        skew_join(entries, vocabulary, "token", "left_semi")
-        .groupBy("url", "verdict")
+        skew_join(entries, vocabulary.drop("n_urls"), "token")
+        .groupBy("url", "verdict", F.expr("if(is_decisive, token, NULL) AS alone"))
         .agg(F.collect_list("token").alias("tokens"))
         .selectExpr(f"array_append(tokens, '{_VERDICT}' || verdict) AS items")
     )
@@ -154,14 +156,20 @@ def _telling_tokens(entries: DataFrame, min_count: float, n_examples: int) -> Da
     """The frequent tokens that not every URL has, and only one of those that always go together.
 
     A site with n such tokens would otherwise have 2^n frequent combinations that all say the same.
+    A token `is_decisive` if all its `n_urls` have the same verdict.
     """
+    is_blocked = F.col("verdict") == "block"
     return (
         entries.groupBy("token")
-        .agg(F.count("*").alias("n_urls"), F.bit_xor(F.xxhash64("url", "verdict")).alias("urls"))
+        .agg(
+            F.count("*").alias("n_urls"),
+            F.bit_xor(F.xxhash64("url", "verdict")).alias("urls"),
+            (F.bool_and(is_blocked) == F.bool_or(is_blocked)).alias("is_decisive"),
+        )
         .where(f"n_urls >= {min_count} AND n_urls < {n_examples}")
-        .groupBy("n_urls", "urls")
+        .groupBy("n_urls", "urls", "is_decisive")
         .agg(F.min("token").alias("token"))
-        .select("token", "n_urls")
+        .select("token", "n_urls", "is_decisive")
     )
 
 

@@ -81,6 +81,17 @@ def test_a_hot_site_with_a_long_common_path_gives_one_rule(spark):
     assert_same_rows(rules, [(["host:a"], "block"), (["host:b"], "allow")])
 
 
+def test_a_crawler_trap_gives_a_rule_per_level_and_no_combinations(spark):
+    levels = words(0, 60)
+    trap = [f"http://a.example/{'/'.join(levels[:depth])}" for depth in range(61)]
+    labelled = [(f"{url}/{i}", "block") for url in trap for i in range(5)]
+    labelled += [(f"http://b.example/{i}", "allow") for i in range(100)]
+    rules = mine_rules(stored(spark, labelled, LABELLED))
+    expected = [("host:a", "block"), ("host:b", "allow")]
+    expected += [(f"path:{level}", "block") for level in levels]
+    assert_same_rows(rules.selectExpr("array_join(tokens, ' ') AS tokens", "verdict"), expected)
+
+
 def test_no_rows(spark):
     assert judge(spark, []).count() == 0
 
