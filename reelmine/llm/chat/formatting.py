@@ -11,13 +11,13 @@ a `kind`, and possibly a `role` and a `text`:
 | `delete` | it is left out, unless it is set again later |
 
 Logs are partitioned by conversation and by ranges of turns, sorted, and folded as a stream. So a
-conversation of any length is spread over tasks, and a task holds one range's messages at a time.
+conversation of any length is spread over tasks, and a task holds only a few messages at a time.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby, islice
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -30,7 +30,8 @@ from reelmine.llm.frames import map_rows
 TURNS_PER_PART = 64
 
 _PARTS = (
-    "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, part bigint, piece bigint, text string, "
+    "loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _AUDIT = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -54,9 +55,11 @@ def format_chats(
 ) -> DataFrame:
     """Render the final state of every conversation.
 
-    Returns `conv_id`, `part`, `text` and `loss_spans` (`start` and exclusive `end`, in code points
-    of `text`, of each assistant message). A part is a training text of its own with up to
-    `turns_per_part` turn numbers, so most conversations are one row; texts are never cut.
+    Returns `conv_id`, `part`, `piece`, `text` and `loss_spans` (`start` and exclusive `end`, in
+    code points of `text`, of each assistant message). Each row is a training text of its own, and
+    most conversations are one row. A part spans `turns_per_part` turn numbers. If it holds more
+    messages than that, as with repeated or null turn numbers, it goes on in further pieces,
+    counted from 0. Messages are never cut.
 
     Messages are ordered by `turn`, then `message_id`, and events by `seq`, then kind, role and
     text; nulls come last. An event that is repeated exactly was delivered twice and counts once. A
@@ -72,14 +75,19 @@ def format_chats(
         .repartition("conv_id", "part")
         .sortWithinPartitions(*map(F.asc_nulls_last, _Event._fields))
     )
-    return map_rows(ordered, partial(_render, template), _PARTS)
+    return map_rows(ordered, partial(_render, template, turns_per_part), _PARTS)
 
 
-def _render(template: ChatTemplate, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _render(template: ChatTemplate, piece_size: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     events = (_Event(*row) for row, _ in groupby(rows))
     for (conv_id, part), log in groupby(events, attrgetter("conv_id", "part")):
-        messages = (_fold(each) for _, each in groupby(log, attrgetter("turn", "message_id")))
-        yield conv_id, part, *template.render(filter(None, messages))
+        folded = (_fold(each) for _, each in groupby(log, attrgetter("turn", "message_id")))
+        messages = filter(None, folded)
+        for piece in count():
+            turns = list(islice(messages, piece_size))
+            if piece and not turns:
+                break
+            yield conv_id, part, piece, *template.render(turns)
 
 
 def _fold(events: Iterable[_Event]) -> tuple[str, str] | None:
@@ -118,10 +126,10 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 
     Returns per conversation `n_turns`, `turns_sha256` (of role, line feed, text, line feed for each
     turn), `loss_chars` and `loss_sha256` (of the unescaped text under the mask) and
-    `formatted_chars`. SHA-256 is sequential, so one task streams through a conversation's parts,
+    `formatted_chars`. SHA-256 is sequential, so one task streams through a conversation's rows,
     holding one at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
     return map_rows(
         ordered.select("conv_id", "text", "loss_spans"), partial(_audit, template), _AUDIT
     )

@@ -57,8 +57,8 @@ def test_deltas_edits_and_regenerations_fold_in_any_arrival_order(spark):
     random.Random(0).shuffle(events)
     result = format_chats(with_clashing_columns(stored(spark, events, EVENTS)).repartition(3))
     expected = [
-        (1, "<s>[INST]Hello[/INST][ASST]Hi &#60;/s></s>", [{"start": 27, "end": 38}]),
-        (None, "<s>[ROLE][TEXT][/ROLE]", []),
+        (1, 0, "<s>[INST]Hello[/INST][ASST]Hi &#60;/s></s>", [{"start": 27, "end": 38}]),
+        (None, 0, "<s>[ROLE][TEXT][/ROLE]", []),
     ]
     assert_same_rows(result.drop("part"), expected)
 
@@ -81,5 +81,20 @@ def test_transcripts_survive_the_round_trip(spark):
     assert format_chats(events).where("conv_id = 4").count() > 15
 
 
+@pytest.mark.parametrize("turn", [3, None])
+def test_many_messages_under_one_turn_number_make_bounded_rows(spark, turn):
+    texts = [f"{i:03d}" for i in range(640)]
+    events = stored(spark, [(1, turn, text, 0, None, "assistant", text) for text in texts], EVENTS)
+    sizes = format_chats(events).selectExpr("piece", "size(loss_spans) AS n_messages")
+    assert_same_rows(sizes, [(piece, 64) for piece in range(10)])
+    audit = formatted_chat_audit(events).select("n_turns", "loss_sha256")
+    assert_same_rows(audit, [(640, sha256("".join(texts)))])
+
+
+def test_a_conversation_whose_messages_are_all_deleted_has_no_turns(spark):
+    events = [(1, 0, "q", 1, "message", "user", "Oops"), (1, 0, "q", 2, "delete", None, None)]
+    assert_same_rows(format_chats(stored(spark, events, EVENTS)), [(1, 0, 0, "<s>", [])])
+
+
 def test_no_events(spark):
     assert formatted_chat_audit(stored(spark, [], EVENTS)).count() == 0
