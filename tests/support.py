@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import os
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -141,3 +143,31 @@ def text_of(folder: str | Path) -> str:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    started = filter(context.statusTracker().getStageInfo, ids)
+    stages += map(core.statusStore().lastStageAttempt, started)
+
+
+def shuffled_rows(stages: list) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files that a local session has on disk."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    found = (names for top in disks.localDirsString() for _, _, names in os.walk(top))
+    return {name for names in found for name in names if name.startswith("shuffle_")}
