@@ -23,6 +23,7 @@ from reelmine.sinks.versions import Table, Version, VersionedFolder
 
 _MIN_RATINGS_PER_BLOCK = 50_000
 _MAX_RATINGS_PER_BLOCK = 5_000_000
+_ITERATIONS_ON_DISK = 3
 _FIRST_INDEX = -(2**31)
 _N_INDEXES = 2**32
 _KINDS = ["user", "movie"]
@@ -129,7 +130,10 @@ class AlsTrainer:
             raise ValueError(f"Spark ML can factorise at most {_N_INDEXES} users or movies")
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train a model. The iterations are checkpointed in the shared checkpoint folder."""
+        """Train a model. The iterations are checkpointed in the shared checkpoint folder.
+
+        Each checkpoint frees the shuffle files before it; the rest go once the factors are stored.
+        """
         if not self._n_ratings:
             empty = (self._spark.createDataFrame([], _factor_schema(kind)) for kind in _KINDS)
             return FactorModel(*empty, settings)
@@ -145,7 +149,7 @@ class AlsTrainer:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-            checkpointInterval=5,
+            checkpointInterval=_ITERATIONS_ON_DISK,
             # The factors are read once, and shouldn't hold memory until they are cleaned up.
             finalStorageLevel="DISK_ONLY",
         ).fit(self._ratings)
@@ -156,7 +160,19 @@ class AlsTrainer:
             named = self._indexes[kind].join(by_index[kind].toDF("index", "features"), "index")
             return materialize(named.selectExpr(f"{kind}_id", f"{kind}_n", factors))
 
-        return FactorModel(*concurrently(self._spark, by_id, _KINDS), settings)
+        model = FactorModel(*concurrently(self._spark, by_id, _KINDS), settings)
+        for factors in by_index.values():
+            _release(factors)
+        return model
+
+
+def _release(factors: DataFrame) -> None:
+    """Free the cache and shuffle files behind Spark ML's factors, which it leaves to the GC."""
+    rows = factors._jdf.rdd()
+    while not rows.getStorageLevel().isValid() and rows.dependencies().nonEmpty():
+        rows = rows.dependencies().head().rdd()
+    rows.unpersist(True)
+    rows.cleanShuffleDependencies(True)
 
 
 def _factor_schema(kind: str) -> str:

@@ -54,3 +54,20 @@ def test_cross_validation_frees_each_fold_before_the_next(spark, monkeypatch):
     scores = experiments.cross_validate_item_cf(ratings, n_folds=2)
     assert [*on_disk, shuffle_files(spark) - before] == [set()] * 3
     assert_same_rows(scores.select("fold", "n"), [(0, 64), (1, 64)])
+
+
+def test_a_grid_search_frees_each_fit_before_the_next(spark, monkeypatch):
+    holdout = Holdout.split(club_ratings(spark, 2, 8, 8), stored(spark, [(0, 0)], PAIRS))
+    fit, on_disk = experiments.AlsTrainer.fit, []
+
+    def look():
+        return shuffle_files(spark) | set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def fit_after_looking(trainer, settings):
+        on_disk.append(look())
+        return fit(trainer, settings)
+
+    monkeypatch.setattr(experiments.AlsTrainer, "fit", fit_after_looking)
+    scores, _ = experiments.search_als_grid(holdout, ranks=[2], reg_pcts=[10, 50])
+    assert (on_disk[1] | look()) - on_disk[0] == set()
+    assert_same_rows(scores.select("reg_pct", "n"), [(10, 1), (50, 1)])
