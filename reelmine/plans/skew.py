@@ -1,9 +1,10 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.plans.lineage import materialize
@@ -19,6 +20,8 @@ MAX_HOT_KEYS = 100_000
 _MAX_SPLITS = 100_000
 # File sizes say little about repetitive keys, so those are counted before they are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+# So many rows are sorted or aggregated in a task's memory, without spilling.
+TASK_ROWS = 500_000
 # How many joined rows cost as much as one shuffled row.
 _OUTPUTS_PER_ROW = 10
 _COSTLY_STEP = re.compile(r"\b(Join|Aggregate|Window) ")
@@ -53,6 +56,14 @@ def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks use every core and get at most about `TASK_ROWS` of `n_rows` each.
+
+    Adaptive execution goes by compressed bytes, which say little about the memory that rows take.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+
+
 def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys of a small one, by a scan without a shuffle.
 

@@ -34,6 +34,7 @@ _SHRUNKEN_LIMITS = [
     (mining, "FEW_ITEMS", 6),
     (overlap, "CROWDED_BASKET", 4),
     (similarity, "BUSY_USER", 5),
+    (similarity, "HIT_MOVIE", 8),
     (nearest, "TILE_SIZE", 40),
     (agglomerate, "TASK_CLUSTERS", 60),
     (waves, "TILE_SIZE", 25),

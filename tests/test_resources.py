@@ -71,3 +71,32 @@ def test_a_grid_search_frees_each_fit_before_the_next(spark, monkeypatch):
     scores, _ = experiments.search_als_grid(holdout, ranks=[2], reg_pcts=[10, 50])
     assert (on_disk[1] | look()) - on_disk[0] == set()
     assert_same_rows(scores.select("reg_pct", "n"), [(10, 1), (50, 1)])
+
+
+def test_the_pairs_of_short_histories_are_not_shuffled_one_by_one(spark, no_broadcasts):
+    ratings = club_ratings(spark, 20, 2, 60)
+    with stages_run(spark) as stages:
+        n_pairs = similarity.co_rating_sums(ratings).count()
+    assert n_pairs == 20 * 60 * 59 / 2
+    assert 0 < shuffled_rows(stages) < n_pairs * 0.6
+
+
+@pytest.mark.parametrize("min_common, focus", [(2, None), (3, range(0, 60, 3))])
+def test_sums_are_exact_for_hits_and_others_with_and_without_a_witness(
+    spark, monkeypatch, min_common, focus
+):
+    monkeypatch.setattr(similarity, "BUSY_USER", 19)
+    monkeypatch.setattr(similarity, "HIT_MOVIE", 12)
+    dice = np.random.default_rng(0)
+    rated = dice.random((50, 60)) < np.where(np.arange(60) % 8, 0.12, 0.7)
+    rated[:3] = (dice.random((3, 60)) < 0.7) & (np.arange(60) < 36)
+    matrix, expected = dice.integers(0, 11, rated.shape) / 2, []
+    for a, b in combinations(range(60), 2):
+        x, y = matrix[rated[:, a] & rated[:, b]][:, [a, b]].T
+        if len(x) >= min_common and (focus is None or a in focus or b in focus):
+            sim = np.corrcoef(x, y)[0, 1].round(9) if np.ptp(x) and np.ptp(y) else 0.0
+            expected.append((a, b, len(x), float(sim)))
+    ratings = stored(spark, [(u, m, matrix[u, m]) for u, m in np.argwhere(rated)], RATINGS)
+    movies = focus and stored(spark, zip(focus), "movie_id bigint")
+    sums = similarity.co_rating_sums(ratings, min_common, focus=movies)
+    assert_same_rows(similarity.pearson_similarity(sums), expected)
