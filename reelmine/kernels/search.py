@@ -54,12 +54,16 @@ class Shortlists:
         leaves = tree.place(coordinates, ids)
         tree.shrink_boxes(leaves, coordinates, coordinates, ids)
         members = _positions_by_value(leaves)
-        known = np.isin(skipped[1], ids)
+        known = np.flatnonzero(np.isin(skipped[1], ids))
+        known = known[np.argsort(skipped[0][known], kind="stable")]
         skip_rows, skip_at = skipped[0][known], np.searchsorted(ids, skipped[1][known])
         skips = _positions_by_value(leaves[skip_at])
 
         def visit(leaf: int, rows: np.ndarray) -> None:
             at, here = members[leaf], skips.get(leaf, np.arange(0))
+            # Both lists are in row order, so a batch of queries reads only its own stretch.
+            first, stop = here.searchsorted(skip_rows.searchsorted([rows[0], rows[-1] + 1]))
+            here = here[first:stop]
             here = here[np.isin(skip_rows[here], rows, kind="table")]
             if (tree.low[leaf] == tree.high[leaf]).all():
                 # Among copies only the first ids can win, unless they are skipped.

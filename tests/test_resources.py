@@ -100,3 +100,18 @@ def test_sums_are_exact_for_hits_and_others_with_and_without_a_witness(
     movies = focus and stored(spark, zip(focus), "movie_id bigint")
     sums = similarity.co_rating_sums(ratings, min_common, focus=movies)
     assert_same_rows(similarity.pearson_similarity(sums), expected)
+
+
+def test_a_batch_of_queries_reads_only_its_own_exclusions(monkeypatch):
+    n, isin, n_read = 20_000, np.isin, []
+
+    def counting_isin(values, *args, **kwargs):
+        n_read.append(len(values))
+        return isin(values, *args, **kwargs)
+
+    monkeypatch.setattr(np, "isin", counting_isin)
+    lists = Shortlists(np.ones((n, 1)), 1, NegativeDot(), (np.full(n, np.inf), np.full(n, NO_ID)))
+    rows = np.random.default_rng(0).permutation(n)
+    lists.search(np.arange(5), np.arange(5.0)[:, None], (rows, rows % 5))
+    assert lists.ids[:, 0].tolist() == [4, 4, 4, 4, 3] * (n // 5)
+    assert sum(n_read) <= 2 * n
