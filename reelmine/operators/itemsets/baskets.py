@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.ratings import PIECE_LENGTH
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import cut_into_pieces
-from reelmine.plans.skew import skew_join
+from reelmine.plans.skew import skew_join, tasks_for
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,9 @@ class Baskets:
         members = profiles.where(F.col("gender").isin(*genders)).select(
             "user_id", stratum.alias("stratum")
         )
-        rows = skew_join(pairs, members.distinct(), "user_id")
+        # The tasks of this join also hold each of its distinct rows in memory.
+        n_tasks = tasks_for(pairs.sparkSession, pairs.count())
+        rows = skew_join(pairs, members.distinct(), "user_id", n_tasks=n_tasks)
         return cls.of(rows, stratum="stratum", n_strata=len(genders))
 
     @cached_property

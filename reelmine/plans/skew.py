@@ -82,28 +82,35 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     matches: str | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join `facts`, whose keys may be hot, to `table`.
 
     A small table is broadcast. A large one is shuffled, with the hot keys of `facts` salted.
     `how` is inner, left, left_semi or left_anti. Where a fact meets many table rows, `matches`
     names its column with their number, and the work is then balanced by output and not by input.
+    `n_tasks` fixes the number of tasks of a shuffled join, for a next step that needs much memory.
     """
-    return _join_each(facts, {(on,) if isinstance(on, str) else tuple(on): table}, how, matches)
+    keys = (on,) if isinstance(on, str) else tuple(on)
+    return _join_each(facts, {keys: table}, how, matches, n_tasks)
 
 
 def lookup(facts: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
     """`skew_join` with several tables, each passed under the name of its key column."""
-    return _join_each(facts, {(key,): table for key, table in tables.items()}, how, None)
+    return _join_each(facts, {(key,): table for key, table in tables.items()}, how, None, None)
 
 
 def _join_each(
-    facts: DataFrame, tables: dict[tuple[str, ...], DataFrame], how: str, matches: str | None
+    facts: DataFrame,
+    tables: dict[tuple[str, ...], DataFrame],
+    how: str,
+    matches: str | None,
+    n_tasks: int | None,
 ) -> DataFrame:
     tables = {keys: sized(table) for keys, table in tables.items()}
     joined = source = facts if all(map(fits_broadcast, tables.values())) else sized(facts)
     for keys, table in tables.items():
-        joined = _join(joined, source, table, list(keys), how, matches)
+        joined = _join(joined, source, table, list(keys), how, matches, n_tasks)
     return joined
 
 
@@ -114,6 +121,7 @@ def _join(
     keys: list[str],
     how: str,
     matches: str | None,
+    n_tasks: int | None,
 ) -> DataFrame:
     """`source` has at least the keys of `facts`, and is cheaper to inspect."""
     table = narrowed(table, source, keys)
@@ -121,10 +129,13 @@ def _join(
         spread = fan_out(facts, *_exact_columns(facts)) if matches else facts
         return spread.join(F.broadcast(table), keys, how)
     hot_keys, n_hot_keys = find_hot_keys(source, keys, matches)
-    if not n_hot_keys:
-        return facts.join(table, keys, how)
-    salted_facts, copied_table = salt(facts, table, keys, hot_keys)
-    return salted_facts.join(copied_table, [*keys, SALT], how).drop(SALT)
+    if n_hot_keys:
+        facts, table = salt(facts, table, keys, hot_keys)
+        keys = [*keys, SALT]
+    if n_tasks:
+        facts, table = (side.repartition(n_tasks, *keys) for side in (facts, table))
+    joined = facts.join(table, keys, how)
+    return joined.drop(SALT) if n_hot_keys else joined
 
 
 def find_hot_keys(

@@ -102,6 +102,17 @@ def test_sums_are_exact_for_hits_and_others_with_and_without_a_witness(
     assert_same_rows(similarity.pearson_similarity(sums), expected)
 
 
+def test_more_interactions_make_more_tasks_of_segment_baskets(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    pairs = club_ratings(spark, 500, 4, 10).drop("rating")
+    genders = [(user, "MF"[user % 2]) for user in range(2000)]
+    profiles = stored(spark, genders, "user_id bigint, gender string")
+    with stages_run(spark) as stages:
+        baskets = Baskets.by_segment(pairs, profiles, ["M", "F"])
+    assert [stage.numTasks() >= 20 for stage in stages if stage.outputRecords() == 20_000] == [True]
+    assert baskets.counts == [1000, 1000]
+
+
 def test_a_batch_of_queries_reads_only_its_own_exclusions(monkeypatch):
     n, isin, n_read = 20_000, np.isin, []
 
