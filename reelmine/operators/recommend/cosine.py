@@ -1,16 +1,18 @@
 """Cosine similarity of movies' full rating vectors, where an unrated entry is 0."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import round9
 from reelmine.operators.recommend.similarity import both_directions, co_rating_sums, co_ratings
-from reelmine.plans.lineage import materialize, materialize_counted
+from reelmine.plans.lineage import materialize, materialize_counted, materialize_measured
 from reelmine.plans.ranking import top_k
 from reelmine.plans.skew import lookup, skew_join
 from reelmine.plans.tasks import side_by_side
 from reelmine.schemas import LINK, PAIR
 
+# A vector with up to this many entries is held in one row.
+SHORT_VECTOR = 64
 _LIST = ["user_id", "sign"]
 
 
@@ -22,18 +24,58 @@ def movie_norms(ratings: DataFrame) -> DataFrame:
 
 
 def pair_cosines(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add `cosine` to stored, distinct (movie_id, neighbor_id) rows; 0 if a vector is zero."""
+    """Add `cosine` to stored, distinct (movie_id, neighbor_id) rows; 0 if a vector is zero.
+
+    Two short vectors are multiplied within one row. Other pairs look up their common raters.
+    """
+    ours = materialize(_with_short_vectors(norms, ratings))
+    theirs = ours.toDF("neighbor_id", *(f"their_{name}" for name in ours.columns[1:]))
+    entry = "{0}ratings[array_position({0}raters, rater) - 1]".format
+    product = f"""aggregate(array_intersect(raters, their_raters), 0D,
+        (total, rater) -> total + {entry("")} * {entry("their_")})"""
+    scored, measured = materialize_measured(
+        lookup(pairs, movie_id=ours, neighbor_id=theirs).select(
+            *pairs.columns,
+            _cosine(product),
+            F.expr(f"greatest(n_raters, their_n_raters, 0) > {SHORT_VECTOR} AS is_long"),
+        ),
+        n_long=F.count_if("is_long"),
+    )
+    short = scored.where("NOT is_long").drop("is_long")
+    if not measured["n_long"]:
+        return short
+    long = scored.where("is_long").select(*pairs.columns)
+    return short.unionByName(_cosines_by_lookup(long, ratings, norms))
+
+
+def _cosine(product: str) -> Column:
+    return round9(F.expr(f"nvl(try_divide({product}, length * their_length), 0)")).alias("cosine")
+
+
+def _with_short_vectors(norms: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the aligned arrays `raters` and `ratings`, which are null for a long vector."""
+    long = materialize(norms.where(f"n_raters > {SHORT_VECTOR}").select("movie_id"))
+    vectors = (
+        skew_join(ratings.where("user_id IS NOT NULL"), long, "movie_id", "left_anti")
+        .repartition("movie_id")
+        .groupBy("movie_id")
+        .agg(F.collect_list(F.struct("user_id", "rating")).alias("entries"))
+        .selectExpr("movie_id", "entries.user_id AS raters", "entries.rating AS ratings")
+    )
+    return norms.join(vectors, "movie_id", "left")
+
+
+def _cosines_by_lookup(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -> DataFrame:
     products = (
         co_ratings(pairs, ratings, norms.drop("length"))
         .groupBy(*LINK)
         .agg(F.expr("sum(rating * neighbor_rating) AS product"))
     )
     theirs = norms.selectExpr("movie_id AS neighbor_id", "length AS their_length")
-    cosine = round9(F.expr("nvl(try_divide(product, length * their_length), 0)"))
     return (
         lookup(pairs, movie_id=norms, neighbor_id=theirs)
         .join(products, LINK, "left")
-        .select(*pairs.columns, cosine.alias("cosine"))
+        .select(*pairs.columns, _cosine("product"))
     )
 
 

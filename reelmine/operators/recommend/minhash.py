@@ -6,13 +6,13 @@ two. The two are different people, so one busy user can't crowd a bucket. The co
 ratings, however long the histories are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.operators.recommend.cosine import movie_norms, pair_cosines
-from reelmine.plans.lineage import materialize
+from reelmine.plans.lineage import materialize, materialize_counted
 from reelmine.plans.pairs import pairs_by_key
-from reelmine.plans.skew import fan_out, skew_join
+from reelmine.plans.skew import skew_join, tasks_for
 from reelmine.plans.tasks import union_all
 
 # A pair with a cosine of 0.7 meets in about one band in five, so 20 bands find about 99% of them.
@@ -28,13 +28,14 @@ def approx_similar_movies(
     A few such pairs may be missed, but none is false.
     """
     norms = materialize(movie_norms(ratings).where(f"n_raters >= {min_raters}"))
-    entries = skew_join(ratings, norms, "movie_id")
-    banded = pairs_by_key(materialize(_band_buckets(entries, bands)), "bucket", ["movie_id"])
+    entries, n_entries = materialize_counted(skew_join(ratings, norms, "movie_id"))
+    buckets = materialize(_shared(_band_buckets(entries, n_entries, bands)))
+    banded = pairs_by_key(buckets, "bucket", ["movie_id"])
     candidates = union_all(
         pairs.selectExpr("a.movie_id", "b.movie_id AS neighbor_id")
         for pairs in (banded, _dominated_pairs(entries, min_cosine))
     )
-    cosines = pair_cosines(materialize(candidates.distinct()), ratings, norms)
+    cosines = pair_cosines(materialize(candidates.distinct()), entries, norms)
     return cosines.where(F.col("cosine") > min_cosine)
 
 
@@ -57,22 +58,36 @@ def _dominated_pairs(entries: DataFrame, min_cosine: float) -> DataFrame:
     return pairs.where(f"a.weight * b.weight > {min_cosine}")
 
 
-def _band_buckets(ratings: DataFrame, bands: int) -> DataFrame:
+def _band_buckets(ratings: DataFrame, n_ratings: int, bands: int) -> DataFrame:
     """(bucket, movie_id) per band. A draw is a race in which high ratings tend to arrive first."""
     uniform = f"(shiftrightunsigned(draw, 11) + 1) / {2**53}D"
     winners = [
         F.expr(f"min_by(user_id, if(draw & 1 = {half}, arrival, NULL)) AS winner{half}")
         for half in (0, 1)
     ]
-    # Gathering a movie's ratings first, a hit's in several parts, leaves few races to combine.
+
+    def race(gathered: DataFrame) -> DataFrame:
+        return (
+            gathered.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+            .withColumn("draw", F.xxhash64("band", "user_id"))
+            .withColumn("arrival", F.expr(f"-ln({uniform}) / (rating * rating)"))
+            .groupBy("movie_id", "band")
+            .agg(*winners)
+            .where("winner0 IS NOT NULL AND winner1 IS NOT NULL")
+            .selectExpr("xxhash64(band, winner0, winner1) AS bucket", "movie_id")
+        )
+
+    # A movie's races are decided where its ratings are gathered. Only a hit has parts to combine.
+    racing = ratings.where("rating * rating > 0")
+    n_tasks = tasks_for(ratings.sparkSession, n_ratings)
+    is_hit = F.col("n_raters") > _RATINGS_PER_PART
     part = F.expr(f"pmod(hash(user_id), ceil(n_raters / {_RATINGS_PER_PART}))")
-    return (
-        fan_out(ratings.where("rating * rating > 0").withColumn("part", part), "movie_id", "part")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .withColumn("draw", F.xxhash64("band", "user_id"))
-        .withColumn("arrival", F.expr(f"-ln({uniform}) / (rating * rating)"))
-        .groupBy("movie_id", "band")
-        .agg(*winners)
-        .where("winner0 IS NOT NULL AND winner1 IS NOT NULL")
-        .selectExpr("xxhash64(band, winner0, winner1) AS bucket", "movie_id")
-    )
+    whole = racing.where(~is_hit).repartition(n_tasks, "movie_id")
+    in_parts = racing.where(is_hit).repartition(n_tasks, "movie_id", part)
+    return race(whole).union(race(in_parts))
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets with several movies; most have one, and can give no pair."""
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    return buckets.withColumn("size", size).where("size > 1").drop("size")

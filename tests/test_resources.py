@@ -102,6 +102,33 @@ def test_sums_are_exact_for_hits_and_others_with_and_without_a_witness(
     assert_same_rows(similarity.pearson_similarity(sums), expected)
 
 
+def test_short_vectors_are_multiplied_without_a_row_per_common_rater(spark, no_broadcasts):
+    ratings = club_ratings(spark, 1, 30, 100)
+    pairs = stored(spark, combinations(range(100), 2), "movie_id bigint, neighbor_id bigint")
+    with stages_run(spark) as stages:
+        cosines = rows_of(cosine.pair_cosines(pairs, ratings, cosine.movie_norms(ratings)))
+    assert len(cosines) == 4950
+    assert 0 < shuffled_rows(stages) < 5 * len(cosines)
+
+
+def test_cosines_are_exact_for_short_and_long_vectors(spark):
+    dice = np.random.default_rng(0)
+    rated = dice.random((2 * cosine.SHORT_VECTOR, 10)) < np.linspace(0.1, 0.9, 10)
+    matrix = rated * dice.integers(-2, 11, rated.shape) / 2
+    units = matrix / np.linalg.norm(matrix, axis=0)
+    expected = [(a, b, float(units[:, a] @ units[:, b])) for a, b in combinations(range(10), 2)]
+    ratings = stored(spark, [(u, m, matrix[u, m]) for u, m in np.argwhere(rated)], RATINGS)
+    pairs = stored(spark, combinations(range(10), 2), "movie_id bigint, neighbor_id bigint")
+    assert_same_rows(cosine.pair_cosines(pairs, ratings, cosine.movie_norms(ratings)), expected)
+
+
+def test_buckets_of_one_movie_are_shuffled_only_once(spark, no_broadcasts):
+    ratings = club_ratings(spark, 500, 5, 1)
+    with stages_run(spark) as stages:
+        assert minhash.approx_similar_movies(ratings, 0.7, min_raters=5).count() == 0
+    assert sum(stage.shuffleWriteRecords() > 500 * minhash.BANDS / 2 for stage in stages) == 1
+
+
 def test_more_interactions_make_more_tasks_of_segment_baskets(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 1000)
     pairs = club_ratings(spark, 500, 4, 10).drop("rating")
