@@ -102,6 +102,14 @@ def test_sums_are_exact_for_hits_and_others_with_and_without_a_witness(
     assert_same_rows(similarity.pearson_similarity(sums), expected)
 
 
+def test_a_neighbour_search_shuffles_all_links_only_once(spark, no_broadcasts):
+    model = ItemCF.fit(club_ratings(spark, 10, 2, 60))
+    pairs = stored(spark, [(0, movie) for movie in range(60)], PAIRS)
+    with stages_run(spark) as stages:
+        assert model.neighbors(pairs).count()
+    assert [stage.shuffleWriteRecords() for stage in stages].count(model.links.count()) == 1
+
+
 def test_short_vectors_are_multiplied_without_a_row_per_common_rater(spark, no_broadcasts):
     ratings = club_ratings(spark, 1, 30, 100)
     pairs = stored(spark, combinations(range(100), 2), "movie_id bigint, neighbor_id bigint")
