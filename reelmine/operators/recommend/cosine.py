@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import round9
-from reelmine.operators.recommend.similarity import both_directions, co_rating_sums, co_ratings
+from reelmine.operators.recommend.similarity import both_directions, co_ratings, meet_pairs
 from reelmine.plans.lineage import materialize, materialize_counted, materialize_measured
 from reelmine.plans.ranking import top_k
 from reelmine.plans.skew import lookup, skew_join
@@ -82,54 +82,70 @@ def _cosines_by_lookup(pairs: DataFrame, ratings: DataFrame, norms: DataFrame) -
 def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     """(movie_id, rank, neighbor_id, cosine, n_common): the exact `k` nearest with a common rater.
 
-    Pairs with several common raters come from `co_rating_sums`. Of the far more numerous pairs with
-    a single one, few are formed. Their cosine is the product of that rater's two entries in the
-    unit vectors, so a movie needs only the head of each of its raters' lists, sorted by entry.
-    Afterwards a bound shows for each movie and rater that nothing left out can matter; where it
-    can, because of negative ratings or rounding ties, the rest of the list is searched too.
+    Pairs come from `meet_pairs`, and each task passes on only its best `k` per movie. That leaves
+    the very many pairs whose single common rater is busy, of which few are formed. Their cosine is
+    the product of that rater's two entries in the unit vectors, so a movie needs only the head of
+    each of its busy raters' lists, sorted by entry. Afterwards a bound shows for each movie and
+    rater that nothing left out can matter; where it can, because of negative ratings or rounding
+    ties, the rest of the list is searched too.
     """
-    scaled = skew_join(ratings, movie_norms(ratings), "movie_id")
-    units = materialize(scaled.selectExpr(*PAIR, "nvl(try_divide(rating, length), 0) AS rating"))
+    sums, units = meet_pairs(ratings, min_raters=1, unit_length=True)
     entries = units.selectExpr(*PAIR, "int(sign(rating)) AS sign", "abs(rating) AS weight")
     # A negative entry finds its best partners at the other end of the list, and a zero anywhere.
     lists = skew_join(units, entries.select(*_LIST).distinct(), "user_id").selectExpr(
         *_LIST, "movie_id AS neighbor_id", "sign * rating + 0D AS strength"
     )
 
-    def several_raters() -> DataFrame:
-        sums = co_rating_sums(units).select(*LINK, round9("sxy").alias("cosine"), "n_common")
-        return materialize(both_directions(sums))
+    def best_met() -> DataFrame:
+        is_spoiled = F.expr("n_common > 1 AND n_opposed > 0 AS is_spoiled")
+        pairs = both_directions(sums.select(*LINK, _billionths("sxy"), "n_common", is_spoiled))
+        # A pair that may be worse than one rater suggests is always kept, to overrule that rater.
+        apart = pairs.selectExpr("*", "if(is_spoiled, neighbor_id, NULL) AS own").drop("is_spoiled")
+        kept = top_k(apart, ["movie_id", "own"], [F.desc("billionths"), "neighbor_id"], k)
+        return materialize(kept.withColumn("is_spoiled", F.isnotnull("own")).drop("own", "rank"))
 
     def list_heads() -> tuple[DataFrame, DataFrame]:
         strongest = materialize(top_k(lists, _LIST, [F.desc("strength"), "neighbor_id"], k + 1))
         return strongest, _with_limits(entries, lists, strongest.where(f"rank = {k + 1}"))
 
-    shared, (heads, limited) = side_by_side(ratings.sparkSession, several_raters, list_heads)
+    met, (heads, limited) = side_by_side(ratings.sparkSession, best_met, list_heads)
+    known = met.drop("is_spoiled")
 
     def one_rater(of_entries: DataFrame, partners: DataFrame, where: str = "true") -> DataFrame:
         return (
             skew_join(of_entries, partners, _LIST)
             .withColumn("cosine", round9(F.expr("weight * strength")))
             .where(f"movie_id != neighbor_id AND {where}")
-            .join(shared, LINK, "left_anti")
-            .select(*LINK, "cosine", F.lit(1).alias("n_common"))
+            .select(*LINK, _billionths("cosine"), F.lit(1).alias("n_common"))
         )
 
     likely = one_rater(limited, heads, "cosine >= nvl(expected, -1)")
-    best = materialize(_nearest(shared.union(likely), k))
+    ranked = materialize(_nearest(known.union(likely), k))
+    best = _with_cosine(ranked)
     unsettled, n_unsettled = materialize_counted(_unsettled(limited, best.where(f"rank = {k}")))
     if not n_unsettled:
         return best
-    depth = k + 1 + _most_spoiled(unsettled, shared, units)
+    movies = materialize(unsettled.select("movie_id").distinct())
+    depth = k + 1 + _most_spoiled(movies, met.where("is_spoiled"))
     further = one_rater(unsettled, _within_reach(lists, unsettled, depth))
-    return _nearest(best.drop("rank").union(further).distinct(), k)
+    so_far = known.union(ranked.drop("rank")).join(movies, "movie_id", "left_semi")
+    settled = ranked.join(movies, "movie_id", "left_anti")
+    return _with_cosine(settled.union(_nearest(so_far.union(further), k)))
 
 
-def _most_spoiled(unsettled: DataFrame, shared: DataFrame, units: DataFrame) -> int:
+def _billionths(cosine: str) -> Column:
+    """A cosine rounded to nine decimals, as a whole number, which travels in half the bytes."""
+    return F.expr(f"bigint(rint({cosine} * 1e9)) AS billionths")
+
+
+def _with_cosine(ranked: DataFrame) -> DataFrame:
+    cosine = "billionths / 1e9 AS cosine"
+    return ranked.selectExpr("movie_id", "rank", "neighbor_id", cosine, "n_common")
+
+
+def _most_spoiled(movies: DataFrame, spoiled: DataFrame) -> int:
     """At most how many partners of a movie are worse than a single common rater suggests."""
-    if units.where("rating < 0").isEmpty():
-        return 0
-    partners = shared.groupBy("movie_id").count().join(unsettled, "movie_id", "left_semi")
+    partners = spoiled.groupBy("movie_id").count().join(movies, "movie_id", "left_semi")
     return partners.agg(F.max("count")).first()[0] or 0
 
 
@@ -141,8 +157,14 @@ def _within_reach(lists: DataFrame, unsettled: DataFrame, depth: int) -> DataFra
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
-    ranked = top_k(candidates, ["movie_id"], [F.desc("cosine"), "neighbor_id"], k)
-    return ranked.select("movie_id", "rank", "neighbor_id", "cosine", "n_common")
+    """Rank each movie's candidates. Of two rows for one pair, that with more raters is true."""
+    pairs = (
+        candidates.repartition("movie_id")
+        .groupBy(*LINK)
+        .agg(F.expr("max_by(billionths, n_common)"), F.max("n_common"))
+        .toDF(*candidates.columns)
+    )
+    return top_k(pairs, ["movie_id"], [F.desc("billionths"), "neighbor_id"], k)
 
 
 def _with_limits(entries: DataFrame, lists: DataFrame, lasts: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from reelmine.sources.files import Location
 
 # A stored table replaces the shuffle files that made it.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Ids and floats take much less room in it than in Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
 
 _scratch_folders: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -69,7 +71,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, store it, and return a scan of the stored rows."""
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -95,7 +97,7 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
     path = scratch_path(spark)
     with scratch_scope(spark), using_settings(spark, FREE_SHUFFLES):
         frame = steps()
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(frame.schema).parquet(path)
 
 

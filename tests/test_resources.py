@@ -22,6 +22,7 @@ from tests.support import (
     shuffled_rows,
     stages_run,
     stored,
+    watching,
 )
 
 
@@ -161,3 +162,34 @@ def test_a_batch_of_queries_reads_only_its_own_exclusions(monkeypatch):
     lists.search(np.arange(5), np.arange(5.0)[:, None], (rows, rows % 5))
     assert lists.ids[:, 0].tolist() == [4, 4, 4, 4, 3] * (n // 5)
     assert sum(n_read) <= 2 * n
+
+
+def test_cosine_neighbours_store_no_row_per_pair(spark):
+    ratings = club_ratings(spark, 10, 2, 60)
+    with stages_run(spark) as stages:
+        assert cosine.cosine_neighbors(ratings, k=3).count() == 10 * 60 * 3
+    assert sum(stage.outputRecords() for stage in stages) < 10 * 60 * 59 / 2
+
+
+@pytest.mark.parametrize("lowest", [1, -4], ids=["plain", "signed"])
+def test_cosine_neighbours_are_exact_for_hits_and_every_kind_of_witness(
+    spark, no_broadcasts, monkeypatch, lowest
+):
+    monkeypatch.setattr(similarity, "BUSY_USER", 12)
+    monkeypatch.setattr(similarity, "HIT_MOVIE", 9)
+    monkeypatch.setattr(similarity, "WITNESS_PAIRS", 1500)
+    dice = np.random.default_rng(0)
+    rated = dice.random((40, 120)) < np.where(np.arange(120) % 30, 0.04, 0.6)
+    rated[:4] = dice.random((4, 120)) < [[0.5], [0.3], [0.2], [0.15]]
+    matrix = rated * dice.integers(lowest, 6, rated.shape) / 2
+    units = matrix / np.maximum(np.linalg.norm(matrix, axis=0), 1e-300)
+    cosines, common, expected = (units.T @ units).round(9), rated.T @ rated.astype(int), []
+    for movie, row in enumerate(cosines.tolist()):
+        others = [other for other in range(120) if other != movie and common[movie, other]]
+        for rank, other in enumerate(sorted(others, key=lambda other: -row[other])[:3], 1):
+            expected.append((movie, rank, other, row[other], int(common[movie, other])))
+    ratings = stored(spark, [(u, m, matrix[u, m]) for u, m in np.argwhere(rated)], RATINGS)
+    with watching(similarity, "_movie_traits") as traits:
+        assert_same_rows(cosine.cosine_neighbors(ratings, k=3), expected)
+    kinds = traits[0].where("NOT is_hit").selectExpr("isnull(witness_id)", "isnull(home)")
+    assert len(set(rows_of(kinds))) == 3
