@@ -20,6 +20,8 @@ MAX_HOT_KEYS = 100_000
 _MAX_SPLITS = 100_000
 # File sizes say little about repetitive keys, so those are counted before they are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+# A sieve has 16 bits per key, but at most so many words of 64 bits; beyond that it sifts less.
+MAX_SIEVE_WORDS = 1_000_000
 # So many rows are sorted or aggregated in a task's memory, without spilling.
 TASK_ROWS = 500_000
 # How many joined rows cost as much as one shuffled row.
@@ -76,6 +78,25 @@ def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFra
     return materialize(matching.select(*table.columns))
 
 
+def sifted(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` whose keys may be among the stored `facts`, and those whose keys aren't.
+
+    This needs no shuffle of `table`, even where the keys are too many to broadcast: only a bounded
+    sieve of their hashes is.
+    """
+    if fits_broadcast(table) or fits_broadcast(facts):
+        return table, table.limit(0)
+    n_words = min(facts.count() // 4 + 1, MAX_SIEVE_WORDS)
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), n_words).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    wanted = facts.select(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    sieve = F.broadcast(wanted.toDF(*keys).groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    tested = table.select("*", word).join(sieve, "_word", "left")
+    passes = F.coalesce(bit.bitwiseAND(F.col("_bits")) != 0, F.lit(False))
+    return tuple(tested.where(test).select(*table.columns) for test in (passes, ~passes))
+
+
 def skew_join(
     facts: DataFrame,
     table: DataFrame,

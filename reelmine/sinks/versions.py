@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmine.plans.lineage import PARQUET_CODEC
+from reelmine.plans.skew import sifted
 from reelmine.plans.tasks import union_all
 from reelmine.sources.files import Location
 
@@ -93,7 +95,7 @@ def publish(spark: SparkSession, path: str, **tables: DataFrame) -> dict[str, Da
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet to a new folder, and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -138,8 +140,8 @@ class Table(VersionedFolder):
             return self.scan(*versions)
         *newer, oldest = versions
         changes = self._newest_rows(newer)
-        unchanged = self.scan(oldest).join(changes, self.key, "left_anti")
-        return changes.unionByName(unchanged)
+        in_doubt, untouched = sifted(self.scan(oldest), self.scan(*newer), self.key)
+        return union_all([changes, in_doubt.join(changes, self.key, "left_anti"), untouched])
 
     def scan(self, *versions: Version) -> DataFrame:
         """The rows that the given versions wrote."""
@@ -152,7 +154,7 @@ class Table(VersionedFolder):
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         with self.new_version(**notes) as version:
-            counted.write.parquet(version.path, mode="append")
+            counted.write.parquet(version.path, mode="append", compression=PARQUET_CODEC)
             version.notes.setdefault("rows", written.get["rows"])
         return version
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators.ratings import latest_ratings, recency
-from reelmine.plans.skew import narrowed
+from reelmine.plans.skew import narrowed, sifted
 from reelmine.schemas import PAIR, RATING_LOG
 from reelmine.sinks.versions import Table, Version
 
@@ -21,7 +21,8 @@ class RatingStore:
     def merge(self, delivery: DataFrame) -> Version:
         """Upsert the delivered ratings that are new or more recent; only those are written."""
         stored = self.table.read().select(*PAIR, recency().alias("stored"))
-        joined = latest_ratings(delivery).join(narrowed(stored, delivery, PAIR), PAIR, "left")
+        rivals, _ = sifted(narrowed(stored, delivery, PAIR), delivery, PAIR)
+        joined = latest_ratings(delivery).join(rivals, PAIR, "left")
         winners = joined.where(joined.stored.isNull() | (recency() > joined.stored))
         return self.table.add(winners)
 

@@ -49,19 +49,22 @@ class SimilarMovieStore:
         # These include the changes of any refresh that stopped before it had committed its links.
         changed = self._ratings.table.read(after=linked_version)
         touched, n_touched = materialize_counted(changed.select("movie_id").distinct())
+        if not n_touched:
+            unchanged = before.selectExpr("*", "sim_before AS sim_after")
+            return both_directions(unchanged).selectExpr("*", _STATUS)
+
+        ratings = materialize(self._ratings.table.read().drop("rated_at"))
+        after = similar_pairs(ratings, self.min_sim, focus=touched).toDF(*LINK, "sim_after")
+        either = materialize(before.join(after, LINK, "full"))
+        # A link that wasn't found again is gone if one of its movies was touched, and else stays.
         marks = {end: touched.selectExpr(f"movie_id AS {end}", f"1 AS {end}_mark") for end in LINK}
-        marked, mark = lookup(before, **marks), "coalesce(movie_id_mark, neighbor_id_mark)"
-        compared = marked.where(f"{mark} IS NULL").selectExpr(
-            *before.columns, "sim_before AS sim_after"
+        left_over = "if(coalesce(movie_id_mark, neighbor_id_mark) IS NULL, sim_before, NULL)"
+        missed = lookup(either.where("sim_after IS NULL"), **marks).selectExpr(
+            *before.columns, f"{left_over} AS sim_after"
         )
-        if n_touched:
-            affected = marked.where(f"{mark} IS NOT NULL").select(*before.columns)
-            ratings = materialize(self._ratings.table.read().drop("rated_at"))
-            after = similar_pairs(ratings, self.min_sim, focus=touched).toDF(*LINK, "sim_after")
-            recomputed = materialize(affected.join(after, LINK, "full"))
-            edits = recomputed.where("NOT sim_before <=> sim_after").select(*LINK, "sim_after")
-            self._links.add(edits.toDF(*LINK, "sim"), ratings_version=version.number)
-            compared = compared.unionByName(recomputed)
+        compared = either.where("sim_after IS NOT NULL").unionByName(materialize(missed))
+        edits = compared.where("NOT sim_before <=> sim_after").select(*LINK, "sim_after")
+        self._links.add(edits.toDF(*LINK, "sim"), ratings_version=version.number)
         return both_directions(compared).selectExpr("*", _STATUS)
 
     def _live_links(self) -> DataFrame:
