@@ -1,7 +1,8 @@
-"""Matrix factorisation by Spark ML's alternating least squares, for 64-bit ids.
+"""Matrix factorisation by alternating least squares, for 64-bit ids.
 
-Spark ML takes 32-bit ids, so each id is mapped to one dense index. It solves for an index within
-one task, so the busiest user or movie sets the least time and memory of a step.
+Ratings that fill a single block are fitted by Spark ML, with one dense 32-bit index per id. More
+are fitted by `als_blocks`, which takes the same steps from the same start but exchanges far less
+between its blocks. A user is solved for within one task, so the busiest sets a step's least time.
 """
 
 import math
@@ -15,17 +16,18 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import dot, elementwise
 from reelmine.kernels.arrow import from_matrix, to_matrix
-from reelmine.plans.lineage import materialize, materialize_measured
+from reelmine.operators.recommend.als_blocks import RatingBlocks
+from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import number_rows
 from reelmine.plans.skew import lookup, skew_join
 from reelmine.plans.tasks import concurrently
+from reelmine.schemas import PAIR
 from reelmine.sinks.versions import Table, Version, VersionedFolder
 
 _MIN_RATINGS_PER_BLOCK = 50_000
 _MAX_RATINGS_PER_BLOCK = 5_000_000
 _ITERATIONS_ON_DISK = 3
 _FIRST_INDEX = -(2**31)
-_N_INDEXES = 2**32
 _KINDS = ["user", "movie"]
 
 
@@ -111,23 +113,17 @@ class AlsTrainer:
 
     def __init__(self, ratings: DataFrame):
         self._spark = ratings.sparkSession
-        self._indexes = dict(
-            zip(_KINDS, concurrently(self._spark, lambda kind: _index(ratings, kind), _KINDS))
-        )
-        indexes = {
-            f"{kind}_id": index.selectExpr(f"{kind}_id", f"index AS {kind}_index")
-            for kind, index in self._indexes.items()
-        }
-        self._ratings, measured = materialize_measured(
-            lookup(ratings, "inner", **indexes).selectExpr(
-                "user_index AS user", "movie_index AS item", "float(rating) AS rating"
-            ),
-            n=F.count("*"),
-            last_index=F.max(F.greatest("user", "item")),
+        identified = ratings.dropna(subset=PAIR)
+        self._n_ratings = identified.count()
+        cores = self._spark.sparkContext.defaultParallelism
+        n_blocks = max(
+            min(cores, math.ceil(self._n_ratings / _MIN_RATINGS_PER_BLOCK)),
+            math.ceil(self._n_ratings / _MAX_RATINGS_PER_BLOCK),
         )
-        self._n_ratings = measured["n"]
-        if self._n_ratings and measured["last_index"] >= _FIRST_INDEX + _N_INDEXES:
-            raise ValueError(f"Spark ML can factorise at most {_N_INDEXES} users or movies")
+        if n_blocks > 1:
+            self._ratings = RatingBlocks(identified, _index(identified, "user"), n_blocks)
+        else:
+            self._ratings = _SingleBlock(ratings)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Train a model. The iterations are checkpointed in the shared checkpoint folder.
@@ -137,18 +133,36 @@ class AlsTrainer:
         if not self._n_ratings:
             empty = (self._spark.createDataFrame([], _factor_schema(kind)) for kind in _KINDS)
             return FactorModel(*empty, settings)
-        cores = self._spark.sparkContext.defaultParallelism
-        blocks = max(
-            min(cores, math.ceil(self._n_ratings / _MIN_RATINGS_PER_BLOCK)),
-            math.ceil(self._n_ratings / _MAX_RATINGS_PER_BLOCK),
+        return FactorModel(*self._ratings.factorise(**asdict(settings)), settings)
+
+
+class _SingleBlock:
+    """Ratings that are few enough for one block, in the form that Spark ML takes."""
+
+    def __init__(self, ratings: DataFrame):
+        self._spark = ratings.sparkSession
+        self._indexes = dict(
+            zip(_KINDS, concurrently(self._spark, lambda kind: _index(ratings, kind), _KINDS))
         )
+        indexes = {
+            f"{kind}_id": index.selectExpr(f"{kind}_id", f"index AS {kind}_index")
+            for kind, index in self._indexes.items()
+        }
+        self._ratings = materialize(
+            lookup(ratings, "inner", **indexes).selectExpr(
+                "user_index AS user", "movie_index AS item", "float(rating) AS rating"
+            )
+        )
+
+    def factorise(self, rank: int, iterations: int, reg: float, seed: int) -> list[DataFrame]:
+        """The stored factors of the users and of the movies."""
         fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            rank=rank,
+            maxIter=iterations,
+            regParam=reg,
+            seed=seed,
+            numUserBlocks=1,
+            numItemBlocks=1,
             checkpointInterval=_ITERATIONS_ON_DISK,
             # The factors are read once, and shouldn't hold memory until they are cleaned up.
             finalStorageLevel="DISK_ONLY",
@@ -160,10 +174,10 @@ class AlsTrainer:
             named = self._indexes[kind].join(by_index[kind].toDF("index", "features"), "index")
             return materialize(named.selectExpr(f"{kind}_id", f"{kind}_n", factors))
 
-        model = FactorModel(*concurrently(self._spark, by_id, _KINDS), settings)
+        stored = concurrently(self._spark, by_id, _KINDS)
         for factors in by_index.values():
             _release(factors)
-        return model
+        return stored
 
 
 def _release(factors: DataFrame) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from reelmine.operators import nearest
 from reelmine.operators.clustering import agglomerate, waves
 from reelmine.operators.itemsets import mining, overlap
-from reelmine.operators.recommend import similarity
+from reelmine.operators.recommend import als, als_blocks, similarity
 from reelmine.plans import pairs, skew
 from reelmine.plans.lineage import materialize
 from reelmine.schemas import TABLES
@@ -35,6 +35,8 @@ _SHRUNKEN_LIMITS = [
     (overlap, "CROWDED_BASKET", 4),
     (similarity, "BUSY_USER", 5),
     (similarity, "HIT_MOVIE", 8),
+    (als, "_MAX_RATINGS_PER_BLOCK", 400),
+    (als_blocks, "POPULAR_MOVIE", 8),
     (nearest, "TILE_SIZE", 40),
     (agglomerate, "TASK_CLUSTERS", 60),
     (waves, "TILE_SIZE", 25),
@@ -167,6 +169,10 @@ def shuffled_rows(stages: list) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def shuffled_bytes(stages: list) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def shuffle_files(spark: SparkSession) -> set[str]:
     """The names of the shuffle files that a local session has on disk."""
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
