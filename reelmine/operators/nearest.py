@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import elementwise
-from reelmine.kernels.arrow import from_entries, from_matrix, to_entries, to_matrix
+from reelmine.kernels.arrow import ArrowColumn, from_entries, from_matrix, to_entries, to_matrix
 from reelmine.kernels.boxes import NO_ID, BoxTree
 from reelmine.kernels.metrics import Metric
 from reelmine.kernels.search import Shortlists, most_promising_leaves
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import skew_join
+from reelmine.plans.skew import fits_broadcast, skew_join
 from reelmine.plans.space import TileSample
 
 # The most vectors, and the most queries, that meet in one call.
@@ -52,7 +52,7 @@ def nearest(
     vector with the query's own id.
     """
     n_vectors = vectors.count()
-    queries, vectors = queries.toDF("query_id", "query"), vectors.toDF("id", "vector")
+    queries, vectors = _compact(queries).toDF("query_id", "query"), _compact(vectors)
     queries = queries.withColumns({"limit_cost": F.lit(math.inf), "limit_id": F.lit(NO_ID)})
     if n_vectors <= TILE_SIZE:
         tree, tiles = None, vectors.withColumn("tile", F.lit(0))
@@ -65,10 +65,11 @@ def nearest(
 
     @F.arrow_udf("bigint")
     def home_of(query: pa.Array) -> pa.Array:
-        return pa.array(most_promising_leaves(tree, to_matrix(query), metric))
+        return pa.array(most_promising_leaves(tree, _doubles(query), metric))
 
-    homed = materialize(queries.withColumn("tile", home_of("query")))
-    first = materialize(search.visit(homed, onward=tree))
+    homed = queries.withColumn("tile", F.coalesce(home_of("query"), F.lit(0)))
+    needed = F.expr("if(size(other_tiles) > 0, query, NULL)").cast(dict(homed.dtypes)["query"])
+    first = materialize(search.visit(homed, onward=tree).withColumn("query", needed))
     settled, unsettled = (first.where(f"size(other_tiles) {test} 0") for test in ("=", ">"))
     further = unsettled.selectExpr(
         "query_id",
@@ -81,20 +82,34 @@ def nearest(
     return _as_rows(settled).unionByName(top_k(offers, ["query_id"], ["cost", "id"], k))
 
 
+def _compact(vectors: DataFrame) -> DataFrame:
+    """(id, vector), in 32-bit numbers if that loses nothing, as with the factors of a model."""
+    vectors = vectors.toDF("id", "vector")
+    short = F.col("vector").cast("array<float>")
+    if fits_broadcast(vectors) or not vectors.where(short != F.col("vector")).isEmpty():
+        return vectors
+    return vectors.withColumn("vector", short)
+
+
+def _doubles(vectors: ArrowColumn) -> np.ndarray:
+    return to_matrix(vectors).astype(np.float64, copy=False)
+
+
 def _cut_into_tiles(
     vectors: DataFrame, n_vectors: int, metric: Metric
 ) -> tuple[BoxTree, DataFrame]:
-    """A tree of the tiles' exact bounding boxes, and the stored vectors with their `tile`."""
-    sample = TileSample.draw(vectors, n_vectors, TILE_SIZE)
+    """A tree of the tiles' exact bounding boxes, and the vectors with their `tile`."""
+    doubles = vectors.select("id", F.col("vector").cast("array<double>"))
+    sample = TileSample.draw(doubles, n_vectors, TILE_SIZE)
     tree = BoxTree(metric.coordinates(sample.vectors), sample.per_tile, sample.ids)
 
     def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
-        places = metric.coordinates(to_matrix(batch["vector"]))
+        places = metric.coordinates(_doubles(batch["vector"]))
         tiles = pa.array(tree.place(places, batch["id"].to_numpy()))
         return batch.append_column("place", from_matrix(places)).append_column("tile", tiles)
 
-    schema = "id bigint, vector array<double>, place array<double>, tile bigint"
-    located = materialize(vectors.mapInArrow(lambda batches: map(locate, batches), schema))
+    schema = f"{vectors.schema.toDDL()}, place array<double>, tile bigint"
+    located = vectors.mapInArrow(lambda batches: map(locate, batches), schema)
     extents = [elementwise(f"{end}(place[{{i}}])", tree.low.shape[1]) for end in ("min", "max")]
     tiles, low, high, first_ids = located.groupBy("tile").agg(*extents, F.min("id")).toArrow()
     tree.shrink_boxes(tiles.to_numpy(), to_matrix(low), to_matrix(high), first_ids.to_numpy())
@@ -166,9 +181,9 @@ def _search_tile(
     if n and len(tile):
         tile = tile.sort_by("id")
         limits = probes["limit_cost"].to_numpy(), probes["limit_id"].to_numpy()
-        lists = Shortlists(to_matrix(probes["query"]), k, metric, limits)
+        lists = Shortlists(_doubles(probes["query"]), k, metric, limits)
         skipped = to_entries(probes["skipped"])
-        lists.search(tile["id"].to_numpy(), to_matrix(tile["vector"]), skipped)
+        lists.search(tile["id"].to_numpy(), _doubles(tile["vector"]), skipped)
         found = lists.found()
         rows, costs, ids = found.nonzero()[0], lists.costs[found], lists.ids[found]
         if onward is not None:
