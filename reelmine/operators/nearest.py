@@ -25,7 +25,7 @@ from reelmine.kernels.metrics import Metric
 from reelmine.kernels.search import Shortlists, most_promising_leaves
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import top_k
-from reelmine.plans.skew import fits_broadcast, skew_join
+from reelmine.plans.skew import fits_broadcast, sifted, skew_join
 from reelmine.plans.space import TileSample
 
 # The most vectors, and the most queries, that meet in one call.
@@ -58,8 +58,7 @@ def nearest(
         tree, tiles = None, vectors.withColumn("tile", F.lit(0))
     else:
         tree, tiles = _cut_into_tiles(vectors, n_vectors, metric)
-    skips = None if excluded is None else _skips_by_tile(excluded, tiles)
-    search = _TileSearch(tiles, k, metric, skips, skip_self)
+    search = _TileSearch(tiles, k, metric, excluded, skip_self)
     if tree is None:
         return _as_rows(search.visit(queries.withColumn("tile", F.lit(0))))
 
@@ -117,8 +116,10 @@ def _cut_into_tiles(
 
 
 def _skips_by_tile(excluded: DataFrame, tiles: DataFrame) -> DataFrame:
-    """(query_id, tile, skipped); no list is longer than a tile."""
-    located = skew_join(excluded.toDF("query_id", "id"), tiles.select("id", "tile"), "id")
+    """(query_id, tile, skipped) within the given tiles; no list is longer than a tile."""
+    places = materialize(tiles.select("id", "tile"))
+    relevant, _ = sifted(excluded.toDF("query_id", "id"), places, ["id"])
+    located = skew_join(relevant, places, "id")
     return located.groupBy("query_id", "tile").agg(F.collect_set("id").alias("skipped"))
 
 
@@ -133,7 +134,7 @@ class _TileSearch:
     tiles: DataFrame
     k: int
     metric: Metric
-    skips: DataFrame | None
+    excluded: DataFrame | None
     skip_self: bool
 
     def visit(self, probes: DataFrame, onward: BoxTree | None = None) -> DataFrame:
@@ -146,8 +147,10 @@ class _TileSearch:
             *self.tiles.columns, "explode(sequence(first, first + n - 1)) AS task"
         )
         skipped = "array(query_id)" if self.skip_self else "array()::array<bigint>"
-        if self.skips is not None:
-            probes = probes.join(self.skips, ["query_id", "tile"], "left")
+        if self.excluded is not None:
+            visited = self.tiles.join(F.broadcast(copies), "tile", "left_semi")
+            skips = _skips_by_tile(self.excluded, visited)
+            probes = probes.join(skips, ["query_id", "tile"], "left")
             skipped = f"concat({skipped}, coalesce(skipped, array()))"
         left, right = (
             side.repartitionById(max(n_tasks, 1), "task").groupBy("task")

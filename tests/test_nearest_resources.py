@@ -2,9 +2,9 @@
 
 import numpy as np
 
-from reelmine.kernels.metrics import SquaredDistance
+from reelmine.kernels.metrics import NegativeDot, SquaredDistance
 from reelmine.operators import nearest
-from tests.support import assert_same_rows, stages_run, stored
+from tests.support import PAIRS, assert_same_rows, shuffled_rows, stages_run, stored
 
 VECTORS = "id bigint, vector array<double>"
 
@@ -18,3 +18,13 @@ def test_a_search_stores_no_copies_of_its_vectors(spark, monkeypatch):
         found = nearest.nearest(vectors, vectors, 1, SquaredDistance(), skip_self=True)
         assert_same_rows(found.select("query_id", "id"), [(i, i ^ 1) for i in range(3000)])
     assert sum(stage.outputBytes() for stage in stages) < points.nbytes
+
+
+def test_exclusions_in_unvisited_tiles_are_not_shuffled(spark, at_scale):
+    vectors = stored(spark, [(i, [i / 4]) for i in range(1000)], VECTORS)
+    queries = stored(spark, [(i, [0.1 + i]) for i in range(50)], VECTORS)
+    excluded = stored(spark, [(i, j) for i in range(50) for j in [*range(600), 999]], PAIRS)
+    with stages_run(spark) as stages:
+        found = nearest.nearest(queries, vectors, 1, NegativeDot(), excluded)
+        assert_same_rows(found, [(i, 1, 998, -(0.1 + i) * 998 / 4) for i in range(50)])
+    assert shuffled_rows(stages) < 50 * 600 / 2
