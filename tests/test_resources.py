@@ -193,3 +193,12 @@ def test_cosine_neighbours_are_exact_for_hits_and_every_kind_of_witness(
         assert_same_rows(cosine.cosine_neighbors(ratings, k=3), expected)
     kinds = traits[0].where("NOT is_hit").selectExpr("isnull(witness_id)", "isnull(home)")
     assert len(set(rows_of(kinds))) == 3
+
+
+def test_a_witness_is_restored_without_shuffling_the_pairs(spark, no_broadcasts):
+    busy = stored(spark, [(99, movie, 3.0) for movie in range(1200)], RATINGS)
+    ratings = club_ratings(spark, 20, 2, 60).union(busy)
+    with stages_run(spark) as stages:
+        counts = rows_of(similarity.co_rating_sums(ratings).groupBy("n_common").count())
+    assert counts == [(3, 20 * 60 * 59 / 2)]
+    assert shuffled_rows(stages) < 20 * 60 * 59 / 2 * 0.8
