@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 
 # Squared distances are compared in whole units of their ninth decimal.
-_UNITS = 1e9
-MAX_SQ_DIST = np.finfo(float).max / _UNITS
+UNITS = 1e9
+MAX_SQ_DIST = np.finfo(float).max / UNITS
 # How many coordinate differences are held at once while the first partners are sought.
 _BLOCK_VALUES = 1 << 20
 
@@ -53,7 +53,7 @@ def closest_first(
             owner, counts[a], counts[b] = a, counts[a] + counts[b], 0
             sums[a] += sums[b]
             parents = slab.merge(a, b, sums[a] / counts[a])
-            yield Merge(ids[a], ids[b], units / _UNITS, counts[a], sums[a].copy(), parents)
+            yield Merge(ids[a], ids[b], units / UNITS, counts[a], sums[a].copy(), parents)
         offer(np.array([owner]))
 
 
@@ -67,7 +67,7 @@ class _Slab:
         self._centroids = np.ascontiguousarray(centroids[self.order].T)
         self._origins = self._centroids[self._axis].copy()
         self._max_sq_dist = max_sq_dist
-        self._reach = 1.001 * np.sqrt(max_sq_dist + 1 / _UNITS)
+        self._reach = 1.001 * np.sqrt(max_sq_dist + 1 / UNITS)
         # No centroid is further than this from the origin by which it was sorted.
         self._drift = 0.0
 
@@ -79,11 +79,11 @@ class _Slab:
         stop = self._origins.searchsorted(own[self._axis, -1] + slack, "right")
         gaps = self._centroids[:, None, first:stop] - own[:, :, None]
         units = np.square(gaps, out=gaps).sum(axis=0)
-        np.rint(np.multiply(units, _UNITS, out=units), out=units)
+        np.rint(np.multiply(units, UNITS, out=units), out=units)
         for cluster, place, row in zip(clusters.tolist(), places, units):
             row[place - first] = np.inf
             least = float(row[row.argmin()])
-            if least < np.inf and least / _UNITS <= self._max_sq_dist:
+            if least < np.inf and least / UNITS <= self._max_sq_dist:
                 tied = self.order[first:stop][row == least]
                 yield cluster, int(tied[tied.argmin()]), least
 

@@ -33,7 +33,4 @@ def taste_hierarchy(
     points = points.toDF("point_id", "n_ratings", "features")
 
     tree = agglomerate(singletons(points), min(levels.values()))
-    assigned = points.toDF("movie_id", "n_ratings", "direction")
-    for name, k in levels.items():
-        assigned = tree.cut(k).assign(assigned, "movie_id", name)
-    return assigned
+    return tree.assign_levels(points.toDF("movie_id", "n_ratings", "direction"), "movie_id", levels)

@@ -1,6 +1,6 @@
 """A merge tree, from which any number of clusters can be cut."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +35,19 @@ class MergeTree:
         joined = skew_join(rows, roots, leaf, "left")
         return joined.select(*rows.columns, F.coalesce("_root", leaf).alias(name))
 
+    def assign_levels(self, rows: DataFrame, leaf: str, levels: dict[str, int]) -> DataFrame:
+        """`assign` for several cuts, each given by a column name and its number of clusters.
+
+        Only the finest is traced from the leaves. The others follow from the merges above it.
+        """
+        finest = max(levels, key=levels.get)
+        assigned = self.cut(levels[finest]).assign(rows, leaf, finest)
+        for name, k in levels.items():
+            if name != finest:
+                above = self.cut(k).merges.where(F.col("step") > self.n_leaves - levels[finest])
+                assigned = replace(self, merges=above).assign(assigned, finest, name)
+        return assigned.select(*rows.columns, *levels)
+
 
 def _roots(merges: DataFrame) -> DataFrame:
     """A stored table of each absorbed cluster's final cluster, found by pointer doubling.

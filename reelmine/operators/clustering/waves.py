@@ -5,7 +5,7 @@ cluster closer than the last pair was. But up to a short distance, the reach, wh
 place hardly depends on places far away. So a wave goes as follows.
 
 1. Space is cut into tiles. Each task gets a tile's clusters and a margin of those around it, and
-   runs the sequential algorithm on them up to the reach.
+   finds the merges that the sequential algorithm makes of them up to the reach.
 2. A task may err near the rim of its margin. So it reports only the merges that it watches: those
    that remove or create a cluster within reach of its own tile.
 3. A merge's level is the largest (distance, a, b) among it and the merges that built its parts.
@@ -17,7 +17,7 @@ place hardly depends on places far away. So a wave goes as follows.
 The reach and the margin affect only how many merges a wave keeps, never which they are.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +25,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import elementwise
-from reelmine.kernels.arrow import from_entries, to_matrix
+from reelmine.kernels.arrow import from_entries, from_matrix, to_matrix
 from reelmine.kernels.boxes import BoxTree
-from reelmine.kernels.linkage import MAX_SQ_DIST, Merge, closest_first
+from reelmine.kernels.islands import Merges, merges_within
+from reelmine.kernels.linkage import MAX_SQ_DIST
 from reelmine.kernels.metrics import SquaredDistance
 from reelmine.operators.clustering.clusters import (
     MERGE_COLUMNS,
     MERGE_SCHEMA,
     centroid,
     clusters_from_arrow,
-    merges_to_arrow,
 )
 from reelmine.plans.lineage import materialize_counted
 from reelmine.plans.skew import fan_out
 from reelmine.plans.space import TileSample
 
 TILE_SIZE = 4096
+# Tiles grow up to this many times that size while every core still gets one. Their margins then
+# weigh less, so that a wave can reach further.
+_MAX_TILE_GROWTH = 32
+# A long reach takes in so many neighbours. Errors spread further in it, so it takes the first of
+# these multiples of the margin that makes few enough copies per cluster; without one it isn't used.
+_LONG_REACH_NEIGHBORS = 8
+_LONG_REACH_MARGINS = (1.6, 1.3, 1.0)
+_LONG_REACH_COPIES = 3.0
 # The reach is shortened where that keeps a task's clusters, margin included, below this number.
 MAX_TILE_LOAD = 500_000
 # The margin, as a multiple of the reach, with which a run starts.
@@ -89,16 +97,25 @@ def merge_wave(
 ) -> tuple[DataFrame, int]:
     """The next merges of stored clusters, with a sort key `order`, and how many were reported."""
     located = clusters.withColumn("centroid", centroid())
-    sample = TileSample.draw(located.select("cluster_id", "centroid"), n_clusters, TILE_SIZE)
+    per_core = n_clusters // clusters.sparkSession.sparkContext.defaultParallelism
+    growth = min(max(per_core // TILE_SIZE, 1), _MAX_TILE_GROWTH)
+    sample = TileSample.draw(
+        located.select("cluster_id", "centroid"), n_clusters, growth * TILE_SIZE
+    )
     tree = BoxTree(sample.vectors, sample.per_tile)
 
-    def fits(reach: float) -> bool:
+    def fits(reach: float, max_copies: float = np.inf) -> bool:
         _, tiles = _tiles_within(tree, sample.vectors, margin**2 * (reach + _ROUNDING_SLACK))
-        return np.bincount(tiles).max() * n_clusters / len(sample.ids) <= MAX_TILE_LOAD
+        shares = np.bincount(tiles) / len(sample.ids)
+        return shares.max() * n_clusters <= MAX_TILE_LOAD and shares.sum() <= max_copies
 
     if sq_reach is None:
-        choices = _sq_reaches(located, tree)
-        sq_reach = next(filter(fits, choices), choices[0])
+        *choices, longest = _sq_reaches(located, tree)
+        multiples = _LONG_REACH_MARGINS if choices[0] < longest < MAX_SQ_DIST else ()
+        if wider := next((x for x in multiples if fits(longest * x**2, _LONG_REACH_COPIES)), None):
+            sq_reach, margin = longest, margin * wider
+        else:
+            sq_reach = next(filter(fits, choices), choices[0])
     sq_margin = margin**2 * (sq_reach + _ROUNDING_SLACK)
 
     @F.arrow_udf("array<bigint>")
@@ -129,22 +146,30 @@ def _tiles_within(tree: BoxTree, points: np.ndarray, sq_dist: float) -> tuple[np
 
 
 def _sq_reaches(located: DataFrame, tree: BoxTree) -> list[float]:
-    """Falling squared distances within which the densest tile's clusters have neighbours."""
+    """Falling squared distances within which the densest tile's clusters have neighbours.
+
+    They are followed by the long reach, within which half of those clusters have several.
+    """
+    n_reaches = len(_REACH_QUANTILES) + 1
 
     @F.arrow_udf("bigint")
     def tile_of(centroids: pa.Array) -> pa.Array:
         return pa.array(tree.place(to_matrix(centroids)))
 
     def spacing(tile: pa.Table) -> pa.Table:
-        points = to_matrix(tile["centroid"])
+        points = np.asfortranarray(to_matrix(tile["centroid"]))
         if len(points) < 2:
-            return pa.table({"sq_dists": [np.full(len(_REACH_QUANTILES), np.inf)]})
+            return pa.table({"sq_dists": [np.full(n_reaches, np.inf)]})
         probes = points[:: 1 + len(points) // _SPACING_PROBES]
-        nearest = [np.partition(SquaredDistance().costs(probe, points), 1)[1] for probe in probes]
-        return pa.table({"sq_dists": [np.quantile(nearest, _REACH_QUANTILES, method="higher")]})
-
-    tiles = located.select("centroid", tile_of("centroid").alias("tile")).groupBy("tile")
-    least = elementwise("min(sq_dists[{i}])", len(_REACH_QUANTILES))
+        last = min(_LONG_REACH_NEIGHBORS, len(points) - 1)
+        costs = (np.partition(SquaredDistance().costs(probe, points), last) for probe in probes)
+        nearest = np.array([np.sort(each[: last + 1]) for each in costs])
+        short = np.quantile(nearest[:, 1], _REACH_QUANTILES, method="higher")
+        return pa.table({"sq_dists": [np.append(short, np.median(nearest[:, last]))]})
+
+    placed = located.select("centroid", tile_of("centroid").alias("tile"))
+    tiles = fan_out(placed, "tile").groupBy("tile")
+    least = elementwise("min(sq_dists[{i}])", n_reaches)
     sq_reaches = tiles.applyInArrow(spacing, "sq_dists array<double>").agg(least).first()[0]
     if not sq_reaches[0] < MAX_SQ_DIST:
         raise OverflowError("these points are too far apart to compare their squared distances")
@@ -155,25 +180,27 @@ def _tile_reporter(tree: BoxTree, sq_reach: float) -> Callable[[pa.Table], pa.Ta
     """The function that merges within one tile and its margin, and reports what it watches."""
 
     def report(tile: pa.Table) -> pa.Table:
-        ids, counts, sums = clusters_from_arrow(tile)
-        dims = sums.shape[1]
-        merges = list(closest_first(ids, counts, sums, sq_reach))
-        places = np.reshape([[*each.parents, each.sums / each.n] for each in merges], (-1, dims))
-        rows, tiles = _tiles_within(tree, places, sq_reach + _ROUNDING_SLACK)
-        merge_nos, watchers = np.unique([rows // 3, tiles], axis=1)
-        return (
-            merges_to_arrow(merges, dims)
-            .append_column("level", pa.array(_levels(merges), _LEVEL))
-            .append_column("watchers", from_entries(merge_nos, watchers, len(merges)))
-            .take(merge_nos[watchers == tile["tile"][0].as_py()])
+        merges = merges_within(*clusters_from_arrow(tile), sq_reach)
+        n_merges, n_nodes = len(merges.a), len(tree.child)
+        places = np.hstack([merges.parents, merges.centroids[:, None]])
+        rows, tiles = _tiles_within(
+            tree, places.reshape(-1, places.shape[2]), sq_reach + _ROUNDING_SLACK
         )
+        watched = np.sort(rows // 3 * n_nodes + tiles)
+        merge_nos, watchers = np.divmod(watched[np.diff(watched, prepend=-1) > 0], n_nodes)
+        columns = merges._asdict() | {
+            "sums": from_matrix(merges.sums),
+            "level": _levels(merges),
+            "watchers": from_entries(merge_nos, watchers, n_merges),
+        }
+        del columns["parents"]
+        return pa.table(columns).take(merge_nos[watchers == tile["tile"][0].as_py()])
 
     return report
 
 
-def _levels(merges: list[Merge]) -> Iterator[tuple[float, int, int]]:
-    level_of = {}
-    for merge in merges:
-        own = (merge.sq_dist, merge.a, merge.b)
-        level_of[merge.a] = max(own, level_of.get(merge.a, own), level_of.get(merge.b, own))
-        yield level_of[merge.a]
+def _levels(merges: Merges) -> pa.Array:
+    """The largest merge so far, for a smaller one can only follow it by building on it."""
+    ranks = merges.ranks()
+    tops = merges.take(ranks.argsort()[np.maximum.accumulate(ranks)])
+    return pa.StructArray.from_arrays([tops.sq_dist, tops.a, tops.b], fields=list(_LEVEL))
