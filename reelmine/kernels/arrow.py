@@ -18,6 +18,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_values(column: ArrowColumn) -> np.ndarray:
+    """The elements of all the lists of a column."""
+    return pc.list_flatten(column).to_numpy()
+
+
 def to_entries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """A list column as two aligned arrays: each element's row and its value."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy()
@@ -29,3 +34,17 @@ def from_entries(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n_rows))])
     in_row_order = values[np.argsort(rows, kind="stable")]
     return pa.ListArray.from_arrays(offsets.astype(np.int32), in_row_order)
+
+
+def to_bytes(table: pa.Table) -> bytes:
+    """A table as one value, compressed column by column."""
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return packed.getvalue().to_pybytes()
+
+
+def from_bytes(packed: bytes) -> pa.Table:
+    """The inverse of `to_bytes`."""
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

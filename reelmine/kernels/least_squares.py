@@ -8,9 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from reelmine.kernels.arrow import from_entries, from_matrix
+from reelmine.kernels.arrow import from_bytes, from_entries, from_matrix, to_bytes, to_values
 
 BLOCK_SCHEMA = "block int, layout binary"
 MESSAGE_SCHEMA = """block int, sender int, rounded boolean, vectors binary,
@@ -36,7 +35,7 @@ def lay_out(rows: pa.Table, n_blocks: int) -> pa.Table:
         raise ValueError("ratings must be finite 32-bit numbers")
     ids, own = np.unique(rows["id"].to_numpy(), return_inverse=True)
     by_owner = own[reads].argsort(kind="stable")
-    wanted = np.sort(other_block[sends] * np.int64(len(ids)) + own[sends])
+    wanted = np.sort(other_block[sends].astype(np.int64) * len(ids) + own[sends])
     route_blocks, routes = np.divmod(wanted[_starts_run(wanted)], len(ids))
     served = np.flatnonzero(~sends)
     firsts = np.flatnonzero(_starts_run(other[served]))
@@ -54,15 +53,12 @@ def lay_out(rows: pa.Table, n_blocks: int) -> pa.Table:
         "served_ratings": ratings[served],
     }
     layout = pa.table({name: from_matrix(values[None]) for name, values in columns.items()})
-    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    with pa.ipc.new_stream(packed, layout.schema, options=options) as writer:
-        writer.write_table(layout)
-    return pa.table({"block": rows["block"][:1], "layout": [packed.getvalue().to_pybytes()]})
+    return pa.table({"block": rows["block"][:1], "layout": [to_bytes(layout)]})
 
 
 def unpack(row: pa.Table) -> pa.Table:
     """A row of `BLOCK_SCHEMA` as the block that `solve` and `messages` take."""
-    layout = pa.ipc.open_stream(row["layout"][0].as_py()).read_all()
+    layout = from_bytes(row["layout"][0].as_py())
     return layout.append_column("block", row["block"])
 
 
@@ -109,7 +105,7 @@ def messages(block: pa.Table, factors: np.ndarray, rounded: bool) -> pa.Table:
 
 
 def _values(table: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(table[name]).to_numpy()
+    return to_values(table[name])
 
 
 def _starts_run(values: np.ndarray) -> np.ndarray:

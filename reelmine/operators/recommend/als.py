@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.vectors import dot, elementwise
 from reelmine.kernels.arrow import from_matrix, to_matrix
-from reelmine.operators.recommend.als_blocks import RatingBlocks
+from reelmine.operators.recommend.als_blocks import FIRST_INDEX, RatingBlocks
 from reelmine.plans.lineage import materialize
 from reelmine.plans.ranking import number_rows
 from reelmine.plans.skew import lookup, skew_join
@@ -27,7 +27,6 @@ from reelmine.sinks.versions import Table, Version, VersionedFolder
 _MIN_RATINGS_PER_BLOCK = 50_000
 _MAX_RATINGS_PER_BLOCK = 5_000_000
 _ITERATIONS_ON_DISK = 3
-_FIRST_INDEX = -(2**31)
 _KINDS = ["user", "movie"]
 
 
@@ -121,7 +120,7 @@ class AlsTrainer:
             math.ceil(self._n_ratings / _MAX_RATINGS_PER_BLOCK),
         )
         if n_blocks > 1:
-            self._ratings = RatingBlocks(identified, _index(identified, "user"), n_blocks)
+            self._ratings = RatingBlocks(identified, n_blocks)
         else:
             self._ratings = _SingleBlock(ratings)
 
@@ -196,7 +195,7 @@ def _factor_schema(kind: str) -> str:
 def _index(ratings: DataFrame, kind: str) -> DataFrame:
     """Each id with its number of ratings and its `index`."""
     counts = ratings.groupBy(f"{kind}_id").agg(F.count("*").alias(f"{kind}_n"))
-    return number_rows(counts, [f"{kind}_id"], "index", start=_FIRST_INDEX)
+    return number_rows(counts, [f"{kind}_id"], "index", start=FIRST_INDEX)
 
 
 class FactorStore:

@@ -1,13 +1,14 @@
 """Alternating least squares between blocks of users and blocks of movies.
 
-On sparse ratings nearly all the cost is the exchange of factor vectors, twice per iteration. Two
-things keep it small. A popular movie's ratings stay with its raters, whose blocks send it their
-part of its normal equations in place of their vectors; so no task holds all of a hit's ratings.
+On sparse ratings nearly all the cost is the exchange of factor vectors, twice per iteration. Three
+things keep it small. Users and movies are placed so that their partners lie in few blocks.
+A popular movie's ratings stay with its raters, whose blocks send it their part of its normal
+equations in place of their vectors; so no task holds all of a hit's ratings.
 And long vectors travel as 16-bit numbers in all exchanges but the last. Sums and solutions are
 always computed in 64 bits, and the final user factors fit exactly the final movie factors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmine.kernels import least_squares
-from reelmine.kernels.arrow import to_matrix
+from reelmine.kernels import least_squares, placement
+from reelmine.kernels.arrow import to_matrix, to_values
 from reelmine.kernels.least_squares import BLOCK_SCHEMA, FACTOR_SCHEMA, MESSAGE_SCHEMA
+from reelmine.kernels.placement import PIECE_SCHEMA, VOTE_SCHEMA
 from reelmine.plans.lineage import materialize, materialize_steps
-from reelmine.plans.tasks import side_by_side, union_all
+from reelmine.plans.ranking import number_rows
+from reelmine.plans.tasks import union_all
 from reelmine.schemas import PAIR
 
 # A movie with more raters per block is popular: a block's sums are smaller than their vectors.
@@ -27,14 +30,18 @@ from reelmine.schemas import PAIR
 POPULAR_MOVIE = 64
 # Vectors of up to this rank are short as they are, and are never rounded.
 SHORT_RANK = 5
+# Dense indexes start here, so that all 32-bit numbers can serve.
+FIRST_INDEX = -(2**31)
 _ITERATIONS_ON_DISK = 10
+_PLACEMENT_PASSES = 4
+_KINDS = ["user", "movie"]
 
 
 class RatingBlocks:
-    """Ratings laid out once by user and once by movie. `users` has each user_id's dense `index`."""
+    """Ratings laid out once by user and once by movie."""
 
-    def __init__(self, ratings: DataFrame, users: DataFrame, n_blocks: int):
-        self._spark, self._users, self._n_blocks = ratings.sparkSession, users, n_blocks
+    def __init__(self, ratings: DataFrame, n_blocks: int):
+        self._spark, self._n_blocks = ratings.sparkSession, n_blocks
         ratings = ratings.selectExpr(
             *(f"bigint({name}) AS {name}" for name in PAIR), "float(rating) AS rating"
         )
@@ -43,31 +50,41 @@ class RatingBlocks:
         marked = ratings.join(popular, "movie_id", "left").selectExpr(
             *ratings.columns, "count IS NULL AS travels"
         )
-        # A popular movie only needs to know which blocks want its vector: one rater of each.
-        delegates = (
-            marked.where("NOT travels")
-            .groupBy("movie_id", self._block_of("user_id"))
-            .agg(F.min("user_id").alias("user_id"))
-            .selectExpr(*PAIR, "float(0) AS rating", "false AS travels")
+        hashed = {f"{kind}_block": F.pmod(F.hash(f"{kind}_id"), n_blocks) for kind in _KINDS}
+        placed = materialize_steps(self._spark, lambda: self._place(marked.withColumns(hashed)))
+        self._blocks = self._sides(placed)
+        users = self._blocks["user"].mapInArrow(_members, "block int, user_id bigint")
+        self._users = number_rows(users, ["user_id"], "index", start=FIRST_INDEX)
+
+    def _place(self, ratings: DataFrame) -> DataFrame:
+        """Lay the ratings out in their given blocks, and again in those that these vote for."""
+        deal = partial(placement.deal_batches, n_blocks=self._n_blocks)
+        given = materialize(self._lay_out(ratings.mapInArrow(deal, PIECE_SCHEMA)))
+        users, movies = self._sides(given).values()
+
+        def vote(blocks: DataFrame, sent: DataFrame, with_ids: bool = False) -> DataFrame:
+            return self._meet(blocks, sent, partial(placement.vote, with_ids=with_ids), VOTE_SCHEMA)
+
+        votes = self._grouped(users).applyInArrow(
+            lambda block: placement.vote(least_squares.unpack(block), None), VOTE_SCHEMA
         )
-
-        def lay_out(rows: DataFrame, own: str, other: str, reads: str, sends: str) -> DataFrame:
-            dealt = rows.withColumn("block", self._block_of(own)).repartitionById(n_blocks, "block")
-            return materialize(
-                dealt.selectExpr("block", own, other, "rating", reads, sends)
-                .toDF("block", "id", "other", "rating", "reads", "sends")
-                .withColumn("other_block", self._block_of("other"))
-                .groupBy("block")
-                .applyInArrow(lambda block: least_squares.lay_out(block, n_blocks), BLOCK_SCHEMA)
-            )
-
-        of_movies = marked.where("travels").union(delegates)
-        by_user, by_movie = side_by_side(
-            self._spark,
-            lambda: lay_out(marked, "user_id", "movie_id", reads="true", sends="travels"),
-            lambda: lay_out(of_movies, "movie_id", "user_id", reads="travels", sends="true"),
+        for _ in range(_PLACEMENT_PASSES - 1):
+            votes = vote(users, vote(movies, votes))
+        last = vote(movies, votes, with_ids=True)
+        return self._lay_out(self._meet(users, last, placement.move, PIECE_SCHEMA))
+
+    def _lay_out(self, pieces: DataFrame) -> DataFrame:
+        n_blocks = self._n_blocks
+        blocks = pieces.repartitionById(2 * n_blocks, "block").groupBy("block")
+        return blocks.applyInArrow(
+            lambda block: least_squares.lay_out(placement.gather(block), n_blocks), BLOCK_SCHEMA
         )
-        self._blocks = {"user": by_user, "movie": by_movie}
+
+    def _sides(self, blocks: DataFrame) -> dict[str, DataFrame]:
+        number = F.col("block") % self._n_blocks
+        of_users = F.col("block") < self._n_blocks
+        sides = (blocks.where(test).withColumn("block", number) for test in (of_users, ~of_users))
+        return dict(zip(_KINDS, sides))
 
     def factorise(self, rank: int, iterations: int, reg: float, seed: int) -> list[DataFrame]:
         """The stored (user_id, user_n, user_factors) and (movie_id, movie_n, movie_factors)."""
@@ -81,7 +98,7 @@ class RatingBlocks:
                 factors = to_matrix(solve(block, inbox)["factors"])
                 return least_squares.messages(block, factors, rounded)
 
-            return self._meet(kind, sent, answer, MESSAGE_SCHEMA)
+            return self._meet(self._blocks[kind], sent, answer, MESSAGE_SCHEMA)
 
         def start(block: pa.Table, users: pa.Table) -> pa.Table:
             draws = to_matrix(users.sort_by("user_id")["draws"])
@@ -94,13 +111,13 @@ class RatingBlocks:
             return sent
 
         def finish(sent: DataFrame) -> DataFrame:
-            inboxes = {"movie": sent, "user": step("movie", sent, rounded=False)}
+            inbox = {"movie": sent, "user": step("movie", sent, rounded=False)}
             return union_all(
-                self._meet(kind, inbox, solve, FACTOR_SCHEMA).withColumn("kind", F.lit(kind))
-                for kind, inbox in inboxes.items()
+                self._meet(side, inbox[kind], solve, FACTOR_SCHEMA).withColumn("kind", F.lit(kind))
+                for kind, side in self._blocks.items()
             )
 
-        to_movies = self._meet("user", self._draws(rank, seed), start, MESSAGE_SCHEMA)
+        to_movies = self._meet(self._blocks["user"], self._draws(rank, seed), start, MESSAGE_SCHEMA)
         n_checkpoints, rest = divmod(iterations - 1, _ITERATIONS_ON_DISK)
         for _ in range(n_checkpoints):
             steps = partial(iterate, to_movies, _ITERATIONS_ON_DISK)
@@ -128,19 +145,24 @@ class RatingBlocks:
             self._users.withColumn("part", F.pmod("index", self._n_blocks).cast("int"))
             .repartitionById(self._n_blocks, "part")
             .sortWithinPartitions("index")
-            .select(self._block_of("user_id").alias("block"), "user_id", F.expr(draws))
+            .select("block", "user_id", F.expr(draws))
         )
 
-    def _block_of(self, name: str) -> Column:
-        return F.pmod(F.hash(F.col(name).cast("bigint")), self._n_blocks)
-
     def _grouped(self, rows: DataFrame) -> GroupedData:
         # The columns are named anew, so that a plan may hold the same blocks many times.
         renamed = rows.select(*(F.col(name).alias(name) for name in rows.columns))
         return renamed.repartitionById(self._n_blocks, "block").groupBy("block")
 
-    def _meet(self, kind: str, sent: DataFrame, work: Callable, schema: str) -> DataFrame:
-        blocks = self._grouped(self._blocks[kind])
-        return blocks.cogroup(self._grouped(sent)).applyInArrow(
+    def _meet(self, blocks: DataFrame, sent: DataFrame, work: Callable, schema: str) -> DataFrame:
+        met = self._grouped(blocks).cogroup(self._grouped(sent))
+        return met.applyInArrow(
             lambda block, inbox: work(least_squares.unpack(block), inbox), schema
         )
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, user_id) of everyone in these blocks of users."""
+    for batch in batches:
+        for at, number in enumerate(batch["block"]):
+            ids = to_values(least_squares.unpack(batch.slice(at, 1))["ids"])
+            yield pa.record_batch({"block": pa.repeat(number, len(ids)), "user_id": ids})

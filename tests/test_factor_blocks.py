@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from reelmine.kernels import least_squares
+from reelmine.kernels.arrow import from_bytes, to_values
 from reelmine.operators.recommend import als, als_blocks
 from reelmine.operators.recommend.als import AlsSettings, AlsTrainer, FactorModel
 from reelmine.plans.lineage import materialize
@@ -63,6 +64,32 @@ def test_short_vectors_are_not_rounded_and_checkpoints_free_the_disk(
     assert np.abs(gaps).max() < 1e-4 and np.abs(gaps).mean() < 1e-6
 
 
+def totals_by_block(trainer, name):
+    sides = trainer._ratings._blocks.values()
+    return [[to_values(from_bytes(row[1])[name]).sum() for row in rows_of(side)] for side in sides]
+
+
+def clubs_in_blocks(spark, monkeypatch, n_clubs, size):
+    """Each club's users have rated all of its movies. Ids don't tell who belongs together."""
+    club, user, movie = np.indices((n_clubs, size, size)).reshape(3, -1)
+    ids = np.random.default_rng(0).permutation(2 * n_clubs * size).reshape(2, n_clubs, size)
+    log = {"user_id": ids[0, club, user], "movie_id": ids[1, club, movie], "rating": user % 5}
+    for limit in ("_MIN_RATINGS_PER_BLOCK", "_MAX_RATINGS_PER_BLOCK"):
+        monkeypatch.setattr(als, limit, len(club) // N_BLOCKS)
+    return AlsTrainer(materialize(spark.createDataFrame(pa.table(log))))
+
+
+def test_the_vectors_of_a_club_go_to_few_blocks(spark, monkeypatch):
+    trainer = clubs_in_blocks(spark, monkeypatch, n_clubs=500, size=8)
+    assert np.sum(totals_by_block(trainer, "route_sizes")) < 1.5 * 2 * 500 * 8
+
+
+def test_one_large_club_overloads_no_block(spark, monkeypatch):
+    trainer = clubs_in_blocks(spark, monkeypatch, n_clubs=1, size=200)
+    for loads in totals_by_block(trainer, "counts"):
+        assert sum(loads) == 200 * 200 and max(loads) <= 1.2 * sum(loads) / N_BLOCKS
+
+
 def test_rounded_vectors_of_any_length_arrive_nearly_unchanged():
     lengths = np.append(0, np.logspace(-30, 30, 99))[:, None]
     vectors = (np.random.default_rng(0).normal(size=(100, 10)) * lengths).astype(np.float32)
