@@ -83,7 +83,9 @@ class Holdout:
                 F.max("held_out").alias("held_out"),
             )
         )
-        return cls(materialize(pairs))
+        # Like rows lie together, so the table and every later shuffle of it compress better.
+        ordered = pairs.sortWithinPartitions("rating", "held_out", "movie_id", "user_id")
+        return cls(materialize(ordered))
 
     @property
     def train(self) -> DataFrame:
