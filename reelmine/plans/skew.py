@@ -110,7 +110,8 @@ def skew_join(
     A small table is broadcast. A large one is shuffled, with the hot keys of `facts` salted.
     `how` is inner, left, left_semi or left_anti. Where a fact meets many table rows, `matches`
     names its column with their number, and the work is then balanced by output and not by input.
-    `n_tasks` fixes the number of tasks of a shuffled join, for a next step that needs much memory.
+    `n_tasks` fixes the number of tasks, for a next step that needs much memory. A broadcast join
+    heeds it only if that is more than one per core.
     """
     keys = (on,) if isinstance(on, str) else tuple(on)
     return _join_each(facts, {keys: table}, how, matches, n_tasks)
@@ -147,8 +148,11 @@ def _join(
     """`source` has at least the keys of `facts`, and is cheaper to inspect."""
     table = narrowed(table, source, keys)
     if fits_broadcast(table):
-        spread = fan_out(facts, *_exact_columns(facts)) if matches else facts
-        return spread.join(F.broadcast(table), keys, how)
+        if n_tasks and n_tasks > facts.sparkSession.sparkContext.defaultParallelism:
+            facts = facts.repartition(n_tasks, *_exact_columns(facts))
+        elif matches:
+            facts = fan_out(facts, *_exact_columns(facts))
+        return facts.join(F.broadcast(table), keys, how)
     hot_keys, n_hot_keys = find_hot_keys(source, keys, matches)
     if n_hot_keys:
         facts, table = salt(facts, table, keys, hot_keys)

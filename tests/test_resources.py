@@ -149,6 +149,17 @@ def test_more_interactions_make_more_tasks_of_segment_baskets(spark, no_broadcas
     assert baskets.counts == [1000, 1000]
 
 
+def test_segment_baskets_get_more_tasks_with_broadcast_profiles_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    pairs = club_ratings(spark, 500, 4, 10).drop("rating")
+    genders = [(user, "MF"[user % 2]) for user in range(2000)]
+    profiles = stored(spark, genders, "user_id bigint, gender string")
+    with stages_run(spark) as stages:
+        baskets = Baskets.by_segment(pairs, profiles, ["M", "F"])
+    assert [stage.numTasks() for stage in stages if stage.outputRecords() == 20_000] == [100]
+    assert baskets.counts == [1000, 1000]
+
+
 def test_a_batch_of_queries_reads_only_its_own_exclusions(monkeypatch):
     n, isin, n_read = 20_000, np.isin, []
 
