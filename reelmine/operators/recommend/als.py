@@ -60,7 +60,8 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclamped `prediction`, which is null if the user or the movie wasn't fitted."""
         prediction = dot("user_factors", "movie_factors", self.settings.rank)
-        factored = lookup(pairs, user_id=self.users, movie_id=self.movies)
+        # The vector that is looked up first travels with the pair, and a hit's copies compress.
+        factored = lookup(pairs, movie_id=self.movies, user_id=self.users)
         return factored.select(*pairs.columns, prediction.alias("prediction"))
 
     def factors(self) -> DataFrame:

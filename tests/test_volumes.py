@@ -6,8 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import Holdout
+from reelmine.operators.recommend.als import AlsSettings, FactorModel
 from reelmine.plans.lineage import materialize
-from tests.support import shuffled_bytes, stages_run
+from reelmine.session import using_settings
+from tests.support import PAIRS, rows_of, shuffled_bytes, stages_run, stored
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +38,17 @@ def test_split_ratings_shuffle_in_fewer_bytes_than_unordered_ones(spark, log):
             materialize(ratings.repartition(4, "user_id"))
         sizes.append(shuffled_bytes(stages))
     assert sizes[0] < 0.85 * sizes[1]
+
+
+def test_predictions_for_hits_move_less_than_a_vector_each(spark, shuffled_joins):
+    vectors = np.random.default_rng(0).random((2000, 10))
+    users, movies = (
+        stored(spark, enumerate(vectors.tolist()), f"{kind}_id long, {kind}_factors array<double>")
+        for kind in ("user", "movie")
+    )
+    pairs = stored(spark, [(user, user % 3) for user in range(2000)], PAIRS)
+    model = FactorModel(users, movies.where("movie_id < 3"), AlsSettings())
+    with stages_run(spark) as stages:
+        predictions = [row[-1] for row in sorted(rows_of(model.predict(pairs)))]
+    assert np.allclose(predictions, (vectors * vectors[np.arange(2000) % 3]).sum(axis=1))
+    assert shuffled_bytes(stages) < 1.7 * vectors.nbytes
