@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import Holdout
 from reelmine.operators.recommend.als import AlsSettings, FactorModel
+from reelmine.operators.recommend.item_cf import ItemCF
 from reelmine.plans.lineage import materialize
 from reelmine.session import using_settings
 from tests.support import PAIRS, rows_of, shuffled_bytes, stages_run, stored
@@ -52,3 +53,15 @@ def test_predictions_for_hits_move_less_than_a_vector_each(spark, shuffled_joins
         predictions = [row[-1] for row in sorted(rows_of(model.predict(pairs)))]
     assert np.allclose(predictions, (vectors * vectors[np.arange(2000) % 3]).sum(axis=1))
     assert shuffled_bytes(stages) < 1.7 * vectors.nbytes
+
+
+def test_a_saved_model_is_no_larger_than_its_working_tables(spark, log, tmp_path):
+    model = ItemCF.fit(Holdout.split(log.where("user_id < 2000"), log.limit(0)).train)
+    means = model.baseline
+    with stages_run(spark) as working:
+        for table in (model.ratings, means.users, means.movies, model.links, model.link_counts):
+            materialize(table)
+    with stages_run(spark) as saving:
+        model.save(str(tmp_path))
+    saved, used = (sum(stage.outputBytes() for stage in run) for run in (saving, working))
+    assert 0 < saved <= used
