@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import Holdout
 from reelmine.operators.recommend.als import AlsSettings, FactorModel
+from reelmine.operators.recommend.baseline import Baseline
 from reelmine.operators.recommend.item_cf import ItemCF
+from reelmine.operators.recommend.similarity import both_directions
 from reelmine.plans.lineage import materialize
 from reelmine.session import using_settings
-from tests.support import PAIRS, rows_of, shuffled_bytes, stages_run, stored
+from tests.support import PAIRS, RATINGS, rows_of, shuffled_bytes, stages_run, stored
 
 
 @pytest.fixture
@@ -65,3 +67,27 @@ def test_a_saved_model_is_no_larger_than_its_working_tables(spark, log, tmp_path
         model.save(str(tmp_path))
     saved, used = (sum(stage.outputBytes() for stage in run) for run in (saving, working))
     assert 0 < saved <= used
+
+
+def neighbour_search(spark, n_rated, n_asked):
+    """The largest shuffle when 100 users ask about movies that each resemble two which all rated.
+
+    Those movies also resemble many that nobody rated, so the search walks the histories.
+    """
+    users, rated, asked = range(100), range(0, 2 * n_rated, 2), range(1, 2 * n_asked, 2)
+    rows = [(user, movie, 3.0) for user in users for movie in rated]
+    ratings = stored(spark, rows + [(100, movie, 3.0) for movie in asked], RATINGS)
+    ends = [(a, b, 0.9) for a in asked for b in (a - 1, a + 1, *range(1000, 1000 + n_rated))]
+    links = both_directions(stored(spark, ends, "movie_id long, neighbor_id long, sim double"))
+    counts = links.groupBy("movie_id").count().toDF("movie_id", "n_links")
+    model = ItemCF(ratings, Baseline.fit(ratings), materialize(links), materialize(counts))
+    pairs = [(user, movie) for user in users for movie in asked]
+    neighbors = model.neighbors(stored(spark, pairs, PAIRS))
+    with stages_run(spark) as stages:
+        found = sorted(rows_of(neighbors))
+    assert found == [(u, m, k, m + 2 * k - 3, 0.9, 3.0) for u, m in pairs for k in (1, 2)]
+    return max(stages, key=lambda stage: stage.shuffleWriteRecords())
+
+
+def test_pairs_of_unlinked_hits_are_not_shuffled(spark, shuffled_joins):
+    assert neighbour_search(spark, n_rated=30, n_asked=20).shuffleWriteRecords() < 100 * 30 * 20 / 5
