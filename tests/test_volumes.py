@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import Holdout
+from reelmine.operators.recommend import item_cf
 from reelmine.operators.recommend.als import AlsSettings, FactorModel
 from reelmine.operators.recommend.baseline import Baseline
 from reelmine.operators.recommend.item_cf import ItemCF
@@ -91,3 +92,14 @@ def neighbour_search(spark, n_rated, n_asked):
 
 def test_pairs_of_unlinked_hits_are_not_shuffled(spark, shuffled_joins):
     assert neighbour_search(spark, n_rated=30, n_asked=20).shuffleWriteRecords() < 100 * 30 * 20 / 5
+
+
+def test_the_ids_of_a_looked_up_link_travel_once(spark, log, shuffled_joins):
+    rows = materialize(log.selectExpr("xxhash64(*) AS movie_id", "xxhash64(*, 1) AS neighbor_id"))
+    links = materialize(both_directions(rows.distinct().limit(20).withColumn("sim", F.lit(0.9))))
+    with stages_run(spark) as ours:
+        found = rows_of(item_cf._join_one_way(rows, links).select(*links.columns))
+    with stages_run(spark) as plain:
+        expected = rows_of(rows.join(links, rows.columns))
+    assert sorted(found) == sorted(expected)
+    assert shuffled_bytes(ours) < 1.12 * shuffled_bytes(plain)
