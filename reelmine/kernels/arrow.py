@@ -5,6 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+# In rising runs of this mean length, the small gaps make up for the jumps between the runs.
+_LONG_RUN = 16
 
 
 def to_matrix(column: ArrowColumn) -> np.ndarray:
@@ -37,14 +39,50 @@ def from_entries(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
 
 
 def to_bytes(table: pa.Table) -> bytes:
-    """A table as one value, compressed column by column."""
-    packed = pa.BufferOutputStream()
+    """A table of numbers and lists of numbers, none of them null, as one compressed value.
+
+    Numbers that mostly rise are kept as their gaps, which stay small however wide the ids get.
+    """
+    packed, columns, rising = pa.BufferOutputStream(), [], []
+    for column in table.columns:
+        values = _numbers(column)
+        rising.append(_mostly_rises(values))
+        if rising[-1]:
+            values = np.diff(values, prepend=values.dtype.type(0))
+        # Bytes of equal significance are alike, and compress better side by side.
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+        columns.append(_shaped_like(column, planes.ravel().view(values.dtype)))
+    coded = pa.table(columns, table.column_names, metadata={"rising": bytes(rising).hex()})
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(packed, table.schema, options=options) as writer:
-        writer.write_table(table)
+    with pa.ipc.new_stream(packed, coded.schema, options=options) as writer:
+        writer.write_table(coded)
     return packed.getvalue().to_pybytes()
 
 
 def from_bytes(packed: bytes) -> pa.Table:
     """The inverse of `to_bytes`."""
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    coded = pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    columns, rising = [], bytes.fromhex(coded.schema.metadata[b"rising"].decode())
+    for column, rises in zip(coded.columns, rising):
+        planes = _numbers(column)
+        values = np.stack(np.split(planes.view(np.uint8), planes.itemsize), axis=1)
+        values = values.ravel().view(planes.dtype)
+        columns.append(_shaped_like(column, values.cumsum(dtype=values.dtype) if rises else values))
+    return pa.table(columns, coded.column_names)
+
+
+def _mostly_rises(values: np.ndarray) -> bool:
+    n_runs = 1 + int(np.count_nonzero(values[1:] < values[:-1]))
+    return values.dtype.kind == "i" and len(values) >= _LONG_RUN * n_runs
+
+
+def _numbers(column: ArrowColumn) -> np.ndarray:
+    return to_values(column) if pa.types.is_list(column.type) else column.to_numpy()
+
+
+def _shaped_like(column: ArrowColumn, values: np.ndarray) -> pa.Array:
+    """`values` in the place of the column's own `_numbers`."""
+    if not pa.types.is_list(column.type):
+        return pa.array(values)
+    offsets = np.append(0, pc.list_value_length(column).to_numpy().cumsum())
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -60,8 +60,11 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclamped `prediction`, which is null if the user or the movie wasn't fitted."""
         prediction = dot("user_factors", "movie_factors", self.settings.rank)
+        users, movies = map(_compact, (self.users, self.movies), _KINDS)
         # The vector that is looked up first travels with the pair, and a hit's copies compress.
-        factored = lookup(pairs, movie_id=self.movies, user_id=self.users)
+        factored = lookup(pairs, movie_id=movies, user_id=users).withColumns(
+            {f"{kind}_factors": F.coalesce(f"_{kind}_wide", f"_{kind}_narrow") for kind in _KINDS}
+        )
         return factored.select(*pairs.columns, prediction.alias("prediction"))
 
     def factors(self) -> DataFrame:
@@ -193,6 +196,17 @@ def _factor_schema(kind: str) -> str:
     return f"{kind}_id bigint, {kind}_n bigint, {kind}_factors array<double>"
 
 
+def _compact(factors: DataFrame, kind: str) -> DataFrame:
+    """Each id with its vector, which is narrowed to 32 bits only if that loses nothing."""
+    wide = F.col(f"{kind}_factors")
+    narrow = wide.cast("array<float>")
+    return factors.select(
+        f"{kind}_id",
+        F.when(narrow != wide, wide).alias(f"_{kind}_wide"),
+        F.when(narrow == wide, narrow).alias(f"_{kind}_narrow"),
+    )
+
+
 def _index(ratings: DataFrame, kind: str) -> DataFrame:
     """Each id with its number of ratings and its `index`."""
     counts = ratings.groupBy(f"{kind}_id").agg(F.count("*").alias(f"{kind}_n"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from reelmine.kernels import least_squares
-from reelmine.kernels.arrow import from_bytes, to_values
+from reelmine.kernels.arrow import from_bytes, to_bytes, to_values
 from reelmine.operators.recommend import als, als_blocks
 from reelmine.operators.recommend.als import AlsSettings, AlsTrainer, FactorModel
 from reelmine.plans.lineage import materialize
@@ -90,6 +90,42 @@ def test_one_large_club_overloads_no_block(spark, monkeypatch):
         assert sum(loads) == 200 * 200 and max(loads) <= 1.2 * sum(loads) / N_BLOCKS
 
 
+def layout_size(n_ids):
+    """The bytes of a block of 20,000 users with five ratings each, among so many possible ids."""
+    dice, n = np.random.default_rng(0), 100_000
+    movies = dice.choice(n_ids, 20_000, replace=False)[dice.integers(20_000, size=n)]
+    rows = {
+        "block": np.zeros(n, np.int32),
+        "id": dice.choice(n_ids, 20_000, replace=False).repeat(5),
+        "other": movies,
+        "other_block": movies % N_BLOCKS,
+        "rating": np.float32(dice.integers(1, 11, n) / 2),
+        "reads": np.ones(n, bool),
+        "sends": np.ones(n, bool),
+    }
+    return len(least_squares.lay_out(pa.table(rows), N_BLOCKS)["layout"][0].as_py())
+
+
+@pytest.mark.parametrize("n_ids", [100_000, 10_000_000])
+def test_a_laid_out_rating_takes_less_than_four_bytes(n_ids):
+    assert layout_size(n_ids) < 4 * 100_000
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 150])
+def test_packing_loses_nothing(n_rows):
+    ids = [-(2**63), *range(98), 2**63 - 1]
+    columns = {
+        "rising": ids,
+        "falling": ids[::-1],
+        "small": np.linspace(-128, 127, 100).astype(np.int8),
+        "rating": np.logspace(-40, 38, 100).astype(np.float32),
+        "flag": np.arange(100) % 3 == 0,
+        "lists": [ids[: row % 50] for row in range(100)],
+    }
+    table = pa.concat_tables([pa.table(columns)] * 2).slice(3, n_rows)
+    assert from_bytes(to_bytes(table)).equals(table)
+
+
 def test_rounded_vectors_of_any_length_arrive_nearly_unchanged():
     lengths = np.append(0, np.logspace(-30, 30, 99))[:, None]
     vectors = (np.random.default_rng(0).normal(size=(100, 10)) * lengths).astype(np.float32)

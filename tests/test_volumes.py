@@ -58,6 +58,22 @@ def test_predictions_for_hits_move_less_than_a_vector_each(spark, shuffled_joins
     assert shuffled_bytes(stages) < 1.7 * vectors.nbytes
 
 
+def test_vectors_are_looked_up_in_32_bits_only_if_that_loses_nothing(spark, shuffled_joins):
+    wide = np.random.default_rng(0).random((2000, 10))
+    pairs, sizes = stored(spark, [(i, i) for i in range(2000)], PAIRS), []
+    for vectors in (wide.astype(np.float32).astype(float), wide):
+        rows = list(enumerate(vectors.tolist()))
+        users, movies = (
+            stored(spark, rows, f"{kind}_id long, {kind}_factors array<double>")
+            for kind in ("user", "movie")
+        )
+        with stages_run(spark) as stages:
+            found = sorted(rows_of(FactorModel(users, movies, AlsSettings()).predict(pairs)))
+        assert [row[-1] for row in found] == (vectors * vectors).cumsum(axis=1)[:, -1].tolist()
+        sizes.append(shuffled_bytes(stages))
+    assert sizes[0] < 0.65 * sizes[1]
+
+
 def test_a_saved_model_is_no_larger_than_its_working_tables(spark, log, tmp_path):
     model = ItemCF.fit(Holdout.split(log.where("user_id < 2000"), log.limit(0)).train)
     means = model.baseline
